@@ -7,7 +7,7 @@ from feedlake.functions.sql import aliased, floor_div
 from feedlake.operators import feed
 from feedlake.operators.codes import describe_codes
 from feedlake.operators.feed import FEED_ORDER, MS_PER_HOUR, MS_PER_MINUTE
-from feedlake.operators.frames import aggregate, with_columns
+from feedlake.operators.frames import aggregate, union_all, with_columns
 
 
 def minute_bars(lines: DataFrame) -> DataFrame:
@@ -49,7 +49,16 @@ def activity_rollup(lines: DataFrame, codes: DataFrame) -> DataFrame:
     finest = aggregate(feed.messages(lines, feed.LOADED_KINDS), levels, measures)
     totals = {name: f"sum({name})" for name in measures}
     totals["detail_level"] = f"{len(levels)} - bit_count(grouping_id())"
-    rolled_up = finest.rollup(*levels).agg(*map(F.expr, aliased(totals)))
+    # Spark's rollup of no rows has no grand total, so a row of zeros outside any group is added.
+    zeros = lines.sparkSession.range(1, numPartitions=1).selectExpr(
+        *aliased(dict.fromkeys(measures, "0L"))
+    )
+    rolled_up = (
+        union_all([finest, zeros])
+        .rollup(*levels)
+        .agg(*map(F.expr, aliased(totals)))
+        .where("detail_level = 0 OR exchange_code IS NOT NULL")
+    )
     return describe_codes(rolled_up, codes, {"exchange_code": "exchange_code"}).selectExpr(
         "detail_level",
         *levels,

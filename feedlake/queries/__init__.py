@@ -10,8 +10,7 @@ from importlib import resources
 def equivalent_sql(name: str) -> str:
     """A second statement of what the query ``name`` returns, in DuckDB's SQL, to check it against.
 
-    A line ``-- uses other`` in a statement's file stands for the common table expressions of the
-    file ``other``.
+    A line ``-- uses other`` in a statement's file stands for the text of the file ``other``.
     """
     text = resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
     return "\n".join(

@@ -1,0 +1,23 @@
+"""The ready-made queries, found by their signature."""
+
+import importlib
+import inspect
+import pkgutil
+from importlib import resources
+
+from feedlake import queries
+
+
+def _find_queries():
+    for found in pkgutil.iter_modules(queries.__path__):
+        module = importlib.import_module(f"{queries.__name__}.{found.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if takes_folder and not name.startswith("_") and found.name != "inputs":
+                yield name, function
+
+
+QUERIES = dict(_find_queries())
+WITH_SQL = sorted(
+    name for name in QUERIES if resources.files(queries).joinpath("sql", f"{name}.sql").is_file()
+)
