@@ -10,11 +10,11 @@ from feedlake.functions import json_text, times
 from feedlake.functions.sql import Sql, let, literal, matches, record
 
 # How the values of each type must be spelled.
-INTEGER = r"[+-]?+[0-9]++"
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+INTEGER = r"[+-]?\d+"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+CLOCK = r"\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
+ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 
 
 def _cast_if(text: Sql, pattern: str, sql_type: str) -> Sql:
@@ -84,7 +84,7 @@ def _to_struct(text: Sql, struct: T.StructType) -> Sql:
         may_be_null = f"{part_text} IS NULL" if part.nullable else "false"
         checks.append(f"({may_be_null} OR {values[part.name]} IS NOT NULL)")
     checked = f"if({' AND '.join(checks)}, {record(values)}, NULL)"
-    return let("_fields", json_text.text_map(text), checked)
+    return let("_fields", json_text.field_texts(text), checked)
 
 
 def _to_array(text: Sql, element_type: T.DataType) -> Sql:
@@ -109,18 +109,18 @@ def to_text(value: Sql, data_type: T.DataType) -> Sql:
     return f"string({value})"
 
 
-def to_single_precision(text: Sql) -> Sql:
-    """A decimal number rounded to a finite 32-bit float, as a double. Spaces may surround it.
+def to_single_precision(number: Sql) -> Sql:
+    """The text of a decimal number rounded to a 32-bit float, as a double. NULL if too large.
 
     The value is the float's shortest decimal: ``12.34`` stays 12.34, where widening the float
-    would give 12.34000015258789, and ``156789.1234`` becomes 156789.12. A float keeps every plain
-    number of up to seven characters, so those skip the search for digits.
+    would give 12.34000015258789, and ``156789.1234`` becomes 156789.12. A float keeps every number
+    of up to seven characters without an exponent, so those skip the search for digits.
     """
-    single = f"try_cast({text} AS FLOAT)"
+    single = f"try_cast({number} AS FLOAT)"
     return f"""CASE
-        WHEN {matches(text, r"-?+[0-9.]{1,7}+")} THEN try_cast({text} AS DOUBLE)
-        WHEN {matches(text, f" *+{DECIMAL} *+")} AND abs({single}) < float('Infinity')
-            THEN {_shortest_decimal(single)}
+        WHEN octet_length({number}) <= 7 AND NOT contains(lower({number}), 'e')
+            THEN try_cast({number} AS DOUBLE)
+        WHEN abs({single}) < float('Infinity') THEN {_shortest_decimal(single)}
     END"""
 
 

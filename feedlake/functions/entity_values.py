@@ -85,19 +85,24 @@ def tagged_content(cell: Sql, column: T.StructField) -> tuple[str | None, Sql]:
     return tag, contents.get(tag, "NULL")
 
 
-def to_value_json(cell: Sql, column: T.StructField) -> Sql:
-    """A cell as a tagged value. A long string is kept whole, and marked as not to be indexed."""
+def to_value(cell: Sql, column: T.StructField) -> Sql:
+    """A cell as a struct whose JSON, without its NULL fields, is the tagged value.
+
+    A long string is kept whole, and marked as not to be indexed.
+    """
     tag, content = tagged_content(cell, column)
-    null_value = """'{"nullValue":null}'"""
-    if tag is None:
-        return null_value
     if tag == "integerValue":
         content = f"string({content})"
     elif tag == "timestampValue":
         clock = times.clock_text(times.utc_clock(f"timestamp_millis({content})"), digits=3)
         content = f"replace({clock}, '.000', '') || 'Z'"
-    value = record({tag: content, UNINDEXED: f"if({is_too_long(cell, column)}, true, NULL)"})
-    return f"if({cell} IS NULL, {null_value}, {json_text.to_json(value)})"
+    return record(
+        {
+            "nullValue": f"if({cell} IS NULL, parse_json('null'), NULL)",
+            **({tag: content} if tag else {}),
+            UNINDEXED: f"if({is_too_long(cell, column)}, true, NULL)",
+        }
+    )
 
 
 def _member(value: Sql, name: str) -> Sql:

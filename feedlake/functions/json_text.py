@@ -8,9 +8,10 @@ Spark's parser sets the limits. Text nested about 1,000 deep, or with a number o
 digits, is no JSON row.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
-from feedlake.functions.sql import Sql, let, literal
+from feedlake.functions.sql import Sql, is_one_of, let, literal
 
 VERBATIM_DEPTH = 100
 """From the first value nested deeper than this on, a row's values keep their meaning only."""
@@ -22,10 +23,7 @@ _NESTED = reduce(
     range(VERBATIM_DEPTH),
     "(?!)",
 )
-_MEMBER = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+({_STRING}|[\w.+-]++|{_NESTED})"
-# Numbers that print the same after parsing, and values that might not.
-_PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]{0,17}+)(?:\.[0-9]{0,5}[1-9])?[\s,}]"
-_RESPELLED_VALUE = rf'"\s*+:\s*+(?:[\[{{]|(?!{_PLAIN_NUMBER})[-0-9])'
+_MEMBER_AND_VALUE = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_STRING}|[\w.+-]++|{_NESTED}))"
 _STRING_OR_GAP = rf"({_STRING})|\s++"
 _UP_TO_SCALAR = rf'\G((?:[^"0-9-]++|{_STRING}:)*+)(?:{_STRING}|[\w.+-]++)'
 
@@ -61,48 +59,60 @@ def field_names(document: Sql) -> Sql:
     return f"sort_array(map_keys({field_values(document)}))"
 
 
-def field_texts(text: Sql, document: Sql) -> Sql:
-    """A map from each field of a JSON row to its text.
+def field_texts(text: Sql, document: Sql | None = None) -> Sql:
+    """A JSON row as a map from each field to its text. NULL for any other text.
 
-    Only rows with a value that parsing may have respelled are read a second time.
+    ``from_json`` is lenient and respells values. Neither matters for a text that Spark would print
+    exactly as it stands, as nearly all machine-written JSON does. Only the others are checked by
+    the strict parser and have their values cut out of the text. A caller that has the text's
+    ``document`` already saves that check by passing it.
     """
-    parsed = f"cast({document} AS MAP<STRING, STRING>)"
-    choice = """if(_parsed IS NULL OR startswith(_raw, '"'), _parsed, coalesce(_raw, _parsed))"""
-    respelled = f"{document} IS NOT NULL AND {text} RLIKE {literal(_RESPELLED_VALUE)}"
-    return f"if({respelled}, {_with_written_values(text, parsed, choice)}, {parsed})"
-
-
-def field_json(text: Sql, document: Sql) -> Sql:
-    """A map from each field of a JSON row to its JSON as written, quotes and nulls included."""
-    written = _with_written_values(text, field_values(document), "coalesce(_raw, to_json(_parsed))")
-    return f"if({document} IS NOT NULL, {written}, NULL)"
-
-
-def _with_written_values(text: Sql, parsed: Sql, choice: Sql) -> Sql:
-    """Replace each value ``_parsed`` of a map by ``choice``, which also sees its JSON ``_raw``."""
-    members = f"""named_struct(
-        'names', json_object_keys({text}),
-        'written', regexp_extract_all({text}, {literal(_MEMBER)}, 1))"""
-    raw = "get(_members.written, int(array_position(_members.names, _name)) - 1)"
-    chosen = f"transform_values({parsed}, (_name, _parsed) -> {let('_raw', raw, choice)})"
-    return let("_members", members, chosen)
-
-
-def text_map(text: Sql) -> Sql:
-    """A JSON row as a map of field texts, such as a message's attributes. Otherwise NULL."""
-    return let("_document", parse_row(text), field_texts(text, "_document"))
-
-
-def json_type(value: Sql) -> Sql:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'STRI' THEN 'string'
-        WHEN 'BOOL' THEN 'boolean'
-        WHEN 'VOID' THEN 'null'
-        WHEN 'OBJE' THEN 'object'
-        WHEN 'ARRA' THEN 'array'
-        ELSE if({value} IS NULL, NULL, 'number')
+    is_strict = f"{document or parse_row(text)} IS NOT NULL"
+    prints_the_same = f"get_json_object({text}, '$') = {text}"
+    no_name_repeats = f"""if(
+        contains(substr({text}, 2), '{{'),
+        {is_strict},
+        size(array_distinct(map_keys(_parsed))) = size(_parsed))"""
+    as_written = f"""zip_with(
+        map_values(_parsed),
+        regexp_extract_all({text}, {literal(_MEMBER_AND_VALUE)}, 2),
+        (_read, _raw) -> if(_read IS NOT NULL AND NOT startswith(_raw, '"'), _raw, _read))"""
+    checked = f"""CASE
+        WHEN {prints_the_same} THEN if({no_name_repeats}, _parsed, NULL)
+        WHEN {is_strict} THEN map_from_arrays(map_keys(_parsed), {as_written})
     END"""
+    return let("_parsed", f"from_json({text}, 'MAP<STRING, STRING>')", checked)
+
+
+def without_fields(row: Sql, names: Iterable[str]) -> Sql:
+    """The text of a JSON row without some of its fields. The others stay as they were written."""
+    member = f"coalesce(_written, concat({quote('_name')}, ':', {_reprinted(row, '_name')}))"
+    kept = f"""zip_with(
+        json_object_keys({row}),
+        regexp_extract_all({row}, {literal(_MEMBER_AND_VALUE)}, 1),
+        (_name, _written) -> if({is_one_of("_name", names)}, NULL, {member}))"""
+    return f"concat('{{', array_join({kept}, ','), '}}')"
+
+
+def field_types(row: Sql) -> Sql:
+    """A map from each field of a JSON row to string, number, boolean, null, object or array."""
+    json_type = f"""CASE left(coalesce(_written, {_reprinted(row, "_name")}), 1)
+        WHEN '"' THEN 'string'
+        WHEN '{{' THEN 'object'
+        WHEN '[' THEN 'array'
+        WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean'
+        ELSE 'number'
+    END"""
+    values = f"regexp_extract_all({row}, {literal(_MEMBER_AND_VALUE)}, 2)"
+    types = f"zip_with(_names, {values}, (_name, _written) -> {json_type})"
+    return let("_names", f"json_object_keys({row})", f"map_from_arrays(_names, {types})")
+
+
+def _reprinted(row: Sql, name: Sql) -> Sql:
+    """The JSON of a field that lies beyond what can be cut out of the text."""
+    return f"to_json({field_values(f'parse_json({row})')}[{name}])"
 
 
 def string_content(value: Sql) -> Sql:
@@ -115,13 +125,6 @@ def quote(text: Sql) -> Sql:
     return f"btrim(to_json(array({text})), '[]')"
 
 
-def to_object(written: Sql) -> Sql:
-    """A JSON object from a map of names to JSON text: the inverse of :func:`field_json`."""
-    member = f"concat({quote('_entry.key')}, ':', _entry.value)"
-    members = f"array_join(transform(map_entries({written}), _entry -> {member}), ',')"
-    return f"concat('{{', {members}, '}}')"
-
-
 def to_json(value: Sql, *, keep_nulls: bool = False) -> Sql:
     """Compact JSON for a struct or array, whatever the session's defaults are."""
     options = {

@@ -3,6 +3,8 @@
 ``to_date`` and ``date_format`` follow the session's zone, so these work on microsecond counts.
 """
 
+import datetime
+
 from feedlake.functions.sql import Sql, floor_div, literal
 
 MICROS_PER_SECOND = 1_000_000
@@ -11,6 +13,11 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def utc_today() -> datetime.date:
+    """The current day in UTC."""
+    return datetime.datetime.now(datetime.UTC).date()
+
+
 def floor_time(instant: Sql, micros: int) -> Sql:
     """``instant`` rounded down to a multiple of ``micros`` microseconds since 1970."""
     return f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {micros}L))"

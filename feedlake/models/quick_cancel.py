@@ -1,16 +1,13 @@
 """Predict, from a new order's own fields, whether it will be deleted within a second."""
 
-from collections.abc import Callable
-
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlake.operators.feed import MS_PER_MINUTE
-from feedlake.operators.frames import aggregate, with_columns
-from feedlake.sources.workspace import materialize
+from feedlake.operators.frames import aggregate, union_all, with_columns
+from feedlake.sources.workspace import materialize, scratch_folder
 
 _SESSION_MS = (570 * MS_PER_MINUTE, 960 * MS_PER_MINUTE)
 _FEATURES = {
@@ -23,33 +20,35 @@ _FEATURES = {
 }
 _HASHED_FEATURES = 1 << 15
 
-Scorer = Callable[[DataFrame], DataFrame]
+
+def _hashed(described: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(_FEATURES)).transform(described)
 
 
-def train(orders: DataFrame) -> Scorer:
-    """Fit a logistic regression to orders with a ``quick_cancel`` outcome.
+def train(orders: DataFrame, model_path: str) -> None:
+    """Fit a logistic regression to orders with a ``quick_cancel`` outcome, and save it.
 
-    Returns a function that adds each order's ``score``. All features are categories, so alike
-    orders are counted first and the fit iterates over weighted counts instead of over the feed.
+    All features are categories, so alike orders are counted first and the fit iterates over
+    weighted counts instead of over the feed. One featureless order of each outcome is counted too,
+    which keeps the odds finite when the morning had only one outcome, or no orders.
     """
+    spark = orders.sparkSession
     labelled = with_columns(orders, _FEATURES | {"label": "double(quick_cancel)"})
-    cells = materialize(aggregate(labelled, [*_FEATURES, "label"], {"weight": "count(*)"}))
-    cancelled, total = cells.selectExpr(
-        "coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)"
-    ).first()
-    if cancelled in (0, total):
-        return lambda rows: rows.withColumn("score", F.lit((cancelled + 1) / (total + 2)))
-
-    hasher = FeatureHasher(
-        inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    # The penalty amounts to a standard normal prior, which keeps rare symbols near the average.
-    model = LogisticRegression(
-        weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-4
-    ).fit(hasher.transform(cells))
-
-    def score(rows: DataFrame) -> DataFrame:
-        predicted = model.transform(hasher.transform(with_columns(rows, _FEATURES)))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-
-    return score
+    counted = aggregate(labelled, [*_FEATURES, "label"], {"weight": "count(*)"})
+    prior = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
+    with scratch_folder(spark, "training") as folder:
+        cells = materialize(union_all([counted, prior]), folder)
+        (total,) = cells.selectExpr("sum(weight)").first()
+        # The penalty amounts to a standard normal prior, which keeps rare symbols near the average.
+        regression = LogisticRegression(
+            weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-4
+        )
+        regression.fit(_hashed(cells)).save(model_path)
+
+
+def score(orders: DataFrame, model_path: str) -> DataFrame:
+    """Add each order's ``score``, the saved model's probability that it is cancelled at once."""
+    model = LogisticRegressionModel.load(model_path)
+    predicted = model.transform(_hashed(with_columns(orders, _FEATURES)))
+    return predicted.select(*orders.columns, vector_to_array("probability")[1].alias("score"))

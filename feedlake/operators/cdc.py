@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from feedlake.functions.sql import Sql, aliased, identifier, type_name
+from feedlake.functions.times import utc_today
 from feedlake.operators.frames import aggregate
 from feedlake.operators.skew import join_lookup
 
@@ -33,8 +34,7 @@ class MergeRules:
 
     def first_retained_day(self, as_of: datetime.date | None) -> datetime.date:
         """The oldest ingestion day that a merge reads on the day ``as_of``, or today in UTC."""
-        day = as_of or datetime.datetime.now(datetime.UTC).date()
-        return day - datetime.timedelta(days=self.retention_days)
+        return (as_of or utc_today()) - datetime.timedelta(days=self.retention_days)
 
     @property
     def change_time(self) -> Sql:

@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame
 from feedlake.functions import conversions, json_text, times
 from feedlake.functions.sql import aliased, is_one_of, literal
 from feedlake.functions.templates import fill_from_strings
-from feedlake.operators import json_rows
+from feedlake.operators import envelopes, json_rows
 from feedlake.operators.cdc import MergeRules
 from feedlake.operators.frames import aggregate, with_columns
 
+COLUMNS = "message_id BIGINT, publish_time TIMESTAMP_LTZ, payload BINARY, attributes STRING"
 SCHEMA_FIELD = "_metadata_schema"
 TABLE_FIELD = "_metadata_table"
 SOURCE = ("source_schema", "source_table")
 
 
+def wrap(messages: DataFrame) -> DataFrame:
+    """Messages in envelopes. Their ``attributes`` are a JSON object, and become a map."""
+    return envelopes.wrap(messages, "payload", "publish_time", json_text.field_texts("attributes"))
+
+
 def with_source(messages: DataFrame) -> DataFrame:
     """The parsed messages that name a ``source_schema`` and a ``source_table``."""
     parsed = json_rows.with_fields(messages, "string(payload)")
@@ -53,12 +59,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     ``mixed_types`` marks the fields that have had more than one type other than null.
     """
-    members = f"explode({json_text.field_values('document')}) AS (field_name, value)"
+    types = f"explode({json_text.field_types('string(payload)')}) AS (field_name, json_type)"
     typed = (
         with_source(_delivered_once(messages))
-        .selectExpr(*SOURCE, "publish_time", members)
+        .selectExpr(*SOURCE, "publish_time", types)
         .where(f"NOT {is_one_of('field_name', [SCHEMA_FIELD, TABLE_FIELD])}")
-        .selectExpr("*", f"{json_text.json_type('value')} AS json_type")
     )
     seen = aggregate(
         typed,

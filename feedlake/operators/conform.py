@@ -1,34 +1,31 @@
-"""Give rows the names, order, types and required columns of a table's schema."""
+"""Give rows the names, order, types and required columns of a table's schema.
 
-from collections.abc import Callable, Collection
+A row fails at its first column that is required but NULL, or whose value does not convert.
+"""
+
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedlake.functions import conversions
 from feedlake.functions.column_types import field_name, warehouse_type
-from feedlake.functions.sql import Sql, aliased, first_case, identifier, literal, type_name
-from feedlake.operators import envelopes
-from feedlake.operators.dead_letters import dead_letter
-from feedlake.operators.frames import FAILURE, Split
-
-Source = tuple[Sql, T.DataType]
-"""Where a column's value comes from, and its type there."""
+from feedlake.functions.sql import Sql, aliased, first_case, identifier, let, literal, type_name
+from feedlake.operators.dead_letters import dead_letter, record_letter
+from feedlake.operators.frames import FAILURE, Split, compute_once
 
-_ABSENT: Source = ("NULL", T.NullType())
+Sources = Mapping[str, tuple[Sql, T.DataType]]
+"""Where each column's value comes from, and its type there. A column without a source is NULL."""
 
 
 def conform_to_schema(rows: DataFrame, schema: T.StructType) -> Split:
     """Conform typed rows. The dead letter of a row that does not fit holds the row as JSON."""
-    wrapped = envelopes.wrap_records(rows)
-    fields = {part.name: (f"record.{identifier(part.name)}", part.dataType) for part in rows.schema}
-    return _conform(wrapped, schema, lambda column: fields.get(field_name(column), _ABSENT))
+    return _conform(rows, schema, _typed_sources(rows, schema), "string(NULL)", record_letter)
 
 
 def conform_columns(wrapped: DataFrame, schema: T.StructType) -> Split:
     """Conform envelopes that have their values in typed columns beside them."""
-    fields = {part.name: (identifier(part.name), part.dataType) for part in wrapped.schema}
-    return _conform(wrapped, schema, lambda column: fields.get(field_name(column), _ABSENT))
+    return _conform(wrapped, schema, _typed_sources(wrapped, schema), "error_message", dead_letter)
 
 
 def conform_fields(
@@ -38,33 +35,47 @@ def conform_fields(
 
     The ``carried`` columns are no fields but stand beside the envelope, like the day of arrival.
     """
+    sources = {name: (identifier(name), schema[name].dataType) for name in carried}
+    wanted = [each for each in schema if each.name not in carried and field_name(each) is not None]
+    sources |= {column.name: (f"_texts[{at}]", T.StringType()) for at, column in enumerate(wanted)}
+    # One loop finds all fields. A search per column makes more code than the JVM will compile.
+    names = ", ".join(literal(field_name(column)) for column in wanted)
+    texts = f"transform(cast(array({names}) AS ARRAY<STRING>), _n -> try_element_at(fields, _n))"
+    found = compute_once(wrapped, {"_texts": texts})
+    return _conform(found, schema, sources, "error_message", dead_letter)
+
+
+def is_all_text(schema: T.StructType) -> bool:
+    """Whether there are columns for fields and all take any text, so that no row can fail."""
+    columns = [column for column in schema if field_name(column) is not None]
+    takes_any = (column.nullable and column.dataType == T.StringType() for column in columns)
+    return bool(columns) and all(takes_any)
 
-    def source(column: T.StructField) -> Source:
-        if column.name in carried:
-            return identifier(column.name), column.dataType
-        if field_name(column) is None:
-            return _ABSENT
-        return f"try_element_at(fields, {literal(field_name(column))})", T.StringType()
 
-    return _conform(wrapped, schema, source)
+def _typed_sources(rows: DataFrame, schema: T.StructType) -> Sources:
+    offered = {part.name: (identifier(part.name), part.dataType) for part in rows.schema}
+    return {each.name: offered[field_name(each)] for each in schema if field_name(each) in offered}
 
 
 def _conform(
-    wrapped: DataFrame, schema: T.StructType, source_of: Callable[[T.StructField], Source]
+    rows: DataFrame,
+    schema: T.StructType,
+    sources: Sources,
+    earlier_error: Sql,
+    letter_for: Callable[[Sql], Sql],
 ) -> Split:
-    """A row fails at its first column that is required but NULL, or that does not convert."""
     values, problems = {}, []
     for column in schema:
-        source, source_type = source_of(column)
+        source, source_type = sources.get(column.name, ("NULL", T.NullType()))
         value = values[column.name] = _change_type(source, source_type, column.dataType)
         if not column.nullable:
             problems.append((f"{source} IS NULL", literal(f"Missing value: {column.name}")))
         if value != source:
             message = literal(f"Not a valid {warehouse_type(column)}: {column.name}")
-            problems.append((f"{value} IS NULL AND {source} IS NOT NULL", message))
-    error = f"coalesce(error_message, {first_case(problems)})"
-    failure = f"if({error} IS NULL, NULL, {dead_letter(error)})"
-    return Split(wrapped.selectExpr(*aliased(values | {FAILURE: failure})))
+            problems.append((f"{source} IS NOT NULL AND {value} IS NULL", message))
+    error = f"coalesce({earlier_error}, {first_case(problems)})"
+    failure = let("_error", error, f"if(_error IS NULL, NULL, {letter_for('_error')})")
+    return Split(rows.selectExpr(*aliased(values | {FAILURE: failure})))
 
 
 def _change_type(value: Sql, source: T.DataType, target: T.DataType) -> Sql:
@@ -74,4 +85,7 @@ def _change_type(value: Sql, source: T.DataType, target: T.DataType) -> Sql:
         return conversions.convert(value, target)
     if isinstance(target, T.StringType):
         return conversions.to_text(value, source)
-    return f"try_cast({value} AS {type_name(target)})"
+    converted = f"try_cast({value} AS {type_name(target)})"
+    if isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
+        return f"if({converted} = {value}, {converted}, NULL)"
+    return converted

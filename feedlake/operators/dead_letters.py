@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedlake.functions import json_text, times
 from feedlake.functions.sql import Sql, aliased, record
-from feedlake.operators.envelopes import HAS_FAILED, wrap_records
+from feedlake.operators.envelopes import HAS_FAILED
 from feedlake.operators.frames import Split, aggregate, with_columns
 from feedlake.operators.skew import join_lookup
 
@@ -18,14 +18,24 @@ def attribute_records(attributes: Sql) -> Sql:
 
 def dead_letter(error: Sql = "error_message") -> Sql:
     """An envelope's dead letter: its original input and own time, never the time of the failure."""
+    return _letter(error, "original_payload", "event_time", "attributes", "stacktrace")
+
+
+def record_letter(error: Sql) -> Sql:
+    """The dead letter of a typed row, which has no original but the row itself as JSON."""
+    original, no_attributes = json_text.to_json("struct(*)"), "cast(NULL AS MAP<STRING, STRING>)"
+    return _letter(error, original, "current_timestamp()", no_attributes, "string(NULL)")
+
+
+def _letter(error: Sql, original: Sql, time: Sql, attributes: Sql, stacktrace: Sql) -> Sql:
     return record(
         {
-            "timestamp": times.floor_to_millis("event_time"),
-            "payloadString": "make_valid_utf8(string(original_payload))",
-            "payloadBytes": "binary(original_payload)",
-            "attributes": attribute_records("attributes"),
+            "timestamp": times.floor_to_millis(time),
+            "payloadString": f"make_valid_utf8(string({original}))",
+            "payloadBytes": f"binary({original})",
+            "attributes": attribute_records(attributes),
             "errorMessage": error,
-            "stacktrace": "stacktrace",
+            "stacktrace": stacktrace,
         }
     )
 
@@ -42,7 +52,7 @@ def quarantine(envelopes: DataFrame) -> Split:
 
 def quarantine_records(rows: DataFrame, error: Sql) -> Split:
     """Typed rows for which ``error`` is NULL, and a dead letter with the JSON of each other."""
-    return quarantine(wrap_records(rows, error)).select("record.*")
+    return Split.where(rows, f"{error} IS NOT NULL", record_letter(error))
 
 
 def to_messages(envelopes: DataFrame) -> Split:

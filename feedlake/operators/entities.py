@@ -78,15 +78,19 @@ def from_json_lines(lines: DataFrame) -> DataFrame:
 
     ``key_error`` says why a line has no complete key. Its key columns are then NULL.
     """
+
+    def nested_object(name: str) -> Sql:
+        members = f"try_variant_get(document, '$.{name}', 'MAP<STRING, VARIANT>')"
+        return f"if({members} IS NULL, NULL, {json_rows.field(name)})"
+
     parsed = json_rows.with_document(lines, "line")
-    members = compute_once(parsed, {"members": json_text.field_json("line", "document")})
-    keyed = compute_once(members, {"key": entity_keys.parse_key("try_element_at(members, 'key')")})
-    properties = "try_element_at(members, 'properties')"
-    errors = [("members IS NULL", literal(UNREADABLE)), ("key IS NULL", literal(NO_KEY))]
+    read = compute_once(parsed, {"fields": json_text.field_texts("line", "document")})
+    keyed = compute_once(read, {"key": entity_keys.parse_key(nested_object("key"))})
+    errors = [("document IS NULL", literal(UNREADABLE)), ("key IS NULL", literal(NO_KEY))]
     return keyed.selectExpr(
-        "* EXCEPT (document, members, key)",
+        "* EXCEPT (document, fields, key)",
         "key.*",
-        f"if(startswith({properties}, '{{'), {properties}, '{{}}') AS properties",
+        f"coalesce({nested_object('properties')}, '{{}}') AS properties",
         f"{first_case(errors)} AS key_error",
     )
 

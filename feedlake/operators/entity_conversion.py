@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedlake.functions import entity_keys, entity_values, json_text
-from feedlake.functions.sql import Sql, aliased, identifier, literal, record
+from feedlake.functions.sql import aliased, identifier, literal, record
 from feedlake.operators.frames import aggregate
 
 # The column of the cell report, and its type, that shows what each tag holds.
@@ -29,7 +29,7 @@ def rows_to_entities(
     """
     if key_column not in rows.columns:
         raise ValueError(f"The rows have no key column {key_column}")
-    errors, values, too_long = [], [], ["0"]
+    errors, values, too_long = [], {}, ["0"]
     for column in rows.schema:
         cell = f"record.{identifier(column.name)}"
         if column.name == key_column:
@@ -37,7 +37,7 @@ def rows_to_entities(
             step = record({"kind": literal(kind), "name": entity_values.key_name(cell, column)})
         else:
             errors.append(entity_values.property_error(cell, column))
-            values.append((column.name, entity_values.to_value_json(cell, column)))
+            values[column.name] = entity_values.to_value(cell, column)
             too_long.append(f"int({entity_values.is_too_long(cell, column)})")
 
     row_text = json_text.to_json("record", keep_nulls=True)
@@ -48,7 +48,7 @@ def rows_to_entities(
     entity = {
         "namespace_id": (literal(namespace), "NULL"),
         "key_path": (entity_keys.to_key_path(f"array({step})"), "NULL"),
-        "properties": (_json_object(values), json_text.to_json(record(explanation))),
+        "properties": (json_text.to_json(record(values)), json_text.to_json(record(explanation))),
         "unindexed_count": (" + ".join(too_long), "NULL"),
     }
     judged = rows.selectExpr("struct(*) AS record").selectExpr(
@@ -59,11 +59,6 @@ def rows_to_entities(
     return judged.selectExpr(*kept, *aliased(columns), "cause")
 
 
-def _json_object(members: Sequence[tuple[str, Sql]]) -> Sql:
-    pairs = [f"concat({json_text.quote(literal(name))}, ':', {value})" for name, value in members]
-    return f"concat('{{', concat_ws({', '.join([literal(','), *pairs])}), '}}')"
-
-
 def typed_properties(rows: DataFrame, id_column: str) -> DataFrame:
     """One row per cell outside ``id_column``: its tag and typed value, or why it can have none."""
     cells = []

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlake.functions import entity_keys, entity_trees, entity_values, json_text
+from feedlake.functions import entity_keys, entity_trees, entity_values
 from feedlake.functions.arrow import map_values
-from feedlake.functions.sql import let, literal
+from feedlake.functions.sql import Sql, let, literal
 from feedlake.operators import entities, graphs
 from feedlake.operators.entities import KEY
 from feedlake.operators.frames import aggregate, compute_once
@@ -14,7 +14,12 @@ from feedlake.operators.skew import join_lookup
 _OWN_KEY = "struct(namespace_id, key_path)"
 
 
-def _target(key_json: str) -> str:
+def _may_mention(name: str) -> Sql:
+    """A cheap test that spares parsing: the name is spelled out, or could hide behind escapes."""
+    return rf"contains(properties, {literal(name)}) OR contains(properties, '\\')"
+
+
+def _target(key_json: Sql) -> Sql:
     target = "if(_target IS NULL, NULL, struct(_target.namespace_id, _target.key_path))"
     return let("_target", entity_keys.parse_key(key_json), target)
 
@@ -35,11 +40,9 @@ def links(store: DataFrame) -> DataFrame:
             "'parent' AS link_type",
         )
     )
-    # Only entities that spell out the tag, or could hide it behind escapes, are walked.
-    may_hold_keys = r"contains(properties, 'keyValue') OR contains(properties, r'\u00')"
     held_keys = map_values(entity_trees.key_values, "properties", T.ArrayType(T.StringType()))
     keys = (
-        store.where(f"({may_hold_keys}) AND {json_text.is_row('properties')}")
+        entities.with_document(store.where(_may_mention("keyValue")))
         .withColumn("held_keys", held_keys)
         .selectExpr(f"{_OWN_KEY} AS source", "explode(held_keys) AS key_json")
     )
@@ -48,7 +51,7 @@ def links(store: DataFrame) -> DataFrame:
 
 
 def _stored_targets(store: DataFrame) -> DataFrame:
-    return store.selectExpr(f"{_OWN_KEY} AS target", "true AS is_stored")
+    return store.selectExpr(f"{_OWN_KEY} AS target")
 
 
 def broken_links(store: DataFrame) -> DataFrame:
@@ -63,11 +66,14 @@ def pointer_roots(store: DataFrame, pointer: str) -> DataFrame:
     A missing or dangling pointer ends a chain. Root and ``hops`` are NULL if nothing ends it.
     """
     key_json = f"to_json({entity_values.property_content(pointer, 'keyValue')})"
-    wanted = compute_once(entities.with_document(store), {"target": _target(key_json)})
-    pointers = join_lookup(wanted, _stored_targets(store), ["target"]).selectExpr(
-        f"{_OWN_KEY} AS node", "if(is_stored, target, NULL) AS target"
+    pointing = entities.with_document(store.where(_may_mention(pointer)))
+    wanted = compute_once(pointing, {"target": _target(key_json)}).where("target IS NOT NULL")
+    pointers = join_lookup(wanted, _stored_targets(store), ["target"], "left_semi")
+    roots = graphs.chain_roots(pointers.selectExpr(f"{_OWN_KEY} AS node", "target"))
+    followed = roots.selectExpr("node.*", "root", "hops", "true AS points")
+    return store.join(followed, list(KEY), "left").selectExpr(
+        *KEY, f"if(points, root, {_OWN_KEY}) AS root", "if(points, hops, 0) AS hops"
     )
-    return graphs.chain_roots(pointers).select("node.*", "root", "hops")
 
 
 def dependency_closure(store: DataFrame, namespace: str) -> DataFrame:

@@ -33,7 +33,8 @@ def with_signature(parsed: DataFrame) -> DataFrame:
 
     An array lists the distinct shapes of its elements.
     """
-    return parsed.withColumn("schema", map_values(entity_trees.signature, _OUTLINE, T.StringType()))
+    signature = map_values(entity_trees.signature, "properties", T.StringType())
+    return parsed.withColumn("schema", signature)
 
 
 def schema_census(parsed: DataFrame) -> DataFrame:

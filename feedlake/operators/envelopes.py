@@ -7,7 +7,6 @@ be replayed exactly as it arrived.
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions import json_text
 from feedlake.functions.sql import Sql
 from feedlake.operators.frames import Split, with_columns
 
@@ -33,13 +32,6 @@ def wrap(rows: DataFrame, original: Sql, event_time: Sql, attributes: Sql = "NUL
     )
 
 
-def wrap_records(rows: DataFrame, error: Sql = "NULL") -> DataFrame:
-    """Envelopes for typed rows, each with the row as the struct ``record`` and as JSON text."""
-    packed = rows.selectExpr("struct(*) AS record", f"{error} AS _error")
-    wrapped = wrap(packed, json_text.to_json("record"), "current_timestamp()")
-    return reject(wrapped, "_error").drop("_error")
-
-
 def reject(envelopes: DataFrame, error: Sql) -> DataFrame:
     """Fail the envelopes for which ``error`` is not NULL, unless they have failed already."""
     return with_columns(envelopes, {"error_message": f"coalesce(error_message, {error})"})

@@ -7,17 +7,18 @@ other columns.
 """
 
 import datetime
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from feedlake.functions import conversions, json_text, times
-from feedlake.functions.sql import Sql, first_case, is_one_of, literal, matches, record
+from feedlake.functions.sql import Sql, aliased, first_case, is_one_of, literal, matches, record
 from feedlake.operators import envelopes
 from feedlake.operators.codes import describe_codes
 from feedlake.operators.frames import compute_once, with_columns
 
-Layouts = Mapping[str, Sequence[str]]
+Layout = Sequence[str]
+Layouts = Mapping[str, Layout]
 
 # The fields of each kind of line, in the order in which the exchange writes them.
 LAYOUTS: Layouts = {
@@ -37,15 +38,16 @@ ALL_KINDS = "AMDIV"
 LOADED_KINDS = "AMDI"
 
 FIELDS = tuple(dict.fromkeys(name for layout in LAYOUTS.values() for name in layout))
-NUMBERS: Mapping[str, Callable[[Sql], Sql]] = {
-    "sequence_number": conversions.to_bigint,
-    "order_reference_number": conversions.to_bigint,
-    "shares": conversions.to_int,
-    "seconds": conversions.to_int,
-    "millis": conversions.to_int,
-    "price": conversions.to_single_precision,
-    "total_imbalance": conversions.to_single_precision,
-    "market_imbalance": conversions.to_single_precision,
+# The fields that are numbers, and the type whose range each must fit.
+NUMBERS = {
+    "sequence_number": "BIGINT",
+    "order_reference_number": "BIGINT",
+    "shares": "INT",
+    "seconds": "INT",
+    "millis": "INT",
+    "price": "FLOAT",
+    "total_imbalance": "FLOAT",
+    "market_imbalance": "FLOAT",
 }
 # Each code set, and the column that is looked up in it.
 CODES: Mapping[str, Sql] = {
@@ -88,43 +90,80 @@ def check_lines(
 
     Adds ``kind``, one column per field (NULL where the layout lacks it), ``time_ms`` since
     midnight, ``auction_minute`` of the day, and ``fault``. That is NULL for a well-formed line, or
-    else 'empty', 'other_kind', 'too_few_fields', 'bad_number' or 'bad_auction_time'. Numbers also
-    stay as written, in ``<field>_text``. ``layouts`` replaces the layouts of some kinds.
+    else 'empty', 'other_kind', 'too_few_fields', 'bad_number' or 'bad_auction_time', and then the
+    fields mean nothing. Numbers also stay as written, in ``<field>_text``. ``layouts`` replaces
+    the layouts of some kinds.
     """
-    chosen = {name: {**LAYOUTS, **(layouts or {})}[name] for name in kinds}
-    present = {name for layout in chosen.values() for name in layout}
-
-    def by_kind(value_of: Callable[[Sequence[str]], int]) -> Sql:
-        return f"get(array({', '.join(str(value_of(each)) for each in chosen.values())}), _layout)"
-
-    def text_of(name: str) -> Sql:
-        position = by_kind(lambda layout: layout.index(name) if name in layout else -1)
-        return f"get(_parts, {position})" if name in present else "string(NULL)"
-
+    chosen = [{**LAYOUTS, **(layouts or {})}[name] for name in kinds]
     # Trailing empty fields do not count, and whatever follows the longest layout is not split.
     trimmed = "if(endswith(line, ','), trim(TRAILING ',' FROM line), line)"
-    parts = f"split({trimmed}, ',', {max(map(len, chosen.values())) + 1})"
-    layout = first_case((f"kind = {literal(name)}", str(at)) for at, name in enumerate(chosen))
+    parts = f"split({trimmed}, ',', {max(map(len, chosen)) + 1})"
+    layout = first_case((f"kind = {literal(name)}", str(at)) for at, name in enumerate(kinds))
     split = compute_once(with_columns(lines, {"kind": kind}), {"_parts": parts, "_layout": layout})
-    converted = {*NUMBERS, "auction_time"}
-    texts = with_columns(
-        split, {f"{name}_text" if name in converted else name: text_of(name) for name in FIELDS}
-    )
-    numbers = {name: convert(f"{name}_text") for name, convert in NUMBERS.items()}
-    typed = compute_once(texts, numbers | {"auction_minute": _auction_minute("auction_time_text")})
+    checked = compute_once(split, {"fault": _fault(chosen)})
+
+    texts = {name: _text(name, chosen) for name in FIELDS}
+    numbers = {name: _number(texts[name], sql_type) for name, sql_type in NUMBERS.items()}
+    derived = {
+        "time_ms": f"{numbers['seconds']} * 1000L + {numbers['millis']}",
+        "auction_minute": _auction_minute(texts["auction_time"]),
+    }
+    as_written = {f"{name}_text": texts.pop(name) for name in (*NUMBERS, "auction_time")}
+    columns = texts | numbers | derived | as_written
+    return checked.selectExpr("* EXCEPT (_parts, _layout)", *aliased(columns))
+
+
+def _by_layout(values: Iterable[int]) -> Sql:
+    """The one of ``values`` that belongs to the line's layout."""
+    return f"get(array({', '.join(map(str, values))}), _layout)"
+
+
+def _text(name: str, layouts: Sequence[Layout]) -> Sql:
+    """A field as the line wrote it, or NULL if the line's layout lacks the field."""
+    positions = [layout.index(name) if name in layout else -1 for layout in layouts]
+    return f"get(_parts, {_by_layout(positions)})" if max(positions) >= 0 else "string(NULL)"
 
-    bad_number = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in NUMBERS)
-    fault = first_case(
+
+def _fault(layouts: Sequence[Layout]) -> Sql:
+    well_spelled = first_case(
+        (f"_layout = {at}", f"line RLIKE {literal(_spelling(layout))}")
+        for at, layout in enumerate(layouts)
+    )
+    too_large = (_is_too_large(_text(name, layouts), NUMBERS[name]) for name in NUMBERS)
+    auction_time = _text("auction_time", layouts)
+    no_time = f"{auction_time} IS NOT NULL AND {_auction_minute(auction_time)} IS NULL"
+    return first_case(
         [
             ("line = ''", "'empty'"),
             ("_layout IS NULL", "'other_kind'"),
-            (f"size(_parts) < {by_kind(len)}", "'too_few_fields'"),
-            (bad_number, "'bad_number'"),
-            ("auction_minute IS NULL AND auction_time_text IS NOT NULL", "'bad_auction_time'"),
+            (f"size(_parts) < {_by_layout(map(len, layouts))}", "'too_few_fields'"),
+            (" OR ".join([f"NOT {well_spelled}", *too_large]), "'bad_number'"),
+            (no_time, "'bad_auction_time'"),
         ]
     )
-    checked = with_columns(typed, {"time_ms": "seconds * 1000L + millis", "fault": fault})
-    return checked.drop("_parts", "_layout")
+
+
+def _spelling(layout: Layout) -> str:
+    """A pattern for lines whose numbers are all spelled right. One match is cheaper than eight."""
+    patterns = {
+        "BIGINT": conversions.INTEGER,
+        "INT": conversions.INTEGER,
+        "FLOAT": f" *{conversions.DECIMAL} *",
+    }
+    fields = (patterns[NUMBERS[name]] if name in NUMBERS else "[^,]*" for name in layout)
+    return rf"\A{','.join(fields)}(?:,|\z)"
+
+
+def _number(text: Sql, sql_type: str) -> Sql:
+    if sql_type == "FLOAT":
+        return conversions.to_single_precision(text)
+    return f"try_cast({text} AS {sql_type})"
+
+
+def _is_too_large(text: Sql, sql_type: str) -> Sql:
+    if sql_type == "FLOAT":
+        return f"abs(try_cast({text} AS FLOAT)) = float('Infinity')"
+    return f"({text} IS NOT NULL AND {_number(text, sql_type)} IS NULL)"
 
 
 def _auction_minute(text: Sql) -> Sql:

@@ -4,88 +4,94 @@ Every pass is written to the shared work folder. That keeps plans short, survive
 and gives Spark the true size of both sides of the next join.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from feedlake.operators.frames import aggregate, union_all
 from feedlake.operators.skew import join_lookup
+from feedlake.session import run_together
 from feedlake.sources.workspace import materialize, materialize_counting
 
-MAX_LINK_GROWTH = 2
+MAX_LINK_GROWTH = 4
 """Longer strides are only worked out while they number at most this many times the links."""
+_MAX_LEVEL_TABLES = 16
 
 
 def chain_roots(pointers: DataFrame) -> DataFrame:
     """For each ``node``, the ``root`` at which its chain of ``target`` pointers ends, and ``hops``.
 
-    Every target is a node, and a root's is NULL. Root and hops are NULL for a chain that runs into
-    a ring. Each pass points every unfinished node at its target's target, doubling the stride.
-    Chains have no holes, so a pass that finishes no node leaves only the endless ones.
+    A root is a target that has no pointer of its own. Root and hops are NULL for a chain that runs
+    into a ring. Each pass points every unfinished node at its target's target, which doubles the
+    stride. Chains have no holes, so a pass that finishes no node leaves only the endless ones.
     """
-    state, counts = materialize_counting(
-        pointers.selectExpr(
-            "node",
-            "coalesce(target, node) AS target",
-            "if(target IS NULL, 0L, 1L) AS hops",
-            "target IS NULL AS finished",
-        ),
-        unfinished="NOT finished",
-    )
+    store = partial(materialize_counting, unfinished="NOT finished")
+    state, counts = store(pointers.selectExpr("node", "target", "1L AS hops", "false AS finished"))
     before = None
     while counts["unfinished"] and counts != before:
         onward = state.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
         advanced = join_lookup(state.where("NOT finished"), onward, ["target"]).selectExpr(
-            "node", "onward.target", "hops + onward.hops AS hops", "onward.finished"
+            "node",
+            "coalesce(onward.target, target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.finished, true) AS finished",
         )
         before = counts
-        state, counts = materialize_counting(
-            state.where("finished").union(advanced), unfinished="NOT finished"
-        )
+        state, counts = store(state.where("finished").union(advanced).hint("rebalance"))
     return state.selectExpr(
         "node", "if(finished, target, NULL) AS root", "int(if(finished, hops, NULL)) AS hops"
     )
 
 
 def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """The least number of ``hops`` to each ``node`` that links from ``source`` to ``target`` reach.
+    """The least ``hops`` to each ``node`` that links from ``source`` to ``target`` reach.
 
     This is a breadth-first search whose stride doubles. With walks of exactly s links in hand, the
     nodes of the last s levels lead to all nodes of the next s levels at once. Where the graph
-    branches so much that longer walks would outnumber the links, the stride stops growing, and
+    branches so much that longer walks would far outnumber the links, the stride stops growing, and
     the search goes on at that stride until nothing new is found.
     """
     reached = [materialize(starts.selectExpr("node", "0 AS hops"))]
-    onward_links = links.select("source", "target").distinct()
-    walks, counts = materialize_counting(
-        join_lookup(onward_links, starts.selectExpr("node AS target"), ["target"], "left_anti"),
-        links="true",
-    )
-    walk_limit = MAX_LINK_GROWTH * counts["links"]
-    levels, stride, may_double = 1, 1, True
+    back_to_start = reached[0].selectExpr("node AS target")
+    onward = join_lookup(links.select("source", "target"), back_to_start, ["target"], "left_anti")
+    walks, counts = materialize_counting(onward.distinct(), links="true")
+    walk_limit, levels, stride = MAX_LINK_GROWTH * counts["links"], 1, 1
     while True:
         known = union_all(reached)
-        frontier = known.where(f"hops >= {levels - stride}").selectExpr("node AS source", "hops")
-        arrivals = aggregate(
-            join_lookup(walks, frontier, ["source"], "inner").withColumnRenamed("target", "node"),
-            ["node"],
-            {"hops": f"min(hops) + {stride}"},
+        frontier = known.where(f"hops >= {levels - stride}")
+        found, longer = run_together(
+            starts.sparkSession,
+            [partial(_step, known, frontier, walks, stride), partial(_doubled, walks, walk_limit)],
         )
-        found, counts = materialize_counting(arrivals.join(known, "node", "left_anti"), new="true")
-        if not counts["new"]:
+        if found is None:
             return known
+        if len(reached) == _MAX_LEVEL_TABLES:
+            reached = [materialize(known)]
         reached.append(found)
         levels += stride
-        may_double = may_double and _count_doubled(walks) <= walk_limit
-        if may_double:
-            walks, stride = materialize(_doubled(walks)), 2 * stride
+        if longer is None:
+            walk_limit = 0
+        else:
+            walks, stride = longer, 2 * stride
 
 
-def _doubled(walks: DataFrame) -> DataFrame:
-    first, second = (walks.withColumnRenamed(end, "middle") for end in ("target", "source"))
-    return first.join(second, "middle").select("source", "target").distinct()
+def _step(known: DataFrame, frontier: DataFrame, walks: DataFrame, stride: int) -> DataFrame | None:
+    """The nodes that one walk from the frontier reaches for the first time, or None if none."""
+    taken = join_lookup(walks, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
+    arrivals = aggregate(
+        taken.withColumnRenamed("target", "node"), ["node"], {"hops": f"min(hops) + {stride}"}
+    )
+    found, counts = materialize_counting(arrivals.join(known, "node", "left_anti"), new="true")
+    return found if counts["new"] else None
 
 
-def _count_doubled(walks: DataFrame) -> float:
-    """How many rows the join in :func:`_doubled` would make, without making them."""
+def _doubled(walks: DataFrame, limit: int) -> DataFrame | None:
+    """The walks of twice the length, or None if counting them first finds more than ``limit``."""
+    if not limit:
+        return None
     ends = walks.selectExpr("stack(2, target, 1D, 0D, source, 0D, 1D) AS (middle, enter, leave)")
     through = aggregate(ends, ["middle"], {"walks": "sum(enter) * sum(leave)"})
-    return through.selectExpr("coalesce(sum(walks), 0)").first()[0]
+    if through.selectExpr("coalesce(sum(walks), 0)").first()[0] > limit:
+        return None
+    first, second = (walks.withColumnRenamed(end, "middle") for end in ("target", "source"))
+    return materialize(first.join(second, "middle").select("source", "target").distinct())

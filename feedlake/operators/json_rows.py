@@ -1,7 +1,7 @@
 """Turn JSON text into schemaless rows, route them to tables, and join them into batches.
 
-A parsed row has a variant ``document`` and a map ``fields`` from names to texts. Nothing is typed
-until a table's schema says so, which is how a quoted ``"12"`` can load as an integer.
+A parsed row has a map ``fields`` from names to texts. Nothing is typed until a table's schema says
+so, which is how a quoted ``"12"`` can load as an integer.
 """
 
 from collections.abc import Sequence
@@ -22,14 +22,13 @@ def field(name: str) -> Sql:
 
 
 def with_document(rows: DataFrame, text: Sql) -> DataFrame:
-    """Add ``document``, which is NULL where ``text`` is no JSON row."""
+    """Add the variant ``document``, which is NULL where ``text`` is no JSON row."""
     return compute_once(rows, {"document": json_text.parse_row(text)})
 
 
 def with_fields(rows: DataFrame, text: Sql) -> DataFrame:
-    """Add ``document`` and ``fields``, which are NULL where ``text`` is no JSON row."""
-    fields = json_text.field_texts(text, "document")
-    return compute_once(with_document(rows, text), {"fields": fields})
+    """Add ``fields``, which is NULL where ``text`` is no JSON row."""
+    return compute_once(rows, {"fields": json_text.field_texts(text)})
 
 
 def _not_a_row(text: Sql) -> Sql:
@@ -39,13 +38,13 @@ def _not_a_row(text: Sql) -> Sql:
 def parse(wrapped: DataFrame) -> DataFrame:
     """Parse each envelope's payload, and fail those that are no JSON row."""
     parsed = with_fields(wrapped, "payload")
-    return envelopes.reject(parsed, f"if(document IS NULL, {_not_a_row('payload')}, NULL)")
+    return envelopes.reject(parsed, f"if(fields IS NULL, {_not_a_row('payload')}, NULL)")
 
 
 def parse_or_raise(rows: DataFrame, text: Sql) -> DataFrame:
     """Parse ``text``, and fail the job if it is no JSON row."""
     stop = f"raise_error({_not_a_row(text)})"
-    return with_fields(rows, text).where(f"if(document IS NULL, {stop}, true)")
+    return with_fields(rows, text).where(f"if(fields IS NULL, {stop}, true)")
 
 
 def route(
@@ -72,13 +71,6 @@ def route(
     return envelopes.reject(routed, first_case(missing))
 
 
-def row_json() -> Sql:
-    """The fields that a parsed envelope still has as a JSON object, their values as written."""
-    written = json_text.field_json("payload", "document")
-    kept = f"map_filter({written}, (name, value) -> map_contains_key(fields, name))"
-    return json_text.to_object(kept)
-
-
 def combine_lines(
     rows: DataFrame, line: Sql, by: Sequence[str] = (), *, parts: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 
 from feedlake.functions.sql import first_case, identifier, literal
+from feedlake.functions.times import utc_today
 from feedlake.operators import cdc, dead_letters
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
 from feedlake.operators.skew import mark_repeated
@@ -33,16 +34,17 @@ def backfill(
     replica: Table,
     staging: DataFrame,
     first_day: datetime.date,
-    last_day: datetime.date,
+    last_day: datetime.date | None = None,
     rules: MergeRules = MergeRules(),
     *,
     initial: DataFrame | None = None,
 ) -> None:
-    """Replay the merge of each missed day, with the changes that had been ingested by then.
+    """Replay the merge of each day up to ``last_day`` or today, with the changes ingested by then.
 
     Changes without an ingestion day are the newest, so only the last day sees them. The replica
     records each day with its rows, and a rerun starts at the first unfinished one.
     """
+    last_day = last_day or utc_today()
     for number in range(first_day.toordinal(), last_day.toordinal() + 1):
         day, batch = datetime.date.fromordinal(number), Batch(f"backfill from {first_day}", number)
         if replica.version().has(batch):

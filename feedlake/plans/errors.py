@@ -94,10 +94,10 @@ def replay(failures: DataFrame, recovered: Table, dead_letter_table: Table) -> D
     distinct = dead_letters.distinct_failures(failures.drop("payload"))
     retried = json_rows.with_fields(distinct, "string(original_payload)")
     outcome = first_case(
-        [("original_payload IS NULL", "'lost'"), ("document IS NULL", "'failed_again'")],
+        [("original_payload IS NULL", "'lost'"), ("fields IS NULL", "'failed_again'")],
         otherwise="'recovered'",
     )
-    judged = materialize(with_columns(retried, {"outcome": outcome}).drop("document"))
+    judged = materialize(with_columns(retried, {"outcome": outcome}))
 
     def unseen(rows: DataFrame, table: Table, stored_key: str) -> DataFrame:
         if not table.exists():

@@ -67,8 +67,14 @@ class Spool:
 
 
 @contextmanager
-def spool(routed: DataFrame, carried: Sequence[str] = ()) -> Iterator[Spool]:
-    """Store routed envelopes by destination for the length of the block."""
+def spool(
+    routed: DataFrame, carried: Sequence[str] = (), *, regroup: bool = True
+) -> Iterator[Spool]:
+    """Store routed envelopes by destination for the length of the block.
+
+    ``regroup`` shuffles them first, so that not every task writes a file for every destination.
+    Adaptive execution splits a large destination over as many tasks as it needs.
+    """
     spark = routed.sparkSession
     rows = routed.selectExpr(
         *_DESTINATION,
@@ -79,6 +85,8 @@ def spool(routed: DataFrame, carried: Sequence[str] = ()) -> Iterator[Spool]:
     )
     slot = f"if({HAS_FAILED}, 'failed', sha2(to_json(array(dataset_name, table_name)), 256))"
     slotted = with_columns(rows, {"_slot": slot})
+    if regroup:
+        slotted = slotted.hint("rebalance", "_slot")
     with scratch_folder(spark, "spool") as folder:
         slotted.write.partitionBy("_slot").parquet(f"{folder}/rows")
         stored = spark.read.schema(slotted.schema).parquet(f"{folder}/rows")
@@ -135,7 +143,8 @@ def _write(destination: Destination, table: Table, rules: Evolution) -> Load:
     schema = evolution.extend_schema(start, destination.first_seen, rules.hints)
     if len(schema) > MAX_COLUMNS_PER_TABLE:
         raise ValueError(f"{table.path} would have more than {MAX_COLUMNS_PER_TABLE} columns")
-    return table.write(conform.conform_fields(destination.envelopes, schema, carried), schema)
+    rows = conform.conform_fields(destination.envelopes, schema, carried)
+    return table.write(rows.good if conform.is_all_text(schema) else rows, schema)
 
 
 def _commit_by_day(table: Table, load: Load, batch: Batch | None) -> None:
@@ -181,7 +190,7 @@ def append_rows(
     """Append parsed envelopes to one table."""
     routed = with_columns(parsed, dict.fromkeys(_DESTINATION, "''"))
     dead_letter_table = dead_letter_table or loading.dead_letter_table(table)
-    with spool(routed, rules.carried) as spooled:
+    with spool(routed, rules.carried, regroup=False) as spooled:
         append_spool(spooled, lambda *_: table, dead_letter_table, rules, batch)
 
 

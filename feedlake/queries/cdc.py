@@ -25,7 +25,7 @@ def _replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.read(spark, data_dir, "change_messages")
+    return inputs.read_json(spark, data_dir, "change_messages")
 
 
 def _merged(spark: SparkSession, data_dir: str, rules: MergeRules) -> DataFrame:
@@ -114,7 +114,7 @@ def format_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each source's fields came, went or changed their JSON type."""
-    return change_messages.schema_drift(_messages(spark, data_dir))
+    return change_messages.schema_drift(inputs.read(spark, data_dir, "change_messages"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,11 @@ _DISPLAY_NAME = property_value("display_name", T.StringType(), "stringValue")
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entities.as_store(inputs.read(spark, data_dir, "entity_store"))
+    return entities.as_store(inputs.read_json(spark, data_dir, "entity_store"))
 
 
 def _store(spark: SparkSession, data_dir: str) -> EntityStore:
-    initial = inputs.read(spark, data_dir, "entity_store")
+    initial = inputs.read_json(spark, data_dir, "entity_store")
     return EntityStore(inputs.new_table(spark, "entities"), initial)
 
 
@@ -103,20 +103,20 @@ def reject_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every import line whose key another line has too."""
-    offered = entities.from_json_lines(inputs.read(spark, data_dir, "entity_lines"))
+    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
     keyed = offered.where("key_error IS NULL")
     return _rejection_report(entities.reject_duplicate_keys(keyed), "line_id")
 
 
 def json_to_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each import line that has a complete key as an entity, leaving its project behind."""
-    offered = entities.from_json_lines(inputs.read(spark, data_dir, "entity_lines"))
+    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
     return offered.where("key_error IS NULL").select("line_id", *entities.STORE_COLUMNS)
 
 
 def json_to_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole key, project included, from each purge line that has one."""
-    listed = entities.from_json_lines(inputs.read(spark, data_dir, "purge_lines"))
+    listed = entities.from_json_lines(inputs.read_json(spark, data_dir, "purge_lines"))
     return listed.where("key_error IS NULL").select("line_id", *entities.KEY_WITH_PROJECT)
 
 
@@ -128,7 +128,7 @@ def entities_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the import lines into good entities and those with no key or a repeated one."""
-    offered = entities.from_json_lines(inputs.read(spark, data_dir, "entity_lines"))
+    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
     good, rejected = inputs.new_table(spark, "good"), inputs.new_table(spark, "rejected")
     loading.deliver(entities.check_keys(offered).drop("line"), good, rejected)
     both = good.read().unionByName(rejected.read(), allowMissingColumns=True)
@@ -154,7 +154,7 @@ def entity_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the import would do to each key, and change nothing."""
-    offered = entities.from_json_lines(inputs.read(spark, data_dir, "entity_lines"))
+    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
     return entities.preview_import(_stored(spark, data_dir), offered).selectExpr(
         "namespace_id", f"{PATH_TEXT} AS path_text", "* EXCEPT (namespace_id, key_path)"
     )
@@ -169,7 +169,7 @@ def entity_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the listed entities with all that is stored below them, and show what was removed."""
-    lines = inputs.read(spark, data_dir, "purge_lines")
+    lines = inputs.read_json(spark, data_dir, "purge_lines")
     removed = jobs.delete_cascade(_store(spark, data_dir), lines)
     listed_path = entity_keys.path_text("listed_key_path")
     return entities.flatten(removed, {"listed_path": listed_path, "steps_below": "steps_below"})

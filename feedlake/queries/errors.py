@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.models import error_groups
-from feedlake.operators import dead_letters
+from feedlake.operators import change_messages, dead_letters
 from feedlake.plans import entities, errors, loading
 from feedlake.plans.entities import EntityStore
 from feedlake.queries import inputs
@@ -35,7 +35,7 @@ def _log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attributes_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change message's attributes as an array of key and value records."""
-    wrapped = inputs.message_envelopes(inputs.read(spark, data_dir, "change_messages"))
+    wrapped = change_messages.wrap(inputs.read(spark, data_dir, "change_messages"))
     records = dead_letters.attribute_records("attributes")
     return wrapped.selectExpr("message_id", f"{records} AS attributes")
 
@@ -81,9 +81,9 @@ def error_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the explained failures as a log with one shard per input file, and read it back."""
+    """Write the explained failures as a log with one shard per task, and read it back."""
     entries, error_path = _log_entries(spark, data_dir), new_work_folder(spark, "errors")
-    errors.write_error_log(entries, error_path, shards=max(len(entries.inputFiles()), 1))
+    errors.write_error_log(entries, error_path, shards=None)
     return errors.read_error_log(spark, error_path)
 
 
@@ -91,7 +91,7 @@ def error_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an entity import and a dead-letter publication, and report what they counted."""
     counters, topic = inputs.new_table(spark, "counters"), inputs.new_table(spark, "topic")
     store = EntityStore(inputs.new_table(spark, "entities"), counters=counters)
-    entities.import_lines(store, inputs.read(spark, data_dir, "entity_lines"))
+    entities.import_lines(store, inputs.read_json(spark, data_dir, "entity_lines"))
     quarantine = loading.dead_letter_table(topic)
     errors.publish_text_failures(_failures(spark, data_dir), topic.append, quarantine, counters)
     return errors.counter_totals(counters)

@@ -11,7 +11,7 @@ from feedlake.queries import inputs
 from feedlake.queries.inputs import BUSINESS_DAY
 from feedlake.sources import text_files
 from feedlake.sources.schema_file import FEED_SCHEMA_FILE, read_schema
-from feedlake.sources.workspace import new_work_folder
+from feedlake.sources.workspace import materialize, new_work_folder
 
 _ORDER_COLUMNS = (
     "line_id",
@@ -205,7 +205,7 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records as JSON text files, and show what each line holds."""
-    exported = rows_to_json(spark, data_dir)
+    exported = materialize(rows_to_json(spark, data_dir))
     text_files.write_lines(exported, "json_line", new_work_folder(spark, "feed-json"))
     texts = "json_tuple(json_line, 'sequence_number', 'date', 'auction_time')"
     return exported.selectExpr(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions import json_text
 from feedlake.functions.column_types import DECLARED_TYPE
-from feedlake.operators import envelopes
+from feedlake.operators import change_messages, envelopes
 from feedlake.sources import text_files
 from feedlake.sources.filesystem import packaged_file
+from feedlake.sources.parallelism import spread, tasks_to_spread_over
 from feedlake.sources.table import Table
 from feedlake.sources.workspace import new_work_folder
 from feedlake.streaming.batches import Schedule
@@ -18,6 +19,7 @@ BUSINESS_DAY = datetime.date(2013, 4, 3)
 
 SCRIPTS = packaged_file("queries/scripts/*.py")
 BYTES_PER_BATCH = 64 << 30
+_MIN_JSON_BYTES_PER_TASK = 128 << 10
 
 _POSITION = """id BIGINT, account_id BIGINT, stock_symbol STRING, shares BIGINT, avg_price DOUBLE,
     status STRING, memo STRING, _metadata_timestamp TIMESTAMP_LTZ, _metadata_deleted BOOLEAN"""
@@ -25,8 +27,7 @@ SCHEMAS = {
     "feed_lines": """line_id BIGINT, file_name STRING, channel STRING, received_at TIMESTAMP_LTZ,
         line STRING""",
     "feed_codes": "code_set STRING, code STRING, description STRING",
-    "change_messages": """message_id BIGINT, publish_time TIMESTAMP_LTZ, payload BINARY,
-        attributes STRING""",
+    "change_messages": change_messages.COLUMNS,
     "position_staging": f"change_id BIGINT, {_POSITION}, _ingest_date DATE",
     "position_replica": _POSITION,
     "web_beacons": "beacon_id BIGINT, received_at TIMESTAMP_LTZ, body STRING",
@@ -48,12 +49,24 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table to parse JSON from or print it for, on all cores even if it is a single file."""
+    return spread(read(spark, data_dir, name), _MIN_JSON_BYTES_PER_TASK)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as a stream of its files. As a pattern, the path may be a file or a folder."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def stream_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_json` as a stream."""
+    tasks = tasks_to_spread_over(read(spark, data_dir, name), _MIN_JSON_BYTES_PER_TASK)
+    rows = stream(spark, data_dir, name)
+    return rows.repartition(tasks) if tasks else rows
+
+
 def as_text_files(spark: SparkSession, data_dir: str, name: str, column: str = "line") -> str:
     """A table's texts, unchanged, as the files that they were captured in. Returns the pattern."""
     folder = new_work_folder(spark, name)
@@ -76,21 +89,16 @@ def beacon_envelopes(beacons: DataFrame) -> DataFrame:
     return envelopes.wrap(beacons, "body", "received_at", "map('beacon_id', string(beacon_id))")
 
 
-def message_envelopes(messages: DataFrame) -> DataFrame:
-    """Change messages in envelopes."""
-    return envelopes.wrap(messages, "payload", "publish_time", json_text.text_map("attributes"))
-
-
 def failure_envelopes(failures: DataFrame) -> DataFrame:
     """Stored failures as envelopes, with the original that belongs to their ``origin``."""
     return failures.selectExpr(
         "* EXCEPT (original_text, original_bytes, attributes)",
         "if(origin = 'message', original_bytes, binary(original_text)) AS original_payload",
-        f"if(origin = 'message', {json_text.text_map('attributes')}, NULL) AS attributes",
+        f"if(origin = 'message', {json_text.field_texts('attributes')}, NULL) AS attributes",
     )
 
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table, whose ``address`` is a RECORD that is stored as JSON text."""
-    profiles = read(spark, data_dir, "account_profiles")
+    profiles = read_json(spark, data_dir, "account_profiles")
     return profiles.withMetadata("address", {DECLARED_TYPE: "RECORD"})

@@ -6,7 +6,7 @@ from feedlake.models import feed_anomalies, quick_cancel, symbol_groups
 from feedlake.operators import activity, auctions, book, orders
 from feedlake.operators.feed import MS_PER_HOUR
 from feedlake.queries import inputs
-from feedlake.sources.workspace import materialize
+from feedlake.sources.workspace import materialize, new_work_folder
 
 _SESSION_OPENS = 9 * 60 + 30
 _SESSION_CLOSES = 16 * 60
@@ -76,9 +76,10 @@ def approx_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_quick_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the orders added before 13:00 which are deleted at once, and score the rest."""
     adds = materialize(orders.adds_with_outcome(_lines(spark, data_dir)))
-    is_morning = f"time_ms < {13 * MS_PER_HOUR}"
-    score = quick_cancel.train(adds.where(is_morning))
-    return score(adds.where(f"NOT {is_morning}")).select(*orders.ORDER, "quick_cancel", "score")
+    is_morning, model_path = f"time_ms < {13 * MS_PER_HOUR}", new_work_folder(spark, "model")
+    quick_cancel.train(adds.where(is_morning), model_path)
+    scored = quick_cancel.score(adds.where(f"NOT {is_morning}"), model_path)
+    return scored.select(*orders.ORDER, "quick_cancel", "score")
 
 
 def learned_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:

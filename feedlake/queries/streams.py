@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.functions import json_text
 from feedlake.operators import change_messages, evolution
 from feedlake.operators.cdc import INGEST_DATE
-from feedlake.operators.frames import aggregate, union_all
+from feedlake.operators.frames import union_all
 from feedlake.plans import loading
 from feedlake.plans.cdc import seed_replica
 from feedlake.plans.evolving import Evolution
@@ -53,22 +53,14 @@ def stream_quick_cancels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_windowed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed as text files by minute of arrival, and sum up what each minute holds."""
     lines, folder = inputs.stream(spark, data_dir, "feed_lines"), new_work_folder(spark, "archive")
-    archive.write_windowed_files(lines, folder, until_caught_up(spark)).awaitTermination()
-    return aggregate(
-        archive.read_windowed_files(spark, folder),
-        ["window_start", "window_end"],
-        {
-            "line_count": "count(*)",
-            "line_bytes": "sum(octet_length(line))",
-            "min_line": "min(line)",
-            "max_line": "max(line)",
-        },
-    )
+    schedule = until_caught_up(spark)
+    archive.write_windowed_files(lines, folder, schedule, shards=None).awaitTermination()
+    return archive.summarise_windows(archive.read_windowed_files(spark, folder))
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the beacons without their heartbeats into a growing table, and account for each."""
-    beacons = inputs.beacon_envelopes(inputs.stream(spark, data_dir, "web_beacons"))
+    beacons = inputs.beacon_envelopes(inputs.stream_json(spark, data_dir, "web_beacons"))
     table = inputs.new_table(spark, "beacons")
     table.create(evolution.carried_columns(beacons.select("beacon_id").schema))
     messages.ingest_json(
@@ -103,7 +95,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle the changes to one merge request per replica table in every five minutes."""
-    changes = change_messages.with_source(inputs.stream(spark, data_dir, "change_messages"))
+    changes = change_messages.with_source(inputs.stream_json(spark, data_dir, "change_messages"))
     requests = changes.selectExpr(
         "concat(source_schema, '.', source_table) AS replica_table", "publish_time", "message_id"
     )
@@ -132,7 +124,7 @@ def stream_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a replica of every source table from the raw messages, and show all their rows."""
-    changes = inputs.message_envelopes(inputs.stream(spark, data_dir, "change_messages"))
+    changes = change_messages.wrap(inputs.stream_json(spark, data_dir, "change_messages"))
     job = cdc.Replication(
         Warehouse(spark, new_work_folder(spark, "warehouse")),
         inputs.new_table(spark, "dead_letters"),

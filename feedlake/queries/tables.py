@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from feedlake.functions import json_text, times
-from feedlake.operators import conform, dead_letters, envelopes, evolution, json_rows
+from feedlake.operators import (
+    change_messages,
+    conform,
+    dead_letters,
+    envelopes,
+    evolution,
+    json_rows,
+)
 from feedlake.operators.cdc import INGEST_DATE
 from feedlake.operators.change_messages import SCHEMA_FIELD, TABLE_FIELD
 from feedlake.operators.frames import aggregate, union_all
@@ -19,6 +26,7 @@ from feedlake.sources.warehouse import Warehouse
 from feedlake.sources.workspace import new_work_folder
 
 _GROWTH = ("column_name", "column_position", "column_type", "added_on", "filled_rows")
+_BEACON_ROUTE = ("site", "event")
 _BEACON_HINTS = {
     "sent_at": "TIMESTAMP",
     "signed_in": "BOOLEAN",
@@ -29,12 +37,12 @@ _BEACON_HINTS = {
 
 
 def _parsed_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_rows.parse(inputs.beacon_envelopes(inputs.read(spark, data_dir, "web_beacons")))
+    return json_rows.parse(inputs.beacon_envelopes(inputs.read_json(spark, data_dir, "web_beacons")))
 
 
 def _parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = inputs.read(spark, data_dir, "change_messages")
-    return json_rows.parse(inputs.message_envelopes(messages))
+    messages = inputs.read_json(spark, data_dir, "change_messages")
+    return json_rows.parse(change_messages.wrap(messages))
 
 
 def json_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of each beacon that is a JSON row, with the field's text."""
-    parsed = json_rows.with_fields(inputs.read(spark, data_dir, "web_beacons"), "body")
+    parsed = json_rows.with_fields(inputs.read_json(spark, data_dir, "web_beacons"), "body")
     return parsed.selectExpr("beacon_id", "explode(fields) AS (field_name, field_text)")
 
 
@@ -110,13 +118,13 @@ def table_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _routed_beacons(spark: SparkSession, data_dir: str, fixed_dataset: str | None) -> DataFrame:
-    routed = json_rows.route(_parsed_beacons(spark, data_dir), "site", "event", fixed_dataset)
+    routed = json_rows.route(_parsed_beacons(spark, data_dir), *_BEACON_ROUTE, fixed_dataset)
     rows = dead_letters.quarantine(routed).select(
         "beacon_id",
         "dataset_name",
         "table_name",
         "array_join(sort_array(map_keys(fields)), ',') AS field_names",
-        f"{json_rows.row_json()} AS row_json",
+        f"{json_text.without_fields('payload', _BEACON_ROUTE)} AS row_json",
     )
     table = inputs.new_table(spark, "routed")
     loading.load(rows, table)
@@ -133,24 +141,24 @@ def route_fixed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _routed_beacons(spark, data_dir, fixed_dataset="web")
 
 
-def _append_routed(routed: DataFrame, rules: Evolution) -> DataFrame:
+def _append_routed(routed: DataFrame, rules: Evolution) -> dict[tuple[str, str], Table]:
     spark = routed.sparkSession
     warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"))
-    rejects = inputs.new_table(spark, "dead_letters")
-    return profile_columns(spark, evolving.append_routed(routed, warehouse, rejects, rules))
+    return evolving.append_routed(routed, warehouse, inputs.new_table(spark, "dead_letters"), rules)
 
 
 def table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each beacon as text to the table of its site and event, and profile those tables."""
-    routed = json_rows.route(_parsed_beacons(spark, data_dir), "site", "event")
-    return _append_routed(routed, Evolution()).drop("column_position", "column_type", "added_on")
+    routed = json_rows.route(_parsed_beacons(spark, data_dir), *_BEACON_ROUTE)
+    profile = profile_columns(spark, _append_routed(routed, Evolution()))
+    return profile.drop("column_position", "column_type", "added_on")
 
 
 def table_evolve_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day's changes to their source's table, and show how each schema grew."""
     routed = json_rows.route(_parsed_messages(spark, data_dir), SCHEMA_FIELD, TABLE_FIELD)
-    rules = Evolution(evolution.CHANGE_LOG_HINTS, by_day=True)
-    return _append_routed(routed, rules).select("dataset_name", "table_name", *_GROWTH)
+    tables = _append_routed(routed, Evolution(evolution.CHANGE_LOG_HINTS, by_day=True))
+    return profile_columns(spark, tables).select("dataset_name", "table_name", *_GROWTH)
 
 
 def table_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +180,7 @@ def table_evolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each minute's readable beacons into one batch for bulk delivery."""
-    beacons = inputs.read(spark, data_dir, "web_beacons").where(json_text.is_row("body"))
+    beacons = json_rows.with_document(inputs.read_json(spark, data_dir, "web_beacons"), "body")
     minute = times.floor_time("received_at", times.MICROS_PER_MINUTE)
-    timed = beacons.selectExpr("body", f"{minute} AS minute_start")
+    timed = beacons.where("document IS NOT NULL").selectExpr("body", f"{minute} AS minute_start")
     return json_rows.combine_lines(timed, "body", by=["minute_start"])

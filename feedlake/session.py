@@ -9,17 +9,38 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+# Settings that make the jobs faster or let them hold more state. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # The JVM does not compile longer methods, which a table with many columns would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load writes good and failed rows side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Splitting a hot key is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A trading day's orders do not fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 Result = TypeVar("Result")
 
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the command line. The library itself works with any session."""
+    """A session with ``settings``, and the recommended ones where the cluster has no opinion.
+
+    The library works with any other session too.
+    """
     builder = SparkSession.builder.appName("feedlake").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions import times
-from feedlake.functions.sql import Sql, literal
+from feedlake.functions.sql import Sql, aliased, literal
+from feedlake.operators.frames import aggregate
 from feedlake.streaming.batches import Schedule
 
-_STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSX"
+_STAMP_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 
 def _stamp(instant: Sql) -> Sql:
-    return f"translate({times.clock_text(times.utc_clock(instant), digits=3)}, '-:', '') || 'Z'"
+    return f"translate(string({times.utc_clock(instant)}), ' -:', 'T') || 'Z'"
 
 
 def write_windowed_files(
@@ -21,31 +22,41 @@ def write_windowed_files(
     schedule: Schedule,
     *,
     window: str = "1 minute",
-    shards: int = 1,
+    shards: int | None = 1,
 ) -> StreamingQuery:
     """Write each ``line`` under ``<folder>/window=<start>_<end>/`` by its ``received_at``.
 
     Each batch adds at most ``shards`` files to a window, so a late line still reaches its own.
-    One task writes a shard: ask for as many as the busiest window needs.
+    One task writes a shard. With None, each window gets as many as its size calls for.
     """
     name = f"{_stamp('window.start')} || '_' || {_stamp('window.end')}"
-    shard = F.expr(f"pmod(xxhash64(line, received_at), {shards})")
-    routed = (
-        lines.withColumn("window", F.window("received_at", window))
-        .repartition("window", shard)
-        .selectExpr("line", f"{name} AS window")
-    )
+    windowed = lines.withColumn("window", F.window("received_at", window))
+    if shards:
+        shard = F.expr(f"pmod(xxhash64(line, received_at), {shards})")
+        grouped = windowed.repartition("window", shard)
+    else:
+        grouped = windowed.hint("rebalance", "window")
+    routed = grouped.selectExpr("line", f"{name} AS window")
     return schedule.apply_to(routed.writeStream.format("text").partitionBy("window")).start(folder)
 
 
 def read_windowed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all finished batches, each with ``window_start`` and ``window_end``."""
-    bounds = literal("/window=([^/_]+)_([^/_]+)/[^/]+$")
-
-    def bound(group: int) -> Sql:
-        stamp = f"regexp_extract(_metadata.file_path, {bounds}, {group})"
-        return f"to_timestamp_ltz({stamp}, {literal(_STAMP_FORMAT)})"
-
-    return spark.read.text(folder).selectExpr(
-        f"{bound(1)} AS window_start", f"{bound(2)} AS window_end", "value AS line"
-    )
+    """The ``line`` and the name of the ``window`` of all lines that finished batches wrote."""
+    stored = spark.read.text(folder)
+    window = "window" if "window" in stored.columns else "string(NULL) AS window"
+    return stored.selectExpr(window, "value AS line")
+
+
+def summarise_windows(archived: DataFrame) -> DataFrame:
+    """Start, end, size and range of texts of each window, to check an archive against a source."""
+    summaries = {
+        "line_count": "count(*)",
+        "line_bytes": "sum(octet_length(line))",
+        "min_line": "min(line)",
+        "max_line": "max(line)",
+    }
+    bounds = {
+        name: f"to_timestamp_ltz(split_part(window, '_', {part}), {literal(_STAMP_FORMAT)})"
+        for part, name in enumerate(("window_start", "window_end"), start=1)
+    }
+    return aggregate(archived, ["window"], summaries).selectExpr(*aliased(bounds), *summaries)

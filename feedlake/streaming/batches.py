@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake.sources.table import Batch, Table
+from feedlake.sources.workspace import scratch_folder
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -38,19 +39,18 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler, schedule: Schedule)
 def for_each_update(stream: DataFrame, handle: BatchHandler, schedule: Schedule) -> StreamingQuery:
     """Start a streaming aggregation that calls ``handle`` with the groups that a batch changed.
 
-    The changes are computed before the handler runs. That saves the new state exactly once,
-    whether the handler reads the rows twice or, for a replayed batch, not at all.
+    The changes are first written to the shared work folder. That saves the new state exactly once,
+    however often the handler reads them. It also lets the handler's joins run in the caller's
+    session with adaptive execution, which Spark switches off inside a stateful stream.
     """
+    spark = stream.sparkSession
 
-    def handle_computed(updated: DataFrame, batch: Batch) -> None:
-        updated.persist()
-        try:
-            updated.count()
-            handle(updated, batch)
-        finally:
-            updated.unpersist()
+    def handle_stored(updated: DataFrame, batch: Batch) -> None:
+        with scratch_folder(spark, "updates") as folder:
+            updated.write.parquet(f"{folder}/rows")
+            handle(spark.read.schema(updated.schema).parquet(f"{folder}/rows"), batch)
 
-    return _start(stream.writeStream.outputMode("update"), handle_computed, schedule)
+    return _start(stream.writeStream.outputMode("update"), handle_stored, schedule)
 
 
 def _start(writer: DataStreamWriter, handle: BatchHandler, schedule: Schedule) -> StreamingQuery:

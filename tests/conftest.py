@@ -1,23 +1,24 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from feedlake.session import start_session
 from tests.support import odd_tables
+from tests.support.results import Results
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session outside UTC, in a zone with daylight saving, to catch any reliance on either."""
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -46,3 +47,15 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["odd", "sample", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Query results. Those of the module's selected tests with a ``name`` start right away."""
+    started = Results(spark)
+    for test in request.session.items:
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        if test.module is request.module and {"name", "data_dir"} <= given.keys():
+            started.start(given["name"], request.getfixturevalue(f"{given['data_dir']}_dir"))
+    yield started
+    started.close()

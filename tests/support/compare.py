@@ -3,11 +3,16 @@
 import datetime
 import math
 from collections import Counter
+from importlib import resources
 
 import duckdb
 import pyarrow.parquet as pq
 
 from feedlake.queries import inputs
+from feedlake.queries.catalog import QUERIES
+
+_SQL_FILES = resources.files("feedlake.queries") / "sql"
+WITH_SQL = sorted(name for name in QUERIES if (_SQL_FILES / f"{name}.sql").is_file())
 
 
 def rows_of(frame):

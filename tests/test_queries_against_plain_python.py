@@ -4,9 +4,9 @@ from functools import partial
 
 import pytest
 
+from feedlake.queries.catalog import QUERIES
 from tests.support import plain_entities, plain_json, plain_tables
-from tests.support.catalog import QUERIES, WITH_SQL
-from tests.support.compare import assert_same_rows, rows_of, stored_rows
+from tests.support.compare import WITH_SQL, assert_same_rows, stored_rows
 
 PLAIN = {
     name: getattr(module, name)
@@ -28,8 +28,8 @@ def with_lines_in_order(row):
 
 
 @pytest.mark.parametrize("name", sorted(PLAIN))
-def test_query_equals_its_plain_version(spark, data_dir, name):
-    actual = [with_json_parsed(row) for row in rows_of(QUERIES[name](spark, data_dir))]
+def test_query_equals_its_plain_version(results, data_dir, name):
+    actual = [with_json_parsed(row) for row in results(name, data_dir)]
     expected = list(PLAIN[name](partial(stored_rows, data_dir)))
     if name == "combine_json_lines":
         actual, expected = map(with_lines_in_order, actual), map(with_lines_in_order, expected)
