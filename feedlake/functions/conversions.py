@@ -7,7 +7,7 @@ year. A loader that is to quarantine bad values has to check the spelling first.
 from pyspark.sql import types as T
 
 from feedlake.functions import json_text, times
-from feedlake.functions.sql import Sql, let, literal, matches, record
+from feedlake.functions.sql import Sql, let, literal, matches, record, type_name
 
 # How the values of each type must be spelled.
 INTEGER = r"[+-]?\d+"
@@ -26,11 +26,6 @@ def to_bigint(text: Sql) -> Sql:
     return _cast_if(text, INTEGER, "BIGINT")
 
 
-def to_int(text: Sql) -> Sql:
-    """An optional sign and ASCII digits that fit 32 bits."""
-    return _cast_if(text, INTEGER, "INT")
-
-
 def to_double(text: Sql) -> Sql:
     """A finite decimal number."""
     finite = f"abs({_cast_if(text, DECIMAL, 'DOUBLE')}) < double('Infinity')"
@@ -109,6 +104,25 @@ def to_text(value: Sql, data_type: T.DataType) -> Sql:
     return f"string({value})"
 
 
+def change_type(value: Sql, source: T.DataType, target: T.DataType) -> Sql:
+    """A typed value as another type, or NULL if it has no equal there. Clock times are UTC."""
+    if type_name(source) == type_name(target):
+        return value
+    converted = f"try_cast({value} AS {type_name(target)})"
+    match source, target:
+        case T.StringType(), _:
+            return convert(value, target)
+        case _, T.StringType():
+            return to_text(value, source)
+        case T.FractionalType(), T.IntegralType():
+            return f"if({converted} = {value}, {converted}, NULL)"
+        case T.TimestampType(), T.TimestampNTZType() | T.DateType():
+            return f"cast({times.utc_clock(value)} AS {type_name(target)})"
+        case T.TimestampNTZType() | T.DateType(), T.TimestampType():
+            return f"try_cast(string(cast({value} AS TIMESTAMP_NTZ)) || 'Z' AS TIMESTAMP_LTZ)"
+    return converted
+
+
 def to_single_precision(number: Sql) -> Sql:
     """The text of a decimal number rounded to a 32-bit float, as a double. NULL if too large.
 

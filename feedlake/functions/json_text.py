@@ -112,7 +112,7 @@ def field_types(row: Sql) -> Sql:
 
 def _reprinted(row: Sql, name: Sql) -> Sql:
     """The JSON of a field that lies beyond what can be cut out of the text."""
-    return f"to_json({field_values(f'parse_json({row})')}[{name}])"
+    return f"to_json({field_values(f'try_parse_json({row})')}[{name}])"
 
 
 def string_content(value: Sql) -> Sql:

@@ -106,8 +106,11 @@ def approx_distinct_orders(lines: DataFrame, log2_registers: int = 13) -> DataFr
     orders = with_columns(feed.messages(lines, "AMD"), {"hour": floor_div("time_ms", MS_PER_HOUR)})
     sketch = f"hll_sketch_agg(order_reference_number, {log2_registers})"
     hourly = aggregate(orders, ["stock_symbol", "hour"], {"lines": "count(*)", "sketch": sketch})
-    return aggregate(
+    merged = aggregate(
         hourly.selectExpr("*", "explode(array(hour, NULL)) AS hour_of_day"),
         ["stock_symbol", "hour_of_day"],
-        {"line_count": "sum(lines)", "order_estimate": "hll_sketch_estimate(hll_union_agg(sketch))"},
+        {"line_count": "sum(lines)", "sketch": "hll_union_agg(sketch)"},
     )
+    # A sketch that was never merged estimates from the order of its input, not from the set alone.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
+    return with_columns(merged, {"order_estimate": estimate}).drop("sketch")

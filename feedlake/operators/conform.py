@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions import conversions
 from feedlake.functions.column_types import field_name, warehouse_type
-from feedlake.functions.sql import Sql, aliased, first_case, identifier, let, literal, type_name
+from feedlake.functions.sql import Sql, aliased, first_case, identifier, let, literal
 from feedlake.operators.dead_letters import dead_letter, record_letter
 from feedlake.operators.frames import FAILURE, Split, compute_once
 
@@ -67,7 +67,7 @@ def _conform(
     values, problems = {}, []
     for column in schema:
         source, source_type = sources.get(column.name, ("NULL", T.NullType()))
-        value = values[column.name] = _change_type(source, source_type, column.dataType)
+        value = values[column.name] = conversions.change_type(source, source_type, column.dataType)
         if not column.nullable:
             problems.append((f"{source} IS NULL", literal(f"Missing value: {column.name}")))
         if value != source:
@@ -76,16 +76,3 @@ def _conform(
     error = f"coalesce({earlier_error}, {first_case(problems)})"
     failure = let("_error", error, f"if(_error IS NULL, NULL, {letter_for('_error')})")
     return Split(rows.selectExpr(*aliased(values | {FAILURE: failure})))
-
-
-def _change_type(value: Sql, source: T.DataType, target: T.DataType) -> Sql:
-    if type_name(source) == type_name(target):
-        return value
-    if isinstance(source, T.StringType):
-        return conversions.convert(value, target)
-    if isinstance(target, T.StringType):
-        return conversions.to_text(value, source)
-    converted = f"try_cast({value} AS {type_name(target)})"
-    if isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
-        return f"if({converted} = {value}, {converted}, NULL)"
-    return converted

@@ -24,17 +24,17 @@ def rows_to_entities(
     """One entity per row, named by ``key_column``, with every other column as a property.
 
     A row that cannot become one gets the ``cause`` of its first bad column. It turns into an entity
-    without a key whose properties are that cause and the row, ready for the error log.
-    ``unindexed_count`` counts the strings too long to index, and ``keep`` names columns to retain.
+    without a key whose properties are that cause and the row, ready for the error log. If there is
+    no such column, no entity has a key. ``unindexed_count`` counts the strings too long to index,
+    and ``keep`` names columns to retain.
     """
-    if key_column not in rows.columns:
-        raise ValueError(f"The rows have no key column {key_column}")
-    errors, values, too_long = [], {}, ["0"]
+    key_path, errors, values, too_long = "string(NULL)", [], {}, ["0"]
     for column in rows.schema:
         cell = f"record.{identifier(column.name)}"
         if column.name == key_column:
             errors.append(entity_values.key_error(cell, column))
             step = record({"kind": literal(kind), "name": entity_values.key_name(cell, column)})
+            key_path = entity_keys.to_key_path(f"array({step})")
         else:
             errors.append(entity_values.property_error(cell, column))
             values[column.name] = entity_values.to_value(cell, column)
@@ -47,7 +47,7 @@ def rows_to_entities(
     }
     entity = {
         "namespace_id": (literal(namespace), "NULL"),
-        "key_path": (entity_keys.to_key_path(f"array({step})"), "NULL"),
+        "key_path": (key_path, "NULL"),
         "properties": (json_text.to_json(record(values)), json_text.to_json(record(explanation))),
         "unindexed_count": (" + ".join(too_long), "NULL"),
     }

@@ -32,8 +32,9 @@ def write_windowed_files(
     name = f"{_stamp('window.start')} || '_' || {_stamp('window.end')}"
     windowed = lines.withColumn("window", F.window("received_at", window))
     if shards:
-        shard = F.expr(f"pmod(xxhash64(line, received_at), {shards})")
-        grouped = windowed.repartition("window", shard)
+        tasks = max(shards, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        task = f"int(pmod(hash(window) + pmod(xxhash64(line, received_at), {shards}), {tasks}))"
+        grouped = windowed.repartitionById(tasks, F.expr(task))
     else:
         grouped = windowed.hint("rebalance", "window")
     routed = grouped.selectExpr("line", f"{name} AS window")

@@ -20,9 +20,15 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
-def tuples_of(frame):
-    """A DataFrame's rows as sorted tuples."""
-    return sorted((tuple(row) for row in frame.collect()), key=repr)
+def tuples_of(frame, *columns):
+    """A DataFrame's rows, or some of their columns, as tuples in the order of their texts."""
+    chosen = frame.selectExpr(*columns) if columns else frame
+    return sorted((tuple(row.values()) for row in rows_of(chosen)), key=repr)
+
+
+def values_of(frame, column):
+    """One column's values in the order of their texts."""
+    return [value for (value,) in tuples_of(frame, column)]
 
 
 def stored_rows(data_dir, table):

@@ -6,14 +6,10 @@ import json
 import random
 from decimal import Decimal
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.queries import inputs
-
-MIDNIGHT = datetime.datetime(2013, 4, 3, tzinfo=datetime.UTC)
+from tests.support.build import MIDNIGHT, arrow_table
 
 ODD_FEED_LINES = [
     "",
@@ -67,6 +63,7 @@ ODD_JSON = [
     '"text"',
     '[{"event":"a"}]',
     "{'event':'a'}",
+    "{'event':'a','hostname':'b'}",
     '{"event":"a",}',
     '{"event":"a"',
     '{"event":"a"}}',
@@ -406,8 +403,6 @@ _BUILDERS = {
 def write_tables(folder, *, empty=False, seed=""):
     """Write every raw table into ``folder``, with awkward rows or with none."""
     for name, build in _BUILDERS.items():
-        schema = to_arrow_schema(T.StructType.fromDDL(inputs.SCHEMAS[name]))
         rows = [] if empty else build(random.Random(name + seed))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(inputs.SCHEMAS[name], rows), f"{folder}/{name}.parquet")
     return str(folder)

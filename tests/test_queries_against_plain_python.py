@@ -1,19 +1,12 @@
 """Each query that SQL cannot state equals a brute-force version in plain Python."""
 
-from functools import partial
-
 import pytest
 
 from feedlake.queries.catalog import QUERIES
-from tests.support import plain_entities, plain_json, plain_tables
-from tests.support.compare import WITH_SQL, assert_same_rows, stored_rows
-
-PLAIN = {
-    name: getattr(module, name)
-    for module in (plain_tables, plain_entities)
-    for name in QUERIES
-    if hasattr(module, name)
-}
+from tests.support import plain_json
+from tests.support.compare import WITH_SQL, assert_same_rows
+from tests.support.expected import PLAIN, expected_rows
+
 JSON_COLUMNS = ("row_json", "entity_json", "properties", "log_line")
 
 
@@ -30,7 +23,7 @@ def with_lines_in_order(row):
 @pytest.mark.parametrize("name", sorted(PLAIN))
 def test_query_equals_its_plain_version(results, data_dir, name):
     actual = [with_json_parsed(row) for row in results(name, data_dir)]
-    expected = list(PLAIN[name](partial(stored_rows, data_dir)))
+    expected = expected_rows(name, data_dir)
     if name == "combine_json_lines":
         actual, expected = map(with_lines_in_order, actual), map(with_lines_in_order, expected)
     if name == "udf_map_failsafe":
