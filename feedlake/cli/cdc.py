@@ -40,6 +40,7 @@ def _rules(given: Given) -> MergeRules:
     required("--staging", "the change log, with its column _ingest_date"),
     required("--replica", "the folder of the replica table"),
     optional("--initial", "the rows to start from if the replica does not exist yet"),
+    optional("--partition-by", "a key column, so that merges rewrite only changed partitions"),
     *_RULES,
     optional("--fields", "the columns to write; by default all that both tables have", nargs="+"),
     optional("--tie-breakers", "columns that order otherwise equal changes", nargs="+", default=()),
@@ -47,7 +48,8 @@ def _rules(given: Given) -> MergeRules:
 )
 def merge(spark: SparkSession, given: Given) -> None:
     """Merge the latest retained change of each key into a replica."""
-    replica, staging = Table(spark, given.replica), options.read_rows(spark, given.staging)
+    replica = Table(spark, given.replica, given.partition_by)
+    staging = options.read_rows(spark, given.staging)
     initial = options.read_rows(spark, given.initial) if given.initial else None
     if given.since:
         backfill(replica, staging, given.since, given.as_of, _rules(given), initial=initial)

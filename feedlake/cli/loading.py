@@ -137,7 +137,7 @@ def map_text(spark: SparkSession, given: Given) -> None:
     required("--checkpoint", "where the stream keeps its place"),
     optional("--interval", "keep running, with a batch every '5 minutes', say"),
     optional("--window", "the length of a window", default="1 minute"),
-    optional("--shards", "files per window and batch; 0 for as many as needed", type=int, default=1),
+    optional("--shards", "files per window and batch; 0 to go by size", type=int, default=1),
 )
 def archive(spark: SparkSession, given: Given) -> None:
     """Copy arriving lines into one folder per window of time."""

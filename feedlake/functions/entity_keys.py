@@ -56,11 +56,9 @@ def parse_key(key_json: Sql) -> Sql:
 
 def to_key_json(project: Sql, namespace: Sql, key_path: Sql) -> Sql:
     """The inverse of :func:`parse_key`. An empty project or namespace is left out."""
-    partition = record(
-        {"projectId": f"nullif({project}, '')", "namespaceId": f"nullif({namespace}, '')"}
-    )
-    members = f"""'{{"partitionId":', {json_text.to_json(partition)}, ',"path":', {key_path}, '}}'"""
-    return f"concat({members})"
+    names = {"projectId": f"nullif({project}, '')", "namespaceId": f"nullif({namespace}, '')"}
+    partition = json_text.to_json(record(names))
+    return f"""concat('{{"partitionId":', {partition}, ',"path":', {key_path}, '}}')"""
 
 
 def kind(key_path: Sql) -> Sql:

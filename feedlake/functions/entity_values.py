@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
-from feedlake.functions import conversions, json_text, times
+from feedlake.functions import conversions, times
 from feedlake.functions.column_types import warehouse_type
 from feedlake.functions.sql import Sql, first_case, let, literal, record
 

@@ -98,12 +98,9 @@ def _against_baseline(minutes: DataFrame) -> DataFrame:
         deviance(kind, f"line_count * ({elsewhere(kind)} + 1) / {usual_lines}")
         for kind in _KIND_COUNTS
     )
+    usual_rate = f"({elsewhere('line_count')} + 1) / {other_minutes} * {market_factor}"
     expected = with_columns(
-        minutes,
-        {
-            "expected_lines": f"({elsewhere('line_count')} + 1) / {other_minutes} * {market_factor}",
-            "mix_score": f"sqrt(greatest({mix}, 0))",
-        },
+        minutes, {"expected_lines": usual_rate, "mix_score": f"sqrt(greatest({mix}, 0))"}
     )
     excess = "(line_count - expected_lines)"
     rate = f"{deviance('line_count', 'expected_lines')} - 2 * {excess}"

@@ -13,9 +13,9 @@ from feedlake.operators.skew import join_lookup, values_as_of
 
 def final_imbalances(lines: DataFrame, codes: DataFrame, trading_date: datetime.date) -> DataFrame:
     """The last published imbalance of each symbol's auctions. Exact resends count once."""
-    distinct = aggregate(lines.where("startswith(line, 'I')"), ["line"], {"line_id": "max(line_id)"})
-    state = """struct(
-        time_ms, price, bigint(shares) AS shares, total_imbalance, market_imbalance, auction_time)"""
+    distinct = aggregate(lines, ["line"], {"line_id": "max(line_id)"})
+    state = """struct(time_ms, price, bigint(shares) AS shares, total_imbalance, market_imbalance,
+        auction_time)"""
     auctions = aggregate(
         feed.with_times(feed.messages(distinct, "I"), trading_date),
         ["stock_symbol", "auction_type"],

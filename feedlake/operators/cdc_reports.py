@@ -62,9 +62,8 @@ def missed_changes(
         f"change.{cdc.INGEST_DATE} < DATE'{rules.first_retained_day(as_of)}'"
         f" AND {rules.change_time} IS NOT NULL"
     )
-    stored = aggregate(
-        replica, rules.keys, {"replica_at": f"max({identifier(rules.time_column)})", "found": "true"}
-    )
+    newest_stored = f"max({identifier(rules.time_column)})"
+    stored = aggregate(replica, rules.keys, {"replica_at": newest_stored, "found": "true"})
     problem = first_case(
         [
             (f"found IS NULL AND {rules.change_deletes} IS FALSE", "'missing_row'"),

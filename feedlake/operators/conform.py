@@ -3,7 +3,7 @@
 A row fails at its first column that is required but NULL, or whose value does not convert.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -52,6 +52,15 @@ def is_all_text(schema: T.StructType) -> bool:
     return bool(columns) and all(takes_any)
 
 
+def missing_value(columns: Iterable[str]) -> Sql:
+    """The error for the first of the columns that is NULL, or NULL if none is."""
+    return first_case(_required(identifier(name), name) for name in columns)
+
+
+def _required(value: Sql, name: str) -> tuple[Sql, Sql]:
+    return f"{value} IS NULL", literal(f"Missing value: {name}")
+
+
 def _typed_sources(rows: DataFrame, schema: T.StructType) -> Sources:
     offered = {part.name: (identifier(part.name), part.dataType) for part in rows.schema}
     return {each.name: offered[field_name(each)] for each in schema if field_name(each) in offered}
@@ -69,7 +78,7 @@ def _conform(
         source, source_type = sources.get(column.name, ("NULL", T.NullType()))
         value = values[column.name] = conversions.change_type(source, source_type, column.dataType)
         if not column.nullable:
-            problems.append((f"{source} IS NULL", literal(f"Missing value: {column.name}")))
+            problems.append(_required(source, column.name))
         if value != source:
             message = literal(f"Not a valid {warehouse_type(column)}: {column.name}")
             problems.append((f"{source} IS NOT NULL AND {value} IS NULL", message))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.sql import literal
+from feedlake.functions.sql import let, literal
 from feedlake.operators import feed
 from feedlake.operators.frames import aggregate
 from feedlake.operators.skew import with_next
@@ -48,26 +48,29 @@ def drop_resends(lines: DataFrame) -> DataFrame:
 def sequence_gaps(lines: DataFrame) -> DataFrame:
     """Each run of sequence numbers that is missing between a file's least and greatest.
 
-    Numbers are packed into 64-bit words before the shuffle, which also absorbs resends. Only the
-    numbers at the ends of a run of set bits are unpacked and compared with their successors.
+    Numbers are packed into 64-bit words before the shuffle, which also absorbs resends. A word
+    learns the first number of the file's next word, and then knows all gaps that start in it.
     """
-    bits = feed.messages(lines).selectExpr(
-        "file_name",
-        "shiftright(sequence_number, 6) AS word",
-        "shiftleft(1L, int(sequence_number & 63)) AS bit",
-    )
-    words = aggregate(bits, ["file_name", "word"], {"seen": "bit_or(bit)"})
-    starts = "filter(sequence(0, 63), at -> getbit(seen & ~shiftleft(seen, 1), at) = 1)"
-    ends = "filter(sequence(0, 63), at -> getbit(seen & ~shiftrightunsigned(seen, 1), at) = 1)"
-    runs = words.selectExpr("*", f"inline(arrays_zip({starts}, {ends})) AS (low, high)").selectExpr(
-        "file_name", "word * 64 + low AS run_start", "word * 64 + high AS run_end"
-    )
-    followed = with_next(runs, ["file_name"], "run_start", "run_start", bucket_width=1 << 20)
-    return followed.where("next - 1 > run_end").selectExpr(
-        "file_name",
-        "run_end + 1 AS first_missing",
-        "next - 1 AS last_missing",
-        "try_subtract(next - 1, run_end) AS missing_count",
+    bits = feed.messages(lines).selectExpr("*", "shiftright(sequence_number, 6) AS word")
+    packed = {
+        "seen": "bit_or(shiftleft(1L, int(sequence_number & 63)))",
+        "lowest": "min(sequence_number)",
+    }
+    words = aggregate(bits, ["file_name", "word"], packed)
+    followed = with_next(words, ["file_name"], "word", "lowest", bucket_width=1 << 12)
+    present = "filter(sequence(0, 63), at -> getbit(seen, at) = 1)"
+    numbers = f"array_append(transform({present}, at -> word * 64 + at), next)"
+    neighbours = let("_all", numbers, "transform(_all, (n, at) -> struct(n, get(_all, at + 1)))")
+    return (
+        followed.where("bit_count(seen) < 64 OR next - 1 > word * 64 + 63")
+        .selectExpr("file_name", f"inline({neighbours}) AS (before, after)")
+        .where("after - 1 > before")
+        .selectExpr(
+            "file_name",
+            "before + 1 AS first_missing",
+            "after - 1 AS last_missing",
+            "try_subtract(after - 1, before) AS missing_count",
+        )
     )
 
 
@@ -75,7 +78,8 @@ def code_usage(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """How many well-formed lines use each code, including unlisted codes and unused ones."""
     combinations = aggregate(feed.messages(lines), list(feed.CODES.values()), {"lines": "count(*)"})
     pairs = ", ".join(f"{literal(code_set)}, {value}" for code_set, value in feed.CODES.items())
-    uses = combinations.selectExpr(f"stack({len(feed.CODES)}, {pairs}) AS (code_set, code)", "lines")
+    one_per_code = f"stack({len(feed.CODES)}, {pairs}) AS (code_set, code)"
+    uses = combinations.selectExpr(one_per_code, "lines")
     listed = codes.selectExpr("code_set", "code", "description", "0L AS lines")
     return aggregate(
         uses.where("code IS NOT NULL").unionByName(listed, allowMissingColumns=True),

@@ -64,7 +64,7 @@ def approx_lifetime_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFra
 
 
 def adds_with_outcome(lines: DataFrame, within_ms: int = QUICK_CANCEL_MS) -> DataFrame:
-    """Each order's first add, and as ``quick_cancel`` whether a delete came within ``within_ms``."""
+    """Each order's first add, and as ``quick_cancel`` whether a delete followed in time."""
     add = "struct(time_ms, shares, price, buy_sell_indicator, exchange_code, system_code, quote_id)"
     adds = aggregate(feed.messages(lines, "A"), ORDER, {"add": f"min_by({add}, {FEED_ORDER})"})
     deletes = feed.messages(lines, "D").select(*ORDER, "time_ms")

@@ -4,14 +4,18 @@ import datetime
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.sql import first_case, identifier, literal
+from feedlake.functions.sql import Sql, identifier, is_one_of
 from feedlake.functions.times import utc_today
 from feedlake.operators import cdc, dead_letters
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
+from feedlake.operators.conform import missing_value
+from feedlake.operators.frames import collect_at_most
 from feedlake.operators.skew import mark_repeated
 from feedlake.plans import loading
 from feedlake.sources.table import Batch, Table
 
+MAX_PARTITIONS = 100_000
+
 
 def merge_into(
     replica: Table,
@@ -25,9 +29,34 @@ def merge_into(
     """Merge the retained changes into a replica. Readers see the old rows until it is done.
 
     ``initial`` stands in for a replica that has not been stored yet, which saves copying it first.
+    If the replica is partitioned by one of the keys, such as a range of ids that both tables carry,
+    only the partitions with changes are read and rewritten.
     """
-    rows = replica.read() if initial is None or replica.exists() else initial
-    replica.replace(cdc.merge(rows, staging, rules, as_of), batch)
+    changes = cdc.retained(staging, rules, as_of)
+    column = replica.version().partition_by
+    if replica.exists() and column in rules.keys:
+        _merge_partitions(replica, identifier(column), changes, rules, batch)
+    else:
+        rows = replica.read() if initial is None or replica.exists() else initial
+        replica.replace(_by_partition(cdc.apply_changes(rows, changes, rules), replica), batch)
+
+
+def _merge_partitions(
+    replica: Table, column: Sql, changes: DataFrame, rules: MergeRules, batch: Batch | None
+) -> None:
+    values = changes.selectExpr(f"string({column})").distinct()
+    touched = {value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")}
+    is_touched = is_one_of(f"string({column})", sorted(touched - {None}))
+    if None in touched:
+        is_touched += f" OR {column} IS NULL"
+    merged = cdc.apply_changes(replica.read().where(is_touched), changes, rules)
+    replica.replace_partitions(touched, _by_partition(merged, replica), batch)
+
+
+def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
+    """Regroup joined rows, or every task would write a small file into every partition."""
+    column = table.version().partition_by
+    return rows.hint("rebalance", identifier(column)) if column else rows
 
 
 def backfill(
@@ -70,7 +99,6 @@ def seed_replica(
     """
     if replica.exists():
         return
-    problems = [(f"{identifier(key)} IS NULL", literal(f"Missing value: {key}")) for key in rules.keys]
-    error = first_case([*problems, ("_repeated", "'Repeated key'")])
+    error = f"coalesce({missing_value(rules.keys)}, if(_repeated, 'Repeated key', NULL))"
     checked = dead_letters.quarantine_records(mark_repeated(rows, rules.keys), error)
     loading.load(checked.drop("_repeated"), replica, dead_letters=dead_letter_table)

@@ -164,7 +164,9 @@ def export(
     text_files.write_lines(selected, entities.to_json_line(literal(project)), output_prefix)
 
 
-def export_closure(stored: DataFrame, output_prefix: str, project: str, namespace: str) -> DataFrame:
+def export_closure(
+    stored: DataFrame, output_prefix: str, project: str, namespace: str
+) -> DataFrame:
     """Export a namespace with everything that it depends on. Returns the keys, with ``hops``."""
     reached = entity_links.dependency_closure(stored, namespace)
     selected = entities.with_document(stored.join(reached, list(KEY), "left_semi"))

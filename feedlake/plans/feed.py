@@ -48,7 +48,9 @@ def load_lines(
     )
 
 
-def load_files(spark: SparkSession, input_pattern: str, job: FeedLoad, *, append: bool = False) -> None:
+def load_files(
+    spark: SparkSession, input_pattern: str, job: FeedLoad, *, append: bool = False
+) -> None:
     """:func:`load_lines` for the headerless text files that match a pattern."""
     load_lines(text_files.read_lines(spark, input_pattern), job, append=append)
 

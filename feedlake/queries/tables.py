@@ -37,7 +37,8 @@ _BEACON_HINTS = {
 
 
 def _parsed_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_rows.parse(inputs.beacon_envelopes(inputs.read_json(spark, data_dir, "web_beacons")))
+    beacons = inputs.read_json(spark, data_dir, "web_beacons")
+    return json_rows.parse(inputs.beacon_envelopes(beacons))
 
 
 def _parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +66,10 @@ class Load:
 
 
 class Table:
-    """A table in a folder. Its first write creates it, with ``partition_by`` and ``name``."""
+    """A table in a folder. Its first write creates it, with ``partition_by`` and ``name``.
+
+    A partition's value is a folder's name, so it should be a day, an integer or a plain word.
+    """
 
     def __init__(
         self,
@@ -182,16 +185,29 @@ class Table:
         by_value = sorted((folder.rpartition(prefix)[2], folder) for folder in found)
         return [(None if value == _NULL_PARTITION else value, path) for value, path in by_value]
 
-    def drop_partitions(self, is_dropped: Callable[[str | None], bool]) -> None:
-        """Take partitions out of the table by their value's text, without rewriting any row."""
+    def _folders_without(self, is_dropped: Callable[[str | None], bool]) -> list[str]:
         version = self.version()
         if not version.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         partitions = self.partitions(version.folders)
         kept = [folder for value, folder in partitions if not is_dropped(value)]
-        if len(kept) < len(partitions):
+        return kept if len(kept) < len(partitions) else list(version.folders)
+
+    def drop_partitions(self, is_dropped: Callable[[str | None], bool]) -> None:
+        """Take partitions out of the table by their value's text, without rewriting any row."""
+        version, kept = self.version(), self._folders_without(is_dropped)
+        if kept != list(version.folders):
             self.commit(Load(kept, version.schema), replace=True)
 
+    def replace_partitions(
+        self, values: Container[str | None], rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Put ``rows`` in place of the partitions with these values, and leave all others."""
+        if not self.version().has(batch):
+            kept = self._folders_without(lambda value: value in values)
+            load = Load([*kept, *self.write(rows).folders], self.version().schema)
+            self.commit(load, replace=True, batch=batch)
+
     def compact(self) -> None:
         """Rewrite many small loads, as a stream leaves them, into files of a good size."""
         column = self.version().partition_by

@@ -23,9 +23,11 @@ from feedlake.functions.user_code import TextFunction
 from feedlake.operators import cdc, dead_letters, envelopes, evolution, json_rows, user_functions
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
 from feedlake.operators.change_messages import SCHEMA_FIELD, TABLE_FIELD
+from feedlake.operators.conform import missing_value
 from feedlake.operators.frames import collect_at_most, union_all, with_columns
 from feedlake.operators.skew import join_lookup
 from feedlake.plans import evolving, loading
+from feedlake.plans.cdc import merge_into
 from feedlake.session import run_together
 from feedlake.sources.table import Batch, Table
 from feedlake.sources.warehouse import Warehouse
@@ -52,10 +54,7 @@ def merge_changes(
     A change without a key, a time or a delete flag has no place in any order, and would make the
     result depend on the batches. It becomes a dead letter.
     """
-    required = [*rules.keys, rules.time_column, rules.deleted_column]
-    unusable = first_case(
-        (f"{identifier(name)} IS NULL", literal(f"Missing value: {name}")) for name in required
-    )
+    unusable = missing_value([*rules.keys, rules.time_column, rules.deleted_column])
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
         checked = dead_letters.quarantine_records(arrived, unusable)
@@ -63,7 +62,7 @@ def merge_changes(
         news = cdc.retained(checked.good, rules, as_of)
         if not news.isEmpty():
             touched = _of_touched_keys(staging.read(), news, rules)
-            replica.replace(cdc.merge(replica.read(), touched, rules, as_of), batch)
+            merge_into(replica, touched, rules, as_of, batch=batch)
 
     return batches.for_each_batch(changes, merge, schedule)
 

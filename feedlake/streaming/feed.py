@@ -85,7 +85,7 @@ def read_open_orders(resting: Table) -> DataFrame:
 def flag_quick_cancels(
     lines: DataFrame, flagged: Table, schedule: Schedule, within_ms: int = QUICK_CANCEL_MS
 ) -> StreamingQuery:
-    """Record each add that a delete of its order follows within ``within_ms``, in any arrival order.
+    """Record each add whose order is deleted within ``within_ms``, whichever arrives first.
 
     An order's time is cut into slots that long. A delete also visits the slot before its own, so
     it meets every add that it can match. A slot holds distinct milliseconds only, which bounds its

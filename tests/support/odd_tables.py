@@ -224,6 +224,9 @@ def _position_replica(chance):
     return rows + rows[:5]
 
 
+_NAMESPACES = ["retail", "", "pro"]
+
+
 def _account(name):
     return {"kind": "Account", "name": str(name)}
 
@@ -248,7 +251,7 @@ def _value(chance, depth):
             {"nullValue": None},
             {"blobValue": "AAE="},
             {"geoPointValue": {"latitude": 1.5, "longitude": -2}},
-            {"keyValue": _key(chance.choice(["retail", "", "pro"]), _account(chance.randrange(45)))},
+            {"keyValue": _key(chance.choice(_NAMESPACES), _account(chance.randrange(45)))},
             {"keyValue": {"path": [{"kind": "Note", "id": 7}]}},
             {"keyValue": {"path": [{"kind": "Account"}]}},
             {"entityValue": {}},
@@ -273,7 +276,7 @@ def _entity_keys():
     paths += [[_account(number), portfolio] for number in range(25, 35)]
     paths += [[_account(n), portfolio, holding | {"name": 'X/"é"'}] for n in range(20, 60)]
     paths += [[{"kind": "Note", "id": "7"}], [{"kind": "Note", "name": "7"}], [_account("")]]
-    return list(itertools.product(["retail", "", "pro"], paths))
+    return list(itertools.product(_NAMESPACES, paths))
 
 
 def _entity_store(chance):

@@ -356,7 +356,8 @@ def _shape(value):
         return _signature(value[tag].get("properties", {}))
     if tag == "arrayValue":
         group = {"entityValue": 0, "arrayValue": 2}
-        shapes = {(group.get(_tag(inner), 1), _shape(inner)) for inner in value[tag].get("values", [])}
+        elements = value[tag].get("values", [])
+        shapes = {(group.get(_tag(inner), 1), _shape(inner)) for inner in elements}
         return "[" + ",".join(shape for _, shape in sorted(shapes)) + "]"
     snake_case = "_".join(re.findall("[A-Z]?[a-z]+", tag)).upper()
     return '"VALUETYPE_NOT_SET"' if tag == "none" else f'"{snake_case}"'

@@ -92,6 +92,20 @@ def test_a_stopped_merge_leaves_the_replica_readable(replica, rows, staging):
     assert contents(replica.read()) == EXPECTED
 
 
+def test_a_merge_rewrites_only_the_partitions_that_have_changes(spark, tmp_path, rows, staging):
+    # The untouched key is alone in its range, and the first key has none.
+    with_range = ("*", "if(ID = 0, NULL, ID DIV 7) AS id_range")
+    table = Table(spark, str(tmp_path / "ranges"), partition_by="id_range")
+    table.replace(rows.selectExpr(*with_range))
+    before = set(table.read().inputFiles())
+    rules = MergeRules(keys=["id_range", "ID"])
+    merge_into(table, staging.selectExpr(*with_range), rules, DAY)
+    whole = cdc.merge(rows.selectExpr(*with_range), staging.selectExpr(*with_range), rules, DAY)
+    assert tuples_of(table.read()) == tuples_of(whole)
+    kept = before & set(table.read().inputFiles())
+    assert kept and kept == {path for path in before if "id_range=2" in path}
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_day(replica, staging):
     first_day = DAY - datetime.timedelta(days=2)
     with pytest.raises(PySparkException, match="stopped"):

@@ -68,7 +68,8 @@ def test_json_commands(spark, run, stored, tmp_path):
         "fan-out --input @/in --warehouse @/tables --dead-letters @/bad"
         " --dataset web --dataset-field site --table-field to"
     )
-    assert Warehouse(spark, str(tmp_path / "tables")).tables().keys() == {("web", "x"), ("web", "y")}
+    tables = Warehouse(spark, str(tmp_path / "tables")).tables()
+    assert tables.keys() == {("web", "x"), ("web", "y")}
 
 
 def test_text_commands(run, tmp_path):

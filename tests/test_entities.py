@@ -83,7 +83,8 @@ def test_any_scalar_column_can_name_an_entity(spark):
 
 def test_without_the_key_column_no_entity_has_a_key(spark):
     converted = rows_to_entities(frame(spark, "age INT", [(7,)]), "Account", "login")
-    assert tuples_of(converted, "key_path", "properties") == [(None, '{"age":{"integerValue":"7"}}')]
+    (entity,) = tuples_of(converted, "key_path", "properties")
+    assert entity == (None, '{"age":{"integerValue":"7"}}')
 
 
 def test_deleting_again_changes_nothing(spark, store):

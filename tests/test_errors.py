@@ -43,7 +43,8 @@ def test_a_repeated_publication_is_neither_sent_nor_counted_twice(failures, new_
         errors.publish_text_failures(failures, topic.append, quarantine, counters, Batch("s", 0))
     texts = failures.where("origin = 'text'")
     lost = texts.where("original_payload IS NULL").count()
-    assert lost and (topic.read().count(), quarantine.read().count()) == (texts.count() - lost, lost)
+    assert quarantine.read().count() == lost > 0
+    assert topic.read().count() == texts.count() - lost
     counted = ("total-failed-messages", texts.count() - lost, failures.count())
     assert tuples_of(errors.counter_totals(counters)) == [counted]
 

@@ -39,7 +39,8 @@ def job(spark, tmp_path):
 
 
 def test_each_kind_is_read_by_its_own_layout(spark):
-    records = feed.to_records(feed.decode(lines(spark, [ADD, MODIFY, DELETE, IMBALANCE])), None, DAY)
+    decoded = feed.decode(lines(spark, [ADD, MODIFY, DELETE, IMBALANCE]))
+    records = feed.to_records(decoded, None, DAY)
     columns = ("kind", "order_reference_number", "shares", "price", "total_imbalance", "quote_id")
     assert tuples_of(records, *columns, "auction_time") == [
         ("A", 1001, 100, 12.34, 0.0, "AANON", None),

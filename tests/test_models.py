@@ -97,7 +97,8 @@ def test_failures_that_differ_only_in_details_share_a_group(spark):
     messages += ["Write quota used up", "Write access denied", None] * 5
     rows = [(message, None) for message in messages]
     rows.append((None, "LockError: Table is locked: rates\n\tat step.one(step:3)"))
-    grouped = error_groups.group_failures(frame(spark, "error_message STRING, stacktrace STRING", rows))
+    failures = frame(spark, "error_message STRING, stacktrace STRING", rows)
+    grouped = error_groups.group_failures(failures)
     assert dict(tuples_of(grouped, "template", "group_size")) == {
         "Table is locked: <*>": 25,
         "Timeout after <*> ms calling <*>": 8,
@@ -115,4 +116,5 @@ def test_models_cope_with_awkward_rows_and_with_none(request, spark, folder):
     for minute in rows_of(market.learned_feed_anomalies(spark, data_dir)):
         assert np.isfinite([minute["rate_score"], minute["mix_score"]]).all()
     failures = [row["envelope_id"] for row in stored_rows(data_dir, "failed_envelopes")]
-    assert sorted(values_of(errors.learned_error_groups(spark, data_dir), "envelope_id")) == failures
+    grouped = errors.learned_error_groups(spark, data_dir)
+    assert sorted(values_of(grouped, "envelope_id")) == failures

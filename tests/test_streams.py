@@ -1,4 +1,4 @@
-"""Batch boundaries, arrival order, restarts and replayed batches do not change a stream's result."""
+"""Batch boundaries, arrival order, restarts and replays do not change a stream's result."""
 
 import datetime
 import json
@@ -86,7 +86,8 @@ def test_each_table_gets_one_request_in_each_interval_in_which_it_changes(run_in
         if all(source):
             start = message["publish_time"] - into_interval
             possible.add((".".join(source), start, message["message_id"]))
-    passed = [tuple(row.values()) for row in run_interrupted("stream_one_per_key", "change_messages")]
+    requests = run_interrupted("stream_one_per_key", "change_messages")
+    passed = [tuple(row.values()) for row in requests]
     assert set(passed) <= possible
     assert sorted(row[:2] for row in passed) == sorted({row[:2] for row in possible})
 
@@ -123,7 +124,7 @@ def test_a_window_is_written_in_the_shards_asked_for(spark, tmp_path):
 class TestReplication:
     @pytest.fixture
     def replicate(self, spark, tmp_path):
-        """Deliver changes of the source ``crm.<table>`` and run the stream until it has caught up."""
+        """Deliver changes and run the stream until it has caught up."""
         inbox = tmp_path / "inbox"
         inbox.mkdir()
 

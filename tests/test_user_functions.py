@@ -15,7 +15,8 @@ def test_scripts_share_one_namespace(spark, tmp_path):
     write_text(tmp_path / "b.py", ["def shout(text):", "    return text and text.upper() + MARK"])
     write_text(tmp_path / "notes.txt", ["This is no script."])
     shout = load_function(spark, str(tmp_path / "*"), "shout")
-    assert values_of(map_text(lines(spark, ["a", "", None]), "line", shout), "result_text") == ["A!"]
+    shouted = map_text(lines(spark, ["a", "", None]), "line", shout)
+    assert values_of(shouted, "result_text") == ["A!"]
 
 
 def test_a_missing_script_or_function_is_reported_at_once(spark, tmp_path):
@@ -41,7 +42,8 @@ def test_a_failure_keeps_its_payload_and_a_later_success_clears_it(spark):
     first = map_failsafe(wrapped(spark, ["7", "x"]), lambda text: str(int(text) + 1))
     outputs = envelopes.split(first)
     assert tuples_of(outputs.good, "original_payload", "payload") == [("7", "8")]
-    ((payload, message, trace),) = tuples_of(outputs.failed, "payload", "error_message", "stacktrace")
+    (failure,) = tuples_of(outputs.failed, "payload", "error_message", "stacktrace")
+    payload, message, trace = failure
     assert payload == "x" and message in trace and "ValueError" in trace
     retried = map_failsafe(outputs.failed, str.upper)
     assert tuples_of(retried, "payload", "error_message", "stacktrace") == [("X", None, None)]
