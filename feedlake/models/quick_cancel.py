@@ -19,6 +19,7 @@ _FEATURES = {
     "_in_session": f"string(time_ms BETWEEN {_SESSION_MS[0]} AND {_SESSION_MS[1]})",
 }
 _HASHED_FEATURES = 1 << 15
+_PASSES = 12
 
 
 def _hashed(described: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def train(orders: DataFrame, model_path: str) -> None:
         (total,) = cells.selectExpr("sum(weight)").first()
         # The penalty amounts to a standard normal prior, which keeps rare symbols near the average.
         regression = LogisticRegression(
-            weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-4
+            weightCol="weight", regParam=1 / total, standardization=False, maxIter=_PASSES
         )
         regression.fit(_hashed(cells)).save(model_path)
 

@@ -81,7 +81,7 @@ def peak_rates(lines: DataFrame, span_ms: int = 1000) -> DataFrame:
     blocks = ticks.selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS block")
 
     def lines_until(lag_ms: int) -> str:
-        return f"""coalesce(sum(lines) OVER (PARTITION BY stock_symbol, block ORDER BY time_ms
+        return f"""coalesce(sum(lines) OVER (PARTITION BY block, stock_symbol ORDER BY time_ms
             RANGE BETWEEN UNBOUNDED PRECEDING AND {lag_ms} PRECEDING), 0)"""
 
     # The difference of two running sums takes linear time, where a sliding frame is quadratic.

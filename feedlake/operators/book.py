@@ -13,7 +13,7 @@ from feedlake.functions.sql import floor_div
 from feedlake.operators import feed
 from feedlake.operators.feed import FEED_ORDER, MS_PER_MINUTE
 from feedlake.operators.frames import aggregate, with_columns
-from feedlake.operators.orders import ORDER
+from feedlake.operators.orders import ORDER, PER_ORDER
 from feedlake.operators.skew import join_lookup
 
 IS_CLEAR = "event.kind = 'V'"
@@ -30,12 +30,12 @@ def book_events(lines: DataFrame, before_ms: int | None = None) -> DataFrame:
     if before_ms is not None:
         changes = changes.where(f"time_ms < {before_ms}")
     event = f"struct({FEED_ORDER} AS at, kind, buy_sell_indicator AS side, shares, price)"
-    return changes.selectExpr(*ORDER, f"{event} AS event")
+    return changes.selectExpr(*PER_ORDER, f"{event} AS event")
 
 
 def last_events(events: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The last event of each order, and the last clear of each symbol."""
-    return aggregate(events, [*ORDER, *also_by], {"event": "max(event)"})
+    return aggregate(events, [*PER_ORDER, *also_by], {"event": "max(event)"})
 
 
 def resting_events(last: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def best_quotes(lines: DataFrame, first_minute: int, last_minute: int) -> DataFr
     changes = aggregate(
         periods.selectExpr(*level, enters_and_leaves), [*level, "minute"], {"change": "sum(change)"}
     )
-    by_minute = "OVER (PARTITION BY stock_symbol, side, price ORDER BY minute)"
+    by_minute = "OVER (PARTITION BY price, stock_symbol, side ORDER BY minute)"
     standing = (
         changes.selectExpr(
             "*", f"sum(change) {by_minute} AS shares", f"lead(minute) {by_minute} AS until"
@@ -139,7 +139,7 @@ def _quoted_periods(lines: DataFrame, first_minute: int, last_minute: int) -> Da
         ["stock_symbol"],
         {"clears": "sort_array(collect_list(struct(event.at, from_minute)))"},
     )
-    replaced = f"lead(from_minute) OVER (PARTITION BY {', '.join(ORDER)} ORDER BY from_minute)"
+    replaced = f"lead(from_minute) OVER (PARTITION BY {', '.join(PER_ORDER)} ORDER BY from_minute)"
     states = shown.selectExpr("*", f"{replaced} AS replaced").where(
         f"{_LEAVES_ORDER} AND {_IS_QUOTED}"
     )

@@ -11,7 +11,7 @@ from feedlake.functions.sql import first_case, identifier
 from feedlake.functions.times import MICROS_PER_MINUTE
 from feedlake.operators import cdc
 from feedlake.operators.cdc import MergeRules
-from feedlake.operators.frames import aggregate
+from feedlake.operators.frames import aggregate, union_all
 from feedlake.operators.skew import join_lookup, with_next
 
 
@@ -31,26 +31,25 @@ def merge_audit(
     changes = _deciding_columns(cdc.retained(staging, rules, as_of), rules)
     newest = cdc.latest_by_key(changes, rules, also={"retained_changes": "count(*)"})
     stored = replica.selectExpr(*map(identifier, (*rules.keys, rules.time_column)))
-    matches = aggregate(
-        join_lookup(stored, newest, rules.keys, "inner"),
-        rules.keys,
-        {"matched": "count(*)", "affected": f"count_if({rules.change_applies})"},
+    change = ("change", "retained_changes")
+    matches = join_lookup(stored, newest, rules.keys, "inner").selectExpr(
+        *change, f"{rules.change_applies} AS applies"
+    )
+    counted = aggregate(
+        union_all([newest.select(*change), matches]),
+        change,
+        {"replica_rows": "count(applies)", "affected_rows": "count_if(applies)"},
     )
     action = first_case(
         [
-            ("affected > 0", f"if({rules.change_deletes}, 'delete', 'update')"),
-            ("matched > 0", "'stale'"),
+            ("affected_rows > 0", f"if({rules.change_deletes}, 'delete', 'update')"),
+            ("replica_rows > 0", "'stale'"),
             (f"{rules.change_deletes} IS FALSE", "'insert'"),
         ],
         otherwise="'ignore'",
     )
-    return newest.join(matches, list(rules.keys), "left").selectExpr(
-        *_change_columns(*rules.tie_breakers, *rules.keys),
-        "retained_changes",
-        "coalesce(matched, 0) AS replica_rows",
-        "coalesce(affected, 0) AS affected_rows",
-        f"{action} AS action",
-    )
+    identity = _change_columns(*rules.tie_breakers, *rules.keys)
+    return counted.selectExpr(*identity, "* EXCEPT (change)", f"{action} AS action")
 
 
 def missed_changes(

@@ -114,11 +114,10 @@ def rank_causes(envelopes: DataFrame) -> DataFrame:
             "cause": "coalesce(substring_index(error_message, ':', 1), '(none)')",
         },
     )
-    causes = aggregate(
-        labelled,
-        [*day, "cause"],
-        {"failures": "count(*)", "first_at": "min(event_time)", "last_at": "max(event_time)"},
-    )
+    measures = {"failures": "count(*)", "first_at": "min(event_time)", "last_at": "max(event_time)"}
+    # As one value, the measures are the same for both readers below, which then share one scan.
+    packed = aggregate(labelled, [*day, "cause"], {"measures": f"array({record(measures)})"})
+    causes = packed.selectExpr(*day, "cause", "inline(measures)")
     whole_day = "PARTITION BY failure_date, origin"
     standing = {
         "day_share": f"failures / sum(failures * tied) OVER ({whole_day})",

@@ -33,7 +33,7 @@ def drop_resends(lines: DataFrame) -> DataFrame:
     """
     firsts = aggregate(
         feed.messages(lines),
-        ["file_name", "sequence_number"],
+        ["sequence_number", "file_name"],
         {
             "first": "min(struct(received_at, line_id, line))",
             "copies": "count(*)",

@@ -17,7 +17,11 @@ def with_columns(rows: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Sql]) -> DataFrame:
-    """One row per distinct value of the key columns, with aggregates that are given as SQL."""
+    """One row per distinct value of the key columns, with aggregates that are given as SQL.
+
+    Spark sorts by the keys when an aggregate is a struct or a text. That is fastest if the first
+    key tells most rows apart.
+    """
     grouped = rows.groupBy(*(F.expr(identifier(key)) for key in keys))
     return grouped.agg(*map(F.expr, aliased(columns)))
 

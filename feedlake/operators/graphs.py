@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from feedlake.operators.frames import aggregate, union_all
 from feedlake.operators.skew import join_lookup
 from feedlake.session import run_together
-from feedlake.sources.workspace import materialize, materialize_counting
+from feedlake.sources.workspace import materialize, materialize_counting, scratch_folder
 
 MAX_LINK_GROWTH = 4
 """Longer strides are only worked out while they number at most this many times the links."""
@@ -25,22 +25,27 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
     into a ring. Each pass points every unfinished node at its target's target, which doubles the
     stride. Chains have no holes, so a pass that finishes no node leaves only the endless ones.
     """
-    store = partial(materialize_counting, unfinished="NOT finished")
-    state, counts = store(pointers.selectExpr("node", "target", "1L AS hops", "false AS finished"))
-    before = None
-    while counts["unfinished"] and counts != before:
-        onward = state.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
-        advanced = join_lookup(state.where("NOT finished"), onward, ["target"]).selectExpr(
-            "node",
-            "coalesce(onward.target, target) AS target",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.finished, true) AS finished",
-        )
-        before = counts
-        state, counts = store(state.where("finished").union(advanced).hint("rebalance"))
-    return state.selectExpr(
-        "node", "if(finished, target, NULL) AS root", "int(if(finished, hops, NULL)) AS hops"
+    with scratch_folder(pointers.sparkSession, "chains") as folder:
+        store = partial(materialize_counting, folder=folder, unfinished="NOT finished")
+        first_hops = pointers.selectExpr("node", "target", "1L AS hops", "false AS finished")
+        state, counts = store(first_hops)
+        before = None
+        while counts["unfinished"] and counts != before:
+            before = counts
+            state, counts = store(_advanced(state))
+        root, hops = "if(finished, target, NULL)", "int(if(finished, hops, NULL))"
+        return materialize(state.selectExpr("node", f"{root} AS root", f"{hops} AS hops"))
+
+
+def _advanced(state: DataFrame) -> DataFrame:
+    onward = state.selectExpr("node AS target", "struct(target, hops, finished) AS onward")
+    advanced = join_lookup(state.where("NOT finished"), onward, ["target"]).selectExpr(
+        "node",
+        "coalesce(onward.target, target) AS target",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.finished, true) AS finished",
     )
+    return state.where("finished").union(advanced).hint("rebalance")
 
 
 def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -51,22 +56,30 @@ def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
     branches so much that longer walks would far outnumber the links, the stride stops growing, and
     the search goes on at that stride until nothing new is found.
     """
-    reached = [materialize(starts.selectExpr("node", "0 AS hops"))]
+    with scratch_folder(starts.sparkSession, "search") as folder:
+        return materialize(_search(starts, links, folder))
+
+
+def _search(starts: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    reached = [materialize(starts.selectExpr("node", "0 AS hops"), folder)]
     back_to_start = reached[0].selectExpr("node AS target")
     onward = join_lookup(links.select("source", "target"), back_to_start, ["target"], "left_anti")
-    walks, counts = materialize_counting(onward.distinct(), links="true")
+    walks, counts = materialize_counting(onward.distinct(), folder, links="true")
     walk_limit, levels, stride = MAX_LINK_GROWTH * counts["links"], 1, 1
     while True:
         known = union_all(reached)
-        frontier = known.where(f"hops >= {levels - stride}")
-        found, longer = run_together(
+        new = _newly_reached(known, known.where(f"hops >= {levels - stride}"), walks, stride)
+        (found, counts), longer = run_together(
             starts.sparkSession,
-            [partial(_step, known, frontier, walks, stride), partial(_doubled, walks, walk_limit)],
+            [
+                partial(materialize_counting, new, folder, new="true"),
+                partial(_doubled, walks, walk_limit, folder),
+            ],
         )
-        if found is None:
+        if not counts["new"]:
             return known
         if len(reached) == _MAX_LEVEL_TABLES:
-            reached = [materialize(known)]
+            reached = [materialize(known, folder)]
         reached.append(found)
         levels += stride
         if longer is None:
@@ -75,17 +88,15 @@ def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
             walks, stride = longer, 2 * stride
 
 
-def _step(known: DataFrame, frontier: DataFrame, walks: DataFrame, stride: int) -> DataFrame | None:
-    """The nodes that one walk from the frontier reaches for the first time, or None if none."""
-    taken = join_lookup(walks, frontier.withColumnRenamed("node", "source"), ["source"], "inner")
+def _newly_reached(known: DataFrame, front: DataFrame, walks: DataFrame, stride: int) -> DataFrame:
+    taken = join_lookup(walks, front.withColumnRenamed("node", "source"), ["source"], "inner")
     arrivals = aggregate(
         taken.withColumnRenamed("target", "node"), ["node"], {"hops": f"min(hops) + {stride}"}
     )
-    found, counts = materialize_counting(arrivals.join(known, "node", "left_anti"), new="true")
-    return found if counts["new"] else None
+    return arrivals.join(known, "node", "left_anti")
 
 
-def _doubled(walks: DataFrame, limit: int) -> DataFrame | None:
+def _doubled(walks: DataFrame, limit: int, folder: str) -> DataFrame | None:
     """The walks of twice the length, or None if counting them first finds more than ``limit``."""
     if not limit:
         return None
@@ -94,4 +105,4 @@ def _doubled(walks: DataFrame, limit: int) -> DataFrame | None:
     if through.selectExpr("coalesce(sum(walks), 0)").first()[0] > limit:
         return None
     first, second = (walks.withColumnRenamed(end, "middle") for end in ("target", "source"))
-    return materialize(first.join(second, "middle").select("source", "target").distinct())
+    return materialize(first.join(second, "middle").select("source", "target").distinct(), folder)

@@ -11,6 +11,8 @@ from feedlake.operators.frames import aggregate
 from feedlake.operators.skew import join_lookup
 
 ORDER = ("stock_symbol", "order_reference_number")
+PER_ORDER = ("order_reference_number", "stock_symbol")
+"""The same columns for grouping, with the one that varies most in front."""
 QUICK_CANCEL_MS = 1000
 
 
@@ -21,7 +23,7 @@ def lifecycles(lines: DataFrame) -> DataFrame:
     last_terms = "struct(time_ms, sequence_number, last_id, shares, price)"
     orders = aggregate(
         feed.messages(distinct, "AMD"),
-        ORDER,
+        PER_ORDER,
         {
             "adds": "count_if(kind = 'A')",
             "modifies": "count_if(kind = 'M')",
@@ -66,14 +68,14 @@ def approx_lifetime_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFra
 def adds_with_outcome(lines: DataFrame, within_ms: int = QUICK_CANCEL_MS) -> DataFrame:
     """Each order's first add, and as ``quick_cancel`` whether a delete followed in time."""
     add = "struct(time_ms, shares, price, buy_sell_indicator, exchange_code, system_code, quote_id)"
-    adds = aggregate(feed.messages(lines, "A"), ORDER, {"add": f"min_by({add}, {FEED_ORDER})"})
+    adds = aggregate(feed.messages(lines, "A"), PER_ORDER, {"add": f"min_by({add}, {FEED_ORDER})"})
     deletes = feed.messages(lines, "D").select(*ORDER, "time_ms")
     cancels = (
         join_lookup(deletes, adds, ORDER, "inner")
         .where(f"time_ms - add.time_ms BETWEEN 0 AND {within_ms}")
-        .selectExpr(*ORDER, "true AS cancelled")
+        .selectExpr(*PER_ORDER, "true AS cancelled")
         .distinct()
     )
-    return adds.join(cancels, list(ORDER), "left").selectExpr(
+    return adds.join(cancels, list(PER_ORDER), "left").selectExpr(
         *ORDER, "add.*", "cancelled IS NOT NULL AS quick_cancel"
     )

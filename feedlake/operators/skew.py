@@ -8,9 +8,10 @@ bucket on to a second window that spans the key.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedlake.functions.sql import Sql, floor_div, identifier, record
-from feedlake.operators.frames import aggregate, with_columns
+from feedlake.functions.sql import Sql, floor_div, identifier
+from feedlake.operators.frames import aggregate, union_all, with_columns
 
 
 def join_lookup(
@@ -20,14 +21,19 @@ def join_lookup(
 
     Adaptive execution broadcasts the lookup if it measures it to be small, and otherwise splits
     the hot partitions of ``rows``. It can only split a join that reads two shuffles directly,
-    which is not so when the lookup was just aggregated by the same keys. Joining on the keys as
-    one struct gives the lookup a shuffle of its own. A key with a NULL matches nothing.
+    which is not so when the lookup was just aggregated by the same keys. Joining on a hash of the
+    keys as well gives the lookup a shuffle of its own, and lets both sides sort by a number rather
+    than by long texts that start alike. A key with a NULL matches nothing.
     """
-    key = record({f"key_{position}": identifier(name) for position, name in enumerate(keys)})
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
     complete = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in keys)
-    left = with_columns(rows, {"_lookup_key": f"if({complete}, {key}, NULL)"})
-    right = with_columns(lookup, {"_lookup_key": key}).drop(*keys)
-    return left.join(right, "_lookup_key", how).drop("_lookup_key")
+    left = with_columns(rows, {"_hash": f"if({complete}, {key_hash}, NULL)"})
+    renamed = {name: f"_lookup_{position}" for position, name in enumerate(keys)}
+    right = with_columns(lookup, {"_lookup_hash": key_hash}).withColumnsRenamed(renamed)
+    # From "=" Catalyst would infer a filter for the lookup, and then not share its shuffle.
+    same_key = (f"{identifier(name)} <=> {other}" for name, other in renamed.items())
+    joined = left.join(right, F.expr(" AND ".join(["_hash = _lookup_hash", *same_key])), how)
+    return joined.drop("_hash", "_lookup_hash", *renamed.values())
 
 
 def mark_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +54,7 @@ def with_next(
     ``bucket_width`` rows. ``value`` must not be NULL.
     """
     key = ", ".join(map(identifier, keys))
-    in_bucket = f"OVER (PARTITION BY {key}, _bucket ORDER BY {position})"
+    in_bucket = f"OVER (PARTITION BY _bucket, {key} ORDER BY {position})"
     bucketed = with_columns(rows, {"_bucket": floor_div(position, bucket_width)}).selectExpr(
         "*", f"lead({value}) {in_bucket} AS next", f"row_number() {in_bucket} = 1 AS _first"
     )
@@ -68,25 +74,19 @@ def values_as_of(
     as-of join with no limit on how far back the match lies.
     """
     key, moment = ", ".join(map(identifier, keys)), identifier(time)
-    ticks = aggregate(rows, [*keys, time], {"latest": f"max({value})", "asks": f"max({asks})"})
-    so_far = f"OVER (PARTITION BY {key}, _bucket ORDER BY {moment} ROWS UNBOUNDED PRECEDING)"
-    in_bucket = with_columns(
-        with_columns(ticks, {"_bucket": floor_div(moment, bucket_width)}),
-        {"latest": f"last(latest, true) {so_far}"},
+    ticks = with_columns(
+        aggregate(rows, [time, *keys], {"asks": f"max({asks})", "latest": f"max({value})"}),
+        {"_bucket": floor_div(moment, bucket_width)},
     )
+    closing = f"max_by(latest, if(latest IS NULL, NULL, {moment}))"
     earlier_buckets = f"""OVER (
         PARTITION BY {key} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    carried = (
-        aggregate(
-            in_bucket,
-            [*keys, "_bucket"],
-            {"closing": f"max_by(latest, {moment})", "asked": "max(asks)"},
-        )
-        .selectExpr("*", f"last(closing, true) {earlier_buckets} AS opening")
+    # What a bucket starts with joins its ticks as one more, which has no time and so comes first.
+    openings = (
+        aggregate(ticks, ["_bucket", *keys], {"closing": closing, "asked": "max(asks)"})
+        .selectExpr("*", f"last(closing, true) {earlier_buckets} AS latest")
         .where("asked")
     )
-    return (
-        in_bucket.where("asks")
-        .join(carried, [*keys, "_bucket"])
-        .selectExpr(*map(identifier, keys), moment, "coalesce(latest, opening) AS latest")
-    )
+    so_far = f"OVER (PARTITION BY _bucket, {key} ORDER BY {moment} ROWS UNBOUNDED PRECEDING)"
+    filled = with_columns(union_all([ticks, openings]), {"latest": f"last(latest, true) {so_far}"})
+    return filled.where("asks").selectExpr(*map(identifier, keys), moment, "latest")

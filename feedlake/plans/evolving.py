@@ -67,25 +67,25 @@ class Spool:
 
 
 @contextmanager
-def spool(
-    routed: DataFrame, carried: Sequence[str] = (), *, regroup: bool = True
-) -> Iterator[Spool]:
+def spool(routed: DataFrame, rules: Evolution, *, one_table: bool = False) -> Iterator[Spool]:
     """Store routed envelopes by destination for the length of the block.
 
-    ``regroup`` shuffles them first, so that not every task writes a file for every destination.
-    Adaptive execution splits a large destination over as many tasks as it needs.
+    Rows for several tables or days are shuffled first, or every task would write a file for each
+    of them. Adaptive execution splits a large destination over as many tasks as it needs.
     """
     spark = routed.sparkSession
     rows = routed.selectExpr(
         *_DESTINATION,
         *_FOR_DEAD_LETTERS,
-        *map(identifier, carried),
+        *map(identifier, rules.carried),
         "fields",
         f"{times.utc_date('event_time')} AS {INGEST_DATE}",
     )
     slot = f"if({HAS_FAILED}, 'failed', sha2(to_json(array(dataset_name, table_name)), 256))"
     slotted = with_columns(rows, {"_slot": slot})
-    if regroup:
+    if rules.by_day:
+        slotted = slotted.hint("rebalance", "_slot", INGEST_DATE)
+    elif not one_table:
         slotted = slotted.hint("rebalance", "_slot")
     with scratch_folder(spark, "spool") as folder:
         slotted.write.partitionBy("_slot").parquet(f"{folder}/rows")
@@ -176,7 +176,7 @@ def append_routed(
 ) -> dict[tuple[str, str], Table]:
     """Append routed envelopes to the tables that they name. Without hints all columns are text."""
     table_for = partial(warehouse.table, partition_by=INGEST_DATE if rules.by_day else None)
-    with spool(routed, rules.carried) as spooled:
+    with spool(routed, rules) as spooled:
         return append_spool(spooled, table_for, dead_letter_table, rules, batch)
 
 
@@ -190,7 +190,8 @@ def append_rows(
     """Append parsed envelopes to one table."""
     routed = with_columns(parsed, dict.fromkeys(_DESTINATION, "''"))
     dead_letter_table = dead_letter_table or loading.dead_letter_table(table)
-    with spool(routed, rules.carried, regroup=False) as spooled:
+    rules = dataclasses.replace(rules, by_day=bool(table.version().partition_by))
+    with spool(routed, rules, one_table=True) as spooled:
         append_spool(spooled, lambda *_: table, dead_letter_table, rules, batch)
 
 

@@ -13,8 +13,6 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # The JVM does not compile longer methods, which a table with many columns would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load writes good and failed rows side by side, without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Splitting a hot key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A trading day's orders do not fit the heap.

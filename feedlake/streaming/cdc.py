@@ -148,7 +148,7 @@ def read_replicas(job: Replication, fields: Sequence[str]) -> DataFrame:
 def _replicate_batch(job: Replication, arrived: DataFrame, batch: Batch) -> None:
     layout = evolving.Evolution(first_columns=job.required_fields, carried=[MESSAGE_ID, *_REPLICA])
     staging_for = partial(job.staging.table, partition_by=INGEST_DATE)
-    with evolving.spool(_route_changes(job, arrived), layout.carried) as spooled:
+    with evolving.spool(_route_changes(job, arrived), layout) as spooled:
         staging = evolving.append_spool(spooled, staging_for, job.dead_letters, layout, batch)
         news = cdc.retained(spooled.routed, job.rules, job.as_of)
         requests = news.select("dataset_name", "table_name", *_REPLICA).distinct()

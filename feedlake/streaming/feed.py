@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.functions.sql import aliased, floor_div
 from feedlake.operators import book, feed
 from feedlake.operators.frames import aggregate
-from feedlake.operators.orders import ORDER, QUICK_CANCEL_MS
+from feedlake.operators.orders import ORDER, PER_ORDER, QUICK_CANCEL_MS
 from feedlake.plans.feed import FeedLoad, load_lines
 from feedlake.sources.table import Batch, Table
 from feedlake.streaming import batches
@@ -96,7 +96,7 @@ def flag_quick_cancels(
     slots = f"explode(sequence({earliest}, {floor_div('time_ms', width)})) AS slot"
     times_seen = aggregate(
         feed.messages(lines, "AD").selectExpr(*ORDER, "kind", "time_ms", slots),
-        [*ORDER, "slot"],
+        [*PER_ORDER, "slot"],
         {
             "adds": "collect_set(if(kind = 'A', time_ms, NULL))",
             "deletes": "collect_set(if(kind = 'D', time_ms, NULL))",
