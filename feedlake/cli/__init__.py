@@ -1,6 +1,7 @@
 """The command line: ``feedlake <command> --help`` describes each job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import SparkSession
 from feedlake.cli import cdc, entities, loading, tables
 from feedlake.session import start_session
 
+COMMANDS = (*loading.COMMANDS, *cdc.COMMANDS, *entities.COMMANDS, *tables.COMMANDS)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for command in (*loading.COMMANDS, *cdc.COMMANDS, *entities.COMMANDS, *tables.COMMANDS):
+    for command in COMMANDS:
         command.add_to(choices.add_parser(command.name, help=command.summary))
     return parser
 
@@ -21,4 +24,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session of its own."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("feedlake").setLevel(logging.INFO)
     given.run(spark or start_session(given.master), given)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-from feedlake.cli.options import Given, command, optional, required
+from feedlake.cli.options import OUTPUT_FOLDER, Given, command, optional, required
+from feedlake.operators import dead_letters
 from feedlake.queries.catalog import QUERIES
 from feedlake.sources.table import Table
+from feedlake.sources.text_files import write_lines
 
 _TABLE = required("--table", "the folder of the table")
 
@@ -25,6 +27,12 @@ def compact(spark: SparkSession, given: Given) -> None:
     print(*table.unused_folders(), sep="\n")
 
 
+@command(required("--table", "the dead-letter table"), OUTPUT_FOLDER)
+def export_dead_letters(spark: SparkSession, given: Given) -> None:
+    """Write rejected lines as they arrived, to be repaired and loaded again."""
+    write_lines(dead_letters.to_lines(Table(spark, given.table).read()), "line", given.output)
+
+
 @command(
     required("--name", "one of %(choices)s", choices=QUERIES, metavar="NAME"),
     required("--data", "the folder of the raw tables"),
@@ -39,4 +47,4 @@ def query(spark: SparkSession, given: Given) -> None:
         result.show()
 
 
-COMMANDS = (show, compact, query)
+COMMANDS = (show, compact, export_dead_letters, query)

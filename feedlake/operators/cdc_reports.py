@@ -1,4 +1,4 @@
-"""Reports on a typed change log: what a merge would do, what it missed, history and hot keys."""
+"""Reports on a typed change log: what a merge would do, did and missed, history and hot keys."""
 
 import dataclasses
 import datetime
@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.sql import first_case, identifier
+from feedlake.functions.sql import first_case, identifier, literal
 from feedlake.functions.times import MICROS_PER_MINUTE
 from feedlake.operators import cdc
 from feedlake.operators.cdc import MergeRules
-from feedlake.operators.frames import aggregate, union_all
+from feedlake.operators.frames import aggregate, union_all, with_columns
 from feedlake.operators.skew import join_lookup, with_next
 
 
@@ -81,6 +81,38 @@ def missed_changes(
     return judged.where("problem IS NOT NULL")
 
 
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two states of a table, or a replica and its source.
+
+    ``action`` is 'inserted', 'deleted' or 'updated', and an update lists its ``changed_columns``.
+    Keys may be NULL or repeat: a column's hashes are added for one side and subtracted for the
+    other, so there is no join, and only keys and sums are shuffled.
+    """
+    values = [name for name in before.columns if name not in keys]
+    hashes = f"array({', '.join(f'xxhash64({identifier(name)})' for name in values)})"
+    sides = [
+        rows.selectExpr(*map(identifier, keys), f"{hashes} AS _hashes", f"{sign}BD AS _sign")
+        for rows, sign in ((before, -1), (after, 1))
+    ]
+    if_changed = (
+        f"if(sum(_sign * _hashes[{at}]) != 0, {literal(name)}, NULL)"
+        for at, name in enumerate(values)
+    )
+    measures = {
+        "rows_before": "count_if(_sign < 0)",
+        "rows_after": "count_if(_sign > 0)",
+        "changed_columns": f"concat_ws(',', array({', '.join(if_changed)}))",
+    }
+    compared = aggregate(union_all(sides), keys, measures)
+    action = first_case(
+        [("rows_before = 0", "'inserted'"), ("rows_after = 0", "'deleted'")], otherwise="'updated'"
+    )
+    return with_columns(
+        compared.where("rows_before != rows_after OR changed_columns != ''"),
+        {"changed_columns": f"if({action} = 'updated', changed_columns, NULL)", "action": action},
+    )
+
+
 def history(staging: DataFrame, rules: MergeRules, columns: Sequence[str]) -> DataFrame:
     """Each key's versions of ``columns``, valid from one change up to the next.
 

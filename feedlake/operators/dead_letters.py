@@ -45,6 +45,12 @@ def to_rows(envelopes: DataFrame) -> DataFrame:
     return envelopes.selectExpr(f"{dead_letter()} AS letter").selectExpr("letter.*")
 
 
+def to_lines(letters: DataFrame) -> DataFrame:
+    """Stored dead letters as the ``line`` and ``received_at`` that a loader can take again."""
+    kept = letters.where("payloadBytes IS NOT NULL")
+    return kept.selectExpr("string(payloadBytes) AS line", "timestamp AS received_at")
+
+
 def quarantine(envelopes: DataFrame) -> Split:
     """Good envelopes, and a dead letter for each failed one."""
     return Split.where(envelopes, HAS_FAILED, dead_letter())

@@ -1,4 +1,4 @@
-"""Schemas that grow with the data, and reports on what their columns hold.
+"""Schemas that grow with the data.
 
 Evolution only ever adds. A column keeps its place and type for good, and a new column's type comes
 from a hint or is STRING. Types are never inferred, since tomorrow's values may not fit a guess.
@@ -11,8 +11,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from feedlake.functions import conversions
 from feedlake.functions.column_types import SOURCE_FIELD, field_name, spark_type
-from feedlake.functions.sql import Sql, aliased, identifier, type_name
+from feedlake.functions.sql import Sql, aliased, first_case, identifier, type_name
+from feedlake.operators.frames import aggregate
 
 ADDED_ON = "added_on"
 """Column metadata with the day of the first row that had the column's field."""
@@ -84,3 +86,26 @@ def read_as(rows: DataFrame, stored: T.StructType, wanted: T.StructType) -> Data
             for column in wanted
         )
     )
+
+
+def suggest_hints(parsed: DataFrame, min_percent: int = 95) -> DataFrame:
+    """For each field, the narrowest type that nearly all of its values convert to.
+
+    This helps a person to write hints or a schema file. ``rejected_rows`` says how many of the
+    ``filled_rows`` a column of the ``suggested_type`` would have sent to the dead letters. A field
+    that was always null gets no suggestion.
+    """
+    candidates = ("BOOLEAN", "INT64", "FLOAT64", "TIMESTAMP", "STRING")
+    fitting = {
+        name: f"count({conversions.convert('text', spark_type(name))})" for name in candidates
+    }
+    cells = parsed.selectExpr("explode(fields) AS (field_name, text)")
+    counted = aggregate(cells, ["field_name"], {"filled_rows": "count(text)"} | fitting)
+    best = first_case(
+        (
+            f"`{name}` > 0 AND 100 * `{name}` >= {min_percent} * filled_rows",
+            f"struct('{name}' AS suggested_type, filled_rows - `{name}` AS rejected_rows)",
+        )
+        for name in candidates
+    )
+    return counted.selectExpr("*", f"{best} AS best").select("field_name", "filled_rows", "best.*")

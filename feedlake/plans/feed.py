@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.operators import conform, dead_letters, feed
+from feedlake.functions.user_code import TextFunction
+from feedlake.operators import conform, dead_letters, feed, user_functions
 from feedlake.plans import loading
 from feedlake.sources import text_files
 from feedlake.sources.schema_file import FEED_SCHEMA_FILE, read_schema
@@ -33,9 +34,13 @@ class FeedLoad:
 def load_lines(
     lines: DataFrame, job: FeedLoad, *, append: bool = False, batch: Batch | None = None
 ) -> None:
-    """Decode lines and replace the table's rows by them, or add them: one scan and no shuffle."""
+    """Decode lines and replace the table's rows by them, or add them: one scan and no shuffle.
+
+    If the lines have a ``file_name``, their dead letters show it as an attribute.
+    """
     schema = read_schema(lines.sparkSession, job.schema_file)
-    decoded = feed.decode(lines, job.kinds, layouts=job.layouts)
+    origin = "map('file_name', file_name)" if "file_name" in lines.columns else "NULL"
+    decoded = feed.decode(lines, job.kinds, layouts=job.layouts, attributes=origin)
     records = feed.to_records(decoded, job.codes, job.trading_date, time_of_day=job.time_of_day)
     loading.load(
         conform.conform_columns(records, schema),
@@ -55,6 +60,12 @@ def load_files(
     load_lines(text_files.read_lines(spark, input_pattern), job, append=append)
 
 
+def load_repaired(letters: DataFrame, repair: TextFunction, job: FeedLoad) -> None:
+    """Append quarantined lines as ``repair`` rewrites them. Bad ones are quarantined again."""
+    repaired = user_functions.map_text(dead_letters.to_lines(letters), "line", repair)
+    load_lines(repaired.selectExpr("result_text AS line", "received_at"), job, append=True)
+
+
 def write_routes(lines: DataFrame, path: str) -> Table:
     """Store undecoded lines with one partition per ``route``, and quarantine empty ones."""
     table = Table(lines.sparkSession, path, partition_by="route")

@@ -64,6 +64,12 @@ def cdc_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc_reports.merge_audit(replica, staging, POSITION_RULES, BUSINESS_DAY)
 
 
+def cdc_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the replica before and after the merge, by position and column."""
+    before, after = _replica(spark, data_dir), cdc_merge(spark, data_dir)
+    return cdc_reports.differences(before, after, POSITION_RULES.keys)
+
+
 def cdc_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the positions that are out of date in a way that no future merge will repair."""
     replica, staging = _replica(spark, data_dir), _staging(spark, data_dir)

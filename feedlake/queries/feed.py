@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import dead_letters, feed, feed_quality
 from feedlake.operators.codes import describe_codes
+from feedlake.operators.envelopes import HAS_FAILED
 from feedlake.operators.frames import union_all
 from feedlake.plans import loading
-from feedlake.plans.feed import FeedLoad, load_files, load_lines, write_routes
+from feedlake.plans.feed import FeedLoad, load_files, load_lines, load_repaired, write_routes
 from feedlake.queries import inputs
 from feedlake.queries.inputs import BUSINESS_DAY
 from feedlake.sources import text_files
 from feedlake.sources.schema_file import FEED_SCHEMA_FILE, read_schema
+from feedlake.sources.scripts import load_function
 from feedlake.sources.workspace import materialize, new_work_folder
 
 _ORDER_COLUMNS = (
@@ -100,25 +102,34 @@ def feed_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_routes(_lines(spark, data_dir), new_work_folder(spark, "routes")).read()
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each line that the loader would reject as a dead letter, with its origin and fault."""
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     origin = "map('line_id', string(line_id), 'file_name', file_name)"
     decoded = feed.decode(_lines(spark, data_dir), attributes=origin)
     table = inputs.new_table(spark, "bad_lines")
-    loading.append_dead_letters(dead_letters.quarantine(decoded).failed, table)
-    return (
-        table.read()
-        .selectExpr("*", "map_from_entries(attributes) AS origin")
-        .selectExpr(
-            "bigint(origin.line_id) AS line_id",
-            "origin.file_name AS file_name",
-            "timestamp AS failed_at",
-            "string(payloadBytes) AS line",
-            "errorMessage AS reason",
-        )
+    loading.append_dead_letters(dead_letters.to_rows(decoded.where(HAS_FAILED)), table)
+    return table.read()
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each line that the loader would reject as a dead letter, with its origin and fault."""
+    letters = _quarantined(spark, data_dir)
+    return letters.selectExpr("*", "map_from_entries(attributes) AS origin").selectExpr(
+        "bigint(origin.line_id) AS line_id",
+        "origin.file_name AS file_name",
+        "timestamp AS failed_at",
+        "string(payloadBytes) AS line",
+        "errorMessage AS reason",
     )
 
 
+def feed_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined lines that decode once a user function has removed their padding."""
+    job = FeedLoad(inputs.new_table(spark, "book"), BUSINESS_DAY, codes=_codes(spark, data_dir))
+    repair = load_function(spark, inputs.SCRIPTS, "strip_padding")
+    load_repaired(_quarantined(spark, data_dir), repair, job)
+    return job.table.read()
+
+
 def feed_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the new orders."""
     return _records(spark, data_dir, "A").selectExpr(*_ORDER_COLUMNS)

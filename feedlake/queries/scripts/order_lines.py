@@ -1,4 +1,4 @@
-"""Example user function for feed lines."""
+"""Example user functions for feed lines."""
 
 
 def summarise_add(line):
@@ -8,3 +8,8 @@ def summarise_add(line):
         side, shares, symbol, price = fields[4:8]
         return f"{symbol}|{side}|{shares}|{price}"
     return "" if line.startswith("A") else None
+
+
+def strip_padding(line):
+    """The line without spaces around its fields."""
+    return ",".join(field.strip(" ") for field in line.split(","))

@@ -170,6 +170,12 @@ def table_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(spark, {("web", "beacons"): table}).select(*_GROWTH)
 
 
+def json_type_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a column type for each field of the beacons, and count the rows it would reject."""
+    beacons = inputs.read_json(spark, data_dir, "web_beacons")
+    return evolution.suggest_hints(json_rows.with_fields(beacons, "body"))
+
+
 def table_evolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed change log to a table of positions, which gains the log's two columns."""
     table = inputs.new_table(spark, "positions")

@@ -12,6 +12,7 @@ writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from feedlake.functions.sql import identifier
 from feedlake.operators.frames import FAILURE, Split
 from feedlake.sources.filesystem import FileSystem
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -145,6 +148,7 @@ class Table:
         written = self._files.names(f"{self.path}/{load}")
         failed = None
         if "_status=failed" in written:
+            _log.info("Some rows for %s were rejected", self.path)
             reader = self.spark.read.schema(T.StructType([tagged.schema[FAILURE]]))
             failed = reader.parquet(f"{self.path}/{load}/_status=failed").selectExpr(f"{FAILURE}.*")
         folders = [loaded] if "_status=loaded" in written else []
@@ -171,6 +175,7 @@ class Table:
         text = json.dumps(vars(new) | {"schema": new.schema.jsonValue()})
         self._files.create_text(self._version_file(new.number), text)
         self._seen = new
+        _log.info("%s is at version %d, with %d columns", self.path, new.number, len(new.schema))
 
     def partitions(self, folders: Sequence[str]) -> list[tuple[str | None, str]]:
         """The value and the folder of each partition in ``folders``, by value with NULL last."""

@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.functions.sql import Sql
 from feedlake.sources.parallelism import spread
 
-_LINE_COLUMNS = ("value AS line", "_metadata.file_modification_time AS received_at")
+_LINE_COLUMNS = (
+    "value AS line",
+    "_metadata.file_name",
+    "_metadata.file_modification_time AS received_at",
+)
 _MIN_BYTES_PER_TASK = 4 << 20
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """One ``line`` per line of the files that match. ``received_at`` is the time of its file."""
+    """Each ``line`` of the files that match, with its ``file_name``.
+
+    ``received_at`` is the time at which the file was last changed.
+    """
     return spread(spark.read.text(pattern).selectExpr(*_LINE_COLUMNS), _MIN_BYTES_PER_TASK)
 
 

@@ -69,17 +69,20 @@ def upsert(updated: DataFrame, table: Table, key: Sequence[str], batch: Batch) -
 
 
 def append_unseen(
-    rows: DataFrame, table: Table, key: Sequence[str], batch: Batch, *, narrow_by: str
+    rows: DataFrame, table: Table, key: Sequence[str], batch: Batch, *, narrow_by: Sequence[str]
 ) -> None:
     """Append one row for each key that the table does not have yet.
 
     The table is its own memory, so there is no limit on how late a repeat may come. ``narrow_by``
-    is a day or number that all rows of a key share. Only the stored range that the batch spans is
-    read.
+    names days, times or numbers that all rows of a key share. Only the stored partitions and row
+    groups within the batch's range of these are read.
     """
     unseen = rows.dropDuplicates(list(key))
     if table.exists():
-        low, high = rows.agg(F.min(narrow_by), F.max(narrow_by)).first()
-        nearby = table.read().where(F.col(narrow_by).between(low, high))
+        ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in narrow_by)
+        (bounds,) = rows.agg(*ranges).toArrow().to_pylist()
+        nearby = table.read()
+        for name, (low, high) in bounds.items():
+            nearby = nearby.where(F.col(name).between(low, high))
         unseen = unseen.join(nearby, list(key), "left_anti").select(*rows.columns)
     table.append(unseen, batch)

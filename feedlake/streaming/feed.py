@@ -111,6 +111,6 @@ def flag_quick_cancels(
             .selectExpr("*", "deleted_ms - added_ms AS lifetime_ms")
         )
         key = [*ORDER, "added_ms", "deleted_ms"]
-        batches.append_unseen(cancels, flagged, key, batch, narrow_by="added_ms")
+        batches.append_unseen(cancels, flagged, key, batch, narrow_by=["added_ms"])
 
     return batches.for_each_update(times_seen, record, schedule)

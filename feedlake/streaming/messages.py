@@ -29,7 +29,7 @@ def deduplicate(
     """
 
     def append(delivered: DataFrame, batch: Batch) -> None:
-        batches.append_unseen(delivered, table, key, batch, narrow_by=INGEST_DATE)
+        batches.append_unseen(delivered, table, key, batch, narrow_by=[INGEST_DATE, time_column])
 
     dated = with_columns(rows, {INGEST_DATE: times.utc_date(identifier(time_column))})
     return batches.for_each_batch(dated, append, schedule)

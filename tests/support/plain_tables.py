@@ -44,6 +44,18 @@ def _converts(fields, types):
     return all(convert(text, types[name]) is not None for name, text in present.items())
 
 
+def json_type_hints(read):
+    cells = (cell for beacon in _beacons(read) for cell in beacon["fields"].items())
+    for name, group in grouped(cells, lambda cell: cell[0]).items():
+        filled = [text for _, text in group if text is not None]
+        suggestion = {"suggested_type": None, "rejected_rows": None}
+        for column_type in ("STRING", "TIMESTAMP", "FLOAT64", "INT64", "BOOLEAN"):
+            rejected = sum(convert(text, column_type) is None for text in filled)
+            if filled and 20 * rejected <= len(filled):
+                suggestion = {"suggested_type": column_type, "rejected_rows": rejected}
+        yield {"field_name": name, "filled_rows": len(filled)} | suggestion
+
+
 def json_load(read):
     types = {
         "event": "STRING",

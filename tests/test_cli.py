@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 import feedlake
-from feedlake.cli import main
+from feedlake.cli import COMMANDS, main
 from feedlake.operators.cdc import INGEST_DATE
+from feedlake.queries.catalog import QUERIES
 from feedlake.sources.table import Table
 from feedlake.sources.warehouse import Warehouse
 from tests.support.build import write_text
@@ -61,6 +62,8 @@ def test_json_commands(spark, run, stored, tmp_path):
     write_text(tmp_path / "f.py", ["def transform(text):", "    return text.replace('to', 'at')"])
     run("load-json --input @/in --schema @/schema.json --output @/fixed --dead-letters @/bad")
     assert (values_of(stored("fixed"), "n"), stored("bad").count()) == ([1, 2], 1)
+    run("export-dead-letters --table @/bad --output @/again")
+    assert written_lines(tmp_path / "again") == ["{"]
     run("append-json --input @/in --output @/growing --hint n=INT64 --by-day")
     run("append-json --input @/in --output @/growing --scripts @/f.py --checkpoint @/progress")
     assert stored("growing").columns == [INGEST_DATE, "m", "n", "to", "at"]
@@ -124,3 +127,10 @@ def test_a_stored_query_can_be_shown_and_compacted(run, stored, odd_dir, capsys)
     run("show --table @/report")
     assert "file0" in capsys.readouterr().out
     assert_same_rows(rows_of(stored("report")), expected_rows("feed_load_reconcile", odd_dir))
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(feedlake.__file__).parents[1]
+    documents = (root / "README.md").read_text() + (root / "docs/queries.md").read_text()
+    names = [*(command.name for command in COMMANDS), *QUERIES]
+    assert [name for name in names if f"`{name}`" not in documents] == []

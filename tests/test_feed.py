@@ -100,9 +100,9 @@ def test_a_load_replaces_the_rows_and_quarantines_bad_lines(spark, tmp_path, job
     load_files(spark, str(tmp_path / "new-*.csv"), job)
     assert values_of(job.table.read(), "message_type") == ["A", "A", "D"]
     letters = loading.dead_letter_table(job.table).read()
-    assert tuples_of(letters, "payloadString", "errorMessage") == [
-        ("", "empty"),
-        ("M,cut", "too_few_fields"),
+    assert tuples_of(letters, "payloadString", "errorMessage", "attributes.value") == [
+        ("", "empty", ["new-1.csv"]),
+        ("M,cut", "too_few_fields", ["new-2.csv"]),
     ]
 
 
