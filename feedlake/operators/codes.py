@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.sql import Sql, first_case, literal
+from feedlake.functions.sql import Sql, literal
 from feedlake.operators.frames import aggregate, with_columns
 from feedlake.operators.skew import join_lookup
 
@@ -28,12 +28,10 @@ def describe_codes(
         return _join_descriptions(rows, usable, lookups)
 
     def description(code_set: str, value: Sql) -> Sql:
-        cases = [
-            (f"{value} = {literal(entry.code)}", literal(entry.description))
-            for entry in sorted(listed)
-            if entry.code_set == code_set
-        ]
-        return first_case(cases, otherwise="string(NULL)")
+        entries = sorted((entry for entry in listed if entry.code_set == code_set), reverse=True)
+        least = {entry.code: entry.description for entry in entries}
+        pairs = ", ".join(f"{literal(code)}, {literal(text)}" for code, text in least.items())
+        return f"try_element_at(cast(map({pairs}) AS MAP<STRING, STRING>), {value})"
 
     described = {f"{name}_descr": description(name, value) for name, value in lookups.items()}
     return with_columns(rows, described)

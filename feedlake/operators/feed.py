@@ -49,6 +49,19 @@ NUMBERS = {
     "total_imbalance": "FLOAT",
     "market_imbalance": "FLOAT",
 }
+# How fields may be spelled, and how nearly all are. The usual numbers are too short to overflow.
+_ANY_SPELLING = {
+    "BIGINT": conversions.INTEGER,
+    "INT": conversions.INTEGER,
+    "FLOAT": f" *{conversions.DECIMAL} *",
+    "STRING": "[^,]*",
+}
+_USUAL_SPELLING = {
+    "BIGINT": "[0-9]{1,18}",
+    "INT": "[0-9]{1,9}",
+    "FLOAT": r"-?[0-9]{1,9}+\.?[0-9]{0,9}",
+    "STRING": "[.-z]*",
+}
 # Each code set, and the column that is looked up in it.
 CODES: Mapping[str, Sql] = {
     "message_type": "kind",
@@ -125,11 +138,8 @@ def _text(name: str, layouts: Sequence[Layout]) -> Sql:
 
 
 def _fault(layouts: Sequence[Layout]) -> Sql:
-    well_spelled = first_case(
-        (f"_layout = {at}", f"line RLIKE {literal(_spelling(layout))}")
-        for at, layout in enumerate(layouts)
-    )
     too_large = (_is_too_large(_text(name, layouts), NUMBERS[name]) for name in NUMBERS)
+    bad_number = " OR ".join([f"NOT {_spells_numbers(_ANY_SPELLING, layouts)}", *too_large])
     auction_time = _text("auction_time", layouts)
     no_time = f"{auction_time} IS NOT NULL AND {_auction_minute(auction_time)} IS NULL"
     return first_case(
@@ -137,21 +147,21 @@ def _fault(layouts: Sequence[Layout]) -> Sql:
             ("line = ''", "'empty'"),
             ("_layout IS NULL", "'other_kind'"),
             (f"size(_parts) < {_by_layout(map(len, layouts))}", "'too_few_fields'"),
-            (" OR ".join([f"NOT {well_spelled}", *too_large]), "'bad_number'"),
+            (f"NOT {_spells_numbers(_USUAL_SPELLING, layouts)} AND ({bad_number})", "'bad_number'"),
             (no_time, "'bad_auction_time'"),
         ]
     )
 
 
-def _spelling(layout: Layout) -> str:
-    """A pattern for lines whose numbers are all spelled right. One match is cheaper than eight."""
-    patterns = {
-        "BIGINT": conversions.INTEGER,
-        "INT": conversions.INTEGER,
-        "FLOAT": f" *{conversions.DECIMAL} *",
-    }
-    fields = (patterns[NUMBERS[name]] if name in NUMBERS else "[^,]*" for name in layout)
-    return rf"\A{','.join(fields)}(?:,|\z)"
+def _spells_numbers(spelling: Mapping[str, str], layouts: Sequence[Layout]) -> Sql:
+    """Whether all of a line's numbers are spelled so. One match is cheaper than one per field."""
+    checks = []
+    for at, layout in enumerate(layouts):
+        fields = [spelling[NUMBERS.get(name, "STRING")] for name in layout]
+        up_to = max((place for place, name in enumerate(layout) if name in NUMBERS), default=0)
+        pattern = rf"\A{','.join(fields[: up_to + 1])}(?![^,])"
+        checks.append((f"_layout = {at}", f"line RLIKE {literal(pattern)}"))
+    return first_case(checks)
 
 
 def _number(text: Sql, sql_type: str) -> Sql:

@@ -50,10 +50,10 @@ class Evolution:
 
 @dataclass(frozen=True)
 class Destination:
-    """The spooled envelopes of one table, and the day on which each of their fields first came."""
+    """Where one table's envelopes are spooled, and the day on which each field first came."""
 
     name: tuple[str, str]
-    envelopes: DataFrame
+    folder: str
     first_seen: dict[str, datetime.date | None]
 
 
@@ -65,6 +65,10 @@ class Spool:
     failed: DataFrame
     destinations: Sequence[Destination]
 
+    def read(self, destination: Destination) -> DataFrame:
+        """The envelopes of one destination, found without listing those of the others."""
+        return self.routed.sparkSession.read.schema(self.routed.schema).parquet(destination.folder)
+
 
 @contextmanager
 def spool(routed: DataFrame, rules: Evolution, *, one_table: bool = False) -> Iterator[Spool]:
@@ -91,12 +95,11 @@ def spool(routed: DataFrame, rules: Evolution, *, one_table: bool = False) -> It
         slotted.write.partitionBy("_slot").parquet(f"{folder}/rows")
         stored = spark.read.schema(slotted.schema).parquet(f"{folder}/rows")
         good = stored.where("_slot != 'failed'")
-        reader = spark.read.schema(rows.schema)
         destinations = [
-            Destination((dataset, table), reader.parquet(f"{folder}/rows/_slot={slot}"), first_seen)
+            Destination((dataset, table), f"{folder}/rows/_slot={slot}", first_seen)
             for (slot, dataset, table), first_seen in _first_seen(good).items()
         ]
-        yield Spool(good, stored.where("_slot = 'failed'"), destinations)
+        yield Spool(good.drop("_slot"), stored.where("_slot = 'failed'"), destinations)
 
 
 def _first_seen(good: DataFrame) -> dict[tuple[str, ...], dict[str, datetime.date | None]]:
@@ -122,9 +125,9 @@ def append_spool(
     """
     spark = spooled.routed.sparkSession
     tables = {each.name: table_for(*each.name) for each in spooled.destinations}
-    loads = run_together(
-        spark, [partial(_write, each, tables[each.name], rules) for each in spooled.destinations]
-    )
+    write = partial(_write, spooled, rules)
+    writes = [partial(write, each, tables[each.name]) for each in spooled.destinations]
+    loads = run_together(spark, writes)
     unconverted = [load.failed for load in loads if load.failed is not None]
     letters = union_all([dead_letters.to_rows(spooled.failed), *unconverted])
     loading.append_dead_letters(letters, dead_letter_table, batch)
@@ -133,17 +136,17 @@ def append_spool(
     return tables
 
 
-def _write(destination: Destination, table: Table, rules: Evolution) -> Load:
-    version = table.version()
+def _write(spooled: Spool, rules: Evolution, destination: Destination, table: Table) -> Load:
+    version, envelopes = table.version(), spooled.read(destination)
     carried = [*rules.carried, *([INGEST_DATE] if version.partition_by else [])]
     own_columns = evolution.carried_columns(
-        destination.envelopes.schema[name] for name in carried if name not in version.schema.names
+        envelopes.schema[name] for name in carried if name not in version.schema.names
     )
     start = T.StructType([*(version.schema or rules.first_columns), *own_columns])
     schema = evolution.extend_schema(start, destination.first_seen, rules.hints)
     if len(schema) > MAX_COLUMNS_PER_TABLE:
         raise ValueError(f"{table.path} would have more than {MAX_COLUMNS_PER_TABLE} columns")
-    rows = conform.conform_fields(destination.envelopes, schema, carried)
+    rows = conform.conform_fields(envelopes, schema, carried)
     return table.write(rows.good if conform.is_all_text(schema) else rows, schema)
 
 

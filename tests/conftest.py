@@ -12,6 +12,8 @@ def spark():
     """A session outside UTC, in a zone with daylight saving, to catch any reliance on either."""
     settings = {
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.enabled": "false",
