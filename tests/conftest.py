@@ -9,7 +9,10 @@ from tests.support.results import Results
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session outside UTC, in a zone with daylight saving, to catch any reliance on either."""
+    """A session outside UTC, in a zone with daylight saving, to catch any reliance on either.
+
+    It tries a failed task once more, as a cluster does after losing an executor.
+    """
     settings = {
         "spark.driver.memory": "4g",
         # No test runs long enough to repay the JVM's optimising compiler.
@@ -20,7 +23,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
