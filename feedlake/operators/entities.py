@@ -95,6 +95,11 @@ def from_json_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_keyed_lines(entities: DataFrame) -> DataFrame:
+    """Entities from JSON lines, keeping the ``line`` only where it gave no key."""
+    return with_columns(entities, {"line": "if(key_error IS NULL, NULL, line)"})
+
+
 def reject_missing_keys(entities: DataFrame) -> Split:
     """Entities with a key, and a log entry for each one without."""
     return Split.where(entities, "key_path IS NULL", log_entry(literal(NO_KEY), to_json_line()))
@@ -123,13 +128,13 @@ def check_keys(entities: DataFrame) -> Split:
 
 def delete(store: DataFrame, keys: DataFrame) -> DataFrame:
     """The store without the listed keys. Their children stay."""
-    return store.join(keys.select(*KEY).distinct(), list(KEY), "left_anti").select(*STORE_COLUMNS)
+    return join_lookup(store.select(*STORE_COLUMNS), keys.select(*KEY).distinct(), KEY, "left_anti")
 
 
 def upsert(store: DataFrame, entities: DataFrame) -> DataFrame:
     """The store with ``entities``, whose keys are unique, added or replacing stored ones whole."""
-    kept = store.join(entities.select(*KEY), list(KEY), "left_anti")
-    return kept.select(*STORE_COLUMNS).union(entities.select(*STORE_COLUMNS))
+    kept = join_lookup(store.select(*STORE_COLUMNS), entities.select(*KEY), KEY, "left_anti")
+    return kept.union(entities.select(*STORE_COLUMNS))
 
 
 def covered_by(store: DataFrame, keys: DataFrame) -> DataFrame:

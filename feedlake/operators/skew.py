@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.sql import Sql, floor_div, identifier
 from feedlake.operators.frames import aggregate, union_all, with_columns
+from feedlake.sources.workspace import materialize
 
 
 def join_lookup(
@@ -39,10 +40,11 @@ def join_lookup(
 def mark_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_repeated``, which is true where another row has the same key and otherwise NULL.
 
-    Keys are counted by an aggregate, and only the repeated ones are joined back.
+    Keys are counted by an aggregate, and the repeated ones are stored before they are joined back.
+    Spark then knows their size, and does not shuffle the rows when there are few.
     """
     counted = aggregate(rows, keys, {"_repeated": "count(*) > 1"})
-    return join_lookup(rows, counted.where("_repeated"), keys)
+    return join_lookup(rows, materialize(counted.where("_repeated")), keys)
 
 
 def with_next(

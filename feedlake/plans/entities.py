@@ -4,6 +4,7 @@ Each job changes the store in one step at its end, after its logs have been writ
 therefore loses no entity, and running it again gives the same store.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,9 +106,7 @@ def _keyed_lines(
 ) -> tuple[DataFrame, int]:
     """Parse lines once, quarantine those without a key, and return the others and the total."""
     parsed, counts = materialize_counting(
-        entities.from_json_lines(lines).selectExpr(
-            "* EXCEPT (line)", "if(key_error IS NULL, NULL, line) AS line"
-        ),
+        entities.without_keyed_lines(entities.from_json_lines(lines)),
         folder,
         lines="true",
         unreadable=f"key_error = {literal(entities.UNREADABLE)}",
@@ -187,11 +186,11 @@ def migrate(store: EntityStore, namespace: str, rewrite: TextFunction, export_pr
 
     An entity stays where it is if the function returns nothing for it, or a line without a usable
     key, or a key that it also gives to another entity. Originals are deleted in the same step in
-    which their replacements appear.
+    which their replacements appear. Each run keeps its export in a folder under ``export_prefix``.
     """
-    spark = store.table.spark
-    export(store.read(), export_prefix, "", namespace)
-    exported = entities.from_json_lines(text_files.read_lines(spark, export_prefix))
+    spark, export_folder = store.table.spark, f"{export_prefix}/run-{uuid.uuid4().hex}"
+    export(store.read(), export_folder, "", namespace)
+    exported = entities.from_json_lines(text_files.read_lines(spark, export_folder))
     rewritten = user_functions.map_text(exported, "line", rewrite).selectExpr(
         "struct(namespace_id, key_path) AS original", "result_text AS line", "received_at"
     )

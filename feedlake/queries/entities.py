@@ -17,7 +17,7 @@ from feedlake.plans.entities import EntityStore
 from feedlake.queries import inputs
 from feedlake.sources import text_files
 from feedlake.sources.scripts import load_function
-from feedlake.sources.workspace import new_work_folder
+from feedlake.sources.workspace import materialize, new_work_folder
 
 _PROJECT = "ledger-prod"
 _CREATED_TEXT = property_value("created", T.StringType(), "timestampValue")
@@ -33,6 +33,10 @@ def _store(spark: SparkSession, data_dir: str) -> EntityStore:
     return EntityStore(inputs.new_table(spark, "entities"), initial)
 
 
+def _offered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
+
+
 def _contents(store: EntityStore, **columns: Sql) -> DataFrame:
     parsed = entities.with_document(store.read())
     return entities.flatten(parsed, {"property_names": PROPERTY_NAMES} | columns)
@@ -103,14 +107,13 @@ def reject_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every import line whose key another line has too."""
-    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
-    keyed = offered.where("key_error IS NULL")
+    keyed = materialize(json_to_entities(spark, data_dir))
     return _rejection_report(entities.reject_duplicate_keys(keyed), "line_id")
 
 
 def json_to_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each import line that has a complete key as an entity, leaving its project behind."""
-    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
+    offered = _offered(spark, data_dir)
     return offered.where("key_error IS NULL").select("line_id", *entities.STORE_COLUMNS)
 
 
@@ -128,9 +131,9 @@ def entities_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the import lines into good entities and those with no key or a repeated one."""
-    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
+    offered = materialize(entities.without_keyed_lines(_offered(spark, data_dir)))
     good, rejected = inputs.new_table(spark, "good"), inputs.new_table(spark, "rejected")
-    loading.deliver(entities.check_keys(offered).drop("line"), good, rejected)
+    loading.deliver(entities.check_keys(offered), good, rejected)
     both = good.read().unionByName(rejected.read(), allowMissingColumns=True)
     return both.selectExpr(
         "line_id", "project_id", "namespace_id", f"{PATH_TEXT} AS path_text", "verdict"
@@ -154,7 +157,7 @@ def entity_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_import_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the import would do to each key, and change nothing."""
-    offered = entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
+    offered = _offered(spark, data_dir)
     return entities.preview_import(_stored(spark, data_dir), offered).selectExpr(
         "namespace_id", f"{PATH_TEXT} AS path_text", "* EXCEPT (namespace_id, key_path)"
     )

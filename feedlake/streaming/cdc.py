@@ -101,7 +101,7 @@ class Replication:
     @property
     def merge_rules(self) -> MergeRules:
         """The source is part of the key, in case the templates send several to one table."""
-        keys = (SCHEMA_FIELD, TABLE_FIELD, *self.rules.keys)
+        keys = (*self.rules.keys, SCHEMA_FIELD, TABLE_FIELD)
         return dataclasses.replace(self.rules, keys=keys, tie_breakers=[MESSAGE_ID])
 
     @property
@@ -145,17 +145,30 @@ def read_replicas(job: Replication, fields: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Source:
+    """A staging table, and the envelopes that the current batch has added to it."""
+
+    log: Table
+    news: DataFrame
+
+
 def _replicate_batch(job: Replication, arrived: DataFrame, batch: Batch) -> None:
-    layout = evolving.Evolution(first_columns=job.required_fields, carried=[MESSAGE_ID, *_REPLICA])
+    layout = evolving.Evolution(
+        first_columns=job.required_fields, carried=[MESSAGE_ID, *_REPLICA], by_day=True
+    )
     staging_for = partial(job.staging.table, partition_by=INGEST_DATE)
     with evolving.spool(_route_changes(job, arrived), layout) as spooled:
-        staging = evolving.append_spool(spooled, staging_for, job.dead_letters, layout, batch)
-        news = cdc.retained(spooled.routed, job.rules, job.as_of)
-        requests = news.select("dataset_name", "table_name", *_REPLICA).distinct()
+        logs = evolving.append_spool(spooled, staging_for, job.dead_letters, layout, batch)
+        sources = {
+            each.name: _Source(logs[each.name], spooled.read(each)) for each in spooled.destinations
+        }
+        retained = cdc.retained(spooled.routed, job.rules, job.as_of)
+        requests = retained.select("dataset_name", "table_name", *_REPLICA).distinct()
         feeding = defaultdict(list)
         for request in collect_at_most(requests, MAX_MERGES_PER_BATCH, "changed tables"):
-            feeding[request[2:]].append(staging[request[:2]])
-        merges = [partial(_merge_replica, job, *each, news, batch) for each in feeding.items()]
+            feeding[request[2:]].append(sources[request[:2]])
+        merges = [partial(_merge_replica, job, *each, batch) for each in feeding.items()]
         run_together(arrived.sparkSession, merges)
 
 
@@ -177,36 +190,37 @@ def _route_changes(job: Replication, arrived: DataFrame) -> DataFrame:
         for name, value in _required_values(job).items()
     )
     templates = (job.staging_dataset, job.staging_table, job.replica_dataset, job.replica_table)
-    names = {
-        column: fill_template(template, json_rows.field)
-        for column, template in zip(("dataset_name", "table_name", *_REPLICA), templates)
-    }
+    filled = (fill_template(template, json_rows.field) for template in templates)
+    names = dict(zip(("dataset_name", "table_name", *_REPLICA), filled, strict=True))
     usable = envelopes.reject(json_rows.parse(arrived), unusable)
     return with_columns(usable, names | {MESSAGE_ID: "bigint(message_id)"})
 
 
 def _merge_replica(
-    job: Replication, name: tuple[str, str], logs: Sequence[Table], news: DataFrame, batch: Batch
+    job: Replication, name: tuple[str, str], sources: Sequence[_Source], batch: Batch
 ) -> None:
+    """Give a replica the columns of its staging tables, and merge the keys that have news."""
     replica, rules = job.replicas.table(*name), job.merge_rules
     stored = replica.version()
     if stored.has(batch):
         return
-    log_schemas = [log.version().schema for log in logs]
-    fields = {field_name(column) for log_schema in log_schemas for column in log_schema} - {None}
-    schema = evolution.extend_schema(stored.schema or job.new_replica_schema, dict.fromkeys(fields))
-
-    is_own = " AND ".join(f"{column} = {literal(part)}" for column, part in zip(_REPLICA, name))
-    retained = union_all(
-        [
-            evolution.read_as(cdc.retained(log.read(), rules, job.as_of).where(is_own), own, schema)
-            for log, own in zip(logs, log_schemas, strict=True)
-        ]
+    fields = {field_name(column) for each in sources for column in each.log.version().schema}
+    start = stored.schema or job.new_replica_schema
+    schema = evolution.extend_schema(start, dict.fromkeys(fields - {None}))
+    is_own = " AND ".join(
+        f"{column} = {literal(part)}" for column, part in zip(_REPLICA, name, strict=True)
     )
+
+    def retained_in(log: Table) -> DataFrame:
+        own = cdc.retained(log.read(), rules, job.as_of).where(is_own)
+        return evolution.read_as(own, log.version().schema, schema)
+
+    changes = union_all([retained_in(source.log) for source in sources])
     if stored.number:
-        own_news = with_columns(news.where(is_own), _required_values(job))
+        news = union_all([source.news for source in sources]).where(is_own)
+        touched = _of_touched_keys(changes, with_columns(news, _required_values(job)), rules)
         rows = evolution.read_as(replica.read(), stored.schema, schema)
-        merged = cdc.apply_changes(rows, _of_touched_keys(retained, own_news, rules), rules)
+        merged = cdc.apply_changes(rows, touched, rules)
     else:
-        merged = cdc.latest(retained, rules).where(f"NOT {identifier(rules.deleted_column)}")
+        merged = cdc.latest(changes, rules).where(f"NOT {identifier(rules.deleted_column)}")
     replica.commit(replica.write(merged, schema), replace=True, batch=batch)

@@ -4,6 +4,7 @@ import datetime
 import json
 
 import pytest
+from pyspark.errors import PythonException
 
 from feedlake.operators import entities
 from feedlake.operators.entity_conversion import rows_to_entities
@@ -98,12 +99,13 @@ def test_a_migration_loses_no_entity(tmp_path, store):
         return exported.replace("{}", '{"namespaceId":"new"}', 1) if "ann" in exported else None
 
     before, collision = contents(store), line("same", "new")
-    with pytest.raises(Exception, match="ZeroDivisionError"):
-        jobs.migrate(store, "", lambda _: 1 / 0, str(tmp_path / "stopped"))
-    jobs.migrate(store, "", lambda _: collision, str(tmp_path / "collided"))
+    exports = str(tmp_path / "exports")
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        jobs.migrate(store, "", lambda _: 1 / 0, exports)
+    jobs.migrate(store, "", lambda _: collision, exports)
     assert contents(store) == before
-    for run in ("first", "second"):
-        jobs.migrate(store, "", only_ann, str(tmp_path / run))
+    for _ in range(2):
+        jobs.migrate(store, "", only_ann, exports)
         assert contents(store) == [("", "Account=bob", "old"), ("new", "Account=ann", "old")]
 
 
