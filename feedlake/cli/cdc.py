@@ -67,8 +67,8 @@ def expire(spark: SparkSession, given: Given) -> None:
     required("--input", "a folder that receives Parquet files of change messages"),
     required("--warehouse", "the folder for the staging tables and the replicas"),
     required("--dead-letters", "the dead-letter table"),
-    required("--checkpoint", "where the stream keeps its place"),
-    optional("--interval", "keep running, with a merge every '5 minutes', say"),
+    options.CHECKPOINT,
+    options.INTERVAL,
     *(
         optional(
             f"--{name.replace('_', '-')}",

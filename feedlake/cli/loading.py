@@ -134,8 +134,9 @@ def map_text(spark: SparkSession, given: Given) -> None:
 @command(
     options.INPUT_FILES,
     required("--output", "the folder of the archive"),
-    required("--checkpoint", "where the stream keeps its place"),
-    optional("--interval", "keep running, with a batch every '5 minutes', say"),
+    options.CHECKPOINT,
+    options.INTERVAL,
+    options.FILES_PER_BATCH,
     optional("--window", "the length of a window", default="1 minute"),
     optional("--shards", "files per window and batch; 0 to go by size", type=int, default=1),
 )

@@ -83,9 +83,13 @@ INPUT_FILES = required("--input", "the pattern of the text files to read")
 OUTPUT_TABLE = required("--output", "the folder of the table to write")
 OUTPUT_FOLDER = required("--output", "a new folder for the text files")
 DEAD_LETTERS = optional("--dead-letters", "the dead-letter table; by default beside the output")
+CHECKPOINT = required("--checkpoint", "where the stream keeps its place")
+INTERVAL = optional("--interval", "keep the stream running, with a batch every '5 minutes', say")
+FILES_PER_BATCH = optional("--files-per-batch", "the most files that one batch takes", type=int)
 STREAMING = (
     optional("--checkpoint", "run as a stream that reads each file once, and keep its place here"),
-    optional("--interval", "with --checkpoint, keep running with a batch every '5 minutes', say"),
+    INTERVAL,
+    FILES_PER_BATCH,
 )
 USER_FUNCTION = (
     optional("--scripts", "the pattern of Python files that define --function"),
@@ -95,8 +99,11 @@ USER_FUNCTION = (
 
 def input_lines(spark: SparkSession, given: Given) -> DataFrame:
     """The lines of ``--input``, as a stream if there is a ``--checkpoint``."""
-    read = text_files.stream_lines if given.checkpoint else text_files.read_lines
-    return read(spark, given.input)
+    if given.checkpoint:
+        return text_files.stream_lines(spark, given.input, given.files_per_batch)
+    if given.interval or given.files_per_batch:
+        raise SystemExit("--interval and --files-per-batch need a --checkpoint")
+    return text_files.read_lines(spark, given.input)
 
 
 def schedule(given: Given) -> Schedule:

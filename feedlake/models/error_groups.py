@@ -19,7 +19,9 @@ MAX_ALTERNATIVES = 6
 
 _STACK_FRAMES = r"(?m)^(?:[ \t].*+|Traceback \(most recent call last\):)$"
 _EXCEPTION_NAME = r"\A\s*+[\w.$]++: "
-_OBVIOUS_DETAIL = r"""(?<!\S)(?:".*?"|'.*?')(?![^\s,.;:)])|(?<!\S)[^\s0-9]*+[0-9]\S*+"""
+# A quotation gives up where the next one opens, or unclosed quotes would take quadratic time.
+_QUOTATION = r"""(["'])(?:(?!\s\1).)*?\1(?![^\s,.;:)])"""
+_OBVIOUS_DETAIL = rf"(?<!\S)(?:{_QUOTATION}|[^\s0-9]*+[0-9]\S*+)"
 
 
 def _wording() -> Sql:
@@ -33,12 +35,9 @@ def _wording() -> Sql:
 
 def learn_templates(wordings: DataFrame) -> DataFrame:
     """The ``template`` for each distinct ``wording``, given its number of ``failures``."""
-    words = wordings.selectExpr(
-        "wording_id",
-        "failures",
-        "substring_index(wording, ' ', 1) AS opening",
-        "posexplode(split(wording, ' ')) AS (place, word)",
-    )
+    openings = with_columns(wordings, {"opening": "xxhash64(substring_index(wording, ' ', 1))"})
+    each_word = "posexplode(split(wording, ' ')) AS (place, word)"
+    words = openings.selectExpr("wording_id", "failures", "opening", each_word)
     uses = aggregate(words, ["opening", "place", "word"], {"uses": "sum(failures)"})
     many = f"count(*) > {MAX_ALTERNATIVES} OR (count(*) > 1 AND 2 * count(*) > sum(uses))"
     statistics = {

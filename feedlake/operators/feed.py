@@ -107,7 +107,7 @@ def check_lines(
     fields mean nothing. Numbers also stay as written, in ``<field>_text``. ``layouts`` replaces
     the layouts of some kinds.
     """
-    chosen = [{**LAYOUTS, **(layouts or {})}[name] for name in kinds]
+    chosen = _choose_layouts(kinds, {**LAYOUTS, **(layouts or {})})
     # Trailing empty fields do not count, and whatever follows the longest layout is not split.
     trimmed = "if(endswith(line, ','), trim(TRAILING ',' FROM line), line)"
     parts = f"split({trimmed}, ',', {max(map(len, chosen)) + 1})"
@@ -126,6 +126,12 @@ def check_lines(
     return checked.selectExpr("* EXCEPT (_parts, _layout)", *aliased(columns))
 
 
+def _choose_layouts(kinds: str, layouts: Layouts) -> list[Layout]:
+    if not kinds or not set(kinds) <= layouts.keys():
+        raise ValueError(f"The kinds {kinds!r} must be some of {''.join(layouts)}")
+    return [layouts[name] for name in kinds]
+
+
 def _by_layout(values: Iterable[int]) -> Sql:
     """The one of ``values`` that belongs to the line's layout."""
     return f"get(array({', '.join(map(str, values))}), _layout)"

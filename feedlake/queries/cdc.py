@@ -25,7 +25,7 @@ def _replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.read_json(spark, data_dir, "change_messages")
+    return inputs.read_spread(spark, data_dir, "change_messages")
 
 
 def _merged(spark: SparkSession, data_dir: str, rules: MergeRules) -> DataFrame:

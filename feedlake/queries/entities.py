@@ -25,16 +25,16 @@ _DISPLAY_NAME = property_value("display_name", T.StringType(), "stringValue")
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entities.as_store(inputs.read_json(spark, data_dir, "entity_store"))
+    return entities.as_store(inputs.read_spread(spark, data_dir, "entity_store"))
 
 
 def _store(spark: SparkSession, data_dir: str) -> EntityStore:
-    initial = inputs.read_json(spark, data_dir, "entity_store")
+    initial = inputs.read_spread(spark, data_dir, "entity_store")
     return EntityStore(inputs.new_table(spark, "entities"), initial)
 
 
 def _offered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entities.from_json_lines(inputs.read_json(spark, data_dir, "entity_lines"))
+    return entities.from_json_lines(inputs.read_spread(spark, data_dir, "entity_lines"))
 
 
 def _contents(store: EntityStore, **columns: Sql) -> DataFrame:
@@ -119,7 +119,7 @@ def json_to_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_to_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole key, project included, from each purge line that has one."""
-    listed = entities.from_json_lines(inputs.read_json(spark, data_dir, "purge_lines"))
+    listed = entities.from_json_lines(inputs.read_spread(spark, data_dir, "purge_lines"))
     return listed.where("key_error IS NULL").select("line_id", *entities.KEY_WITH_PROJECT)
 
 
@@ -172,7 +172,7 @@ def entity_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the listed entities with all that is stored below them, and show what was removed."""
-    lines = inputs.read_json(spark, data_dir, "purge_lines")
+    lines = inputs.read_spread(spark, data_dir, "purge_lines")
     removed = jobs.delete_cascade(_store(spark, data_dir), lines)
     listed_path = entity_keys.path_text("listed_key_path")
     return entities.flatten(removed, {"listed_path": listed_path, "steps_below": "steps_below"})

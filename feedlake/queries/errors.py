@@ -91,7 +91,7 @@ def error_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an entity import and a dead-letter publication, and report what they counted."""
     counters, topic = inputs.new_table(spark, "counters"), inputs.new_table(spark, "topic")
     store = EntityStore(inputs.new_table(spark, "entities"), counters=counters)
-    entities.import_lines(store, inputs.read_json(spark, data_dir, "entity_lines"))
+    entities.import_lines(store, inputs.read_spread(spark, data_dir, "entity_lines"))
     quarantine = loading.dead_letter_table(topic)
     errors.publish_text_failures(_failures(spark, data_dir), topic.append, quarantine, counters)
     return errors.counter_totals(counters)

@@ -9,7 +9,7 @@ from feedlake.functions.column_types import DECLARED_TYPE
 from feedlake.operators import change_messages, envelopes
 from feedlake.sources import text_files
 from feedlake.sources.filesystem import packaged_file
-from feedlake.sources.parallelism import spread, tasks_to_spread_over
+from feedlake.sources.parallelism import tasks_to_spread_over
 from feedlake.sources.table import Table
 from feedlake.sources.workspace import new_work_folder
 from feedlake.streaming.batches import Schedule
@@ -18,7 +18,7 @@ BUSINESS_DAY = datetime.date(2013, 4, 3)
 """The trading date of the feed, and the last day of the other tables' week."""
 
 SCRIPTS = packaged_file("queries/scripts/*.py")
-BYTES_PER_BATCH = 64 << 30
+BATCH_BYTES_PER_CORE = 1 << 30
 _MIN_JSON_BYTES_PER_TASK = 128 << 10
 
 _POSITION = """id BIGINT, account_id BIGINT, stock_symbol STRING, shares BIGINT, avg_price DOUBLE,
@@ -49,21 +49,26 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table to parse JSON from or print it for, on all cores even if it is a single file."""
-    return spread(read(spark, data_dir, name), _MIN_JSON_BYTES_PER_TASK)
-
-
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as a stream of its files. As a pattern, the path may be a file or a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_json` as a stream."""
-    tasks = tasks_to_spread_over(read(spark, data_dir, name), _MIN_JSON_BYTES_PER_TASK)
-    rows = stream(spark, data_dir, name)
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read` for costly work on JSON, which gets all cores even if there is a single file."""
+    rows = read(spark, data_dir, name)
+    return _spread_like(rows, rows)
+
+
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_spread` as a stream."""
+    return _spread_like(stream(spark, data_dir, name), read(spark, data_dir, name))
+
+
+def _spread_like(rows: DataFrame, scanned: DataFrame) -> DataFrame:
+    tasks = tasks_to_spread_over(scanned, _MIN_JSON_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks else rows
 
 

@@ -60,7 +60,7 @@ def stream_windowed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the beacons without their heartbeats into a growing table, and account for each."""
-    beacons = inputs.beacon_envelopes(inputs.stream_json(spark, data_dir, "web_beacons"))
+    beacons = inputs.beacon_envelopes(inputs.stream_spread(spark, data_dir, "web_beacons"))
     table = inputs.new_table(spark, "beacons")
     table.create(evolution.carried_columns(beacons.select("beacon_id").schema))
     messages.ingest_json(
@@ -95,7 +95,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle the changes to one merge request per replica table in every five minutes."""
-    changes = change_messages.with_source(inputs.stream_json(spark, data_dir, "change_messages"))
+    changes = change_messages.with_source(inputs.stream_spread(spark, data_dir, "change_messages"))
     requests = changes.selectExpr(
         "concat(source_schema, '.', source_table) AS replica_table", "publish_time", "message_id"
     )
@@ -124,7 +124,7 @@ def stream_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a replica of every source table from the raw messages, and show all their rows."""
-    changes = change_messages.wrap(inputs.stream_json(spark, data_dir, "change_messages"))
+    changes = change_messages.wrap(inputs.stream_spread(spark, data_dir, "change_messages"))
     job = cdc.Replication(
         Warehouse(spark, new_work_folder(spark, "warehouse")),
         inputs.new_table(spark, "dead_letters"),

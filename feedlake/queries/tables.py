@@ -37,12 +37,12 @@ _BEACON_HINTS = {
 
 
 def _parsed_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
-    beacons = inputs.read_json(spark, data_dir, "web_beacons")
+    beacons = inputs.read_spread(spark, data_dir, "web_beacons")
     return json_rows.parse(inputs.beacon_envelopes(beacons))
 
 
 def _parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = inputs.read_json(spark, data_dir, "change_messages")
+    messages = inputs.read_spread(spark, data_dir, "change_messages")
     return json_rows.parse(change_messages.wrap(messages))
 
 
@@ -56,7 +56,7 @@ def json_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of each beacon that is a JSON row, with the field's text."""
-    parsed = json_rows.with_fields(inputs.read_json(spark, data_dir, "web_beacons"), "body")
+    parsed = json_rows.with_fields(inputs.read_spread(spark, data_dir, "web_beacons"), "body")
     return parsed.selectExpr("beacon_id", "explode(fields) AS (field_name, field_text)")
 
 
@@ -172,7 +172,7 @@ def table_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_type_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a column type for each field of the beacons, and count the rows it would reject."""
-    beacons = inputs.read_json(spark, data_dir, "web_beacons")
+    beacons = inputs.read_spread(spark, data_dir, "web_beacons")
     return evolution.suggest_hints(json_rows.with_fields(beacons, "body"))
 
 
@@ -187,7 +187,7 @@ def table_evolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each minute's readable beacons into one batch for bulk delivery."""
-    beacons = json_rows.with_document(inputs.read_json(spark, data_dir, "web_beacons"), "body")
+    beacons = json_rows.with_document(inputs.read_spread(spark, data_dir, "web_beacons"), "body")
     minute = times.floor_time("received_at", times.MICROS_PER_MINUTE)
     timed = beacons.where("document IS NOT NULL").selectExpr("body", f"{minute} AS minute_start")
     return json_rows.combine_lines(timed, "body", by=["minute_start"])

@@ -12,7 +12,7 @@ _ENVELOPE = ("original_payload", "payload", "error_message", "stacktrace")
 
 def failsafe_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each beacon in a new envelope: its body as both original and payload, and no error."""
-    wrapped = inputs.beacon_envelopes(inputs.read_json(spark, data_dir, "web_beacons"))
+    wrapped = inputs.beacon_envelopes(inputs.read(spark, data_dir, "web_beacons"))
     return wrapped.select("beacon_id", *_ENVELOPE)
 
 
@@ -26,7 +26,8 @@ def udf_map_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def udf_map_failsafe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each beacon as its event and host, and set aside those that the function refuses."""
     function = load_function(spark, inputs.SCRIPTS, "event_at_host")
-    mapped = user_functions.map_failsafe(failsafe_wrap(spark, data_dir), function)
+    wrapped = inputs.beacon_envelopes(inputs.read_spread(spark, data_dir, "web_beacons"))
+    mapped = user_functions.map_failsafe(wrapped, function).select("beacon_id", *_ENVELOPE)
     successes, failures = inputs.new_table(spark, "successes"), inputs.new_table(spark, "failures")
     loading.deliver(envelopes.split(mapped), successes, failures)
     both = successes.read().union(failures.read())
@@ -36,6 +37,6 @@ def udf_map_failsafe(spark: SparkSession, data_dir: str) -> DataFrame:
 def udf_flat_map_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each beacon into one line per symbol that it mentions."""
     function = load_function(spark, inputs.SCRIPTS, "watched_symbols")
-    beacons = inputs.read_json(spark, data_dir, "web_beacons")
+    beacons = inputs.read_spread(spark, data_dir, "web_beacons")
     lines = user_functions.flat_map_text(beacons, "body", function)
     return lines.select("beacon_id", "line_number", "result_text")

@@ -5,6 +5,9 @@ it. Such an input is worth one shuffle. An input with enough splits, as any larg
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_ROWS_PER_RUN = 1024
 
 
 def tasks_to_spread_over(scanned: DataFrame, min_bytes_per_task: int) -> int | None:
@@ -15,6 +18,13 @@ def tasks_to_spread_over(scanned: DataFrame, min_bytes_per_task: int) -> int | N
 
 
 def spread(scanned: DataFrame, min_bytes_per_task: int) -> DataFrame:
-    """The rows of a scan, in enough partitions to be parsed by all cores."""
+    """The rows of a file scan, in enough partitions to be parsed by all cores.
+
+    They are dealt out in runs by their position, which a retried scan repeats. A plain
+    ``repartition`` would have the one reading task sort its whole file first.
+    """
     tasks = tasks_to_spread_over(scanned, min_bytes_per_task)
-    return scanned.repartition(tasks) if tasks else scanned
+    if not tasks:
+        return scanned
+    run = f"monotonically_increasing_id() DIV {_ROWS_PER_RUN}"
+    return scanned.repartitionById(tasks, F.expr(f"int({run} % {tasks})"))

@@ -45,7 +45,7 @@ def forget_commit(checkpoint, batch):
 @pytest.fixture
 def run_interrupted(spark, odd_dir, tmp_path, monkeypatch):
     """Run a query over shuffled rows in three batches, with a crash after the first is written."""
-    monkeypatch.setattr(inputs, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
     for module in (inputs, streams):
         monkeypatch.setattr(module, "new_work_folder", lambda _, name: str(tmp_path / name))
 
