@@ -105,5 +105,5 @@ def failure_envelopes(failures: DataFrame) -> DataFrame:
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table, whose ``address`` is a RECORD that is stored as JSON text."""
-    profiles = read_json(spark, data_dir, "account_profiles")
+    profiles = read_spread(spark, data_dir, "account_profiles")
     return profiles.withMetadata("address", {DECLARED_TYPE: "RECORD"})
