@@ -23,6 +23,17 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location)
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, for a library that does not know Spark's settings."""
+        storage, location = self._locate(path)
+        return storage.makeQualified(location).toUri().toASCIIString()
+
+    def create_folder(self, path: str) -> None:
+        """Create a folder. An existing one is an error."""
+        storage, location = self._locate(path)
+        if storage.exists(location) or not storage.mkdirs(location):
+            raise FileExistsError(path)
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder. A missing folder has none."""
         storage, location = self._locate(folder)

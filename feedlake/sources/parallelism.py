@@ -7,12 +7,32 @@ it. Such an input is worth one shuffle. An input with enough splits, as any larg
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_TASKS = 1 << 20
 _ROWS_PER_RUN = 1024
+_MIN_BYTES_PER_CORE = 1 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` reads. An input of unknown size counts as empty.
+
+    Spark's own estimate for a whole plan multiplies the sides of a join, so it is no use here.
+    """
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks give each about that share of the input, and leave no core idle."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, -(-size // _MIN_BYTES_PER_CORE)) or cores
+    return min(max(busy, -(-size // bytes_per_task)), MAX_TASKS)
 
 
 def tasks_to_spread_over(scanned: DataFrame, min_bytes_per_task: int) -> int | None:
     """How many tasks to deal a scan's rows out to, or None if it has half that many itself."""
-    size = int(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(scanned)
     tasks = min(size // min_bytes_per_task, scanned.sparkSession.sparkContext.defaultParallelism)
     return tasks if tasks > 2 and tasks > 2 * scanned.rdd.getNumPartitions() else None
 
