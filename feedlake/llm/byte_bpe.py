@@ -101,8 +101,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed only once."""
-    return F.transform(F.array(value), body)[0]
+    """``body`` of a value that is computed only once. A fold over nothing copies neither."""
+    return F.aggregate(F.array().cast("ARRAY<INT>"), value, lambda same, _: same, body)
 
 
 def _rank_map(vocabulary: Vocabulary, slots: int) -> Column:
@@ -159,23 +159,26 @@ def _fold(word: Column, rank: Callable[[Column, Column], Column]) -> Column:
     def right_of(entry: Column) -> Column:
         return entry.bitwiseAND(no_rank)
 
-    def merge(pairs: Column, best: Column) -> Column:
+    def merge(pairs: Column, best: Column, at: Column) -> Column:
         merged = F.shiftright(best, _RANK_AT)
-        at = F.shiftright(best, _PLACE_AT).bitwiseAND((1 << _RANK_AT - _PLACE_AT) - 1)
 
         def updated(entry: Column, place: Column) -> Column:
             return (
                 F.when(place > at, entry - (1 << _PLACE_AT))
-                .when(place + 1 < at, entry)
-                .when(place < at, pair(place, left_of(entry), merged))
-                .otherwise(pair(place, merged, right_of(entry)))
+                .when(place == at, pair(place, merged, right_of(entry)))
+                .when(place == at - 1, pair(place, left_of(entry), merged))
+                .otherwise(entry)
             )
 
-        remaining = F.transform(F.filter(pairs, lambda entry: entry > best), updated)
-        return F.when(merged == no_rank, pairs).otherwise(remaining)
+        return F.transform(F.filter(pairs, lambda entry: entry > best), updated)
 
     def step(pairs: Column, _: Column) -> Column:
-        return F.aggregate(F.array_repeat(F.array_min(pairs), 1), pairs, merge)
+        def apply(best: Column) -> Column:
+            at = F.shiftright(best, _PLACE_AT).bitwiseAND((1 << _RANK_AT - _PLACE_AT) - 1)
+            shorter = _let(at.cast("INT"), lambda place: merge(pairs, best, place))
+            return F.when(best < no_rank << _RANK_AT, shorter).otherwise(pairs)
+
+        return _let(F.array_min(pairs), apply)
 
     def first_pair(_: Column, place: Column) -> Column:
         return pair(place, word[place].cast("BIGINT"), word[place + 1].cast("BIGINT"))
