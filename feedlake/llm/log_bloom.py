@@ -29,7 +29,7 @@ class Quantiser:
 
     def _floors(self) -> np.ndarray:
         """The least count of each level from 1 on. Levels that no integer falls in are left out."""
-        return np.unique(np.ceil(self.base ** np.arange(int(63 / np.log2(self.base)) + 2)))
+        return np.unique(np.ceil(self.base ** np.arange(63 / np.log2(self.base) + 2)))
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._floors(), counts, side="right").astype(np.uint8)
