@@ -6,6 +6,7 @@ Tokenizer files are read from the folder that the environment variable ``TOKENIZ
 
 import os
 import zlib
+from importlib import resources
 from itertools import pairwise
 from pathlib import Path
 
@@ -42,6 +43,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"), _MIN_BYTES_PER_TASK)
 
 
+def equivalent_sql(name: str) -> str:
+    """A second statement of what the job ``name`` returns, in DuckDB's SQL, to check it against."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The location of a tokenizer file in a local folder, by default ``TOKENIZER_DIR``."""
     return f"file:{Path(folder or os.environ['TOKENIZER_DIR'], name).resolve()}"
