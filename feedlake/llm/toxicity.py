@@ -42,13 +42,15 @@ _QUOTATION_MARKS = [ord(mark) for mark in "\"'‘’‚“”„«»‹›「」
 _MASKING_MARKS = [ord(mark) for mark in "@$*!#"]
 # The log-odds that a hit is quoted: without cues, inside quotation marks, after a reporting word.
 _QUOTATION_ODDS = (-3.5, 5.0, 3.5)
-# Weights of the constant, meant hits, aimed hits and quoted hits, before any labels are seen.
-_PRIOR_WEIGHTS = (-4.0, 7.0, 3.0, -0.5)
+# The weights of a text's evidence before any labels are seen.
+_PRIOR_WEIGHTS = (-4.0, 7.0, 3.0, -0.5, 0.0)
 _PRIOR_STRENGTH = 2.0
+_USUAL_WORDS = 200
 _EXPECTED_TERMS = 50
-_TERM_PRECISION = 0.97
+_TERM_PRECISIONS = (0.6, 0.8, 0.99)
 _MISSPELLING_WEIGHT = 0.8
 _FAMILY_HASHES = 3
+_SHINGLE_WORDS = 5
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -127,7 +129,7 @@ class Model:
         return strengths
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text: one, and its meant, aimed and quoted hits on a logarithmic scale."""
+        """For each text: one, its meant, aimed and quoted hits, and the density of meant ones."""
         words, marks, opens = self._reader.read(texts)
         strengths = self._strengths(as_list(words.distinct))
         hits = np.flatnonzero((strengths > 0)[words.codes])
@@ -149,7 +151,8 @@ class Model:
         aimed = (1 - quoted) * near(ADDRESSING_WORDS, CUE_WINDOW, 2)
         own = strengths[words.codes[hits]]
         sums = [np.bincount(rows, own * share, len(texts)) for share in (1 - quoted, aimed, quoted)]
-        return np.column_stack([np.ones(len(texts)), *np.log1p(sums)])
+        density = sums[0] * _USUAL_WORDS / np.maximum(words.counts, _USUAL_WORDS)
+        return np.column_stack([np.ones(len(texts)), *np.log1p([*sums, density])])
 
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(_sigmoid((self.evidence(texts) * self.weights).sum(axis=1)))
@@ -217,17 +220,20 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, text: str, limit: int) -
 def _one_per_family(sample: DataFrame) -> DataFrame:
     """Leave out near copies, or every rare word of a much-copied toxic text would look abusive.
 
-    Texts with one label are a family if they share one of their MinHash values of word pairs.
+    Texts with one label are a family if they share one of their MinHash values of five-word runs.
     """
 
     def min_hashes(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        hashes = words.hashes()
-        pairs = hashes + mix(np.roll(hashes, 1)) * (np.diff(words.rows, prepend=-1) == 0)
+        shingles = hashes = words.hashes()
+        places = np.arange(len(hashes)) - offsets_of(words.counts)[words.rows]
+        for _ in range(1, _SHINGLE_WORDS):
+            shingles = hashes + mix(np.roll(shingles, 1)) * (places > 0)
+        whole = places + 1 >= np.minimum(words.counts, _SHINGLE_WORDS)[words.rows]
         least = np.full((_FAMILY_HASHES, len(texts)), np.iinfo(np.int64).max)
         for own in least:
-            pairs = mix(pairs)
-            np.minimum.at(own, words.rows, pairs.view(np.int64))
+            shingles = mix(shingles)
+            np.minimum.at(own, words.rows[whole], shingles[whole].view(np.int64))
         return pa.array(least.T.tolist(), pa.list_(pa.int64()))
 
     hashed = sample.withColumn("hashes", map_texts(min_hashes, F.col("text"), "ARRAY<BIGINT>"))
@@ -249,21 +255,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_terms(vocabulary: DataFrame, limit: int) -> dict[str, float]:
-    """Each likely term, with the posterior probability that it is one.
+    """Each likely term, weighted by the chance that it is one and by how surely it means abuse.
 
-    A term occurs almost only in toxic texts. Any other word does so as often as words at large.
+    A term occurs mostly in toxic texts. Any other word does so as often as words at large.
     """
     size, share = vocabulary.selectExpr("count(*)", "sum(toxic) / sum(toxic + clean)").first()
-    if not size or not 0 < share < _TERM_PRECISION:
+    if not size or not 0 < share < 1:
         return {}
-    odds = (
-        math.log(min(_EXPECTED_TERMS / size, 0.01))
-        + F.col("toxic") * math.log(_TERM_PRECISION / share)
-        + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - share))
-    )
-    likely = vocabulary.select("word", odds.alias("odds")).where("toxic > 1 AND odds > -2")
-    rows = likely.orderBy(F.desc("odds"), "word").limit(limit).collect()
-    return {row.word: float(_sigmoid(row.odds)) for row in rows}
+    rates = (share + (1 - share) * precision for precision in _TERM_PRECISIONS)
+    gains = ((math.log(rate / share), math.log((1 - rate) / (1 - share))) for rate in rates)
+    fits = (F.col("toxic") * if_toxic + F.col("clean") * if_clean for if_toxic, if_clean in gains)
+    odds = math.log(min(_EXPECTED_TERMS / size, 0.01)) + F.greatest(*fits)
+    likely = vocabulary.withColumn("odds", odds).where("toxic > 1 AND odds > -2")
+    return {
+        row.word: float(_sigmoid(row.odds)) * row.toxic / (row.toxic + row.clean + 1)
+        for row in likely.orderBy(F.desc("odds"), "word").limit(limit).collect()
+    }
 
 
 def _lookalikes(vocabulary: DataFrame, model: Model) -> frozenset[str]:
