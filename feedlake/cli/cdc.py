@@ -9,6 +9,8 @@ from feedlake.cli.options import Given, command, optional, required
 from feedlake.operators import change_messages
 from feedlake.operators.cdc import MergeRules
 from feedlake.plans.cdc import backfill, expire_staging, merge_into
+from feedlake.sources.file_streams import file_stream
+from feedlake.sources.layout import Buckets
 from feedlake.sources.table import Table
 from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming import cdc
@@ -41,6 +43,7 @@ def _rules(given: Given) -> MergeRules:
     required("--replica", "the folder of the replica table"),
     optional("--initial", "the rows to start from if the replica does not exist yet"),
     optional("--partition-by", "a key column, so that merges rewrite only changed partitions"),
+    optional("--buckets", "the same, with this many partitions derived from the keys", type=int),
     *_RULES,
     optional("--fields", "the columns to write; by default all that both tables have", nargs="+"),
     optional("--tie-breakers", "columns that order otherwise equal changes", nargs="+", default=()),
@@ -48,7 +51,8 @@ def _rules(given: Given) -> MergeRules:
 )
 def merge(spark: SparkSession, given: Given) -> None:
     """Merge the latest retained change of each key into a replica."""
-    replica = Table(spark, given.replica, given.partition_by)
+    buckets = Buckets(given.keys, given.buckets) if given.buckets else None
+    replica = Table(spark, given.replica, given.partition_by, buckets=buckets)
     staging = options.read_rows(spark, given.staging)
     initial = options.read_rows(spark, given.initial) if given.initial else None
     if given.since:
@@ -79,6 +83,7 @@ def expire(spark: SparkSession, given: Given) -> None:
     ),
     *_RULES,
     optional("--key-type", "the type of the key fields", default=cdc.Replication.key_type),
+    optional("--buckets", "buckets per replica", type=int, default=cdc.Replication.bucket_count),
     *options.USER_FUNCTION,
 )
 def replicate(spark: SparkSession, given: Given) -> None:
@@ -95,8 +100,9 @@ def replicate(spark: SparkSession, given: Given) -> None:
         key_type=given.key_type,
         function=options.user_function(spark, given),
         as_of=given.as_of,
+        bucket_count=given.buckets,
     )
-    arriving = spark.readStream.schema(change_messages.COLUMNS).parquet(given.input)
+    arriving = file_stream(spark).schema(change_messages.COLUMNS).parquet(given.input)
     cdc.replicate(change_messages.wrap(arriving), job, options.schedule(given)).awaitTermination()
 
 

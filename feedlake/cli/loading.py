@@ -1,12 +1,12 @@
 """Commands that read text files."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.cli import options
 from feedlake.cli.options import Given, command, optional, required, switch
 from feedlake.operators import envelopes, feed, json_rows, user_functions
 from feedlake.operators.cdc import INGEST_DATE
-from feedlake.plans import evolving, loading
+from feedlake.plans import day_close, evolving, loading
 from feedlake.plans.feed import FeedLoad, load_lines
 from feedlake.sources import text_files
 from feedlake.sources.schema_file import FEED_SCHEMA_FILE
@@ -16,20 +16,31 @@ from feedlake.sources.warehouse import Warehouse
 from feedlake.streaming import feed as feed_streams
 from feedlake.streaming import messages
 from feedlake.streaming.archive import write_windowed_files
+from feedlake.streaming.publish import Publication, publish_lines
 
 _STRICT = switch("--strict", "fail at a bad line instead of keeping it as a dead letter")
 _GROWTH = (
     options.pairs("--hint", "FIELD=TYPE", "the type of a field's column, should it get a new one"),
     switch("--by-day", "partition new tables by ingestion day"),
 )
+_FEED = (
+    required("--trading-date", "the day of the feed, as yyyy-MM-dd", type=options.day),
+    optional("--schema", "the feed table's JSON schema file", default=FEED_SCHEMA_FILE),
+    optional("--codes", "a table or CSV file of code_set, code and description"),
+    switch("--no-descriptions", "run without --codes, and leave the descriptions NULL"),
+)
+
+
+def _codes(spark: SparkSession, given: Given) -> DataFrame | None:
+    if bool(given.codes) == given.no_descriptions:
+        raise SystemExit("Give either --codes or --no-descriptions")
+    return options.read_rows(spark, given.codes) if given.codes else None
 
 
 @command(
     options.INPUT_FILES,
     options.OUTPUT_TABLE,
-    required("--trading-date", "the day of the feed, as yyyy-MM-dd", type=options.day),
-    optional("--schema", "the table's JSON schema file", default=FEED_SCHEMA_FILE),
-    optional("--codes", "a table or CSV file of code_set, code and description"),
+    *_FEED,
     optional("--kinds", "the kinds of line to load, out of AMDIV", default=feed.LOADED_KINDS),
     switch("--time-of-day", "store each line's own time instead of midnight"),
     switch("--append", "keep the table's earlier rows, as a stream always does"),
@@ -43,7 +54,8 @@ def load_feed(spark: SparkSession, given: Given) -> None:
         Table(spark, given.output),
         given.trading_date,
         schema_file=given.schema,
-        codes=options.read_rows(spark, given.codes) if given.codes else None,
+        codes=_codes(spark, given),
+        describe=not given.no_descriptions,
         kinds=given.kinds,
         time_of_day=given.time_of_day,
         strict=given.strict,
@@ -56,6 +68,21 @@ def load_feed(spark: SparkSession, given: Given) -> None:
         load_lines(lines, job, append=given.append)
 
 
+@command(options.INPUT_FILES, required("--output", "the folder for the day's tables"), *_FEED)
+def close_day(spark: SparkSession, given: Given) -> None:
+    """Write a day's feed, closing book, order lifecycles, minute bars and auction results."""
+    day = day_close.close_day(
+        spark,
+        given.input,
+        given.output,
+        given.trading_date,
+        _codes(spark, given),
+        describe=not given.no_descriptions,
+        schema_file=given.schema,
+    )
+    day_close.summarise(day).orderBy("loaded_rows", ascending=False).show()
+
+
 @command(
     options.INPUT_FILES,
     options.OUTPUT_TABLE,
@@ -148,4 +175,24 @@ def archive(spark: SparkSession, given: Given) -> None:
     ).awaitTermination()
 
 
-COMMANDS = (load_feed, load_json, append_json, fan_out, map_text, archive)
+@command(
+    options.INPUT_FILES,
+    required("--output", "the folder in which the finished files appear"),
+    options.CHECKPOINT,
+    options.INTERVAL,
+    options.FILES_PER_BATCH,
+    optional("--prefix", "what each file's name starts with", default=Publication.prefix),
+    optional("--suffix", "what each file's name ends with", default=Publication.suffix),
+    optional("--template", "the middle of the name", default=Publication.template),
+    optional("--shards", "the most files per window and batch", type=int, default=1),
+    optional("--window", "the length of a window, like 5s, 12m or 2h", default=Publication.window),
+)
+def publish(spark: SparkSession, given: Given) -> None:
+    """Publish arriving lines as finished files that are named by their window of time."""
+    naming = (given.prefix, given.suffix, given.template)
+    target = Publication(given.output, *naming, given.shards, given.window)
+    lines = options.input_lines(spark, given)
+    publish_lines(lines, target, options.schedule(given)).awaitTermination()
+
+
+COMMANDS = (load_feed, close_day, load_json, append_json, fan_out, map_text, archive, publish)

@@ -30,3 +30,24 @@ def map_values(function: Callable[[Any], Any], value: Sql, returns: T.DataType)
         return pa.array([function(item) for item in batch.to_pylist()], arrow_type)
 
     return F.arrow_udf(map_batch, returns).asNondeterministic()(F.expr(value))
+
+
+def map_present(function: Callable[[Any], Any], value: Sql, returns: T.DataType) -> Column:
+    """:func:`map_values` for a value that is nearly always NULL, which then costs next to nothing.
+
+    The result is NULL for NULL, and where ``function`` raises ValueError.
+    """
+    arrow_type = to_arrow_type(returns)
+
+    def attempt(item: Any) -> Any:
+        try:
+            return None if item is None else function(item)
+        except ValueError:
+            return None
+
+    def settle_rare_values(batch: pa.Array) -> pa.Array:
+        if batch.null_count == len(batch):
+            return pa.array([None] * len(batch), arrow_type)
+        return pa.array(map(attempt, batch.to_numpy(zero_copy_only=False)), arrow_type)
+
+    return F.arrow_udf(settle_rare_values, returns).asNondeterministic()(F.expr(value))

@@ -1,16 +1,17 @@
 """Walks over one entity's nested properties, for which Spark has no recursive expression.
 
 These run in Python, so the operators call them as seldom as they can: once per distinct outline,
-or only for the values that a JVM-side test could not settle.
+or only for the values that a JVM-side test could not settle. None of them recurses, so an entity
+may be of any depth.
 """
 
 import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from decimal import Decimal
 from typing import Any
 
+from feedlake.functions import json_scanner
 from feedlake.functions.arrow import ship_with_tasks
 from feedlake.functions.entity_values import UNINDEXED
 
@@ -37,7 +38,7 @@ def _inside(content: Any, name: str, expected: type) -> Any:
 
 def _walk(properties: str) -> Iterator[tuple[str, str, Any]]:
     """The path, tag and JSON of every value, containers included."""
-    pending = list(json.loads(properties).items())
+    pending = list(json_scanner.parse(properties).items())
     while pending:
         path, value = pending.pop()
         tag = _tag(value)
@@ -49,14 +50,22 @@ def _walk(properties: str) -> Iterator[tuple[str, str, Any]]:
             pending += [(f"{path}[]", element) for element in _inside(value[tag], "values", list)]
 
 
-def _shape(value: Any) -> str:
+def _children(value: Any) -> dict[str | int, Any]:
+    """An entity's values by sorted name, or an array's by place. Other values have none."""
     tag = _tag(value)
     if tag == "entityValue":
         inner = _inside(value[tag], "properties", dict)
-        names = {name: json.dumps(name, ensure_ascii=False) for name in sorted(inner)}
-        return "{" + ",".join([f"{names[name]}:{_shape(inner[name])}" for name in names]) + "}"
+        return {name: inner[name] for name in sorted(inner)}
+    return dict(enumerate(_inside(value[tag], "values", list))) if tag == "arrayValue" else {}
+
+
+def _shape(tag: str, inner: dict[str | int, str]) -> str:
+    """The shape of a value, given those of its :func:`_children`."""
+    if tag == "entityValue":
+        pairs = (f"{json.dumps(name, ensure_ascii=False)}:{shape}" for name, shape in inner.items())
+        return "{" + ",".join(pairs) + "}"
     if tag == "arrayValue":
-        shapes = set(map(_shape, _inside(value[tag], "values", list)))
+        shapes = set(inner.values())
         # Entities come first, then scalars, then arrays.
         return "[" + ",".join(sorted(shapes, key=lambda text: ('{"['.index(text[0]), text))) + "]"
     return f'"{_TYPE_NAMES[tag]}"'
@@ -64,7 +73,16 @@ def _shape(value: Any) -> str:
 
 def signature(properties: str) -> str:
     """The properties with each value replaced by its type, sorted so that a shape has one text."""
-    return _shape({"entityValue": {"properties": json.loads(properties)}})
+    pending, visited = [{"entityValue": {"properties": json_scanner.parse(properties)}}], []
+    while pending:
+        children = _children(value := pending.pop())
+        visited.append((_tag(value), list(children)))
+        pending += reversed(children.values())
+    # Backwards, every value comes right after its children, the first of them last.
+    shapes = []
+    for tag, names in reversed(visited):
+        shapes.append(_shape(tag, {name: shapes.pop() for name in names}))
+    return json_scanner.encodable(shapes.pop())
 
 
 def value_counts(properties: str) -> list[tuple[str, str, int, int]]:
@@ -79,16 +97,12 @@ def value_counts(properties: str) -> list[tuple[str, str, int, int]]:
 
 def key_values(properties: str) -> list[str]:
     """The JSON of every key that the properties hold, at any depth."""
-    return [json.dumps(value[tag]) for _, tag, value in _walk(properties) if tag == "keyValue"]
+    keys = (value[tag] for _, tag, value in _walk(properties) if tag == "keyValue")
+    return list(map(json_scanner.shallow_json, keys))
 
 
 def count_unequal(pairs: list[list[str]] | None) -> int | None:
     """How many pairs of JSON texts differ once parsed. Numbers compare by value."""
-
-    def number(text: str) -> tuple[Decimal]:
-        return (Decimal(text),)  # Bare, 1 would equal true.
-
-    def parse(text: str) -> Any:
-        return json.loads(text, parse_int=number, parse_float=number)
-
-    return None if pairs is None else sum(parse(left) != parse(right) for left, right in pairs)
+    if pairs is None:
+        return None
+    return sum(not json_scanner.equal(*map(json_scanner.parse, pair)) for pair in pairs)

@@ -145,3 +145,10 @@ def array_length(path: str | Sequence[str]) -> Sql:
     elements = "try_variant_get(_array, '$.values', 'array<variant>')"
     length = f"if(_array IS NULL, NULL, coalesce(array_size({elements}), 0))"
     return let("_array", property_content(path, "arrayValue"), length)
+
+
+def unindexed_count() -> Sql:
+    """How many top-level properties are marked as not to be indexed."""
+    is_marked = f"to_json({_member('_property', UNINDEXED)}) = 'true'"
+    values = "map_values(cast(document AS MAP<STRING, VARIANT>))"
+    return f"coalesce(array_size(filter({values}, _property -> {is_marked})), 0)"

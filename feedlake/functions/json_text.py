@@ -4,8 +4,9 @@ A *JSON row* is valid UTF-8 holding exactly one strict JSON object in which no o
 name. A field's *text* is NULL for a JSON null, the content of a string, and otherwise the JSON as
 it was written: ``1.50`` keeps its zero, and a nested object keeps its order and spacing.
 
-Spark's parser sets the limits. Text nested about 1,000 deep, or with a number of over 1,000
-digits, is no JSON row.
+These expressions run on the JVM, and are exact or NULL. Spark's parser gives up on very deep or
+very long JSON, so :mod:`feedlake.operators.json_rows` has a scanner settle the NULLs for which
+:func:`may_be_beyond_spark` holds.
 """
 
 from collections.abc import Iterable
@@ -13,14 +14,14 @@ from functools import reduce
 
 from feedlake.functions.sql import Sql, is_one_of, let, literal
 
-VERBATIM_DEPTH = 100
-"""From the first value nested deeper than this on, a row's values keep their meaning only."""
+_PATTERN_DEPTH = 100
+_SHORTEST_PARSER_LIMIT = 1000
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Java's regular expressions cannot recurse, so the nesting is spelled out level by level.
 _NESTED = reduce(
     lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]',
-    range(VERBATIM_DEPTH),
+    range(_PATTERN_DEPTH),
     "(?!)",
 )
 _MEMBER_AND_VALUE = rf"\G\s*+[{{,]\s*+({_STRING}\s*+:\s*+({_STRING}|[\w.+-]++|{_NESTED}))"
@@ -44,9 +45,22 @@ def parse_row(text: Sql) -> Sql:
     return f"if({is_object} AND is_valid_utf8({text}), {let('_wrapped', wrapped, unwrapped)}, NULL)"
 
 
-def is_row(text: Sql) -> Sql:
-    """Whether ``text`` is a JSON row."""
-    return f"({parse_row(text)} IS NOT NULL)"
+def may_nest_beyond(text: Sql, depth: int) -> Sql:
+    """A cheap test that holds for all JSON that is nested more than ``depth`` deep."""
+    openings = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    return f"(octet_length({text}) > {2 * depth} AND {openings} > {depth})"
+
+
+def may_be_beyond_spark(text: Sql) -> Sql:
+    """Whether a text could be a JSON row although an expression here gives NULL for it."""
+    is_long = f"octet_length({text}) > {_SHORTEST_PARSER_LIMIT}"
+    return f"(({is_long} OR {may_nest_beyond(text, _PATTERN_DEPTH)}) AND is_valid_utf8({text}))"
+
+
+def _members(row: Sql, group: int, count: Sql) -> Sql:
+    """Each member of a row (group 1) or its value (2) as written. NULL if one is too deep."""
+    found = f"regexp_extract_all({row}, {literal(_MEMBER_AND_VALUE)}, {group})"
+    return let("_found", found, f"if(size(_found) = {count}, _found, NULL)")
 
 
 def field_values(document: Sql) -> Sql:
@@ -75,7 +89,7 @@ def field_texts(text: Sql, document: Sql | None = None) -> Sql:
         size(array_distinct(map_keys(_parsed))) = size(_parsed))"""
     as_written = f"""zip_with(
         map_values(_parsed),
-        regexp_extract_all({text}, {literal(_MEMBER_AND_VALUE)}, 2),
+        {_members(text, 2, "size(_parsed)")},
         (_read, _raw) -> if(_read IS NOT NULL AND NOT startswith(_raw, '"'), _raw, _read))"""
     checked = f"""CASE
         WHEN {prints_the_same} THEN if({no_name_repeats}, _parsed, NULL)
@@ -86,35 +100,28 @@ def field_texts(text: Sql, document: Sql | None = None) -> Sql:
 
 def without_fields(row: Sql, names: Iterable[str]) -> Sql:
     """The text of a JSON row without some of its fields. The others stay as they were written."""
-    member = f"coalesce(_written, concat({quote('_name')}, ':', {_reprinted(row, '_name')}))"
     kept = f"""zip_with(
-        json_object_keys({row}),
-        regexp_extract_all({row}, {literal(_MEMBER_AND_VALUE)}, 1),
-        (_name, _written) -> if({is_one_of("_name", names)}, NULL, {member}))"""
-    return f"concat('{{', array_join({kept}, ','), '}}')"
+        _names,
+        {_members(row, 1, "size(_names)")},
+        (_name, _written) -> if({is_one_of("_name", names)}, NULL, _written))"""
+    return let("_names", f"json_object_keys({row})", f"concat('{{', array_join({kept}, ','), '}}')")
 
 
 def field_types(row: Sql) -> Sql:
     """A map from each field of a JSON row to string, number, boolean, null, object or array."""
-    json_type = f"""CASE left(coalesce(_written, {_reprinted(row, "_name")}), 1)
+    json_type = """CASE left(_written, 1)
         WHEN '"' THEN 'string'
-        WHEN '{{' THEN 'object'
+        WHEN '{' THEN 'object'
         WHEN '[' THEN 'array'
         WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean'
         WHEN 'f' THEN 'boolean'
         ELSE 'number'
     END"""
-    values = f"regexp_extract_all({row}, {literal(_MEMBER_AND_VALUE)}, 2)"
-    types = f"zip_with(_names, {values}, (_name, _written) -> {json_type})"
+    types = f"transform({_members(row, 2, 'size(_names)')}, _written -> {json_type})"
     return let("_names", f"json_object_keys({row})", f"map_from_arrays(_names, {types})")
 
 
-def _reprinted(row: Sql, name: Sql) -> Sql:
-    """The JSON of a field that lies beyond what can be cut out of the text."""
-    return f"to_json({field_values(f'try_parse_json({row})')}[{name}])"
-
-
 def string_content(value: Sql) -> Sql:
     """The content of a variant that is a JSON string. Otherwise NULL."""
     return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS STRING), NULL)"

@@ -3,6 +3,7 @@
 ``Table is locked: orders`` and ``Table is locked: fees`` are one fault, ``Table is locked: <*>``.
 Numbers and quoted text are always details. For other words it is learned from the messages that
 start alike: a word is a detail if most of them lack it, and its place is filled by many words.
+Failures with one such template are still different faults if different code threw them.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +11,19 @@ from pyspark.sql import DataFrame
 from feedlake.functions.sql import Sql, literal
 from feedlake.operators.frames import aggregate, with_columns
 from feedlake.operators.skew import join_lookup
-from feedlake.sources.workspace import materialize
+from feedlake.sources.workspace import materialize, scratch_folder
 
 DETAIL = "<*>"
 UNEXPLAINED = "(none)"
 MAX_ALTERNATIVES = 6
 """Up to this many recurring words in one place tell different faults apart."""
 
+_GROUP = ("group_id", "template", "thrown_at", "group_size")
 _STACK_FRAMES = r"(?m)^(?:[ \t].*+|Traceback \(most recent call last\):)$"
 _EXCEPTION_NAME = r"\A\s*+[\w.$]++: "
+# The function that threw: the first frame of a JVM trace, or the last of a Python one.
+_JVM_FRAME = r"(?m)^[ \t]++at ([^\s(]++)\("
+_PYTHON_FRAME = r'(?m)^ ++File "(?:[^"/\n]*+/)*+([^"\n]*+)", line [0-9]++, in (\S++)'
 # A quotation gives up where the next one opens, or unclosed quotes would take quadratic time.
 _QUOTATION = r"""(["'])(?:(?!\s\1).)*?\1(?![^\s,.;:)])"""
 _OBVIOUS_DETAIL = rf"(?<!\S)(?:{_QUOTATION}|[^\s0-9]*+[0-9]\S*+)"
@@ -33,6 +38,17 @@ def _wording() -> Sql:
     return rf"coalesce(nullif(trim(regexp_replace({masked}, r'\s++', ' ')), ''), '{UNEXPLAINED}')"
 
 
+def _throwing_frame() -> Sql:
+    """Where a failure was thrown, without the numbers that differ between builds, or NULL."""
+    file, function = (
+        f"try_element_at(regexp_extract_all(stacktrace, {literal(_PYTHON_FRAME)}, {group}), -1)"
+        for group in (1, 2)
+    )
+    on_jvm = f"nullif(regexp_extract(stacktrace, {literal(_JVM_FRAME)}), '')"
+    generated = literal(r"(?<=\$)[0-9]++|/0x\p{XDigit}++")
+    return f"coalesce({file} || ':' || {function}, regexp_replace({on_jvm}, {generated}, ''))"
+
+
 def learn_templates(wordings: DataFrame) -> DataFrame:
     """The ``template`` for each distinct ``wording``, given its number of ``failures``."""
     openings = with_columns(wordings, {"opening": "xxhash64(substring_index(wording, ' ', 1))"})
@@ -55,16 +71,25 @@ def learn_templates(wordings: DataFrame) -> DataFrame:
 
 
 def group_failures(failures: DataFrame) -> DataFrame:
-    """Add each failure's ``group_id``, ``template`` and ``group_size``.
+    """Add each failure's ``group_id``, ``template``, ``thrown_at`` and ``group_size``.
 
-    The id is a hash of the template, so a fault keeps it from one run to the next.
+    A failure without stack frames joins the largest group of its template. The id is a hash of
+    template and place, so a fault keeps it from one run to the next.
     """
-    worded = with_columns(failures, {"wording": _wording()})
-    worded = with_columns(worded, {"wording_id": "md5(wording)"})
-    wordings = aggregate(worded, ["wording_id", "wording"], {"failures": "count(*)"})
-    templates = materialize(learn_templates(materialize(wordings)))
-    sizes = aggregate(templates, ["template"], {"group_size": "sum(failures)"})
-    groups = join_lookup(templates, sizes, ["template"]).selectExpr(
-        "wording_id", "xxhash64(template) AS group_id", "template", "group_size"
-    )
-    return join_lookup(worded, groups, ["wording_id"]).drop("wording", "wording_id")
+    worded = with_columns(failures, {"wording": _wording(), "frame": _throwing_frame()})
+    worded = with_columns(worded, {"symptom": "struct(md5(wording) AS wording_id, frame)"})
+    with scratch_folder(failures.sparkSession, "faults") as folder:
+        counted = aggregate(worded, ["symptom", "wording"], {"failures": "count(*)"})
+        symptoms = materialize(counted.select("*", "symptom.*"), folder)
+        wordings = aggregate(symptoms, ["wording_id", "wording"], {"failures": "sum(failures)"})
+        templates = learn_templates(materialize(wordings, folder)).drop("failures")
+        known = materialize(join_lookup(symptoms, templates, ["wording_id"]), folder)
+        places = aggregate(known.dropna(), ["template", "frame"], {"failures": "sum(failures)"})
+        usual = aggregate(places, ["template"], {"usual": "max(struct(failures, frame)).frame"})
+        placed = with_columns(
+            join_lookup(known, usual, ["template"]), {"thrown_at": "coalesce(frame, usual)"}
+        ).selectExpr("*", "xxhash64(template, thrown_at) AS group_id")
+        sizes = aggregate(placed, ["group_id"], {"group_size": "sum(failures)"})
+        sized = join_lookup(placed, sizes, ["group_id"])
+        groups = materialize(sized.select("symptom", *_GROUP))
+    return join_lookup(worded, groups, ["symptom"]).drop("wording", "frame", "symptom")

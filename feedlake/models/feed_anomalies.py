@@ -1,8 +1,9 @@
 """Flag the minutes in which a symbol's messages depart from its normal rate or mix.
 
-What is normal is learned per symbol and half hour, always without the minute being judged, so that
-a burst cannot excuse itself. The rate is scaled by how busy all other symbols were in that minute,
-which keeps a market-wide rush from being blamed on each of them.
+What is normal is one level and one mix per symbol for the whole day, scaled in each minute by what
+all other symbols do then. So the opening rush is nobody's anomaly, and an incident of an hour does
+not become its own baseline. The fit is robust: a busy symbol's level is a median, and each round
+clips the counts that the one before found extreme.
 """
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame
 from feedlake.functions.sql import Sql, first_case, floor_div
 from feedlake.operators import feed
 from feedlake.operators.frames import aggregate, with_columns
-from feedlake.operators.skew import join_lookup
-from feedlake.sources.workspace import materialize
 
-PERIOD_MINUTES = 30
+_MINUTES_PER_DAY = 24 * 60
 _KIND_COUNTS = {
     "adds": "count_if(kind = 'A')",
     "modifies": "count_if(kind = 'M')",
     "deletes": "count_if(kind = 'D')",
     "others": "count_if(kind IN ('I', 'V'))",
 }
+_ROUNDS = 3
 _MARKET_PRIOR_LINES = 10
+_MEDIAN_FROM_LINES = 5
 _NORMAL_MEDIAN_DEVIATION = 0.6745
+# These windows hold one row per minute, or per symbol, however many lines there are.
+_OWN_DAY = "OVER (PARTITION BY stock_symbol)"
+_SAME_MINUTE = "OVER (PARTITION BY minute_of_day)"
 
 
 def score_minutes(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -30,15 +34,11 @@ def score_minutes(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
     ``rate_score`` and ``mix_score`` are roughly in standard deviations. ``anomaly`` is 'burst',
     'lull' or 'mix' where one of them passes the threshold, and otherwise NULL.
     """
-    minutes = materialize(_against_baseline(_minute_counts(lines)))
+    minutes = _with_surprise(_with_usual_mix(_with_usual_rate(_minute_counts(lines))))
     # A symbol whose lines come in clumps is judged by its own scatter, never by less than chance.
-    scatter = f"percentile_approx(abs(surprise), 0.5, 1000) / {_NORMAL_MEDIAN_DEVIATION}"
-    scatters = aggregate(
-        minutes.where("expected_lines >= 1"), ["stock_symbol"], {"scatter": scatter}
-    )
+    scatter = f"median(if(expected_lines >= 1, abs(surprise), NULL)) {_OWN_DAY}"
     scored = with_columns(
-        join_lookup(minutes, scatters, ["stock_symbol"]),
-        {"rate_score": "surprise / greatest(scatter, 1)"},
+        minutes, {"rate_score": f"surprise / greatest({scatter} / {_NORMAL_MEDIAN_DEVIATION}, 1)"}
     )
     anomaly = first_case(
         [
@@ -60,55 +60,69 @@ def score_minutes(lines: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def _minute_counts(lines: DataFrame) -> DataFrame:
-    """Counts for every minute of each period in which a symbol has any line."""
-    minute = floor_div("time_ms", feed.MS_PER_MINUTE)
-    timed = with_columns(
-        feed.messages(lines), {"minute_of_day": minute, "period": floor_div(minute, PERIOD_MINUTES)}
-    )
-    cell = ["stock_symbol", "period", "minute_of_day"]
+    """Each symbol's counts per minute, with the day's silent minutes between its first and last."""
+    minute = {"minute_of_day": floor_div("time_ms", feed.MS_PER_MINUTE)}
     counts = {"line_count": "count(*)"} | _KIND_COUNTS
-    seen = materialize(aggregate(timed, cell, counts))
-    first, last = f"period * {PERIOD_MINUTES}", f"(period + 1) * {PERIOD_MINUTES} - 1"
-    grid = (
-        seen.select("stock_symbol", "period")
-        .distinct()
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS minute_of_day")
+    seen = aggregate(with_columns(feed.messages(lines), minute), ["stock_symbol", *minute], counts)
+    following = "lead(minute_of_day, 1, 0) OVER (PARTITION BY stock_symbol ORDER BY minute_of_day)"
+    gaps = seen.selectExpr(
+        "*",
+        "greatest(minute_of_day + 1, 0) AS silent_from",
+        f"least({following}, {_MINUTES_PER_DAY}) - 1 AS silent_to",
     )
-    filled = grid.join(seen, cell, "left")
-    for span in ("minute_of_day", "period"):
-        market = aggregate(seen, [span], {f"market_in_{span}": "sum(line_count)"})
-        filled = join_lookup(filled, market, [span])
-    return filled.fillna(0)
+    silent = "if(silent_from <= silent_to, sequence(silent_from, silent_to), array())"
+    filled = gaps.selectExpr("*", f"explode(array(minute_of_day) || {silent}) AS minute")
+    own = (f"if(minute = minute_of_day, {name}, 0) AS {name}" for name in counts)
+    return filled.selectExpr("stock_symbol", *own, "minute AS minute_of_day")
+
+
+def _market_factor(seen: Sql, usual: Sql) -> Sql:
+    """How many times their usual amount the other symbols have in this minute."""
+    now, normally = (f"sum({own}) {_SAME_MINUTE} - {own}" for own in (seen, usual))
+    return f"({now} + {_MARKET_PRIOR_LINES}) / ({normally} + {_MARKET_PRIOR_LINES})"
 
 
-def _against_baseline(minutes: DataFrame) -> DataFrame:
-    def elsewhere(count: str) -> Sql:
-        return f"(sum({count}) OVER (PARTITION BY stock_symbol, period) - {count})"
+def _with_usual_rate(minutes: DataFrame) -> DataFrame:
+    """Add ``expected_lines``, and the count ``clipped`` to what chance could have made of them."""
+    start = {"clipped": "double(line_count)", "level": f"avg(line_count) {_OWN_DAY}"}
+    median = f"percentile(line_count / market, 0.5, ceil(100 * market)) {_OWN_DAY}"
+    mean = f"sum(clipped) {_OWN_DAY} / sum(market) {_OWN_DAY}"
+    low, high = (f"expected_lines {sign} (3 * sqrt(expected_lines) + 1)" for sign in "-+")
+    steps = {
+        "market": _market_factor("clipped", "level"),
+        "level": f"if({median} >= {_MEDIAN_FROM_LINES}, {median}, {mean})",
+        "expected_lines": "level * market",
+        "clipped": f"greatest(least(line_count, {high}), {low})",
+    }
+    fitted = with_columns(minutes, start)
+    for name, value in [*steps.items()] * _ROUNDS:
+        fitted = with_columns(fitted, {name: value})
+    return fitted
 
+
+def _with_usual_mix(minutes: DataFrame) -> DataFrame:
+    """Add the weight ``usual_<kind>`` of each kind. A burst counts no more than a normal minute."""
+    weight, lines = "least(line_count, clipped)", "greatest(line_count, 1)"
+    damped = {f"usual_{kind}": f"({kind} * {weight} / {lines})" for kind in _KIND_COUNTS}
+    total = f"sum({weight}) {_OWN_DAY} + {len(damped)}"
+    shares = {name: f"(sum({own}) {_OWN_DAY} + 1) / ({total})" for name, own in damped.items()}
+    now = {
+        name: f"{name} * {_market_factor(own, f'({name} * {weight})')}"
+        for name, own in damped.items()
+    }
+    return with_columns(with_columns(minutes, shares), now)
+
+
+def _with_surprise(minutes: DataFrame) -> DataFrame:
     def deviance(count: Sql, expected: Sql) -> Sql:
         return f"2 * if({count} > 0, {count} * ln({count} / ({expected})), 0)"
 
-    other_minutes = PERIOD_MINUTES - 1
-    others_now = "market_in_minute_of_day - line_count"
-    others_elsewhere = f"market_in_period - market_in_minute_of_day - {elsewhere('line_count')}"
-    market_factor = f"""({others_now} + {_MARKET_PRIOR_LINES})
-        / (({others_elsewhere}) / {other_minutes} + {_MARKET_PRIOR_LINES})"""
-    usual_lines = f"({elsewhere('line_count')} + {len(_KIND_COUNTS)})"
-    mix = " + ".join(
-        deviance(kind, f"line_count * ({elsewhere(kind)} + 1) / {usual_lines}")
-        for kind in _KIND_COUNTS
-    )
-    usual_rate = f"({elsewhere('line_count')} + 1) / {other_minutes} * {market_factor}"
-    expected = with_columns(
-        minutes, {"expected_lines": usual_rate, "mix_score": f"sqrt(greatest({mix}, 0))"}
-    )
+    weights = " + ".join(f"usual_{kind}" for kind in _KIND_COUNTS)
+    mix = (deviance(kind, f"line_count * usual_{kind} / ({weights})") for kind in _KIND_COUNTS)
     excess = "(line_count - expected_lines)"
     rate = f"{deviance('line_count', 'expected_lines')} - 2 * {excess}"
-    return expected.selectExpr(
-        "stock_symbol",
-        "minute_of_day",
-        "line_count",
-        "expected_lines",
-        f"signum({excess}) * sqrt(greatest({rate}, 0)) AS surprise",
-        "mix_score",
-    )
+    scores = {
+        "surprise": f"signum({excess}) * sqrt(greatest({rate}, 0))",
+        "mix_score": f"sqrt(greatest({' + '.join(mix)}, 0))",
+    }
+    return with_columns(minutes, scores)

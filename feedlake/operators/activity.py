@@ -15,7 +15,7 @@ def minute_bars(lines: DataFrame) -> DataFrame:
 
     Exact resends count once, and orders without shares not at all.
     """
-    distinct = aggregate(lines, ["line"], {"line_id": "min(line_id)"})
+    distinct = aggregate(feed.with_line_ids(lines), ["line"], {"line_id": "min(line_id)"})
     adds = feed.messages(distinct, "A").where("shares > 0")
     return aggregate(
         with_columns(adds, {"minute_of_day": floor_div("time_ms", MS_PER_MINUTE)}),

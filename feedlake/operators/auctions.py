@@ -11,9 +11,11 @@ from feedlake.operators.frames import aggregate
 from feedlake.operators.skew import join_lookup, values_as_of
 
 
-def final_imbalances(lines: DataFrame, codes: DataFrame, trading_date: datetime.date) -> DataFrame:
+def final_imbalances(
+    lines: DataFrame, codes: DataFrame | None, trading_date: datetime.date
+) -> DataFrame:
     """The last published imbalance of each symbol's auctions. Exact resends count once."""
-    distinct = aggregate(lines, ["line"], {"line_id": "max(line_id)"})
+    distinct = aggregate(feed.with_line_ids(lines), ["line"], {"line_id": "max(line_id)"})
     state = """struct(time_ms, price, bigint(shares) AS shares, total_imbalance, market_imbalance,
         auction_time)"""
     auctions = aggregate(

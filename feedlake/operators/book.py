@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedlake.functions.sql import floor_div
+from feedlake.functions.sql import Sql, floor_div
 from feedlake.operators import feed
 from feedlake.operators.feed import FEED_ORDER, MS_PER_MINUTE
 from feedlake.operators.frames import aggregate, with_columns
@@ -87,28 +87,16 @@ def depth(lines: DataFrame, before_ms: int, levels: int) -> DataFrame:
 def best_quotes(lines: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
     """Each symbol's best bid and offer at the start of every minute in a range.
 
-    Orders become periods, and periods become changes in the shares at a price. Only price levels,
-    which are far fewer than orders, are spread over the minutes in which they stand.
+    Only price levels, which are far fewer than orders, are spread over the minutes.
     """
-    periods = _quoted_periods(lines, first_minute, last_minute)
-    enters_and_leaves = "stack(2, from_minute, shares, to_minute, -shares) AS (minute, change)"
-    level = ["stock_symbol", "side", "price"]
-    changes = aggregate(
-        periods.selectExpr(*level, enters_and_leaves), [*level, "minute"], {"change": "sum(change)"}
-    )
-    by_minute = "OVER (PARTITION BY price, stock_symbol, side ORDER BY minute)"
-    standing = (
-        changes.selectExpr(
-            "*", f"sum(change) {by_minute} AS shares", f"lead(minute) {by_minute} AS until"
-        )
-        .where("shares > 0")
-        .selectExpr(
-            "stock_symbol",
-            "explode(sequence(minute, until - 1)) AS minute_of_day",
-            "if(side = 'B', price, NULL) AS bid",
-            "if(side = 'S', price, NULL) AS ask",
-            "shares",
-        )
+    events = book_events(lines, before_ms=last_minute * MS_PER_MINUTE)
+    next_minute = f"{floor_div('event.at.time_ms', MS_PER_MINUTE)} + 1"
+    standing = standing_levels(events, next_minute, first_minute, last_minute + 1).selectExpr(
+        "stock_symbol",
+        "explode(sequence(since, until - 1)) AS minute_of_day",
+        "if(side = 'B', price, NULL) AS bid",
+        "if(side = 'S', price, NULL) AS ask",
+        "shares",
     )
     return aggregate(
         standing,
@@ -122,31 +110,42 @@ def best_quotes(lines: DataFrame, first_minute: int, last_minute: int) -> DataFr
     )
 
 
-def _quoted_periods(lines: DataFrame, first_minute: int, last_minute: int) -> DataFrame:
-    """The minutes from and to (excluded) which each state of an order shows in the book.
+def standing_levels(events: DataFrame, tick: Sql, first_tick: int, end_tick: int) -> DataFrame:
+    """The ``shares`` at each price of each side, ``since`` one tick ``until`` another (excluded).
 
-    Only the last event before each minute can show. That leaves at most one row per minute in an
-    order's window and in a symbol's list of clears.
+    ``tick`` is the first minute, millisecond or other step of time in which an event shows. Orders
+    become periods, and periods become changes in the shares at a price.
     """
-    next_minute = f"{floor_div('event.at.time_ms', MS_PER_MINUTE)} + 1"
-    events = with_columns(
-        book_events(lines, before_ms=last_minute * MS_PER_MINUTE),
-        {"from_minute": f"int(greatest({next_minute}, {first_minute}))"},
+    periods = _quoted_periods(events, tick, first_tick, end_tick)
+    enters_and_leaves = "stack(2, from_tick, shares, to_tick, -shares) AS (since, change)"
+    level = ["stock_symbol", "side", "price"]
+    changes = aggregate(
+        periods.selectExpr(*level, enters_and_leaves), [*level, "since"], {"change": "sum(change)"}
     )
-    shown = last_events(events, also_by=["from_minute"])
+    by_tick = "OVER (PARTITION BY price, stock_symbol, side ORDER BY since)"
+    return changes.selectExpr(
+        *level, "since", f"lead(since) {by_tick} AS until", f"sum(change) {by_tick} AS shares"
+    ).where("shares > 0")
+
+
+def _quoted_periods(events: DataFrame, tick: Sql, first_tick: int, end_tick: int) -> DataFrame:
+    """The ticks from and to (excluded) which each state of an order shows in the book.
+
+    Only the last event for each tick can show. That leaves at most one row per tick in an order's
+    window and in a symbol's list of clears.
+    """
+    timed = with_columns(events, {"from_tick": f"int(greatest({tick}, {first_tick}))"})
+    shown = last_events(timed, also_by=["from_tick"])
     clears = aggregate(
         shown.where(IS_CLEAR),
         ["stock_symbol"],
-        {"clears": "sort_array(collect_list(struct(event.at, from_minute)))"},
+        {"clears": "sort_array(collect_list(struct(event.at, from_tick)))"},
     )
-    replaced = f"lead(from_minute) OVER (PARTITION BY {', '.join(PER_ORDER)} ORDER BY from_minute)"
+    replaced = f"lead(from_tick) OVER (PARTITION BY {', '.join(PER_ORDER)} ORDER BY from_tick)"
     states = shown.selectExpr("*", f"{replaced} AS replaced").where(
         f"{_LEAVES_ORDER} AND {_IS_QUOTED}"
     )
-    cleared = "get(filter(clears, clear -> clear.at > event.at), 0).from_minute"
+    cleared = "get(filter(clears, clear -> clear.at > event.at), 0).from_tick"
     return join_lookup(states, clears, ["stock_symbol"]).selectExpr(
-        "stock_symbol",
-        "event.*",
-        "from_minute",
-        f"least(replaced, {cleared}, {last_minute + 1}) AS to_minute",
+        "stock_symbol", "event.*", "from_tick", f"least(replaced, {cleared}, {end_tick}) AS to_tick"
     )

@@ -86,7 +86,8 @@ def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 
     ``action`` is 'inserted', 'deleted' or 'updated', and an update lists its ``changed_columns``.
     Keys may be NULL or repeat: a column's hashes are added for one side and subtracted for the
-    other, so there is no join, and only keys and sums are shuffled.
+    other, so there is no join, and only keys and sums are shuffled. The same is done for whole
+    rows. If a repeated key's rows have merely traded values, it is updated with no column listed.
     """
     values = [name for name in before.columns if name not in keys]
     hashes = f"array({', '.join(f'xxhash64({identifier(name)})' for name in values)})"
@@ -102,13 +103,14 @@ def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
         "rows_before": "count_if(_sign < 0)",
         "rows_after": "count_if(_sign > 0)",
         "changed_columns": f"concat_ws(',', array({', '.join(if_changed)}))",
+        "_rows_differ": "sum(_sign * xxhash64(_hashes)) != 0",
     }
     compared = aggregate(union_all(sides), keys, measures)
     action = first_case(
         [("rows_before = 0", "'inserted'"), ("rows_after = 0", "'deleted'")], otherwise="'updated'"
     )
     return with_columns(
-        compared.where("rows_before != rows_after OR changed_columns != ''"),
+        compared.where("rows_before != rows_after OR _rows_differ").drop("_rows_differ"),
         {"changed_columns": f"if({action} = 'updated', changed_columns, NULL)", "action": action},
     )
 

@@ -20,7 +20,8 @@ SOURCE = ("source_schema", "source_table")
 
 def wrap(messages: DataFrame) -> DataFrame:
     """Messages in envelopes. Their ``attributes`` are a JSON object, and become a map."""
-    return envelopes.wrap(messages, "payload", "publish_time", json_text.field_texts("attributes"))
+    parsed = json_rows.with_fields(messages, "attributes", name="attributes")
+    return envelopes.wrap(parsed, "payload", "publish_time", "attributes")
 
 
 def with_source(messages: DataFrame) -> DataFrame:
@@ -59,10 +60,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     ``mixed_types`` marks the fields that have had more than one type other than null.
     """
-    types = f"explode({json_text.field_types('string(payload)')}) AS (field_name, json_type)"
     typed = (
-        with_source(_delivered_once(messages))
-        .selectExpr(*SOURCE, "publish_time", types)
+        json_rows.with_field_types(with_source(_delivered_once(messages)), "string(payload)")
+        .selectExpr(*SOURCE, "publish_time", "explode(field_types) AS (field_name, json_type)")
         .where(f"NOT {is_one_of('field_name', [SCHEMA_FIELD, TABLE_FIELD])}")
     )
     seen = aggregate(

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from feedlake.functions import conversions
 from feedlake.functions.column_types import field_name, warehouse_type
 from feedlake.functions.sql import Sql, aliased, first_case, identifier, let, literal
+from feedlake.operators import json_rows
 from feedlake.operators.dead_letters import dead_letter, record_letter
 from feedlake.operators.frames import FAILURE, Split, compute_once
 
@@ -45,11 +46,26 @@ def conform_fields(
     return _conform(found, schema, sources, "error_message", dead_letter)
 
 
-def is_all_text(schema: T.StructType) -> bool:
-    """Whether there are columns for fields and all take any text, so that no row can fail."""
-    columns = [column for column in schema if field_name(column) is not None]
-    takes_any = (column.nullable and column.dataType == T.StringType() for column in columns)
-    return bool(columns) and all(takes_any)
+def takes_any_text(column: T.StructField) -> bool:
+    """Whether no value, present or not, can make a row fail at this column."""
+    return column.nullable and column.dataType == T.StringType()
+
+
+def field_error(columns: Iterable[T.StructField]) -> Sql:
+    """Why the texts in the map ``fields`` do not fit some columns, or NULL if they do."""
+    return first_case(
+        problem
+        for own in columns
+        for problem in _problems(own, json_rows.field(field_name(own)), T.StringType())
+    )
+
+
+def _problems(column: T.StructField, source: Sql, source_type: T.DataType) -> list[tuple[Sql, Sql]]:
+    problems = [] if column.nullable else [_required(source, column.name)]
+    if (value := conversions.change_type(source, source_type, column.dataType)) != source:
+        message = literal(f"Not a valid {warehouse_type(column)}: {column.name}")
+        problems.append((f"{source} IS NOT NULL AND {value} IS NULL", message))
+    return problems
 
 
 def missing_value(columns: Iterable[str]) -> Sql:
@@ -76,12 +92,8 @@ def _conform(
     values, problems = {}, []
     for column in schema:
         source, source_type = sources.get(column.name, ("NULL", T.NullType()))
-        value = values[column.name] = conversions.change_type(source, source_type, column.dataType)
-        if not column.nullable:
-            problems.append(_required(source, column.name))
-        if value != source:
-            message = literal(f"Not a valid {warehouse_type(column)}: {column.name}")
-            problems.append((f"{source} IS NOT NULL AND {value} IS NULL", message))
+        values[column.name] = conversions.change_type(source, source_type, column.dataType)
+        problems += _problems(column, source, source_type)
     error = f"coalesce({earlier_error}, {first_case(problems)})"
     failure = let("_error", error, f"if(_error IS NULL, NULL, {letter_for('_error')})")
     return Split(rows.selectExpr(*aliased(values | {FAILURE: failure})))

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlake.functions import entity_keys, entity_trees, json_text
+from feedlake.functions import entity_keys, entity_trees, json_scanner, json_text
 from feedlake.functions.arrow import map_values
-from feedlake.functions.sql import Sql, aliased, first_case, literal
+from feedlake.functions.sql import Sql, aliased, first_case, let, literal
 from feedlake.operators import json_rows
 from feedlake.operators.dead_letters import log_entry
 from feedlake.operators.frames import Split, aggregate, compute_once, with_columns
@@ -78,19 +78,21 @@ def from_json_lines(lines: DataFrame) -> DataFrame:
 
     ``key_error`` says why a line has no complete key. Its key columns are then NULL.
     """
-
-    def nested_object(name: str) -> Sql:
-        members = f"try_variant_get(document, '$.{name}', 'MAP<STRING, VARIANT>')"
-        return f"if({members} IS NULL, NULL, {json_rows.field(name)})"
-
-    parsed = json_rows.with_document(lines, "line")
-    read = compute_once(parsed, {"fields": json_text.field_texts("line", "document")})
-    keyed = compute_once(read, {"key": entity_keys.parse_key(nested_object("key"))})
-    errors = [("document IS NULL", literal(UNREADABLE)), ("key IS NULL", literal(NO_KEY))]
+    objects = {
+        name: f"try_variant_get(_document, '$.{name}', 'MAP<STRING, VARIANT>') IS NOT NULL"
+        for name in ("key", "properties")
+    }
+    is_object = first_case((f"_name = '{name}'", check) for name, check in objects.items())
+    fields = json_text.field_texts("line", "_document")
+    wanted = f"if(_document IS NULL, NULL, map_filter({fields}, (_name, _json) -> {is_object}))"
+    on_jvm = let("_document", json_text.parse_row("line"), wanted)
+    read = json_rows.with_reading(lines, "fields", "line", on_jvm, json_scanner.object_fields)
+    keyed = compute_once(read, {"key": entity_keys.parse_key(json_rows.field("key"))})
+    errors = [("fields IS NULL", literal(UNREADABLE)), ("key IS NULL", literal(NO_KEY))]
     return keyed.selectExpr(
-        "* EXCEPT (document, fields, key)",
+        "* EXCEPT (fields, key)",
         "key.*",
-        f"coalesce({nested_object('properties')}, '{{}}') AS properties",
+        f"coalesce({json_rows.field('properties')}, '{{}}') AS properties",
         f"{first_case(errors)} AS key_error",
     )
 
@@ -105,24 +107,26 @@ def reject_missing_keys(entities: DataFrame) -> Split:
     return Split.where(entities, "key_path IS NULL", log_entry(literal(NO_KEY), to_json_line()))
 
 
-def reject_duplicate_keys(entities: DataFrame, key: Sequence[str] = KEY) -> Split:
+def reject_duplicate_keys(
+    entities: DataFrame, key: Sequence[str] = KEY, folder: str | None = None
+) -> Split:
     """Entities whose key occurs once, and a log entry for every entity of a repeated key.
 
     No copy survives, not even among identical ones: input order means nothing, so there is no
-    telling which was meant.
+    telling which was meant. The repeated keys are stored under ``folder``.
     """
     line = to_json_line("project_id" if "project_id" in key else "''")
     entry = log_entry(literal(DUPLICATE_KEY), line)
-    return Split.where(mark_repeated(entities, key), "_repeated", entry).drop("_repeated")
+    return Split.where(mark_repeated(entities, key, folder), "_repeated", entry).drop("_repeated")
 
 
-def check_keys(entities: DataFrame) -> Split:
+def check_keys(entities: DataFrame, folder: str | None = None) -> Split:
     """Give a ``verdict`` on the whole key, project included, of entities from JSON lines.
 
     An entity whose verdict is not 'ok' fails, and keeps all its columns as the failure record.
     """
     verdict = f"coalesce(key_error, if(_repeated, {literal(DUPLICATE_KEY)}, 'ok'))"
-    judged = with_columns(mark_repeated(entities, KEY_WITH_PROJECT), {"verdict": verdict})
+    judged = with_columns(mark_repeated(entities, KEY_WITH_PROJECT, folder), {"verdict": verdict})
     return Split.where(judged.drop("_repeated", "key_error"), "verdict != 'ok'", "struct(*)")
 
 
@@ -168,14 +172,13 @@ def preview_import(store: DataFrame, entities: DataFrame) -> DataFrame:
         KEY,
         {"line_count": "count(*)", "offered": "any_value(properties)"},
     )
-
-    def values(properties: Sql) -> Sql:
-        document = f"coalesce({json_text.parse_row(properties)}, parse_json('{{}}'))"
-        normal = f"transform_values({json_text.field_values(document)}, (name, v) -> to_json(v))"
-        return f"if(line_count = 1 AND is_stored, {normal}, NULL)"
-
-    paired = incoming.join(store.selectExpr("*", "true AS is_stored"), list(KEY), "left")
-    parsed = compute_once(paired, {"old": values("properties"), "new": values("offered")})
+    parsed = incoming.join(store.selectExpr("*", "true AS is_stored"), list(KEY), "left")
+    for name, properties in (("old", "properties"), ("new", "offered")):
+        text = f"if(line_count = 1 AND is_stored, coalesce({properties}, ''), NULL)"
+        values = json_text.field_values(json_text.parse_row(text))
+        normal = f"transform_values({values}, (name, v) -> to_json(v))"
+        parsed = json_rows.with_reading(parsed, name, text, normal, json_scanner.field_json)
+        parsed = with_columns(parsed, {name: f"if({text} IS NULL, NULL, coalesce({name}, map()))"})
     differing = """filter(
         map_values(map_zip_with(old, new, (name, was, now) -> array(was, now))),
         pair -> pair[0] != pair[1])"""

@@ -1,7 +1,8 @@
 """What shapes do a store's entities have? Entities carry their own types, so only a scan can tell.
 
 The operators take parsed entities. The counting ones group them by outline on the JVM first, so
-the recursive walk in Python runs once per distinct outline instead of once per entity.
+the walk in Python runs once per distinct outline instead of once per entity. An entity that may be
+deeper than its document shows is its own outline.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,13 @@ from pyspark.sql import types as T
 
 from feedlake.functions import entity_keys, entity_trees, json_text
 from feedlake.functions.arrow import map_values
+from feedlake.functions.json_scanner import DOCUMENT_DEPTH
 from feedlake.operators.frames import aggregate, with_columns
 
-_OUTLINE = f"coalesce({json_text.outline('document')}, '{{}}')"
+_OUTLINE = f"""if(
+    document IS NULL OR {json_text.may_nest_beyond("properties", DOCUMENT_DEPTH - 1)},
+    properties,
+    {json_text.outline("document")})"""
 _VALUE_COUNTS = T.ArrayType(
     T.StructType()
     .add("property_path", T.StringType())

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions import conversions
 from feedlake.functions.column_types import SOURCE_FIELD, field_name, spark_type
-from feedlake.functions.sql import Sql, aliased, first_case, identifier, type_name
+from feedlake.functions.sql import first_case
 from feedlake.operators.frames import aggregate
 
 ADDED_ON = "added_on"
@@ -25,8 +25,8 @@ Hints = Mapping[str, str]
 # The metadata that a change-data-capture reader adds to each row.
 CHANGE_LOG_HINTS: Hints = {"_metadata_timestamp": "TIMESTAMP", "_metadata_deleted": "BOOLEAN"}
 
-# Names that the tables use for their own folders and for failed rows.
-_RESERVED_NAMES = ("_load", "_status", "_failure")
+# Names that the tables use for their own folders, for packed columns and for failed rows.
+_RESERVED_NAMES = ("_load", "_status", "_slot", "_bucket", "_fields", "_failure")
 
 
 def extend_schema(
@@ -65,29 +65,6 @@ def carried_columns(columns: Iterable[T.StructField]) -> T.StructType:
     )
 
 
-def field_columns(schema: T.StructType, names: Iterable[str]) -> list[Sql]:
-    """For ``selectExpr``, the column of each named field, or a NULL text if it has none yet."""
-    columns = {field_name(column): identifier(column.name) for column in schema}
-    return aliased({name: columns.get(name, "string(NULL)") for name in names})
-
-
-def read_as(rows: DataFrame, stored: T.StructType, wanted: T.StructType) -> DataFrame:
-    """Rows of a table with the schema ``stored``, in the columns that hold the same fields."""
-
-    def identity(column: T.StructField) -> tuple[bool, str]:
-        name = field_name(column)
-        return (False, column.name) if name is None else (True, name)
-
-    sources = {identity(column): identifier(column.name) for column in stored}
-    return rows.selectExpr(
-        *(
-            f"cast({sources.get(identity(column), 'NULL')} AS {type_name(column.dataType)})"
-            f" AS {identifier(column.name)}"
-            for column in wanted
-        )
-    )
-
-
 def suggest_hints(parsed: DataFrame, min_percent: int = 95) -> DataFrame:
     """For each field, the narrowest type that nearly all of its values convert to.
 

@@ -82,6 +82,11 @@ MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 60 * MS_PER_MINUTE
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Lines with the last tie-break of feed order. Those from files have no id but their text."""
+    return lines if "line_id" in lines.columns else with_columns(lines, {"line_id": "line"})
+
+
 def route_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``route`` without decoding it, and drop lines of other kinds.
 
@@ -195,7 +200,7 @@ def messages(
     lines: DataFrame, kinds: str = ALL_KINDS, *, layouts: Layouts | None = None
 ) -> DataFrame:
     """The well-formed lines of the given kinds, decoded as by :func:`check_lines`."""
-    wanted = lines.where(is_one_of(FIRST_CHARACTER, kinds))
+    wanted = with_line_ids(lines).where(is_one_of(FIRST_CHARACTER, kinds))
     return check_lines(wanted, kinds, layouts=layouts).where("fault IS NULL")
 
 

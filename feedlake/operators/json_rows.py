@@ -4,15 +4,21 @@ A parsed row has a map ``fields`` from names to texts. Nothing is typed until a
 so, which is how a quoted ``"12"`` can load as an integer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedlake.functions import json_text
-from feedlake.functions.sql import Sql, first_case, is_one_of, literal
+from feedlake.functions import json_scanner, json_text
+from feedlake.functions.arrow import map_present
+from feedlake.functions.sql import Sql, first_case, identifier, is_one_of, literal
 from feedlake.operators import envelopes
 from feedlake.operators.frames import aggregate, compute_once, with_columns
+from feedlake.operators.skew import join_lookup
 
+PART_BYTES = 32 << 20
 NOT_A_ROW = "Failed to serialize json to table row: "
 
 
@@ -21,14 +27,42 @@ def field(name: str) -> Sql:
     return f"try_element_at(fields, {literal(name)})"
 
 
+def with_reading(
+    rows: DataFrame, name: str, text: Sql, on_jvm: Sql, by_scanner: Callable[[str], Any]
+) -> DataFrame:
+    """Add something that is read from the JSON in ``text``, however deep or long that is.
+
+    ``on_jvm`` answers nearly always. Only the texts that may be beyond it are sent to Python.
+    """
+    tried = compute_once(rows, {"_reading": on_jvm})
+    unsettled = f"if(_reading IS NULL AND {json_text.may_be_beyond_spark(text)}, {text}, NULL)"
+    scanned = map_present(by_scanner, unsettled, tried.schema["_reading"].dataType)
+    return tried.withColumn(name, F.coalesce("_reading", scanned)).drop("_reading")
+
+
 def with_document(rows: DataFrame, text: Sql) -> DataFrame:
-    """Add the variant ``document``, which is NULL where ``text`` is no JSON row."""
-    return compute_once(rows, {"document": json_text.parse_row(text)})
+    """Add the variant ``document``, which is NULL where ``text`` is no JSON row.
+
+    It serves to look values up by their path. What needs every level must read the text.
+    """
+    return with_reading(rows, "document", text, json_text.parse_row(text), json_scanner.document)
+
+
+def with_fields(rows: DataFrame, text: Sql, name: str = "fields") -> DataFrame:
+    """Add the map ``fields``, which is NULL where ``text`` is no JSON row."""
+    return with_reading(rows, name, text, json_text.field_texts(text), json_scanner.field_texts)
 
 
-def with_fields(rows: DataFrame, text: Sql) -> DataFrame:
-    """Add ``fields``, which is NULL where ``text`` is no JSON row."""
-    return compute_once(rows, {"fields": json_text.field_texts(text)})
+def with_field_types(rows: DataFrame, row: Sql) -> DataFrame:
+    """Add ``field_types``, a map from each field of a JSON row to its JSON type."""
+    on_jvm = json_text.field_types(row)
+    return with_reading(rows, "field_types", row, on_jvm, json_scanner.field_types)
+
+
+def with_remainder(rows: DataFrame, row: Sql, removed: Collection[str]) -> DataFrame:
+    """Add ``remainder``: the text of a JSON row without some fields, and otherwise as written."""
+    by_scanner = partial(json_scanner.without_fields, names=removed)
+    return with_reading(rows, "remainder", row, json_text.without_fields(row, removed), by_scanner)
 
 
 def _not_a_row(text: Sql) -> Sql:
@@ -71,18 +105,29 @@ def route(
     return envelopes.reject(routed, first_case(missing))
 
 
-def combine_lines(
-    rows: DataFrame, line: Sql, by: Sequence[str] = (), *, parts: int | None = None
-) -> DataFrame:
+def combine_lines(rows: DataFrame, line: Sql, by: Sequence[str] = ()) -> DataFrame:
     """Join the lines of each group with commas, in no particular order. No lines give no row.
 
-    A group becomes one value, which Spark limits to 2 GB. Where a group can be larger, ``parts``
-    deals its lines out evenly over that many rows, numbered by ``part``.
+    A group becomes one value in one task. Use :func:`combine_in_parts` where one can be large.
     """
-    lines = with_columns(rows, {"_line": line}).where("_line IS NOT NULL").select(*by, "_line")
-    if parts:
-        lines = lines.repartition(parts).selectExpr("*", "spark_partition_id() AS part")
-        by = [*by, "part"]
+    lines = with_columns(rows, {"_line": line}).where("_line IS NOT NULL")
     joined = {"line_count": "count(*)", "combined": "array_join(collect_list(_line), ',')"}
     batches = aggregate(lines, by, joined).where("line_count > 0")
     return batches.selectExpr("*", "bigint(octet_length(combined)) AS combined_bytes")
+
+
+def combine_in_parts(
+    rows: DataFrame, line: Sql, row_id: Sql, by: Sequence[str] = (), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """:func:`combine_lines`, with each group in as many of ``part`` as its own size calls for.
+
+    A hash of ``row_id`` deals the lines out, so parts come to about ``part_bytes`` each, even if
+    all lines are equal. ``rows`` is read twice.
+    """
+    group = f"struct({', '.join(map(identifier, by)) or 0})"
+    lines = with_columns(rows, {"_line": line, "_group": group})
+    needed = {"_parts": f"ceil(sum(octet_length(_line) + 1) / {part_bytes})"}
+    large = aggregate(lines, ["_group"], needed).where("_parts > 1")
+    part = {"part": f"int(pmod(xxhash64({row_id}), coalesce(_parts, 1)))"}
+    dealt = with_columns(join_lookup(lines, large, ["_group"]), part)
+    return combine_lines(dealt, "_line", [*by, "part"])

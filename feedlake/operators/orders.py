@@ -18,7 +18,8 @@ QUICK_CANCEL_MS = 1000
 
 def lifecycles(lines: DataFrame) -> DataFrame:
     """One row per order, even if its add was lost. Exact resends count once."""
-    distinct = aggregate(lines, ["line"], {"first_id": "min(line_id)", "last_id": "max(line_id)"})
+    ids = {"first_id": "min(line_id)", "last_id": "max(line_id)"}
+    distinct = aggregate(feed.with_line_ids(lines), ["line"], ids)
     first_add = "struct(time_ms, sequence_number, first_id, shares)"
     last_terms = "struct(time_ms, sequence_number, last_id, shares, price)"
     orders = aggregate(

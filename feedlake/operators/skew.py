@@ -37,14 +37,14 @@ def join_lookup(
     return joined.drop("_hash", "_lookup_hash", *renamed.values())
 
 
-def mark_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mark_repeated(rows: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
     """Add ``_repeated``, which is true where another row has the same key and otherwise NULL.
 
-    Keys are counted by an aggregate, and the repeated ones are stored before they are joined back.
-    Spark then knows their size, and does not shuffle the rows when there are few.
+    Keys are counted by an aggregate, and the repeated ones are stored under ``folder`` before they
+    are joined back. Spark then knows their size, and does not shuffle the rows when there are few.
     """
     counted = aggregate(rows, keys, {"_repeated": "count(*) > 1"})
-    return join_lookup(rows, materialize(counted.where("_repeated")), keys)
+    return join_lookup(rows, materialize(counted.where("_repeated"), folder), keys)
 
 
 def with_next(

@@ -1,20 +1,26 @@
 """Keeping a stored replica current, and its staging table short."""
 
+import dataclasses
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedlake.functions.sql import Sql, identifier, is_one_of
+from feedlake.functions.sql import identifier
 from feedlake.functions.times import utc_today
 from feedlake.operators import cdc, dead_letters
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
 from feedlake.operators.conform import missing_value
-from feedlake.operators.frames import collect_at_most
-from feedlake.operators.skew import mark_repeated
+from feedlake.operators.frames import Split, union_all, with_columns
+from feedlake.operators.skew import join_lookup, mark_repeated
 from feedlake.plans import loading
+from feedlake.sources.layout import Buckets
 from feedlake.sources.table import Batch, Table
+from feedlake.sources.workspace import scratch_folder
 
-MAX_PARTITIONS = 100_000
+KEY_GROUP = "_key_group"
+"""The column by which a staging table's files are sorted, so that a few keys are quick to find."""
+_KEY_GROUPS = 1024
 
 
 def merge_into(
@@ -24,39 +30,91 @@ def merge_into(
     as_of: datetime.date | None = None,
     *,
     initial: DataFrame | None = None,
+    news: DataFrame | None = None,
     batch: Batch | None = None,
 ) -> None:
     """Merge the retained changes into a replica. Readers see the old rows until it is done.
 
     ``initial`` stands in for a replica that has not been stored yet, which saves copying it first.
-    If the replica is partitioned by one of the keys, such as a range of ids that both tables carry,
-    only the partitions with changes are read and rewritten.
+    If the replica is in buckets of its keys, or partitioned by one of them, only the partitions
+    with changes are read and rewritten. ``news`` may give the changed keys, to save a scan.
     """
-    changes = cdc.retained(staging, rules, as_of)
-    column = replica.version().partition_by
-    if replica.exists() and column in rules.keys:
-        _merge_partitions(replica, identifier(column), changes, rules, batch)
+    changes, version = cdc.retained(staging, rules, as_of), replica.version()
+    deciding = version.buckets.keys if version.buckets else [version.partition_by]
+    if version.number and set(deciding) <= set(rules.keys):
+        if touched := replica.partitions_of(changes if news is None else news):
+            merged = cdc.apply_changes(replica.read(partitions=touched), changes, rules)
+            replica.replace_partitions(touched, _by_partition(merged, replica), batch)
     else:
-        rows = replica.read() if initial is None or replica.exists() else initial
+        rows = replica.read() if initial is None or version.number else initial
         replica.replace(_by_partition(cdc.apply_changes(rows, changes, rules), replica), batch)
 
 
-def _merge_partitions(
-    replica: Table, column: Sql, changes: DataFrame, rules: MergeRules, batch: Batch | None
-) -> None:
-    values = changes.selectExpr(f"string({column})").distinct()
-    touched = {value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")}
-    is_touched = is_one_of(f"string({column})", sorted(touched - {None}))
-    if None in touched:
-        is_touched += f" OR {column} IS NULL"
-    merged = cdc.apply_changes(replica.read().where(is_touched), changes, rules)
-    replica.replace_partitions(touched, _by_partition(merged, replica), batch)
-
-
 def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
     """Regroup joined rows, or every task would write a small file into every partition."""
     column = table.version().partition_by
-    return rows.hint("rebalance", identifier(column)) if column else rows
+    return rows.hint("rebalance", identifier(column)) if column in rows.columns else rows
+
+
+def append_to_staging(
+    staging: Table,
+    changes: DataFrame | Split,
+    rules: MergeRules,
+    *,
+    dead_letter_table: Table | None = None,
+    batch: Batch | None = None,
+) -> None:
+    """Append changes with their ``_key_group``. Those that have failed become dead letters."""
+    if staging.version().has(batch):
+        return
+    is_checked = isinstance(changes, Split)
+    rows = changes.rows if is_checked else changes
+    grouped = with_columns(rows, {KEY_GROUP: Buckets(rules.keys, _KEY_GROUPS).of(rows.schema)})
+    written = staging.write(Split(grouped) if is_checked else grouped, order=[KEY_GROUP])
+    if is_checked:
+        letters = dead_letter_table or loading.dead_letter_table(staging)
+        loading.append_dead_letters(written.failed, letters, batch)
+    staging.commit(written, batch=batch)
+
+
+def staged_for(staging: Table, news: DataFrame, rules: MergeRules) -> DataFrame:
+    """All staged changes of the keys in ``news``, among which NULL is one key.
+
+    Only the pages with those keys' groups are read, so a small batch reads little of a large log.
+    """
+    staged = staging.read()
+    numbers = news.selectExpr(Buckets(rules.keys, _KEY_GROUPS).of(staged.schema)).distinct()
+    groups = sorted(number for (number,) in numbers.collect())
+    if len(groups) < _KEY_GROUPS / 2:
+        staged = staged.where(F.col(KEY_GROUP).isin(groups) | F.col(KEY_GROUP).isNull())
+    key = {"_key": f"struct({', '.join(map(identifier, rules.keys))})"}
+    wanted = with_columns(news, key).select("_key").distinct()
+    found = join_lookup(with_columns(staged, key), wanted, ["_key"], "left_semi")
+    return found.drop("_key", KEY_GROUP)
+
+
+def merge_batch(
+    replica: Table,
+    staging: Table,
+    arrived: DataFrame | Split,
+    rules: MergeRules = MergeRules(),
+    as_of: datetime.date | None = None,
+    *,
+    dead_letter_table: Table | None = None,
+    batch: Batch | None = None,
+) -> None:
+    """Append a batch of changes to staging, and merge the keys that it touches into a replica.
+
+    Each such key takes its latest retained change, so an older update never revives a deleted row.
+    If a change of the batch ties with an earlier one in every respect, it wins.
+    """
+    if replica.version().has(batch):
+        return
+    append_to_staging(staging, arrived, rules, dead_letter_table=dead_letter_table, batch=batch)
+    news = arrived.good if isinstance(arrived, Split) else arrived
+    changes = union_all([staged_for(staging, news, rules), news.withColumn("_is_new", F.lit(True))])
+    newest_wins = dataclasses.replace(rules, tie_breakers=[*rules.tie_breakers, "_is_new"])
+    merge_into(replica, changes, newest_wins, as_of, news=news, batch=batch)
 
 
 def backfill(
@@ -100,5 +158,6 @@ def seed_replica(
     if replica.exists():
         return
     error = f"coalesce({missing_value(rules.keys)}, if(_repeated, 'Repeated key', NULL))"
-    checked = dead_letters.quarantine_records(mark_repeated(rows, rules.keys), error)
-    loading.load(checked.drop("_repeated"), replica, dead_letters=dead_letter_table)
+    with scratch_folder(rows.sparkSession, "seed") as folder:
+        checked = dead_letters.quarantine_records(mark_repeated(rows, rules.keys, folder), error)
+        loading.load(checked.drop("_repeated"), replica, dead_letters=dead_letter_table)

@@ -88,7 +88,7 @@ def upsert(store: EntityStore, offered: DataFrame) -> None:
         stored, counts = materialize_counting(offered.select(*STORE_COLUMNS), folder, total="true")
         keyed = entities.reject_missing_keys(stored)
         errors.write_error_log(keyed.failed, store.error_log, shards=None)
-        _write_unique(store, keyed.good, counts["total"])
+        _write_unique(store, keyed.good, counts["total"], folder)
 
 
 def import_lines(store: EntityStore, lines: DataFrame, *, strict: bool = False) -> None:
@@ -98,7 +98,7 @@ def import_lines(store: EntityStore, lines: DataFrame, *, strict: bool = False)
     """
     with scratch_folder(lines.sparkSession, "import") as folder:
         keyed, line_count = _keyed_lines(store, lines, folder, strict=strict)
-        _write_unique(store, keyed, line_count)
+        _write_unique(store, keyed, line_count, folder)
 
 
 def _keyed_lines(
@@ -120,8 +120,8 @@ def _keyed_lines(
     return parsed.where("key_error IS NULL"), counts["lines"]
 
 
-def _write_unique(store: EntityStore, keyed: DataFrame, input_rows: int) -> None:
-    checked = entities.reject_duplicate_keys(keyed)
+def _write_unique(store: EntityStore, keyed: DataFrame, input_rows: int, folder: str) -> None:
+    checked = entities.reject_duplicate_keys(keyed, folder=folder)
     rejected, written = run_together(
         keyed.sparkSession,
         [
@@ -196,7 +196,7 @@ def migrate(store: EntityStore, namespace: str, rewrite: TextFunction, export_pr
     )
     with scratch_folder(spark, "migrate") as folder:
         keyed, _ = _keyed_lines(store, rewritten, folder)
-        checked = entities.reject_duplicate_keys(keyed)
+        checked = entities.reject_duplicate_keys(keyed, folder=folder)
         errors.write_error_log(checked.failed, store.error_log, shards=None)
         staying = entities.delete(store.read(), checked.good.select("original.*"))
         store.table.replace(entities.upsert(staying, checked.good))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.sql import first_case, literal
 from feedlake.operators import dead_letters, json_rows
-from feedlake.operators.frames import aggregate, with_columns
+from feedlake.operators.frames import Split, aggregate, with_columns
 from feedlake.plans import loading
 from feedlake.session import run_together
 from feedlake.sources import text_files
 from feedlake.sources.table import Batch, Table
-from feedlake.sources.workspace import materialize
+from feedlake.sources.workspace import materialize, scratch_folder
 
 DUPLICATED_KEYS = "duplicated-keys"
 FAILED_MESSAGES = "total-failed-messages"
@@ -40,17 +40,16 @@ def read_error_log(spark: SparkSession, error_path: str) -> DataFrame:
     return dead_letters.from_log_lines(text_files.read_lines(spark, f"{error_path}/run-*"))
 
 
-def record_counter(counters: Table, name: str, value: int, input_rows: int) -> None:
+def record_counter(
+    counters: Table, name: str, value: int, input_rows: int, batch: Batch | None = None
+) -> None:
     """Add one run's count to a table of counters."""
-    counters.append(_counter_row(counters.spark.range(1), name, str(value), str(input_rows)))
-
-
-def _counter_row(rows: DataFrame, name: str, value: str, input_rows: str) -> DataFrame:
-    return rows.selectExpr(
+    row = counters.spark.range(1, numPartitions=1).selectExpr(
         f"{literal(name)} AS counter_name",
-        f"bigint({value}) AS counter_value",
-        f"bigint({input_rows}) AS input_rows",
+        f"{value}L AS counter_value",
+        f"{input_rows}L AS input_rows",
     )
+    counters.append(row, batch)
 
 
 def counter_totals(counters: Table) -> DataFrame:
@@ -68,20 +67,24 @@ def publish_text_failures(
 ) -> None:
     """Publish the envelopes whose ``origin`` is 'text' as messages, and count them.
 
-    Those without an original have no body to publish, and go to ``quarantine``.
+    Those without an original have no body to publish, and go to ``quarantine``. The input is read
+    once, and counted while the messages are prepared.
     """
-    is_text = "origin = 'text'"
-    messages = dead_letters.to_messages(failures.where(is_text))
-    published = f"count_if({is_text} AND original_payload IS NOT NULL)"
-    counter = _counter_row(failures, FAILED_MESSAGES, published, "count(*)")
-    run_together(
-        failures.sparkSession,
-        [
-            lambda: sink(messages.good, batch),
-            lambda: loading.append_dead_letters(messages.failed, quarantine, batch),
-        ],
-    )
-    counters.append(counter, batch)
+    if counters.version().has(batch):
+        return
+    spark, is_text, seen = failures.sparkSession, "origin = 'text'", Observation()
+    published = F.count_if(F.expr(f"{is_text} AND original_payload IS NOT NULL"))
+    counted = failures.observe(seen, published.alias("value"), F.count("*").alias("input_rows"))
+    with scratch_folder(spark, "publish") as folder:
+        messages = Split(materialize(dead_letters.to_messages(counted.where(is_text)).rows, folder))
+        run_together(
+            spark,
+            [
+                lambda: sink(messages.good, batch),
+                lambda: loading.append_dead_letters(messages.failed, quarantine, batch),
+            ],
+        )
+    record_counter(counters, FAILED_MESSAGES, **seen.get, batch=batch)
 
 
 def replay(failures: DataFrame, recovered: Table, dead_letter_table: Table) -> DataFrame:

@@ -1,14 +1,13 @@
 """Appending schemaless rows to tables that gain a column for every new field.
 
-The input is parsed once and spooled to the shared work folder, one folder per destination. Only
-table and field names are collected. Each table is then written from its own folder with its own
-columns, so the work is two passes over the rows however many tables there are.
+The input is parsed once and spooled to the shared work folder. Only table and field names are
+collected from it. A second pass writes the rows, in one job however many tables they go to.
 """
 
 import dataclasses
 import datetime
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -16,24 +15,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from feedlake.functions import times
-from feedlake.functions.sql import identifier
-from feedlake.operators import conform, dead_letters, evolution
+from feedlake.functions import conversions, times
+from feedlake.functions.column_types import field_name
+from feedlake.functions.sql import Sql, aliased, first_case, identifier, is_one_of
+from feedlake.operators import conform, dead_letters, envelopes, evolution, json_rows
 from feedlake.operators.cdc import INGEST_DATE
 from feedlake.operators.envelopes import HAS_FAILED
-from feedlake.operators.frames import aggregate, collect_at_most, union_all, with_columns
+from feedlake.operators.frames import aggregate, union_all, with_columns
 from feedlake.plans import loading
 from feedlake.session import run_together
+from feedlake.sources.layout import PACK, PACK_TYPE
 from feedlake.sources.table import Batch, Load, Table
-from feedlake.sources.warehouse import Warehouse
-from feedlake.sources.workspace import scratch_folder
+from feedlake.sources.warehouse import SLOT, Name, Warehouse, slot_of, slot_sql
+from feedlake.sources.workspace import materialize, scratch_folder
 
-MAX_COLUMNS_PER_RUN = 1_000_000
-MAX_COLUMNS_PER_TABLE = 10_000
+PLAIN_COLUMNS = 500
+"""Text columns beyond this many are stored packed, so one very wide row slows no other."""
 
 _DESTINATION = ("dataset_name", "table_name")
 _FOR_DEAD_LETTERS = ("original_payload", "event_time", "attributes", "error_message", "stacktrace")
 
+FirstSeen = dict[str, datetime.date | None]
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -46,108 +49,117 @@ class Evolution:
     """Columns beside the envelopes that are stored with their rows, such as a message id."""
     by_day: bool = False
     """Whether new tables are partitioned by ``_ingest_date``, the UTC day of ``event_time``."""
-
-
-@dataclass(frozen=True)
-class Destination:
-    """Where one table's envelopes are spooled, and the day on which each field first came."""
-
-    name: tuple[str, str]
-    folder: str
-    first_seen: dict[str, datetime.date | None]
+    order: Sequence[str] = ()
+    """Carried columns by which each file is sorted."""
 
 
 @dataclass(frozen=True)
 class Spool:
     """Routed envelopes in the shared work folder."""
 
-    routed: DataFrame
-    failed: DataFrame
-    destinations: Sequence[Destination]
+    rows: DataFrame
+    destinations: Mapping[Name, FirstSeen]
+    """For each table that good envelopes go to, the day on which each field first came."""
 
-    def read(self, destination: Destination) -> DataFrame:
-        """The envelopes of one destination, found without listing those of the others."""
-        return self.routed.sparkSession.read.schema(self.routed.schema).parquet(destination.folder)
+    def grown_schema(self, name: Name, table: Table, rules: Evolution) -> T.StructType:
+        """A destination's schema, with the columns that its envelopes call for."""
+        version = table.version()
+        missing = (own for own in _carried(table, rules) if own not in version.schema.names)
+        own_columns = evolution.carried_columns(self.rows.schema[own] for own in missing)
+        start = T.StructType([*(version.schema or rules.first_columns), *own_columns])
+        return evolution.extend_schema(start, self.destinations[name], rules.hints)
 
 
-@contextmanager
-def spool(routed: DataFrame, rules: Evolution, *, one_table: bool = False) -> Iterator[Spool]:
-    """Store routed envelopes by destination for the length of the block.
+def _carried(table: Table, rules: Evolution) -> list[str]:
+    return [*rules.carried, *([INGEST_DATE] if table.version().partition_by else [])]
 
-    Rows for several tables or days are shuffled first, or every task would write a file for each
-    of them. Adaptive execution splits a large destination over as many tasks as it needs.
-    """
-    spark = routed.sparkSession
+
+@contextmanager
+def spool(routed: DataFrame, rules: Evolution) -> Iterator[Spool]:
+    """Store routed envelopes for the length of the block, and find their tables and fields."""
     rows = routed.selectExpr(
         *_DESTINATION,
         *_FOR_DEAD_LETTERS,
         *map(identifier, rules.carried),
         "fields",
         f"{times.utc_date('event_time')} AS {INGEST_DATE}",
+        f"{slot_sql(*_DESTINATION)} AS {SLOT}",
     )
-    slot = f"if({HAS_FAILED}, 'failed', sha2(to_json(array(dataset_name, table_name)), 256))"
-    slotted = with_columns(rows, {"_slot": slot})
-    if rules.by_day:
-        slotted = slotted.hint("rebalance", "_slot", INGEST_DATE)
-    elif not one_table:
-        slotted = slotted.hint("rebalance", "_slot")
-    with scratch_folder(spark, "spool") as folder:
-        slotted.write.partitionBy("_slot").parquet(f"{folder}/rows")
-        stored = spark.read.schema(slotted.schema).parquet(f"{folder}/rows")
-        good = stored.where("_slot != 'failed'")
-        destinations = [
-            Destination((dataset, table), f"{folder}/rows/_slot={slot}", first_seen)
-            for (slot, dataset, table), first_seen in _first_seen(good).items()
-        ]
-        yield Spool(good.drop("_slot"), stored.where("_slot = 'failed'"), destinations)
-
-
-def _first_seen(good: DataFrame) -> dict[tuple[str, ...], dict[str, datetime.date | None]]:
-    names = good.selectExpr("*", "explode_outer(map_keys(fields)) AS _field")
-    firsts = aggregate(names, ["_slot", *_DESTINATION, "_field"], {"day": f"min({INGEST_DATE})"})
-    by_destination: dict[tuple[str, ...], dict[str, datetime.date | None]] = defaultdict(dict)
-    for *destination, name, day in collect_at_most(firsts, MAX_COLUMNS_PER_RUN, "columns"):
-        by_destination[tuple(destination)].update({} if name is None else {name: day})
-    return by_destination
+    with scratch_folder(routed.sparkSession, "spool") as folder:
+        stored = materialize(rows, folder)
+        good = stored.where(f"NOT {HAS_FAILED}")
+        names = good.selectExpr("*", "explode_outer(map_keys(fields)) AS _field")
+        firsts = aggregate(names, [*_DESTINATION, "_field"], {"day": f"min({INGEST_DATE})"})
+        destinations: dict[Name, FirstSeen] = defaultdict(dict)
+        for dataset, table, name, day in firsts.collect():
+            destinations[dataset, table].update({} if name is None else {name: day})
+        yield Spool(stored, destinations)
 
 
 def append_spool(
     spooled: Spool,
-    table_for: Callable[[str, str], Table],
+    warehouse: Warehouse,
     dead_letter_table: Table,
     rules: Evolution,
     batch: Batch | None = None,
-) -> dict[tuple[str, str], Table]:
+) -> dict[Name, Table]:
     """Append each destination's rows to its table, and return the tables by name.
 
     A row with a value that does not convert to its column's type becomes a dead letter, though its
     fields are still added. No table changes before all rows and dead letters have been written.
+    Fields are stored packed, and compacting a table gives them columns of their own.
     """
-    spark = spooled.routed.sparkSession
-    tables = {each.name: table_for(*each.name) for each in spooled.destinations}
-    write = partial(_write, spooled, rules)
-    writes = [partial(write, each, tables[each.name]) for each in spooled.destinations]
-    loads = run_together(spark, writes)
-    unconverted = [load.failed for load in loads if load.failed is not None]
-    letters = union_all([dead_letters.to_rows(spooled.failed), *unconverted])
-    loading.append_dead_letters(letters, dead_letter_table, batch)
-    commits = zip(tables.values(), loads, strict=True)
-    run_together(spark, [partial(_commit_by_day, table, load, batch) for table, load in commits])
+    spark, partition_by = warehouse.spark, INGEST_DATE if rules.by_day else None
+    tables = {name: warehouse.table(*name, partition_by) for name in spooled.destinations}
+    schemas, alike = {}, defaultdict(dict)
+    for name, table in tables.items():
+        schemas[name] = spooled.grown_schema(name, table, rules)
+        alike[table.version().partition_by][name] = schemas[name]
+    checked = envelopes.reject(spooled.rows, _misfit(schemas))
+    letters = dead_letters.to_rows(checked.where(HAS_FAILED))
+    write = partial(_write_together, checked.where(f"NOT {HAS_FAILED}"), warehouse, rules)
+    quarantine = partial(loading.append_dead_letters, letters, dead_letter_table, batch)
+    writes = (partial(write, *own) for own in alike.items())
+    _, *written = run_together(spark, [quarantine, *writes])
+    loads = ((tables[name], load) for own in written for name, load in own.items())
+    run_together(spark, [partial(_commit_by_day, table, load, batch) for table, load in loads])
     return tables
 
 
-def _write(spooled: Spool, rules: Evolution, destination: Destination, table: Table) -> Load:
-    version, envelopes = table.version(), spooled.read(destination)
-    carried = [*rules.carried, *([INGEST_DATE] if version.partition_by else [])]
-    own_columns = evolution.carried_columns(
-        envelopes.schema[name] for name in carried if name not in version.schema.names
-    )
-    start = T.StructType([*(version.schema or rules.first_columns), *own_columns])
-    schema = evolution.extend_schema(start, destination.first_seen, rules.hints)
-    if len(schema) > MAX_COLUMNS_PER_TABLE:
-        raise ValueError(f"{table.path} would have more than {MAX_COLUMNS_PER_TABLE} columns")
-    rows = conform.conform_fields(envelopes, schema, carried)
-    return table.write(rows.good if conform.is_all_text(schema) else rows, schema)
+def _misfit(schemas: Mapping[Name, T.StructType]) -> Sql:
+    """Why an envelope's fields do not fit its table. Tables with equal demands share a check."""
+    slots = defaultdict(list)
+    for name, schema in schemas.items():
+        fields = (column for column in schema if field_name(column) is not None)
+        demanding = [column for column in fields if not conform.takes_any_text(column)]
+        if demanding:
+            slots[conform.field_error(demanding)].append(slot_of(*name))
+    return first_case((is_one_of(SLOT, own), error) for error, own in slots.items())
+
+
+def _write_together(
+    good: DataFrame,
+    warehouse: Warehouse,
+    rules: Evolution,
+    partition_by: str | None,
+    schemas: Mapping[Name, T.StructType],
+) -> dict[Name, Load]:
+    present = [schema.fields for schema in schemas.values()]
+    shared = [column for column in rules.first_columns if all(column in own for own in present)]
+    columns = {
+        own.name: conversions.convert(json_rows.field(field_name(own)), own.dataType)
+        for own in shared
+    }
+    carried = map(identifier, [SLOT, *rules.carried, *filter(None, [partition_by])])
+    rows = good.where(is_one_of(SLOT, (slot_of(*name) for name in schemas)))
+    packed = rows.selectExpr(*carried, *aliased(columns | {PACK: _fields_besides(shared)}))
+    return warehouse.write_together(packed, schemas, partition_by, rules.order)
+
+
+def _fields_besides(columns: Iterable[T.StructField]) -> Sql:
+    names = (name for name in map(field_name, columns) if name is not None)
+    wanted = f"_text IS NOT NULL AND NOT {is_one_of('_name', names)}"
+    return f"map_filter(fields, (_name, _text) -> {wanted})"
 
 
 def _commit_by_day(table: Table, load: Load, batch: Batch | None) -> None:
@@ -165,7 +177,7 @@ def _commit_by_day(table: Table, load: Load, batch: Batch | None) -> None:
     for part, (day, folder) in enumerate(days):
         still_to_come = 0 if part == len(days) - 1 else sum(added > day for added in added_on)
         table.commit(
-            Load([folder], load.schema[: len(load.schema) - still_to_come]),
+            Load([folder], load.schema[: len(load.schema) - still_to_come], packed=load.packed),
             batch=batch and dataclasses.replace(batch, part=part),
         )
 
@@ -176,11 +188,10 @@ def append_routed(
     dead_letter_table: Table,
     rules: Evolution = Evolution(),
     batch: Batch | None = None,
-) -> dict[tuple[str, str], Table]:
+) -> dict[Name, Table]:
     """Append routed envelopes to the tables that they name. Without hints all columns are text."""
-    table_for = partial(warehouse.table, partition_by=INGEST_DATE if rules.by_day else None)
     with spool(routed, rules) as spooled:
-        return append_spool(spooled, table_for, dead_letter_table, rules, batch)
+        return append_spool(spooled, warehouse, dead_letter_table, rules, batch)
 
 
 def append_rows(
@@ -190,12 +201,40 @@ def append_rows(
     dead_letter_table: Table | None = None,
     batch: Batch | None = None,
 ) -> None:
-    """Append parsed envelopes to one table."""
-    routed = with_columns(parsed, dict.fromkeys(_DESTINATION, "''"))
+    """Append parsed envelopes to one table, with dead letters as in :func:`append_spool`."""
     dead_letter_table = dead_letter_table or loading.dead_letter_table(table)
-    rules = dataclasses.replace(rules, by_day=bool(table.version().partition_by))
-    with spool(routed, rules, one_table=True) as spooled:
-        append_spool(spooled, lambda *_: table, dead_letter_table, rules, batch)
+    with spool(with_columns(parsed, dict.fromkeys(_DESTINATION, "''")), rules) as spooled:
+        schemas = (spooled.grown_schema(name, table, rules) for name in spooled.destinations)
+        loads = [_write_alone(spooled.rows, table, schema, rules) for schema in schemas]
+        unconverted = [load.failed for load in loads if load.failed is not None]
+        letters = union_all([dead_letters.to_rows(spooled.rows.where(HAS_FAILED)), *unconverted])
+        loading.append_dead_letters(letters, dead_letter_table, batch)
+    for load in loads:
+        _commit_by_day(table, load, batch)
+
+
+def _write_alone(spooled: DataFrame, table: Table, schema: T.StructType, rules: Evolution) -> Load:
+    good, carried = spooled.where(f"NOT {HAS_FAILED}"), _carried(table, rules)
+    later = (own for own in schema[PLAIN_COLUMNS:] if field_name(own) is not None)
+    packed = {column.name for column in later if conform.takes_any_text(column)}
+    stored = T.StructType([column for column in schema if column.name not in packed])
+    if packed:
+        good = with_columns(good, {PACK: _fields_besides(stored)})
+        stored, carried = stored.add(PACK, PACK_TYPE), [*carried, PACK]
+    load = table.write(conform.conform_fields(good, stored, carried), schema, rules.order)
+    return dataclasses.replace(load, packed=packed)
+
+
+def read_fields(table: Table, carried: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Some carried columns of a table, and some fields by their exact names.
+
+    A field that has no column yet is a NULL text.
+    """
+    columns = {field_name(column): column.name for column in table.version().schema}
+    present = {name: identifier(columns[name]) for name in fields if name in columns}
+    rows = table.read({*carried, *map(columns.get, fields)})
+    values = dict.fromkeys(fields, "string(NULL)") | present
+    return rows.selectExpr(*map(identifier, carried), *aliased(values))
 
 
 def append_records(records: DataFrame, table: Table, hints: evolution.Hints | None = None) -> None:

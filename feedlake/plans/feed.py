@@ -21,7 +21,9 @@ class FeedLoad:
     trading_date: datetime.date
     schema_file: str = FEED_SCHEMA_FILE
     codes: DataFrame | None = None
-    """Rows of ``code_set``, ``code`` and ``description``. Without them descriptions are NULL."""
+    """Rows of ``code_set``, ``code`` and ``description``."""
+    describe: bool = True
+    """Whether codes get descriptions. To leave those NULL, this must be turned off."""
     kinds: str = feed.LOADED_KINDS
     layouts: feed.Layouts | None = None
     time_of_day: bool = False
@@ -30,6 +32,15 @@ class FeedLoad:
     """Whether an empty or malformed line fails the job rather than becoming a dead letter."""
     dead_letters: Table | None = None
 
+    def __post_init__(self) -> None:
+        if self.describe and self.codes is None:
+            raise ValueError("Give a table of codes, or decline descriptions with describe=False")
+
+    @property
+    def descriptions(self) -> DataFrame | None:
+        """The codes, unless descriptions were declined."""
+        return self.codes if self.describe else None
+
 
 def load_lines(
     lines: DataFrame, job: FeedLoad, *, append: bool = False, batch: Batch | None = None
@@ -41,7 +52,9 @@ def load_lines(
     schema = read_schema(lines.sparkSession, job.schema_file)
     origin = "map('file_name', file_name)" if "file_name" in lines.columns else "NULL"
     decoded = feed.decode(lines, job.kinds, layouts=job.layouts, attributes=origin)
-    records = feed.to_records(decoded, job.codes, job.trading_date, time_of_day=job.time_of_day)
+    records = feed.to_records(
+        decoded, job.descriptions, job.trading_date, time_of_day=job.time_of_day
+    )
     loading.load(
         conform.conform_columns(records, schema),
         job.table,
@@ -66,6 +79,12 @@ def load_repaired(letters: DataFrame, repair: TextFunction, job: FeedLoad) -> No
     load_lines(repaired.selectExpr("result_text AS line", "received_at"), job, append=True)
 
 
+def export_json(records: DataFrame, folder: str, schema_file: str = FEED_SCHEMA_FILE) -> None:
+    """Write decoded records into a new folder as JSON lines, with a schema file's columns."""
+    columns = read_schema(records.sparkSession, schema_file).names
+    text_files.write_lines(records, feed.to_json_line(columns), folder)
+
+
 def write_routes(lines: DataFrame, path: str) -> Table:
     """Store undecoded lines with one partition per ``route``, and quarantine empty ones."""
     table = Table(lines.sparkSession, path, partition_by="route")

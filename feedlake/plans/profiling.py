@@ -1,23 +1,22 @@
 """What the columns of stored tables hold, read from the tables themselves."""
 
 from collections.abc import Mapping
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedlake.functions import conversions
 from feedlake.functions.column_types import field_name, warehouse_type
-from feedlake.functions.sql import identifier
 from feedlake.operators.evolution import ADDED_ON
-from feedlake.operators.frames import aggregate, union_all
-from feedlake.session import run_together
+from feedlake.operators.frames import aggregate
+from feedlake.sources.layout import PACK, pack_of
 from feedlake.sources.table import Table
+from feedlake.sources.warehouse import SLOT, Name, read_together, slot_of
 
 _COLUMN_LIST = pa.schema(
     {
-        "table_number": pa.int32(),
+        SLOT: pa.string(),
+        "field": pa.string(),
         "dataset_name": pa.string(),
         "table_name": pa.string(),
         "column_name": pa.string(),
@@ -28,54 +27,43 @@ _COLUMN_LIST = pa.schema(
 )
 
 
-def profile_columns(spark: SparkSession, tables: Mapping[tuple[str, str], Table]) -> DataFrame:
+def profile_columns(
+    spark: SparkSession, tables: Mapping[Name, Table], first_columns: T.StructType | None = None
+) -> DataFrame:
     """One row for each field that has a column in a table, given by dataset and table name.
 
     It shows the column's place, type and first day, the table's rows, those of them in which the
-    column is filled, and its least and greatest value as text.
+    column is filled, and its least and greatest text. One aggregate covers all tables.
+    ``first_columns`` are those of the rules by which the tables were written together, if any.
     """
     listed = []
-    for number, (name, table) in enumerate(tables.items()):
-        for position, column in enumerate(_field_columns(table), start=1):
-            day = column.metadata.get(ADDED_ON)
-            described = (number, *name, field_name(column), position, warehouse_type(column), day)
+    for name, table in tables.items():
+        fields = (own for own in table.version().schema if field_name(own) is not None)
+        for position, column in enumerate(fields, start=1):
+            field, day = field_name(column), column.metadata.get(ADDED_ON)
+            described = (slot_of(*name), field, *name, field, position, warehouse_type(column), day)
             listed.append(dict(zip(_COLUMN_LIST.names, described, strict=True)))
     columns = spark.createDataFrame(pa.Table.from_pylist(listed, _COLUMN_LIST))
 
-    no_rows = spark.range(0).selectExpr("0 AS table_number", "array(string(NULL)) AS texts")
-    scans = [partial(_texts, *numbered) for numbered in enumerate(tables.values())]
-    cells = union_all([no_rows, *run_together(spark, scans)]).selectExpr(
-        "table_number", "posexplode(texts) AS (place, text)"
+    plain = first_columns or T.StructType()
+    texts = f"map_concat({pack_of(plain)}, {PACK})" if plain else PACK
+    cells = read_together(spark, tables, plain).selectExpr(
+        SLOT, f"posexplode_outer({texts}) AS (place, field, text)"
     )
-    contents = aggregate(
-        cells.selectExpr("*", "place + 1 AS column_position"),
-        ["table_number", "column_position"],
-        {
-            "table_rows": "count(*)",
-            "filled_rows": "count(text)",
-            "min_text": "min(text)",
-            "max_text": "max(text)",
-        },
-    )
-    return columns.join(contents, ["table_number", "column_position"], "left").selectExpr(
-        *_COLUMN_LIST.names[1:-1],
+    measures = {
+        "first_cells": "count_if(coalesce(place, 0) = 0)",
+        "filled_rows": "count(text)",
+        "min_text": "min(text)",
+        "max_text": "max(text)",
+    }
+    contents = aggregate(cells, ["field", SLOT], measures).join(columns, ["field", SLOT], "full")
+    rows = f"coalesce(sum(first_cells) OVER (PARTITION BY {SLOT}), 0) AS table_rows"
+    counted = contents.selectExpr("*", rows).where("column_position IS NOT NULL")
+    return counted.selectExpr(
+        *_COLUMN_LIST.names[2:-1],
         "date(added_on) AS added_on",
-        "coalesce(table_rows, 0) AS table_rows",
+        "table_rows",
         "coalesce(filled_rows, 0) AS filled_rows",
         "min_text",
         "max_text",
     )
-
-
-def _field_columns(table: Table) -> list[T.StructField]:
-    return [column for column in table.version().schema if field_name(column) is not None]
-
-
-def _texts(number: int, table: Table) -> DataFrame:
-    texts = ", ".join(
-        conversions.to_text(identifier(column.name), column.dataType)
-        for column in _field_columns(table)
-    )
-    return table.read().selectExpr(
-        f"{number} AS table_number", f"cast(array({texts}) AS ARRAY<STRING>) AS texts"
-    )

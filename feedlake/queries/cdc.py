@@ -6,14 +6,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions import json_text
+from feedlake.functions.sql import is_one_of
 from feedlake.functions.templates import fill_from_strings
 from feedlake.operators import cdc, cdc_reports, change_messages, json_rows
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
-from feedlake.plans.cdc import backfill, expire_staging, merge_into
+from feedlake.plans.cdc import append_to_staging, backfill, expire_staging, merge_batch, merge_into
 from feedlake.queries import inputs
 from feedlake.queries.inputs import BUSINESS_DAY
+from feedlake.sources.layout import Buckets
 
 POSITION_RULES = MergeRules(keys=("id",), tie_breakers=("change_id",))
+POSITION_BUCKETS = Buckets(POSITION_RULES.keys, 64)
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,19 @@ def cdc_merge_listed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, rules)
 
 
+def cdc_merge_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a small later batch into the stored replica, rewriting only the buckets it touches."""
+    replica = inputs.new_table(spark, "positions", buckets=POSITION_BUCKETS)
+    log = inputs.new_table(spark, "position_log", partition_by=INGEST_DATE)
+    staging, arrived = _staging(spark, data_dir), inputs.read(spark, data_dir, "position_batch")
+    append_to_staging(log, staging, POSITION_RULES)
+    merge_into(replica, staging, POSITION_RULES, BUSINESS_DAY, initial=_replica(spark, data_dir))
+    merge_batch(replica, log, arrived, POSITION_RULES, BUSINESS_DAY)
+    rows = replica.read().selectExpr("*", f"{POSITION_BUCKETS.of(arrived.schema)} AS bucket")
+    touched = is_one_of("string(bucket)", sorted(replica.partitions_of(arrived)))
+    return rows.selectExpr("*", f"{touched} AS touched")
+
+
 def cdc_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the merge would do with each position, and change nothing."""
     replica, staging = _replica(spark, data_dir), _staging(spark, data_dir)
@@ -65,8 +81,8 @@ def cdc_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the replica before and after the merge, by position and column."""
-    before, after = _replica(spark, data_dir), cdc_merge(spark, data_dir)
+    """Compare the replica with another state of it, by position and column."""
+    before, after = _replica(spark, data_dir), inputs.read(spark, data_dir, "position_snapshot")
     return cdc_reports.differences(before, after, POSITION_RULES.keys)
 
 

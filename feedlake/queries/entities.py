@@ -17,7 +17,7 @@ from feedlake.plans.entities import EntityStore
 from feedlake.queries import inputs
 from feedlake.sources import text_files
 from feedlake.sources.scripts import load_function
-from feedlake.sources.workspace import materialize, new_work_folder
+from feedlake.sources.workspace import materialize, new_work_folder, scratch_folder
 
 _PROJECT = "ledger-prod"
 _CREATED_TEXT = property_value("created", T.StringType(), "timestampValue")
@@ -131,9 +131,10 @@ def entities_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the import lines into good entities and those with no key or a repeated one."""
-    offered = materialize(entities.without_keyed_lines(_offered(spark, data_dir)))
     good, rejected = inputs.new_table(spark, "good"), inputs.new_table(spark, "rejected")
-    loading.deliver(entities.check_keys(offered), good, rejected)
+    with scratch_folder(spark, "keys") as folder:
+        offered = materialize(entities.without_keyed_lines(_offered(spark, data_dir)), folder)
+        loading.deliver(entities.check_keys(offered, folder), good, rejected)
     both = good.read().unionByName(rejected.read(), allowMissingColumns=True)
     return both.selectExpr(
         "line_id", "project_id", "namespace_id", f"{PATH_TEXT} AS path_text", "verdict"

@@ -116,6 +116,6 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each failure the group of its underlying fault, and that group's wording."""
+    """Give each failure the group of its underlying fault, with its wording and place."""
     grouped = error_groups.group_failures(_failures(spark, data_dir))
-    return grouped.select("envelope_id", "group_id", "template", "group_size")
+    return grouped.select("envelope_id", "group_id", "template", "thrown_at", "group_size")

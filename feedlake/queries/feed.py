@@ -6,14 +6,21 @@ from feedlake.operators import dead_letters, feed, feed_quality
 from feedlake.operators.codes import describe_codes
 from feedlake.operators.envelopes import HAS_FAILED
 from feedlake.operators.frames import union_all
-from feedlake.plans import loading
-from feedlake.plans.feed import FeedLoad, load_files, load_lines, load_repaired, write_routes
+from feedlake.plans import day_close, loading
+from feedlake.plans.feed import (
+    FeedLoad,
+    export_json,
+    load_files,
+    load_lines,
+    load_repaired,
+    write_routes,
+)
 from feedlake.queries import inputs
 from feedlake.queries.inputs import BUSINESS_DAY
 from feedlake.sources import text_files
 from feedlake.sources.schema_file import FEED_SCHEMA_FILE, read_schema
 from feedlake.sources.scripts import load_function
-from feedlake.sources.workspace import materialize, new_work_folder
+from feedlake.sources.workspace import new_work_folder
 
 _ORDER_COLUMNS = (
     "line_id",
@@ -78,7 +85,7 @@ def feed_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_load_timed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five kinds of message, each with its own time of day."""
     table = inputs.new_table(spark, "book")
-    job = FeedLoad(table, BUSINESS_DAY, kinds=feed.ALL_KINDS, time_of_day=True)
+    job = FeedLoad(table, BUSINESS_DAY, describe=False, kinds=feed.ALL_KINDS, time_of_day=True)
     load_lines(_lines(spark, data_dir), job)
     return table.read().select(
         "message_type",
@@ -151,9 +158,19 @@ def feed_imbalances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put separately decoded kinds together by column name. The loads need only one scan."""
-    parts = (feed_adds, feed_modifies, feed_deletes, feed_imbalances)
-    return union_all([part(spark, data_dir) for part in parts])
+    """Decode the feed once into a partition per kind, and put those together by column name."""
+    table = inputs.new_table(spark, "kinds", partition_by="kind")
+    columns = dict.fromkeys("AMD", _ORDER_COLUMNS) | {"I": _IMBALANCE_COLUMNS}
+    records = _records(spark, data_dir, feed.LOADED_KINDS)
+    table.replace(records.select(*dict.fromkeys([*_ORDER_COLUMNS, *_IMBALANCE_COLUMNS]), "kind"))
+    return union_all([table.read(own, partitions=[kind]) for kind, own in columns.items()])
+
+
+def feed_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the day from its feed files into five tables, and sum them up for each symbol."""
+    files, codes = inputs.as_text_files(spark, data_dir, "feed_lines"), _codes(spark, data_dir)
+    day = day_close.close_day(spark, files, new_work_folder(spark, "day"), BUSINESS_DAY, codes)
+    return day_close.summarise(day)
 
 
 def feed_system_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +233,9 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the records as JSON text files, and show what each line holds."""
-    exported = materialize(rows_to_json(spark, data_dir))
-    text_files.write_lines(exported, "json_line", new_work_folder(spark, "feed-json"))
+    export_json(_records(spark, data_dir, feed.LOADED_KINDS), new_work_folder(spark, "feed-json"))
     texts = "json_tuple(json_line, 'sequence_number', 'date', 'auction_time')"
-    return exported.selectExpr(
+    return rows_to_json(spark, data_dir).selectExpr(
         "*",
         "array_join(sort_array(json_object_keys(json_line)), ',') AS field_names",
         f"{texts} AS (sequence_text, date_text, auction_text)",

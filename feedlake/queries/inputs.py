@@ -4,11 +4,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.functions import json_text
 from feedlake.functions.column_types import DECLARED_TYPE
-from feedlake.operators import change_messages, envelopes
+from feedlake.operators import change_messages, envelopes, json_rows
 from feedlake.sources import text_files
+from feedlake.sources.file_streams import file_stream
 from feedlake.sources.filesystem import packaged_file
+from feedlake.sources.layout import Buckets
 from feedlake.sources.parallelism import tasks_to_spread_over
 from feedlake.sources.table import Table
 from feedlake.sources.workspace import new_work_folder
@@ -18,7 +19,6 @@ BUSINESS_DAY = datetime.date(2013, 4, 3)
 """The trading date of the feed, and the last day of the other tables' week."""
 
 SCRIPTS = packaged_file("queries/scripts/*.py")
-BATCH_BYTES_PER_CORE = 1 << 30
 _MIN_JSON_BYTES_PER_TASK = 128 << 10
 
 _POSITION = """id BIGINT, account_id BIGINT, stock_symbol STRING, shares BIGINT, avg_price DOUBLE,
@@ -29,7 +29,9 @@ SCHEMAS = {
     "feed_codes": "code_set STRING, code STRING, description STRING",
     "change_messages": change_messages.COLUMNS,
     "position_staging": f"change_id BIGINT, {_POSITION}, _ingest_date DATE",
+    "position_batch": f"change_id BIGINT, {_POSITION}, _ingest_date DATE",
     "position_replica": _POSITION,
+    "position_snapshot": _POSITION,
     "web_beacons": "beacon_id BIGINT, received_at TIMESTAMP_LTZ, body STRING",
     "entity_store": "namespace_id STRING, key_path STRING, properties STRING",
     "entity_lines": "line_id BIGINT, line STRING",
@@ -51,9 +53,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table as a stream of its files. As a pattern, the path may be a file or a folder."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,9 +79,11 @@ def as_text_files(spark: SparkSession, data_dir: str, name: str, column: str = "
     return f"{folder}/part-*"
 
 
-def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> Table:
+def new_table(
+    spark: SparkSession, name: str, partition_by: str | None = None, buckets: Buckets | None = None
+) -> Table:
     """A table that does not exist yet, in a work folder of its own."""
-    return Table(spark, f"{new_work_folder(spark, name)}/{name}", partition_by)
+    return Table(spark, f"{new_work_folder(spark, name)}/{name}", partition_by, buckets=buckets)
 
 
 def until_caught_up(spark: SparkSession) -> Schedule:
@@ -96,10 +98,10 @@ def beacon_envelopes(beacons: DataFrame) -> DataFrame:
 
 def failure_envelopes(failures: DataFrame) -> DataFrame:
     """Stored failures as envelopes, with the original that belongs to their ``origin``."""
-    return failures.selectExpr(
-        "* EXCEPT (original_text, original_bytes, attributes)",
+    attributes = "if(origin = 'message', attributes, NULL)"
+    return json_rows.with_fields(failures, attributes, name="attributes").selectExpr(
+        "* EXCEPT (original_text, original_bytes)",
         "if(origin = 'message', original_bytes, binary(original_text)) AS original_payload",
-        f"if(origin = 'message', {json_text.field_texts('attributes')}, NULL) AS attributes",
     )
 
 

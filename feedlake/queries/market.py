@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.models import feed_anomalies, quick_cancel, symbol_groups
-from feedlake.operators import activity, auctions, book, orders
-from feedlake.operators.feed import MS_PER_HOUR
+from feedlake.operators import activity, auctions, book, orders, spreads
+from feedlake.operators.feed import MS_PER_HOUR, MS_PER_MINUTE
 from feedlake.queries import inputs
 from feedlake.sources.workspace import materialize, new_work_folder
 
@@ -36,6 +36,12 @@ def book_best_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.best_quotes(_lines(spark, data_dir), _SESSION_OPENS + 1, _SESSION_CLOSES)
 
 
+def book_market_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's time-weighted spread and size, and how long its book was not in order."""
+    session = (_SESSION_OPENS * MS_PER_MINUTE, _SESSION_CLOSES * MS_PER_MINUTE)
+    return spreads.market_quality(_lines(spark, data_dir), *session)
+
+
 def auction_final_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imbalance with which each of a symbol's auctions ended."""
     codes = inputs.read(spark, data_dir, "feed_codes")

@@ -1,15 +1,39 @@
-"""Example user function for exported entities."""
+"""Example user function for exported entities.
+
+It edits the line's text rather than parsing all of it, so values of any depth pass through exactly
+as they were written.
+"""
 
 import json
+import re
+
+_STRING_OR_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}:,]')
+
+
+def _members(text):
+    """The JSON of each member of an object, by name. Any other JSON has no members."""
+    members, depth, start, name = {}, 0, 1, None
+    for token in _STRING_OR_MARK.finditer(text) if text.startswith("{") else ():
+        if depth == 1 and token[0] == ":":
+            name, start = json.loads(text[start : token.start()]), token.end()
+        elif depth == 1 and token[0] in (",", "}") and name is not None:
+            members[name], start = text[start : token.start()].strip(), token.end()
+        depth += (token[0] in ("{", "[")) - (token[0] in ("}", "]"))
+    return members
+
+
+def _object(members):
+    return "{" + ",".join(f"{json.dumps(name)}:{value}" for name, value in members.items()) + "}"
 
 
 def move_to_retail(line):
     """The entity in the namespace 'retail' and without its tags. Nothing for an inactive one."""
-    entity = json.loads(line)
-    active = entity["properties"].get("active")
-    if isinstance(active, dict) and active.keys() <= {"booleanValue", "excludeFromIndexes"}:
-        if active.get("booleanValue") is False:
-            return None
-    entity["key"].setdefault("partitionId", {})["namespaceId"] = "retail"
-    entity["properties"].pop("tags", None)
-    return json.dumps(entity, separators=(",", ":"))
+    entity = _members(line)
+    key, properties = _members(entity["key"]), _members(entity["properties"])
+    active = _members(properties.get("active", ""))
+    active.pop("excludeFromIndexes", None)
+    if active == {"booleanValue": "false"}:
+        return None
+    key["partitionId"] = _object(_members(key.get("partitionId", "")) | {"namespaceId": '"retail"'})
+    properties.pop("tags", None)
+    return _object({"key": _object(key), "properties": _object(properties)})

@@ -1,13 +1,10 @@
-WITH merged AS (
--- uses cdc_merge
-),
-b AS (
+WITH b AS (
     SELECT id, count(*) AS n, list_sort(list(COLUMNS(* EXCLUDE id))) AS "\0"
-    FROM position_replica GROUP BY id
+    FROM (SELECT *, r AS whole FROM position_replica r) GROUP BY id
 ),
 a AS (
     SELECT id, count(*) AS n, list_sort(list(COLUMNS(* EXCLUDE id))) AS "\0"
-    FROM merged GROUP BY id
+    FROM (SELECT *, r AS whole FROM position_snapshot r) GROUP BY id
 )
 SELECT coalesce(b.id, a.id) AS id, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
     CASE WHEN b.n > 0 AND a.n > 0 THEN concat_ws(',',
@@ -24,4 +21,4 @@ SELECT coalesce(b.id, a.id) AS id, coalesce(b.n, 0) AS rows_before, coalesce(a.n
     END AS changed_columns,
     if(b.n IS NULL, 'inserted', if(a.n IS NULL, 'deleted', 'updated')) AS action
 FROM b FULL JOIN a ON b.id IS NOT DISTINCT FROM a.id
-WHERE changed_columns IS DISTINCT FROM ''
+WHERE b.whole IS DISTINCT FROM a.whole

@@ -1,23 +1,27 @@
 """The streaming jobs, each run over a raw table until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from feedlake.functions import json_text
-from feedlake.operators import change_messages, evolution
+from feedlake.functions import entity_values
+from feedlake.functions.sql import literal
+from feedlake.operators import change_messages, entities, evolution, json_rows
 from feedlake.operators.cdc import INGEST_DATE
 from feedlake.operators.frames import union_all
 from feedlake.plans import loading
 from feedlake.plans.cdc import seed_replica
-from feedlake.plans.evolving import Evolution
+from feedlake.plans.entities import EntityStore
+from feedlake.plans.evolving import Evolution, read_fields
 from feedlake.plans.feed import FeedLoad
 from feedlake.queries import inputs
-from feedlake.queries.cdc import POSITION_RULES
+from feedlake.queries.cdc import POSITION_BUCKETS, POSITION_RULES
 from feedlake.queries.inputs import BUSINESS_DAY, until_caught_up
 from feedlake.sources import text_files
+from feedlake.sources.layout import Buckets
 from feedlake.sources.scripts import load_function
 from feedlake.sources.warehouse import Warehouse
 from feedlake.sources.workspace import new_work_folder
-from feedlake.streaming import archive, cdc, errors, feed, messages
+from feedlake.streaming import archive, cdc, entity_sync, errors, feed, messages, publish
 
 
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +74,8 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         function=load_function(spark, inputs.SCRIPTS, "drop_heartbeats"),
         rules=Evolution(carried=["beacon_id"]),
     ).awaitTermination()
-    fields = evolution.field_columns(table.version().schema, ["event", "visitor_id", "branch"])
-    loaded = table.read().selectExpr("beacon_id", "'loaded' AS outcome", *fields)
+    rows = read_fields(table, ["beacon_id"], ["event", "visitor_id", "branch"])
+    loaded = rows.selectExpr("beacon_id", "'loaded' AS outcome", "* EXCEPT (beacon_id)")
     letters = loading.dead_letter_table(table).read()
     failed = letters.selectExpr(
         "bigint(map_from_entries(attributes).beacon_id) AS beacon_id",
@@ -88,9 +92,9 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages.deduplicate(
         deliveries, ["message_id"], "publish_time", table, until_caught_up(spark)
     ).awaitTermination()
-    names = json_text.field_names(json_text.parse_row("attributes"))
-    attribute_count = f"coalesce(array_size({names}), 0) AS attribute_count"
-    return table.read().selectExpr("message_id", "publish_time", "payload", attribute_count)
+    attribute_count = "coalesce(array_size(map_keys(fields)), 0) AS attribute_count"
+    stored = json_rows.with_fields(table.read(), "attributes")
+    return stored.selectExpr("message_id", "publish_time", "payload", attribute_count)
 
 
 def stream_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,8 @@ def stream_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stream of position changes into a replica that has one row per position."""
-    replica, rejects = inputs.new_table(spark, "positions"), inputs.new_table(spark, "dead_letters")
+    replica = inputs.new_table(spark, "positions", buckets=POSITION_BUCKETS)
+    rejects = inputs.new_table(spark, "dead_letters")
     seed_replica(inputs.read(spark, data_dir, "position_replica"), replica, POSITION_RULES, rejects)
     cdc.merge_changes(
         inputs.stream(spark, data_dir, "position_staging"),
@@ -136,6 +141,39 @@ def stream_cdc_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.read_replicas(job, fields).toDF(*identity, *fields).drop("deleted")
 
 
+def stream_entity_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a retail entity for every position in step with the stream of its changes."""
+    table = inputs.new_table(spark, "entities", buckets=Buckets(entities.KEY, 16))
+    store = EntityStore(table, inputs.read(spark, data_dir, "entity_store"))
+    columns = ("account_id", "stock_symbol", "shares", "avg_price", "status", "memo")
+    entity_sync.sync(
+        inputs.stream(spark, data_dir, "position_staging"),
+        inputs.new_table(spark, "position_log"),
+        store,
+        entity_sync.Conversion("Position", "retail", columns, POSITION_RULES),
+        until_caught_up(spark),
+    ).awaitTermination()
+    shown = {
+        "property_names": entities.PROPERTY_NAMES,
+        "shares": entity_values.property_value("shares", T.LongType(), "integerValue"),
+        "status": entity_values.property_value("status", T.StringType(), "stringValue"),
+        "unindexed_count": entity_values.unindexed_count(),
+    }
+    return entities.flatten(entities.with_document(store.read()), shown)
+
+
+def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the beacons as named files, up to three at a time for every two hours."""
+    beacons = inputs.stream(spark, data_dir, "web_beacons").withColumnRenamed("body", "line")
+    target = publish.Publication(
+        new_work_folder(spark, "published"), suffix=".json", max_shards=3, window="2h"
+    )
+    publish.publish_lines(beacons, target, until_caught_up(spark)).awaitTermination()
+    stamp = f"substr(file_name, {len(target.prefix) + 1}, 15) || 'Z'"
+    start = f"to_timestamp_ltz({stamp}, {literal("yyyyMMdd'T'HHmmssX")}) AS window_start"
+    return text_files.read_lines(spark, target.folder).selectExpr("file_name", start, "line")
+
+
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stream of failures into incidents that five quiet minutes set apart."""
     failures = inputs.stream(spark, data_dir, "failed_envelopes")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedlake.functions import json_text, times
+from feedlake.functions import times
 from feedlake.operators import (
     change_messages,
     conform,
@@ -120,12 +120,13 @@ def table_day_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _routed_beacons(spark: SparkSession, data_dir: str, fixed_dataset: str | None) -> DataFrame:
     routed = json_rows.route(_parsed_beacons(spark, data_dir), *_BEACON_ROUTE, fixed_dataset)
-    rows = dead_letters.quarantine(routed).select(
+    stripped = json_rows.with_remainder(routed, "payload", _BEACON_ROUTE)
+    rows = dead_letters.quarantine(stripped).select(
         "beacon_id",
         "dataset_name",
         "table_name",
         "array_join(sort_array(map_keys(fields)), ',') AS field_names",
-        f"{json_text.without_fields('payload', _BEACON_ROUTE)} AS row_json",
+        "remainder AS row_json",
     )
     table = inputs.new_table(spark, "routed")
     loading.load(rows, table)
@@ -185,9 +186,18 @@ def table_evolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _beacons_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    beacons = json_rows.with_document(inputs.read_spread(spark, data_dir, "web_beacons"), "body")
+    minute = f"{times.floor_time('received_at', times.MICROS_PER_MINUTE)} AS minute_start"
+    return beacons.where("document IS NOT NULL").selectExpr("beacon_id", "body", minute)
+
+
 def combine_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each minute's readable beacons into one batch for bulk delivery."""
-    beacons = json_rows.with_document(inputs.read_spread(spark, data_dir, "web_beacons"), "body")
-    minute = times.floor_time("received_at", times.MICROS_PER_MINUTE)
-    timed = beacons.where("document IS NOT NULL").selectExpr("body", f"{minute} AS minute_start")
-    return json_rows.combine_lines(timed, "body", by=["minute_start"])
+    return json_rows.combine_lines(_beacons_by_minute(spark, data_dir), "body", ["minute_start"])
+
+
+def combine_json_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each minute's readable beacons into batches of a bounded size, however busy it was."""
+    timed = _beacons_by_minute(spark, data_dir)
+    return json_rows.combine_in_parts(timed, "body", "beacon_id", ["minute_start"])

@@ -35,10 +35,15 @@ def start_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    recommend(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def recommend(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings on which the session has no opinion."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -47,6 +47,19 @@ class FileSystem:
         entries = storage.globStatus(location) or []
         return sorted(entry.getPath().toString() for entry in entries if entry.isFile())
 
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file its name in one step, unless an earlier attempt has done so.
+
+        A file of another length under that name is an error. It is never replaced.
+        """
+        storage, location = self._locate(path)
+        source = self._new_path(draft)
+        if storage.exists(location):
+            if storage.getFileStatus(location).getLen() != storage.getFileStatus(source).getLen():
+                raise FileExistsError(path)
+        elif not storage.rename(source, location):
+            raise OSError(f"Could not move {draft} to {path}")
+
     def read_text(self, path: str) -> str:
         """The contents of a UTF-8 file."""
         storage, location = self._locate(path)

@@ -11,18 +11,22 @@ Nothing is overwritten or deleted, so a job may read the table that it replaces.
 writer at a time.
 """
 
+import dataclasses
 import json
 import logging
+import posixpath
 import uuid
-from collections.abc import Callable, Container, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Container, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedlake.functions.sql import identifier
-from feedlake.operators.frames import FAILURE, Split
+from feedlake.functions.sql import Sql, aliased, identifier
+from feedlake.operators.frames import FAILURE, Split, union_all, with_columns
 from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.layout import BUCKET, PACK, PACK_TYPE, Buckets, unpacked
 
 _log = logging.getLogger(__name__)
 
@@ -51,6 +55,15 @@ class Version:
     name: Sequence[str] = ()
     folders: Sequence[str] = ()
     batches: dict[str, list[int]] = field(default_factory=dict)
+    buckets: Buckets | None = None
+    packed: dict[str, bool] = field(default_factory=dict)
+    """The columns that some files hold in their pack, and for each whether all files do."""
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The columns that the files and their folders have."""
+        plain = T.StructType([column for column in self.schema if not self.packed.get(column.name)])
+        return plain.add(PACK, PACK_TYPE) if self.packed else plain
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written."""
@@ -66,12 +79,14 @@ class Load:
     folders: Sequence[str]
     schema: T.StructType
     failed: DataFrame | None = None
+    packed: Collection[str] = frozenset()
 
 
 class Table:
     """A table in a folder. Its first write creates it, with ``partition_by`` and ``name``.
 
-    A partition's value is a folder's name, so it should be a day, an integer or a plain word.
+    A partition's value is a folder's name, so it should be a day, an integer or a plain word. With
+    ``buckets`` the table derives its partitions from the rows' keys instead, unseen by readers.
     """
 
     def __init__(
@@ -80,11 +95,13 @@ class Table:
         path: str,
         partition_by: str | None = None,
         name: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark)
-        self._seen = Version(partition_by=partition_by, name=name)
+        partition_by = BUCKET if buckets else partition_by
+        self._seen = Version(partition_by=partition_by, name=name, buckets=buckets)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -99,24 +116,55 @@ class Table:
                 step //= 2
         if number > self._seen.number:
             stored = json.loads(self._files.read_text(self._version_file(number)))
-            self._seen = Version(**stored | {"schema": T.StructType.fromJson(stored["schema"])})
+            stored["schema"] = T.StructType.fromJson(stored["schema"])
+            stored["buckets"] = stored.get("buckets") and Buckets(*stored["buckets"])
+            self._seen = Version(**stored)
         return self._seen
 
     def exists(self) -> bool:
         """Whether anything, if only a schema, has been written."""
         return self.version().number > 0
 
-    def read(self) -> DataFrame:
-        """The current rows. Rows that are older than a column read NULL in it."""
+    def read(
+        self,
+        columns: Container[str] | None = None,
+        partitions: Container[str | None] | None = None,
+    ) -> DataFrame:
+        """The current rows, or only some of their columns, or those of some partitions.
+
+        Rows that are older than a column read NULL in it.
+        """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        reader = self.spark.read.schema(version.schema)
-        folders = [f"{self.path}/{folder}" for folder in version.folders]
-        if not (version.partition_by and folders):
-            return reader.parquet(*folders)
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
-        return rows.selectExpr(*map(identifier, version.schema.names))
+
+        def value(column: T.StructField) -> Sql:
+            own = identifier(column.name)
+            if column.name not in version.packed:
+                return own
+            packed = unpacked(column)
+            return packed if version.packed[column.name] else f"coalesce({own}, {packed})"
+
+        rows = scan(self.spark, self.locations(partitions), version.stored_schema)
+        wanted = [column for column in version.schema if columns is None or column.name in columns]
+        if rows.columns == [column.name for column in wanted]:
+            return rows
+        return rows.selectExpr(*aliased({column.name: value(column) for column in wanted}))
+
+    def locations(self, partitions: Container[str | None] | None = None) -> list[str]:
+        """The folders with the current rows, or with those of some partitions."""
+        folders = self.version().folders
+        if partitions is not None:
+            folders = self._folders_without(lambda value: value not in partitions)
+        scheme, slashes, path = self.path.rpartition("://")
+        return [scheme + slashes + posixpath.normpath(f"{path}/{folder}") for folder in folders]
+
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions of this table in which ``rows`` would lie."""
+        version = self.version()
+        value = version.buckets.of(version.schema) if version.buckets else None
+        values = rows.selectExpr(f"string({value or identifier(version.partition_by)})")
+        return {text for (text,) in values.distinct().collect()}
 
     def create(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -133,18 +181,21 @@ class Table:
         if not self.version().has(batch):
             self.commit(self.write(rows), replace=True, batch=batch)
 
-    def write(self, rows: DataFrame | Split, schema: T.StructType | None = None) -> Load:
-        """Write rows for a later :meth:`commit`. Failed rows are set aside in the same pass."""
+    def write(
+        self, rows: DataFrame | Split, schema: T.StructType | None = None, order: Sequence[str] = ()
+    ) -> Load:
+        """Write rows for a later :meth:`commit`. Failed rows are set aside in the same pass.
+
+        Each file is sorted by the columns of ``order``.
+        """
         load = f"data/_load=x{uuid.uuid4().hex}"
         loaded = f"{load}/_status=loaded"
-        partitions = [column] if (column := self.version().partition_by) else []
         if isinstance(rows, DataFrame):
-            rows.write.partitionBy(partitions).parquet(f"{self.path}/{loaded}")
+            self._write_files(rows, loaded, [], order)
             return Load([loaded], rows.schema if schema is None else schema)
 
-        status = f"if({FAILURE} IS NULL, 'loaded', 'failed') AS _status"
-        tagged = rows.rows.selectExpr("*", status)
-        tagged.write.partitionBy("_status", *partitions).parquet(f"{self.path}/{load}")
+        tagged = rows.rows.selectExpr("*", f"if({FAILURE} IS NULL, 'loaded', 'failed') AS _status")
+        self._write_files(tagged, load, ["_status"], order)
         written = self._files.names(f"{self.path}/{load}")
         failed = None
         if "_status=failed" in written:
@@ -154,23 +205,57 @@ class Table:
         folders = [loaded] if "_status=loaded" in written else []
         return Load(folders, rows.good.schema if schema is None else schema, failed)
 
-    def commit(self, load: Load, *, replace: bool = False, batch: Batch | None = None) -> None:
-        """Make a load visible in one step, beside the current rows or instead of them."""
+    def _write_files(
+        self, rows: DataFrame, folder: str, by: list[str], order: Sequence[str]
+    ) -> None:
+        version = self.version()
+        by = [*by, version.partition_by] if version.partition_by else by
+        if version.buckets:
+            # Without regrouping, every task would write a small file into every bucket.
+            rows = with_columns(rows, {BUCKET: version.buckets.of(rows.schema)})
+            rows = rows.hint("rebalance", BUCKET)
+        if order:
+            rows = rows.sortWithinPartitions(*map(identifier, [*by, *order]))
+        rows.write.partitionBy(by).parquet(f"{self.path}/{folder}")
+
+    def commit(
+        self,
+        load: Load,
+        *,
+        replace: bool | Container[str | None] = False,
+        batch: Batch | None = None,
+    ) -> None:
+        """Make a load visible in one step, beside the current rows or instead of them.
+
+        ``replace`` may also hold the values of the only partitions that the load replaces.
+        """
+        if isinstance(replace, bool):
+            self._commit(load, None if replace else self.version().folders, batch)
+        else:
+            self._commit(load, self._folders_without(lambda value: value in replace), batch)
+
+    def _commit(self, load: Load, kept: Sequence[str] | None, batch: Batch | None = None) -> None:
+        """Add a load to the ``kept`` folders. With None, even the columns start afresh."""
         old = self.version()
         if old.has(batch):
             return
-        if not replace and _columns(load.schema)[: len(old.schema)] != _columns(old.schema):
+        if kept is not None and _columns(load.schema)[: len(old.schema)] != _columns(old.schema):
             raise ValueError(
                 f"Rows of {load.schema.simpleString()} would change the columns of {self.path}, "
                 f"{old.schema.simpleString()}"
             )
-        new = Version(
+        packed = dict.fromkeys(load.packed, True)
+        if kept:
+            plain = set(old.stored_schema.names)
+            packed = {name: not load.folders for name in old.packed} | packed
+            packed = {name: everywhere and name not in plain for name, everywhere in packed.items()}
+        new = dataclasses.replace(
+            old,
             number=old.number + 1,
             schema=load.schema,
-            partition_by=old.partition_by,
-            name=old.name,
-            folders=[*(() if replace else old.folders), *load.folders],
+            folders=[*(kept or ()), *load.folders],
             batches=old.batches | ({batch.writer: [batch.number, batch.part]} if batch else {}),
+            packed={name: packed[name] for name in load.schema.names if name in packed},
         )
         text = json.dumps(vars(new) | {"schema": new.schema.jsonValue()})
         self._files.create_text(self._version_file(new.number), text)
@@ -202,21 +287,26 @@ class Table:
         """Take partitions out of the table by their value's text, without rewriting any row."""
         version, kept = self.version(), self._folders_without(is_dropped)
         if kept != list(version.folders):
-            self.commit(Load(kept, version.schema), replace=True)
+            self._commit(Load([], version.schema), kept)
 
     def replace_partitions(
         self, values: Container[str | None], rows: DataFrame, batch: Batch | None = None
     ) -> None:
         """Put ``rows`` in place of the partitions with these values, and leave all others."""
         if not self.version().has(batch):
-            kept = self._folders_without(lambda value: value in values)
-            load = Load([*kept, *self.write(rows).folders], self.version().schema)
-            self.commit(load, replace=True, batch=batch)
+            self.commit(self.write(rows, self.version().schema), replace=values, batch=batch)
+
+    def clear(self) -> None:
+        """Take all rows out of the table, if it exists, and keep its columns."""
+        if self.exists():
+            self._commit(Load([], self.version().schema), [])
 
     def compact(self) -> None:
-        """Rewrite many small loads, as a stream leaves them, into files of a good size."""
-        column = self.version().partition_by
-        self.replace(self.read().hint("rebalance", *([column] if column else [])))
+        """Rewrite many small loads into files of a good size, with no column left packed."""
+        version = self.version()
+        by = [version.partition_by] if version.partition_by else []
+        rows = self.read() if version.buckets else self.read().hint("rebalance", *by)
+        self.commit(self.write(rows, version.schema), replace=True)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for the storage's owner to reclaim."""
@@ -232,5 +322,18 @@ class Table:
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
 
+def scan(spark: SparkSession, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The rows in folders of loads, with the values that the folders' names stand for."""
+    by_root = defaultdict(list)
+    for folder in folders:
+        by_root[folder.rpartition("/_load=")[0]].append(folder)
+    scans = [
+        spark.read.schema(schema).option("basePath", root).parquet(*own)
+        for root, own in by_root.items()
+    ]
+    rows = union_all(scans or [spark.read.schema(schema).parquet()])
+    return rows.drop(*set(rows.columns) - set(schema.names))
+
+
 def _columns(schema: T.StructType) -> list[str]:
     return [column.simpleString() for column in schema]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.sql import Sql
+from feedlake.sources.file_streams import file_stream
 from feedlake.sources.parallelism import spread
 
 _LINE_COLUMNS = (
@@ -25,10 +26,7 @@ def stream_lines(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_lines` as a stream that picks up new files as they appear."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(pattern).selectExpr(*_LINE_COLUMNS)
+    return file_stream(spark, files_per_batch).text(pattern).selectExpr(*_LINE_COLUMNS)
 
 
 def write_lines(rows: DataFrame, line: Sql, folder: str, *, shards: int | None = None) -> None:

@@ -1,15 +1,44 @@
-"""Many tables under one folder, addressed by dataset and table name."""
+"""Many tables under one folder, addressed by dataset and table name.
+
+One job can write to all of them, and one scan can read them all. Such a load lies beside the
+tables, with a folder for each, and their version files point at it::
+
+    <root>/_shared/_load=<id>/_slot=<digest of the table's name>/[<partition>/]part-*.parquet
+"""
 
 import hashlib
 import re
+import uuid
+from collections.abc import Container, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from feedlake.functions.column_types import field_name
+from feedlake.functions.sql import Sql, identifier, literal
+from feedlake.operators.frames import union_all
+from feedlake.session import run_together
 from feedlake.sources.filesystem import FileSystem
-from feedlake.sources.table import Table
+from feedlake.sources.layout import PACK, PACK_TYPE, Buckets, pack_of
+from feedlake.sources.table import Load, Table, scan
 
+SLOT = "_slot"
+_SHARED = "_shared"
 _PLAIN_NAME = re.compile(r"[a-z0-9][a-z0-9_-]{0,63}")
 
+Name = tuple[str, str]
+
+
+def slot_of(dataset: str, table: str) -> str:
+    """The text that stands for a table among the rows of many."""
+    return "x" + hashlib.sha256(f"{len(dataset)}:{dataset}{table}".encode()).hexdigest()[:32]
+
+
+def slot_sql(dataset: Sql, table: Sql) -> Sql:
+    """:func:`slot_of` for names in columns."""
+    return f"'x' || left(sha2(concat(length({dataset}), ':', {dataset}, {table}), 256), 32)"
+
 
 class Warehouse:
     """Tables at ``<root>/<dataset>/<table>``. Names come from data, and compare exactly."""
@@ -18,21 +47,90 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, dataset: str, name: str, partition_by: str | None = None) -> Table:
+    def table(
+        self,
+        dataset: str,
+        name: str,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+    ) -> Table:
         """The table of that name, which need not exist yet."""
         path = f"{self.root}/{_folder_name(dataset)}/{_folder_name(name)}"
-        return Table(self.spark, path, partition_by, name=[dataset, name])
+        return Table(self.spark, path, partition_by, [dataset, name], buckets)
 
-    def tables(self) -> dict[tuple[str, ...], Table]:
+    def tables(self) -> dict[Name, Table]:
         """The tables that exist, by dataset and table name."""
         files = FileSystem(self.spark)
         found = (
             Table(self.spark, f"{self.root}/{dataset}/{name}")
             for dataset in files.names(self.root)
+            if dataset != _SHARED
             for name in files.names(f"{self.root}/{dataset}")
         )
         return {tuple(table.version().name): table for table in found if table.exists()}
 
+    def write_together(
+        self,
+        rows: DataFrame,
+        schemas: Mapping[Name, T.StructType],
+        partition_by: str | None,
+        order: Sequence[str] = (),
+    ) -> dict[Name, Load]:
+        """Write the rows of many tables in one job, and return each table's load to commit.
+
+        The rows have a ``_slot``, the columns that all tables share, and all other fields in their
+        pack. Adaptive execution splits a large table over as many tasks as it needs.
+        """
+        load = f"{_SHARED}/_load=x{uuid.uuid4().hex}"
+        by = [SLOT, partition_by] if partition_by else [SLOT]
+        grouped = rows.hint("rebalance", *by).sortWithinPartitions(*by, *order)
+        grouped.write.partitionBy(by).parquet(f"{self.root}/{load}")
+        written, plain = set(FileSystem(self.spark).names(f"{self.root}/{load}")), set(rows.columns)
+        loads = {}
+        for name, schema in schemas.items():
+            folders = [f"../../{load}/{own}" for own in {f"{SLOT}={slot_of(*name)}"} & written]
+            fields = {column.name for column in schema if field_name(column) is not None}
+            loads[name] = Load(folders, schema, packed=fields - plain)
+        return loads
+
+    def unused_folders(self) -> list[str]:
+        """Shared loads that no table reads any more, for the storage's owner to reclaim."""
+        folders = (folder for table in self.tables().values() for folder in table.version().folders)
+        used = {part for folder in folders for part in folder.split("/")}
+        loads = FileSystem(self.spark).names(f"{self.root}/{_SHARED}")
+        return [f"{self.root}/{_SHARED}/{load}" for load in loads if load not in used]
+
+
+def read_together(
+    spark: SparkSession,
+    tables: Mapping[Name, Table],
+    plain: T.StructType,
+    partitions: Mapping[Name, Container[str | None]] | None = None,
+) -> DataFrame:
+    """The rows of many tables, or of some partitions of each, as they are written together.
+
+    ``plain`` has the columns that the shared loads hold outside their pack. All of these loads are
+    read in one scan. Only a table with files of its own, as compaction leaves them, needs another.
+    """
+    shape = T.StructType([*plain]).add(PACK, PACK_TYPE).add(SLOT, T.StringType())
+    shared, scans = [], []
+    for name, table in tables.items():
+        own = []
+        for folder in table.locations(partitions and partitions[name]):
+            (shared if f"/{SLOT}=" in folder else own).append(folder)
+        if own:
+            scans.append(partial(_packed_rows, table, own, plain, slot_of(*name)))
+    return union_all([scan(spark, shared, shape), *run_together(spark, scans)])
+
+
+def _packed_rows(table: Table, folders: list[str], plain: T.StructType, slot: str) -> DataFrame:
+    stored, apart = table.version().stored_schema, {*plain.names, PACK}
+    pack = pack_of(own for own in stored if own.name not in apart and field_name(own) is not None)
+    if PACK in stored.names:
+        pack = f"map_concat({pack}, coalesce({PACK}, map()))"
+    columns = (*map(identifier, plain.names), f"{pack} AS {PACK}", f"{literal(slot)} AS {SLOT}")
+    return scan(table.spark, folders, stored).selectExpr(*columns)
+
 
 def _folder_name(name: str) -> str:
     """The name itself if any file system can hold it, else a readable part of it and a digest."""

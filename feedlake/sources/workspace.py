@@ -32,9 +32,12 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new work folder that is made on entering the block and removed on leaving it."""
-    path = new_work_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, inside: str | None = None) -> Iterator[str]:
+    """A new work folder that is made on entering the block and removed on leaving it.
+
+    It lies in the shared folder, or hidden ``inside`` another one that files are to be moved to.
+    """
+    path = f"{inside}/_{purpose}-{uuid.uuid4().hex}" if inside else new_work_folder(spark, purpose)
     folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     storage.mkdirs(folder)

@@ -1,42 +1,45 @@
 """Keeping replicas current from a stream of changes.
 
 Each batch is appended to staging first. Every replica that it touches is then merged once, from
-all retained changes of the touched keys, so the order in which changes arrive does not matter.
+all retained changes of the touched keys, so the order in which changes arrive does not matter. A
+replica lies in buckets of its keys, and a batch rewrites only the buckets that it touches.
 """
 
 import dataclasses
 import datetime
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions import conversions
 from feedlake.functions.column_types import field_name, spark_type
-from feedlake.functions.sql import first_case, identifier, literal
+from feedlake.functions.sql import aliased, first_case, identifier, literal
 from feedlake.functions.templates import fill_template
 from feedlake.functions.user_code import TextFunction
 from feedlake.operators import cdc, dead_letters, envelopes, evolution, json_rows, user_functions
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
 from feedlake.operators.change_messages import SCHEMA_FIELD, TABLE_FIELD
 from feedlake.operators.conform import missing_value
-from feedlake.operators.frames import collect_at_most, union_all, with_columns
+from feedlake.operators.envelopes import HAS_FAILED
+from feedlake.operators.frames import with_columns
 from feedlake.operators.skew import join_lookup
-from feedlake.plans import evolving, loading
-from feedlake.plans.cdc import merge_into
+from feedlake.plans import evolving
+from feedlake.plans.cdc import KEY_GROUP, merge_batch
 from feedlake.session import run_together
+from feedlake.sources.layout import BUCKET, PACK, Buckets
 from feedlake.sources.table import Batch, Table
-from feedlake.sources.warehouse import Warehouse
+from feedlake.sources.warehouse import SLOT, Name, Warehouse, read_together, slot_sql
 from feedlake.streaming import batches
 from feedlake.streaming.batches import Schedule
 
 MESSAGE_ID = "_message_id"
 _REPLICA = ("_replica_dataset", "_replica_table")
-MAX_MERGES_PER_BATCH = 100_000
 
 
 def merge_changes(
@@ -49,7 +52,7 @@ def merge_changes(
     as_of: datetime.date | None = None,
     dead_letter_table: Table | None = None,
 ) -> StreamingQuery:
-    """Merge a stream of typed changes into an existing replica.
+    """Merge a stream of typed changes into an existing replica, best one with ``buckets``.
 
     A change without a key, a time or a delete flag has no place in any order, and would make the
     result depend on the batches. It becomes a dead letter.
@@ -58,20 +61,12 @@ def merge_changes(
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
         checked = dead_letters.quarantine_records(arrived, unusable)
-        loading.load(checked, staging, dead_letters=dead_letter_table, batch=batch)
-        news = cdc.retained(checked.good, rules, as_of)
-        if not news.isEmpty():
-            touched = _of_touched_keys(staging.read(), news, rules)
-            merge_into(replica, touched, rules, as_of, batch=batch)
+        options = {"dead_letter_table": dead_letter_table, "batch": batch}
+        merge_batch(replica, staging, checked, rules, as_of, **options)
 
     return batches.for_each_batch(changes, merge, schedule)
 
 
-def _of_touched_keys(staged: DataFrame, news: DataFrame, rules: MergeRules) -> DataFrame:
-    keys = news.selectExpr(*map(identifier, rules.keys)).distinct()
-    return join_lookup(staged, keys, rules.keys, "left_semi")
-
-
 @dataclass(frozen=True)
 class Replication:
     """Where the tables of a replicated database go. The name templates may use any field."""
@@ -87,6 +82,13 @@ class Replication:
     function: TextFunction | None = None
     """Rewrites or drops each payload before it is parsed."""
     as_of: datetime.date | None = None
+    bucket_count: int = 16
+    """Buckets per replica, which is fixed for good. Aim at a few gigabytes in the largest one."""
+
+    @property
+    def buckets(self) -> Buckets:
+        """How each replica's rows are dealt out."""
+        return Buckets(list(self.rules.keys), self.bucket_count)
 
     @property
     def staging(self) -> Warehouse:
@@ -135,41 +137,28 @@ def replicate(wrapped: DataFrame, job: Replication, schedule: Schedule) -> Strea
 def read_replicas(job: Replication, fields: Sequence[str]) -> DataFrame:
     """The rows of all replicas: the columns that each starts with, then the texts of ``fields``."""
     first = job.new_replica_schema
-    no_rows = job.warehouse.spark.read.schema(first).parquet()
-    replicas = [(each.read(), each.version().schema) for each in job.replicas.tables().values()]
-    return union_all(
-        [
-            rows.selectExpr(*map(identifier, first.names), *evolution.field_columns(schema, fields))
-            for rows, schema in replicas or [(no_rows, first)]
-        ]
-    )
-
-
-@dataclass(frozen=True)
-class _Source:
-    """A staging table, and the envelopes that the current batch has added to it."""
-
-    log: Table
-    news: DataFrame
+    rows = read_together(job.warehouse.spark, job.replicas.tables(), first)
+    texts = {name: f"try_element_at({PACK}, {literal(name)})" for name in fields}
+    return rows.selectExpr(*map(identifier, first.names), *aliased(texts))
 
 
 def _replicate_batch(job: Replication, arrived: DataFrame, batch: Batch) -> None:
     layout = evolving.Evolution(
-        first_columns=job.required_fields, carried=[MESSAGE_ID, *_REPLICA], by_day=True
+        first_columns=job.required_fields,
+        carried=[MESSAGE_ID, *_REPLICA, KEY_GROUP],
+        by_day=True,
+        order=[KEY_GROUP],
     )
-    staging_for = partial(job.staging.table, partition_by=INGEST_DATE)
     with evolving.spool(_route_changes(job, arrived), layout) as spooled:
-        logs = evolving.append_spool(spooled, staging_for, job.dead_letters, layout, batch)
-        sources = {
-            each.name: _Source(logs[each.name], spooled.read(each)) for each in spooled.destinations
-        }
-        retained = cdc.retained(spooled.routed, job.rules, job.as_of)
-        requests = retained.select("dataset_name", "table_name", *_REPLICA).distinct()
-        feeding = defaultdict(list)
-        for request in collect_at_most(requests, MAX_MERGES_PER_BATCH, "changed tables"):
-            feeding[request[2:]].append(sources[request[:2]])
-        merges = [partial(_merge_replica, job, *each, batch) for each in feeding.items()]
-        run_together(arrived.sparkSession, merges)
+        logs = evolving.append_spool(spooled, job.staging, job.dead_letters, layout, batch)
+        news = cdc.retained(spooled.rows.where(f"NOT {HAS_FAILED}"), job.rules, job.as_of)
+        requests = news.select("dataset_name", "table_name", *_REPLICA, KEY_GROUP).distinct()
+        sources, touched = defaultdict(dict), defaultdict(set)
+        for request in requests.collect():
+            sources[request[2:4]][request[:2]] = logs[request[:2]]
+            touched[request[2:4]].add(str(request[KEY_GROUP]))
+        if touched:
+            _merge_replicas(job, news, sources, touched, batch)
 
 
 def _required_values(job: Replication) -> dict[str, str]:
@@ -193,34 +182,50 @@ def _route_changes(job: Replication, arrived: DataFrame) -> DataFrame:
     filled = (fill_template(template, json_rows.field) for template in templates)
     names = dict(zip(("dataset_name", "table_name", *_REPLICA), filled, strict=True))
     usable = envelopes.reject(json_rows.parse(arrived), unusable)
-    return with_columns(usable, names | {MESSAGE_ID: "bigint(message_id)"})
+    bucket = job.buckets.of(job.required_fields, _required_values(job).get)
+    return with_columns(usable, names | {MESSAGE_ID: "bigint(message_id)", KEY_GROUP: bucket})
 
 
-def _merge_replica(
-    job: Replication, name: tuple[str, str], sources: Sequence[_Source], batch: Batch
+def _merge_replicas(
+    job: Replication,
+    news: DataFrame,
+    sources: Mapping[Name, Mapping[Name, Table]],
+    touched: Mapping[Name, set[str]],
+    batch: Batch,
 ) -> None:
-    """Give a replica the columns of its staging tables, and merge the keys that have news."""
-    replica, rules = job.replicas.table(*name), job.merge_rules
-    stored = replica.version()
-    if stored.has(batch):
-        return
-    fields = {field_name(column) for each in sources for column in each.log.version().schema}
-    start = stored.schema or job.new_replica_schema
-    schema = evolution.extend_schema(start, dict.fromkeys(fields - {None}))
-    is_own = " AND ".join(
-        f"{column} = {literal(part)}" for column, part in zip(_REPLICA, name, strict=True)
+    """Merge the ``touched`` buckets of all replicas in one job, from their staging tables."""
+    spark, first = news.sparkSession, job.new_replica_schema
+    replicas = {name: job.replicas.table(*name, buckets=job.buckets) for name in touched}
+    schemas = {name: _grown_schema(job, replicas[name], sources[name]) for name in touched}
+    rules = dataclasses.replace(job.merge_rules, keys=[*job.merge_rules.keys, SLOT])
+    own_slot = {SLOT: slot_sql(*_REPLICA)}
+
+    logs = {name: log for own in sources.values() for name, log in own.items()}
+    carried = news.select(*_REPLICA, KEY_GROUP, INGEST_DATE).schema
+    staged = read_together(spark, logs, T.StructType([*first, *carried]))
+    nearby = staged.where(F.col(KEY_GROUP).isin(sorted(map(int, set().union(*touched.values())))))
+    changes = with_columns(cdc.retained(nearby, rules, job.as_of), own_slot).drop(*carried.names)
+    keys = with_columns(news, _required_values(job) | own_slot).select(*map(identifier, rules.keys))
+    changes = join_lookup(changes, keys.distinct(), rules.keys, "left_semi")
+
+    if any(replica.exists() for replica in replicas.values()):
+        merged = cdc.apply_changes(read_together(spark, replicas, first, touched), changes, rules)
+    else:
+        merged = cdc.latest(changes, rules).where(f"NOT {identifier(rules.deleted_column)}")
+    bucketed = with_columns(merged, {BUCKET: job.buckets.of(first)})
+    loads = job.replicas.write_together(bucketed, schemas, BUCKET)
+    commits = (
+        partial(replicas[name].commit, load, replace=touched[name], batch=batch)
+        for name, load in loads.items()
     )
+    run_together(spark, commits)
 
-    def retained_in(log: Table) -> DataFrame:
-        own = cdc.retained(log.read(), rules, job.as_of).where(is_own)
-        return evolution.read_as(own, log.version().schema, schema)
 
-    changes = union_all([retained_in(source.log) for source in sources])
-    if stored.number:
-        news = union_all([source.news for source in sources]).where(is_own)
-        touched = _of_touched_keys(changes, with_columns(news, _required_values(job)), rules)
-        rows = evolution.read_as(replica.read(), stored.schema, schema)
-        merged = cdc.apply_changes(rows, touched, rules)
-    else:
-        merged = cdc.latest(changes, rules).where(f"NOT {identifier(rules.deleted_column)}")
-    replica.commit(replica.write(merged, schema), replace=True, batch=batch)
+def _grown_schema(job: Replication, replica: Table, logs: Mapping[Name, Table]) -> T.StructType:
+    """A replica's schema, with a column for every field of its staging tables."""
+    stored = replica.version()
+    if stored.buckets != job.buckets:
+        raise ValueError(f"{replica.path} was created with {stored.buckets}, not {job.buckets}")
+    fields = {field_name(column) for log in logs.values() for column in log.version().schema}
+    start = stored.schema or job.new_replica_schema
+    return evolution.extend_schema(start, dict.fromkeys(fields - {None}))

@@ -29,14 +29,21 @@ def spark():
     session.stop()
 
 
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        advice = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(advice, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

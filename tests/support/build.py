@@ -56,11 +56,14 @@ def plan_of(rows, mode="simple"):
 @contextlib.contextmanager
 def settings(spark, changed):
     """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -219,11 +219,20 @@ def _position_staging(chance):
     return [(change_id, *_position(chance), chance.choice(days)) for change_id in range(400)]
 
 
+def _position_batch(chance):
+    return [(1000 + change_id, *rest) for change_id, *rest in _position_staging(chance)[:60]]
+
+
 def _position_replica(chance):
     rows = [_position(chance) for _ in range(90)]
     return rows + rows[:5]
 
 
+def _position_snapshot(chance):
+    shared = _position_replica(random.Random("position_replica"))[3:70]
+    return shared + [_position(chance) for _ in range(20)]
+
+
 _NAMESPACES = ["retail", "", "pro"]
 
 
@@ -393,7 +402,9 @@ _BUILDERS = {
     "feed_codes": _feed_codes,
     "change_messages": _change_messages,
     "position_staging": _position_staging,
+    "position_batch": _position_batch,
     "position_replica": _position_replica,
+    "position_snapshot": _position_snapshot,
     "web_beacons": _web_beacons,
     "entity_store": _entity_store,
     "entity_lines": _entity_lines,

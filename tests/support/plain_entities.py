@@ -304,6 +304,27 @@ def entity_migrate(read):
     return [_listing(key, values) | _created(values) for key, values in store.items()]
 
 
+def stream_entity_sync(read):
+    def rank(change):
+        return change["_metadata_timestamp"], not change["_metadata_deleted"], change["change_id"]
+
+    needed, store = ("id", "_metadata_timestamp", "_metadata_deleted"), _store(read)
+    usable = (own for own in read("position_staging") if None not in map(own.get, needed))
+    for change in sorted(usable, key=rank):
+        key = ("retail", (("Position", "name", str(change["id"])),))
+        columns = "account_id stock_symbol shares avg_price status memo".split()
+        store[key] = {name: _tagged(name, change[name]) for name in columns}
+        if change["_metadata_deleted"]:
+            del store[key]
+    for key, values in store.items():
+        marks = [own.get("excludeFromIndexes") for own in values.values() if isinstance(own, dict)]
+        yield _listing(key, values) | {
+            "shares": _typed(values, "shares", "INT64", "integerValue"),
+            "status": _typed(values, "status", "STRING", "stringValue"),
+            "unindexed_count": sum(mark is True for mark in marks),
+        }
+
+
 def entity_export(read):
     for key, values in _store(read).items():
         shares = _typed(values, "shares", "INT64", "integerValue")

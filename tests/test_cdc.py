@@ -6,10 +6,18 @@ import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from feedlake.operators import cdc
+from feedlake.operators import cdc, cdc_reports
 from feedlake.operators.cdc import INGEST_DATE, MergeRules
 from feedlake.plans import loading
-from feedlake.plans.cdc import backfill, expire_staging, merge_into, seed_replica
+from feedlake.plans.cdc import (
+    backfill,
+    expire_staging,
+    merge_batch,
+    merge_into,
+    seed_replica,
+    staged_for,
+)
+from feedlake.sources.layout import Buckets
 from feedlake.sources.table import Table
 from tests.support.build import DAY, at, frame, plan_of
 from tests.support.compare import tuples_of, values_of
@@ -106,6 +114,30 @@ def test_a_merge_rewrites_only_the_partitions_that_have_changes(spark, tmp_path,
     assert kept and kept == {path for path in before if "id_range=2" in path}
 
 
+def test_a_batch_of_one_key_rewrites_one_bucket_and_prunes_staging(spark, tmp_path, rows, staging):
+    table = Table(spark, str(tmp_path / "buckets"), buckets=Buckets(["ID"], 4))
+    log = Table(spark, str(tmp_path / "log"), partition_by=INGEST_DATE)
+    table.replace(rows)
+    merge_batch(table, log, staging, as_of=DAY)
+    before = set(table.read().inputFiles())
+    deleted = list(CASES).index("delete")
+    late = frame(spark, f"{ROW}, {INGEST_DATE} DATE", [(deleted, *change("late", 15))])
+    merge_batch(Table(spark, table.path), log, late, as_of=DAY)
+    assert contents(table.read()) == EXPECTED and table.read().columns == rows.columns
+    replaced = before - set(table.read().inputFiles())
+    assert replaced == {path for path in before if f"_bucket={deleted}/" in path} < before
+    pushed = plan_of(staged_for(log, late, MergeRules()), "formatted")
+    assert f"EqualTo(_key_group,{deleted})" in pushed
+
+
+def test_rows_of_a_key_that_trade_values_are_a_difference(spark):
+    before, after = (
+        frame(spark, "id INT, n INT, status STRING", [(1, 10, one), (1, 20, other), (2, 5, "")])
+        for one, other in (("open", "closed"), ("closed", "open"))
+    )
+    assert tuples_of(cdc_reports.differences(before, after, ["id"])) == [(1, 2, 2, "", "updated")]
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_day(replica, staging):
     first_day = DAY - datetime.timedelta(days=2)
     with pytest.raises(PySparkException, match="stopped"):

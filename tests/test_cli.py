@@ -39,6 +39,7 @@ def written_lines(folder):
 def test_the_package_runs_as_a_program(tmp_path, stored):
     files = write_text(tmp_path / "feed.csv", [ADD, "A,cut"])
     arguments = ["--input", files, "--output", tmp_path / "book", "--trading-date", "2013-04-03"]
+    arguments.append("--no-descriptions")
     command = [sys.executable, "-m", "feedlake", "--master", "local[2]", "load-feed", *arguments]
     subprocess.run(command, cwd=Path(feedlake.__file__).parents[1], check=True, timeout=300)
     assert (stored("book").count(), stored("book_error_records").count()) == (1, 1)
@@ -56,6 +57,15 @@ def test_feed_files_are_loaded_once_by_a_stream_and_again_by_an_append(run, stor
     assert described == [("Buy", "2014-01-02 00:00:00")] * 4
 
 
+def test_a_day_is_closed_only_with_codes_or_without_descriptions(run, stored, tmp_path):
+    write_text(tmp_path / "feed.csv", [ADD])
+    close = "close-day --input @/feed.csv --output @/day --trading-date 2013-04-03"
+    with pytest.raises(SystemExit, match="--codes"):
+        run(close)
+    run(f"{close} --no-descriptions")
+    assert values_of(stored("day/open_orders"), "shares") == [100]
+
+
 def test_json_commands(spark, run, stored, tmp_path):
     write_text(tmp_path / "in/a.json", ['{"to":"x","n":"1"}', '{"to":"y","n":2,"m":3}', "{"])
     write_text(tmp_path / "schema.json", ['[{"name":"n","type":"INTEGER"}]'])
@@ -83,6 +93,8 @@ def test_text_commands(run, tmp_path):
     run("archive --input @/in --output @/archive --checkpoint @/progress --shards 0")
     outputs = [written_lines(tmp_path / name) for name in ("upper", "words", "archive")]
     assert outputs == [["A B"], ["a", "b"], ["a b"]]
+    run("publish --input @/in --output @/out --checkpoint @/published --suffix .txt")
+    assert [path.read_text() for path in tmp_path.glob("out/output*-0-00-of-01.txt")] == ["a b\n"]
 
 
 def test_change_log_commands(spark, run, stored, tmp_path, odd_dir):

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,6 +14,7 @@ from feedlake.plans import errors
 from feedlake.plans.entities import EntityStore
 from feedlake.queries import inputs
 from feedlake.sources.table import Table
+from feedlake.sources.workspace import shared_folder
 from tests.support import plain_json
 from tests.support.build import at, frame, lines
 from tests.support.compare import rows_of, tuples_of, values_of
@@ -54,6 +56,23 @@ def test_an_import_replaces_whole_entities_and_rejects_every_copy_of_a_key(spark
     assert contents(store) == imported
 
 
+def test_an_import_leaves_no_work_folder_behind(spark, store):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("feedlake/*"))
+    jobs.import_lines(store, lines(spark, [line("cy"), line("bob"), line("bob")]))
+    assert set(shared.glob("feedlake/*")) == before
+
+
+def test_a_closure_is_exported_with_all_that_it_refers_to(spark, tmp_path):
+    referring = json.loads(line("cy", "pro"))
+    referring["properties"]["by"] = {"keyValue": json.loads(line("ann", "retail"))["key"]}
+    texts = [json.dumps(referring), line("ann", "retail", town="x"), line("bob", "retail")]
+    stored = entities.from_json_lines(lines(spark, texts)).select(*entities.STORE_COLUMNS)
+    jobs.export_closure(stored, str(tmp_path / "export"), "one", "pro")
+    written = values_of(spark.read.text(str(tmp_path / "export")), "value")
+    assert list(map(json.loads, written)) == list(map(json.loads, texts[:2]))
+
+
 def test_a_strict_import_fails_before_it_writes(spark, store):
     with pytest.raises(ValueError, match="1 of 2 lines"):
         jobs.import_lines(store, lines(spark, [line("cy"), "{cut"]), strict=True)

@@ -14,8 +14,8 @@ from pyspark.errors import PySparkException
 from feedlake.functions import conversions
 from feedlake.operators import conform, dead_letters, feed
 from feedlake.operators.codes import MAX_INLINE_CODES, describe_codes
-from feedlake.plans import loading
-from feedlake.plans.feed import FeedLoad, load_files, write_routes
+from feedlake.plans import day_close, loading
+from feedlake.plans.feed import FeedLoad, export_json, load_files, write_routes
 from feedlake.queries import equivalent_sql, inputs
 from feedlake.queries.feed import feed_to_json
 from feedlake.sources import text_files
@@ -35,7 +35,7 @@ CODE_COLUMNS = "code_set STRING, code STRING, description STRING"
 
 @pytest.fixture
 def job(spark, tmp_path):
-    return FeedLoad(Table(spark, str(tmp_path / "book")), DAY)
+    return FeedLoad(Table(spark, str(tmp_path / "book")), DAY, describe=False)
 
 
 def test_each_kind_is_read_by_its_own_layout(spark):
@@ -183,3 +183,22 @@ def test_exported_json_holds_the_loaded_records(spark, data_dir):
         typed = {name: read(record[name]) for name, read in readers.items() if name in record}
         restored.append(dict.fromkeys(names) | record | typed)
     assert_same_rows(restored, run_sql(equivalent_sql("feed_load"), data_dir))
+
+
+def test_the_json_export_writes_one_line_per_record(spark, tmp_path):
+    records = feed.to_records(feed.messages(lines(spark, [ADD, "A,cut", DELETE])), None, DAY)
+    export_json(records, str(tmp_path / "json"))
+    written = [json.loads(line) for line in values_of(spark.read.text(f"{tmp_path}/json"), "value")]
+    shown = [(own["message_type"], own["sequence_number"], own["price"]) for own in written]
+    assert shown == [("A", "1", 12.34), ("D", "3", 0.0)]
+
+
+def test_closing_a_day_needs_codes_or_a_refusal_and_can_be_repeated(spark, tmp_path):
+    files = write_text(tmp_path / "feed.csv", [ADD, MODIFY, IMBALANCE, "A,cut", ""])
+    with pytest.raises(ValueError, match="decline descriptions"):
+        day_close.close_day(spark, files, str(tmp_path / "day"), DAY, None)
+    for _ in range(2):
+        day = day_close.close_day(spark, files, str(tmp_path / "day"), DAY, None, describe=False)
+    (summary,) = tuples_of(day_close.summarise(day))
+    assert summary == ("ACME", 3, 1, 1, 1, 1, 50, [], 12.34, 12.34, None)
+    assert loading.dead_letter_table(day.feed).read().count() == 2

@@ -5,14 +5,18 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import VariantType
 
-from feedlake.functions import conversions, json_text
+from feedlake.functions import conversions, json_scanner, json_text
+from feedlake.functions.arrow import map_present
 from feedlake.functions.column_types import spark_type
 from feedlake.functions.sql import literal
 from feedlake.operators import json_rows
+from feedlake.queries.tables import combine_json_parts
 from tests.support import plain_json
 from tests.support.build import lines
 from tests.support.compare import rows_of, tuples_of, values_of
+from tests.support.expected import expected_rows
 from tests.support.odd_tables import ODD_JSON
 
 SCALARS = r"""0 -0 7 1.5 1.50 1.0 1e3 1.0E10 1e999 0.1234567890123456789 98765432109876543210 true
@@ -52,14 +56,31 @@ def test_field_texts_equal_those_of_a_plain_parser(spark, texts):
         assert fields == plain_json.texts(row["line"]), row["line"]
 
 
+def test_the_scanner_gives_the_answers_of_the_jvm(spark, texts):
+    def scanned(read, text):
+        try:
+            return read(text)
+        except ValueError:
+            return None
+
+    for text in filter(None, texts):
+        fields = scanned(json_scanner.field_texts, text)
+        assert (fields if fields is None else dict(fields)) == plain_json.texts(text), text
+    on_jvm = lines(spark, texts).selectExpr("line", f"{json_text.parse_row('line')} AS parsed")
+    both = on_jvm.withColumn("scanned", map_present(json_scanner.document, "line", VariantType()))
+    for text, *documents in tuples_of(both, "line", "to_json(parsed)", "to_json(scanned)"):
+        parsed, rebuilt = (own and json.loads(own) for own in documents)
+        assert parsed == rebuilt, text
+
+
 def test_types_and_remainders_equal_those_of_a_plain_parser(spark, texts):
-    nested = "[" * (json_text.VERBATIM_DEPTH + 5) + "]" * (json_text.VERBATIM_DEPTH + 5)
-    very_deep = f'{{"b":1.50,"c":{nested},"a":2,"d":"text"}}'
+    deep = [f'{{"b":1.50,"c":{"[" * n + "]" * n},"a":2,"d":"text"}}' for n in (100, 105, 1100)]
     type_names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
-    readable = lines(spark, [*texts, very_deep]).where(json_text.is_row("line"))
-    described = (json_text.field_types("line"), json_text.without_fields("line", ["a", '"']))
-    found = tuples_of(readable, "line", *described)
-    assert len(found) == 1 + sum(plain_json.row(text) is not None for text in texts)
+    parsed = json_rows.with_fields(lines(spark, [*texts, *deep]), "line")
+    typed = json_rows.with_field_types(parsed.where("fields IS NOT NULL"), "line")
+    described = json_rows.with_remainder(typed, "line", ["a", '"'])
+    found = tuples_of(described, "line", "field_types", "remainder")
+    assert len(found) == len(deep) + sum(plain_json.row(text) is not None for text in texts)
     for text, types, remainder in found:
         row = plain_json.row(text)
         assert dict(types) == {name: type_names.get(type(row[name]), "number") for name in row}
@@ -88,9 +109,24 @@ def test_any_text_survives_as_a_literal(spark):
     assert values_of(spark.range(1), f"array({', '.join(map(literal, texts))})") == [texts]
 
 
-def test_lines_are_combined_into_one_text_or_into_even_parts(spark):
+def test_lines_are_combined_into_one_text(spark):
     same = spark.range(12, numPartitions=1).selectExpr("to_json(map('a', 1)) AS line")
     (whole,) = rows_of(json_rows.combine_lines(same, "line"))
     assert json.loads(f"[{whole['combined']}]") == [{"a": 1}] * 12
-    assert values_of(json_rows.combine_lines(same, "line", parts=3), "line_count") == [4, 4, 4]
     assert rows_of(json_rows.combine_lines(lines(spark, []), "line")) == []
+
+
+def test_a_hot_group_is_combined_in_parts_that_hold_every_line_once(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(id % 100 * sign(id % 3), 0) AS minute")
+    parts = rows_of(json_rows.combine_in_parts(rows, "string(id)", "id", ["minute"], 500))
+    hot = [part for part in parts if part["minute"] is None]
+    assert len(hot) >= 9 and len(parts) == len(hot) + 99
+    assert max(part["combined_bytes"] for part in parts) < 700
+    assert sorted(json.loads(f"[{','.join(own['combined'] for own in parts)}]")) == [*range(3000)]
+
+
+def test_small_minutes_are_combined_in_one_part_each(spark, odd_dir):
+    columns = ("minute_start", "line_count", "combined_bytes")
+    expected = [(*map(row.get, columns), 0) for row in expected_rows("combine_json_lines", odd_dir)]
+    found = tuples_of(combine_json_parts(spark, odd_dir), *columns, "part")
+    assert sorted(found) == sorted(expected)

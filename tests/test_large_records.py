@@ -2,12 +2,22 @@
 
 import json
 
+import pyarrow.parquet as pq
+import pytest
+
 from feedlake.functions import entity_trees, json_text
 from feedlake.models import error_groups
 from feedlake.operators import entities, entity_links, entity_shapes, feed, json_rows
+from feedlake.plans import entities as jobs
+from feedlake.queries import inputs
+from feedlake.queries.catalog import QUERIES
+from feedlake.sources import file_streams
+from feedlake.sources.scripts import load_function
+from feedlake.sources.table import Table
 from tests.support import plain_json
-from tests.support.build import frame, lines
-from tests.support.compare import tuples_of, values_of
+from tests.support.build import arrow_table, at, frame, lines
+from tests.support.compare import assert_same_rows, rows_of, tuples_of, values_of
+from tests.support.expected import expected_rows
 
 KEY = {"path": [{"kind": "Note", "id": "7"}]}
 MANY = 200_000
@@ -54,6 +64,76 @@ def test_long_and_deep_entities(spark):
     assert values_of(entity_links.broken_links(stored), "link_type") == ["reference"]
 
 
+def test_fields_beyond_every_limit_of_the_parser_stay_as_written(spark):
+    first_fields = [
+        *(("deep", "[" * depth + "]" * depth) for depth in (101, 5000)),
+        ("number", "1" * 5000),
+        ("n" * 50_001, "true"),
+        ("long", f'["{"x" * 20_000_001}"]'),
+    ]
+    rest = {"price": "1.50", "count": "1e2", "inner": '{"a": 0.12345678901234567890123}'}
+    rows = [{name: value} | rest for name, value in first_fields]
+    texts = ["{" + ",".join(f'"{name}":{row[name]}' for name in row) + "}" for row in rows]
+    damaged = [texts[1][:-1], texts[1] + "x", texts[1].replace("price", "deep")]
+    parsed = rows_of(json_rows.with_fields(lines(spark, texts + damaged), "line").drop("line"))
+    assert [row["fields"] and dict(row["fields"]) for row in parsed] == [*rows, None, None, None]
+
+
+def test_entities_of_any_depth_survive_import_migration_and_reports(spark, tmp_path):
+    def nested(depth, price="1.50"):
+        link = '{"keyValue":{"path":[{"kind":"Note","id":"99"}]}}'
+        deep = '{"entityValue":{"properties":{"in":' * depth + link + "}}}" * depth
+        return f'{{"deep":{deep},"price":{{"doubleValue":{price}}}}}'
+
+    def as_lines(*properties):
+        keys = (json.dumps({"path": [{"kind": "Note", "id": n}]}) for n in range(len(properties)))
+        return lines(spark, map('{{"key":{},"properties":{}}}'.format, keys, properties))
+
+    depths, store = (340, 2000), jobs.EntityStore(Table(spark, str(tmp_path / "store")))
+    jobs.import_lines(store, as_lines(*map(nested, depths)))
+    rewrite = load_function(spark, inputs.SCRIPTS, "move_to_retail")
+    jobs.migrate(store, "", rewrite, str(tmp_path / "export"))
+    moved = entities.select(store.read(), "retail")
+    assert set(tuples_of(moved, "properties", entities.PROPERTY_NAMES)) == {
+        (nested(depth), "deep,price") for depth in depths
+    }
+    assert store.read().count() == 2 and store.dead_letters.read().isEmpty()
+    shapes = ('{"in":' * depth + '"KEY_VALUE"' + "}" * depth for depth in depths)
+    expected = {(f'{{"deep":{shape},"price":"DOUBLE_VALUE"}}', 1) for shape in shapes}
+    assert set(tuples_of(entity_shapes.schema_census(moved))) == expected
+    assert values_of(entity_shapes.property_profile(moved), "sum(value_count)") == [2344]
+    assert values_of(entity_links.broken_links(store.read()), "link_type") == ["reference"] * 2
+    offered = entities.from_json_lines(as_lines(nested(340, "15e-1"), nested(2001)))
+    preview = entities.preview_import(store.read(), offered.replace("", "retail", "namespace_id"))
+    assert tuples_of(preview, "outcome", "changed_properties") == [("changed", 1), ("unchanged", 0)]
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    """Beacons and messages in two files each, of which the first has a row with 10,001 fields."""
+    folder = tmp_path_factory.mktemp("wide")
+    for number, width in enumerate([10_001, 1]):
+        fields = {f"f{place}": place for place in range(width)} | {"site": "web", "event": "view"}
+        fields |= {"ID": number, "_metadata_schema": "crm", "_metadata_table": "people"}
+        fields |= {"_metadata_timestamp": "2013-04-03T00:00:00Z", "_metadata_deleted": False}
+        text = json.dumps(fields | {"status": "open", "visitor_id": f"v{number}"})
+        rows = {"web_beacons": (text,), "change_messages": (text.encode(), None)}
+        for name, row in rows.items():
+            (folder / f"{name}.parquet").mkdir(exist_ok=True)
+            table = arrow_table(inputs.SCHEMAS[name], [(number, at(), *row)])
+            pq.write_table(table, folder / f"{name}.parquet/{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    "table_fanout table_evolve table_evolve_many stream_json_ingest stream_cdc_replicate".split(),
+)
+def test_a_row_with_ten_thousand_fields_is_loaded(spark, monkeypatch, wide_dir, query):
+    monkeypatch.setattr(file_streams, "BATCH_BYTES_PER_CORE", 1)
+    assert_same_rows(rows_of(QUERIES[query](spark, wide_dir)), expected_rows(query, wide_dir))
+
+
 def test_long_error_messages(spark):
     # The message is made up, with many quotes that never close.
     failure = ("Lookup failed: " + '"a ' * (MANY // 4), None)

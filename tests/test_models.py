@@ -1,5 +1,6 @@
 """The learned models, judged on held-out orders, against simple rules and on planted patterns."""
 
+import itertools
 import random
 
 import numpy as np
@@ -71,17 +72,34 @@ def test_alike_symbols_share_one_group(spark):
     assert values_of(grouped, "group_id") == [0] * 7
 
 
-def test_planted_anomalies_are_flagged_and_a_market_wide_rush_is_not(spark):
+def flagged_minutes(spark, planted, minutes):
+    """The anomalies of twelve symbols with 60 lines a minute, which all triple in minute 620."""
     chance, texts = random.Random(3), []
-    planted = {("S0", 605): (240, 0.5), ("S1", 610): (0, 0.5), ("S2", 615): (60, 0.0)}
     for symbol in (f"S{number}" for number in range(12)):
-        for minute in range(600, 630):
+        for minute in minutes:
             usual = round(chance.gauss(60, 7)) * (3 if minute == 620 else 1)
             count, add_share = planted.get((symbol, minute), (usual, 0.5))
             add = f"A,1,1,P,B,1,{symbol},1,{minute * 60},0,L,Q"
             delete = f"D,1,1,{minute * 60},0,{symbol},P,L,Q,B"
             texts += chance.choices([add, delete], [add_share, 1 - add_share], k=count)
-    flagged = feed_anomalies.score_minutes(lines(spark, texts)).where("anomaly IS NOT NULL")
+    return feed_anomalies.score_minutes(lines(spark, texts)).where("anomaly IS NOT NULL")
+
+
+def test_long_incidents_are_flagged_and_their_healthy_neighbours_are_not(spark):
+    incidents = enumerate(itertools.product([26, 30, 60], [0, 600]))
+    planted = {
+        (f"S{number}", minute): (count, 0.5)
+        for number, (length, count) in incidents
+        for minute in range(630 + 30 * number, 630 + 30 * number + length)
+    }
+    flagged = flagged_minutes(spark, planted, range(600, 860))
+    expected = [(*cell, "burst" if count else "lull") for cell, (count, _) in planted.items()]
+    assert tuples_of(flagged, "stock_symbol", "minute_of_day", "anomaly") == expected
+
+
+def test_planted_anomalies_are_flagged_and_a_market_wide_rush_is_not(spark):
+    planted = {("S0", 605): (240, 0.5), ("S1", 610): (0, 0.5), ("S2", 615): (60, 0.0)}
+    flagged = flagged_minutes(spark, planted, range(600, 630))
     assert tuples_of(flagged, "stock_symbol", "minute_of_day", "anomaly") == [
         ("S0", 605, "burst"),
         ("S1", 610, "lull"),
@@ -108,6 +126,18 @@ def test_failures_that_differ_only_in_details_share_a_group(spark):
     }
 
 
+def test_one_message_from_different_code_is_different_faults(spark):
+    # The traces are made up for this test.
+    jvm = "Error: failed\n\tat {}(Step.java:{})\n\tat main.run(Main.java:1)".format
+    python = 'Traceback:\n  File "/a/job.py", line 1, in run\n  File "/b/io.py", line 9, in read\n'
+    traces = [jvm("db.read", 3), jvm("db.read", 4), jvm("net.send", 3), python, None]
+    failures = frame(spark, "error_message STRING, stacktrace STRING", [("x", t) for t in traces])
+    grouped = error_groups.group_failures(failures)
+    sizes = dict(tuples_of(grouped, "thrown_at", "group_size"))
+    assert sizes == {"db.read": 3, "net.send": 1, "io.py:read": 1}
+    assert len(set(values_of(grouped, "group_id"))) == 3
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_models_cope_with_awkward_rows_and_with_none(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

@@ -47,7 +47,9 @@ def executed_plan(spark, rows):
 def test_a_report_reads_its_input_once_and_stays_on_the_jvm(spark, sample_dir, query):
     plan = executed_plan(spark, QUERIES[query](spark, sample_dir))
     assert plan.count("FileScan") == SCANS[query]
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    assert not re.search("Broadcast|Cartesian", plan)
+    # Python only gets the JSON that is beyond Spark's parser.
+    assert set(re.findall(r"Python\W*(\w*)", plan)) <= {"settle_rare_values"}
 
 
 def test_a_merge_reads_the_retained_log_once(spark, sample_dir):

@@ -2,7 +2,10 @@
 
 import datetime
 import json
+import os
 import random
+import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from feedlake.operators import change_messages
 from feedlake.operators.cdc import INGEST_DATE
+from feedlake.plans.feed import FeedLoad
 from feedlake.queries import inputs, streams
 from feedlake.queries.catalog import QUERIES
+from feedlake.sources import file_streams
 from feedlake.sources.table import Table
 from feedlake.sources.text_files import stream_lines
 from feedlake.sources.warehouse import Warehouse
-from feedlake.streaming import archive, cdc, feed
+from feedlake.streaming import archive, cdc, feed, publish
 from feedlake.streaming.batches import Schedule
 from tests.support import plain_json
 from tests.support.build import DAY, arrow_table, at, write_text
@@ -27,6 +32,7 @@ STREAMED_TABLES = {
     "stream_cdc_merge": "position_staging",
     "stream_cdc_replicate": "change_messages",
     "stream_dedup_messages": "change_messages",
+    "stream_entity_sync": "position_staging",
     "stream_error_bursts": "failed_envelopes",
     "stream_feed_rates": "feed_lines",
     "stream_json_ingest": "web_beacons",
@@ -45,7 +51,7 @@ def forget_commit(checkpoint, batch):
 @pytest.fixture
 def run_interrupted(spark, odd_dir, tmp_path, monkeypatch):
     """Run a query over shuffled rows in three batches, with a crash after the first is written."""
-    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(file_streams, "BATCH_BYTES_PER_CORE", 1)
     for module in (inputs, streams):
         monkeypatch.setattr(module, "new_work_folder", lambda _, name: str(tmp_path / name))
 
@@ -104,8 +110,8 @@ def test_open_orders_follow_feed_order_between_batches(spark, tmp_path):
     ]
     for number, (texts, still_open) in enumerate(arrivals):
         write_text(tmp_path / f"feed/{number}.csv", texts)
-        numbered = stream_lines(spark, str(tmp_path / "feed")).selectExpr("*", "0L AS line_id")
-        feed.track_open_orders(numbered, resting, schedule).awaitTermination()
+        arriving = stream_lines(spark, str(tmp_path / "feed"))
+        feed.track_open_orders(arriving, resting, schedule).awaitTermination()
         assert values_of(feed.read_open_orders(resting), "order_reference_number") == still_open
 
 
@@ -121,6 +127,66 @@ def test_a_window_is_written_in_the_shards_asked_for(spark, tmp_path):
     assert len(list(folder.glob("window=20130403T093030Z_20130403T093100Z/part-*"))) == 3
 
 
+def test_a_feed_load_survives_a_replay_and_takes_a_month_old_file(spark, tmp_path):
+    job = FeedLoad(Table(spark, str(tmp_path / "book")), DAY, describe=False)
+
+    def deliver(order, age_days=0):
+        texts = [f"A,1,{order},P,B,100,ACME,1,10,0,L,AANON", "A,cut"]
+        changed = time.time() - age_days * 86_400
+        os.utime(write_text(tmp_path / f"feed/{order}.csv", texts), (changed, changed))
+
+    def start(interval=None):
+        arriving = stream_lines(spark, str(tmp_path / "feed"))
+        return feed.load_feed(arriving, job, Schedule(str(tmp_path / "progress"), interval))
+
+    deliver(1)
+    start().awaitTermination()
+    forget_commit(tmp_path / "progress", 0)
+    deliver(2, age_days=30)
+    running = start("100 milliseconds")
+    running.processAllAvailable()
+    running.stop()
+    assert values_of(job.table.read(), "order_reference_number") == [1, 2]
+    assert Table(spark, f"{job.table.path}_error_records").read().count() == 2
+
+
+def test_published_files_are_named_by_their_deliveries(run_interrupted, odd_dir):
+    published = run_interrupted("stream_publish_files", "web_beacons")
+    beacons = (own for own in stored_rows(odd_dir, "web_beacons") if own["body"] is not None)
+    into_window = ((own, (own["received_at"] - at()) % (at(7200) - at())) for own in beacons)
+    expected = [(own["received_at"] - offset, own["body"]) for own, offset in into_window]
+    assert sorted((row["window_start"], row["line"]) for row in published) == sorted(expected)
+    pattern = r"output(\d{8}T\d\d0000-[012])-0([012])-of-0([123])\.json"
+    files = {re.fullmatch(pattern, row["file_name"]).groups() for row in published}
+    counts = {delivery: count for delivery, _, count in files}
+    assert files == {(own, str(n), counts[own]) for own in counts for n in range(int(counts[own]))}
+    assert "3" in counts.values()
+
+
+def test_a_delivery_that_stopped_halfway_is_completed(spark, tmp_path):
+    write_text(tmp_path / "in/lines.txt", range(50))
+    target = publish.Publication(str(tmp_path / "out"), "p", ".txt", "W_P_SSS_N", max_shards=2)
+
+    def run():
+        arriving = stream_lines(spark, str(tmp_path / "in"))
+        publish.publish_lines(arriving, target, Schedule(str(tmp_path / "at"))).awaitTermination()
+        return {path: (path.stat().st_ino, path.read_text()) for path in tmp_path.glob("out/p*")}
+
+    first, second = sorted(before := run())
+    second.unlink()
+    forget_commit(tmp_path / "at", 0)
+    after = run()
+    assert after.keys() == before.keys() and after[first] == before[first]
+    assert second.name.endswith("_0_001_2.txt")
+    assert sorted(map(int, (after[first][1] + after[second][1]).split())) == [*range(50)]
+
+
+@pytest.mark.parametrize("bad", [{"window": "0s"}, {"window": "-5m"}, {"template": "W-SS"}])
+def test_a_publication_is_checked(bad):
+    with pytest.raises(ValueError, match="positive|template"):
+        publish.Publication("out", **bad)
+
+
 class TestReplication:
     @pytest.fixture
     def replicate(self, spark, tmp_path):
@@ -159,6 +225,24 @@ class TestReplication:
         assert (log.version().partition_by, log.read().count()) == (INGEST_DATE, 4)
         assert values_of(job.dead_letters.read(), "payloadString") == ["{cut"]
 
+    def test_a_batch_of_one_key_leaves_all_other_buckets_alone(self, replicate):
+        job = replicate(*(self.change(key, 1, table=name) for key in range(40) for name in "ab"))
+        replicas = job.replicas.tables().values()
+        before = {path for replica in replicas for path in replica.read().inputFiles()}
+        replicate(self.change(21, 2, deleted=True, table="a"))
+        after = {path for replica in replicas for path in replica.read().inputFiles()}
+        assert len(before) == len(after) == 2 * job.bucket_count and len(before ^ after) == 2
+        assert all("_bucket=5/" in path for path in before ^ after)
+        assert sorted(replica.read().count() for replica in replicas) == [39, 40]
+
+    def test_merges_go_on_after_compaction(self, replicate):
+        job = replicate(self.change(1, 1, name="a"), self.change(17, 5, name="b"))
+        for table in (*job.staging.tables().values(), *job.replicas.tables().values()):
+            table.compact()
+        replicate(self.change(17, 4, name="late"), self.change(2, 1, town="x"))
+        rows = tuples_of(job.replicas.table("crm", "people").read(), "ID", "name", "town")
+        assert rows == [(1, "a", None), (17, "b", None), (2, None, "x")]
+
     def test_a_crash_between_staging_and_merging_doubles_nothing(self, replicate, monkeypatch):
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
             broken.delattr(cdc.cdc, "latest")

@@ -143,7 +143,7 @@ def test_a_backlog_leaves_one_version_per_day(spark, daily):
 
 
 def test_a_table_can_have_hundreds_of_columns(spark, table):
-    row = {f"field{number:03d}": str(number) for number in range(400)}
+    row = {f"field{number:03d}": str(number) for number in range(evolving.PLAIN_COLUMNS + 20)}
     evolving.append_rows(json_rows.parse(wrapped(spark, [json.dumps(row)])), table)
     assert rows_of(table.read()) == [row]
 
@@ -157,3 +157,32 @@ def test_each_destination_is_a_table_with_its_own_columns(spark, tmp_path, table
     stored = {name: rows_of(found.read()) for name, found in warehouse.tables().items()}
     assert stored == {("shop", name): [{f"of {name}": "1"}] for name in names}
     assert values_of(table.read(), "errorMessage") == ["No destination: ds"]
+
+
+def fan_out(spark, warehouse, rejects, rows, rules=Evolution()):
+    parsed = json_rows.parse(wrapped(spark, map(json.dumps, rows)))
+    routed = json_rows.route(parsed, "site", "to", fixed_dataset="web")
+    return evolving.append_routed(routed, warehouse, rejects, rules)
+
+
+def test_ten_destinations_take_as_many_jobs_as_five_hundred(spark, tmp_path, table):
+    context, jobs = spark.sparkContext, []
+    for count in (10, 500):
+        warehouse = Warehouse(spark, str(tmp_path / str(count)))
+        rows = [{"to": f"t{number}", f"own{number}": number} for number in range(count)]
+        context.setLocalProperty("spark.jobGroup.id", warehouse.root)
+        fan_out(spark, warehouse, table, rows)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(warehouse.table("web", "t7").read()) == [{"own7": "7"}]
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(warehouse.root)))
+    assert 0 < jobs[0] == jobs[1] < 10
+
+
+def test_packed_and_compacted_loads_read_as_one_typed_table(spark, tmp_path, table):
+    warehouse, rules = Warehouse(spark, str(tmp_path / "warehouse")), Evolution({"n": "INT64"})
+    (clicks,) = fan_out(spark, warehouse, table, [{"to": "clicks", "n": "1"}], rules).values()
+    clicks.compact()
+    assert not clicks.version().packed and len(warehouse.unused_folders()) == 1
+    fan_out(spark, warehouse, table, [{"to": "clicks", "n": n, "a": "x"} for n in (2, "two")])
+    assert tuples_of(clicks.read(), "n", "a") == [(1, None), (2, "x")]
+    assert values_of(table.read(), "errorMessage") == ["Not a valid INT64: n"]
