@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -58,8 +59,8 @@ class _Element:
     path: tuple[str, str] = ("", "")
     """The tags of the nearest two of them."""
     tags: frozenset[str] = frozenset()
-    roles: frozenset[str] = frozenset()
-    nearest_role: str = "none"
+    roles: Mapping[str, int] = field(default_factory=dict)
+    """The roles of the ancestors, each with the number of the nearest one that has it."""
     hidden: bool = False
     link: bool = False
 
@@ -71,10 +72,17 @@ class Block:
     text: str
     element: _Element
     link_share: float
+    roles: tuple[str, ...] = ()
+    """The parts of the page that the block lies in, from the outside in."""
     features: list[str] = field(default_factory=list)
     step: int = 0
     """How far the block is from the one before it: beside it, nearby or elsewhere in the tree."""
 
+    @property
+    def is_unmarked(self) -> bool:
+        """Whether no name sets the block apart from the article."""
+        return set(self.roles) <= {"content", "header"}
+
 
 STEPS = 3
 
@@ -85,7 +93,7 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags, self._boxes = [_Element("")], Counter(), 0
+        self._open, self._open_tags, self._count = [_Element("")], Counter(), 0
         self._pieces: list[str] = []
         self._link_chars, self._longest, self._owner = 0, 0, self._open[0]
 
@@ -152,14 +160,14 @@ class _BlockParser(HTMLParser):
     def _child(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         boxes, path, tags = parent.boxes, parent.path, parent.tags
+        self._count += 1
         if tag in _BLOCK:
-            self._boxes += 1
-            boxes, path, tags = (self._boxes, *boxes[:-1]), (tag, path[0]), tags | {tag}
+            boxes, path, tags = (self._count, *boxes[:-1]), (tag, path[0]), tags | {tag}
         role = None if tag in ("html", "body") else _role(tag, attrs)
-        roles = parent.roles | {role} if role else parent.roles
+        roles = {**parent.roles, role: self._count} if role else parent.roles
         hidden = parent.hidden or tag in _NOT_TEXT or _is_hidden(attrs)
         link = parent.link or (tag == "a" and "href" in attrs)
-        return _Element(tag, boxes, path, tags, roles, role or parent.nearest_role, hidden, link)
+        return _Element(tag, boxes, path, tags, roles, hidden, link)
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
@@ -188,39 +196,52 @@ def leaf_blocks(html: str) -> list[Block]:
     if not parser.rawdata.startswith("<!--"):
         parser.close()
     parser.end_block()
+    _assign_roles(parser.blocks)
     _describe(parser.blocks)
     return parser.blocks
 
 
+def _assign_roles(blocks: list[Block]) -> None:
+    """Give each block its roles, but for those of what merely wraps the page.
+
+    Some sites put everything in one form, or in a "content-sidebar" box. Such a wrapper shows
+    itself by enclosing content that has a main heading.
+    """
+    headings = (block.element.roles for block in blocks if block.element.path[0] == "h1")
+    around = next((own for own in headings if max(own, key=own.get, default="") == "content"), {})
+    wrappers = {(role, number) for role, number in around.items() if role != "content"}
+    for block in blocks:
+        own = dict(block.element.roles.items() - wrappers)
+        block.roles = tuple(sorted(own, key=own.get))
+
+
 def _describe(blocks: list[Block]) -> None:
     """Give each block its features: its ancestors, its text and its place among the others."""
-    unmarked = [block.element.roles <= {"content", "header"} for block in blocks]
-    prose, headline = Counter(), None
+    plain, prose, headline = [block for block in blocks if block.is_unmarked], Counter(), None
     for place, block in enumerate(blocks):
-        weight = 50 if unmarked[place] else 10 if block.element.nearest_role == "content" else 1
+        weight = 50 if block.is_unmarked else 10 if block.roles[-1] == "content" else 1
         prose[block.element.boxes[1]] += weight * len(block.text) * (1 - block.link_share)
-        if headline is None and unmarked[place] and block.element.path[0] == "h1":
-            headline = None if block.element.roles == {"header"} else place
+        if headline is None and block.is_unmarked and block.element.path[0] == "h1":
+            headline = None if block.roles == ("header",) else place
     densest = max(prose, key=prose.get, default=None)
-    plain = [block.element for block, keep in zip(blocks, unmarked, strict=True) if keep]
-    has_content = any("content" in element.roles for element in plain)
-    has_article = any("article" in element.tags for element in plain)
+    has_content = any("content" in block.roles for block in plain)
+    has_article = any("article" in block.element.tags for block in plain)
     before = None
     for place, block in enumerate(blocks):
         element, text = block.element, block.text
         length = min((len(text) // 8).bit_length(), 7)
         links = 0 if not block.link_share else 1 + int(3.3 * block.link_share)
         depth = element.boxes.index(densest) if densest in element.boxes else "outside"
-        in_content = "content" in element.roles
+        in_content = "content" in block.roles
         side = "none" if headline is None else (place > headline) - (place < headline)
         block.features = [
             "bias",
             f"tag={element.path[0]}",
             f"path={element.path}",
-            *(f"in={tag}" for tag in element.tags),
-            *(f"role={role}" for role in element.roles),
-            f"nearest={element.nearest_role},{in_content}",
-            f"unmarked={unmarked[place]},{bool(plain)}",
+            *(f"in={tag}" for tag in element.tags if tag != "form"),
+            *(f"role={role}" for role in block.roles),
+            f"nearest={block.roles[-1:]},{in_content}",
+            f"unmarked={block.is_unmarked},{bool(plain)}",
             f"content={in_content},{has_content}",
             f"article={'article' in element.tags},{has_article}",
             f"densest={depth}",

@@ -93,7 +93,7 @@ def train(labelled: DataFrame, *, max_chains: int = MAX_CHAINS) -> BlockModel:
     """Fit the model to pages with ``html`` and ``main_text``, whose blocks empty lines separate.
 
     Executors turn the pages into chains of features. At most ``max_chains`` of them, chosen by
-    hash, reach the driver to be fitted. Without any, the model keeps no block.
+    hash, are collected and fitted. Without any, the model keeps no block.
     """
     pages = labelled.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
     columns = "features ARRAY<ARRAY<STRING>>, steps ARRAY<BIGINT>, labels ARRAY<BIGINT>"

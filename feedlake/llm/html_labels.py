@@ -28,7 +28,7 @@ _PARTS = {
 
 def marked_article(blocks: Sequence[Block]) -> list[str]:
     """The texts that a page's own markup puts in its article. Empty if it does not say."""
-    plain = [block for block in blocks if block.element.roles <= {"content", "header"}]
+    plain = [block for block in blocks if block.is_unmarked]
     for tag in ("article", "main"):
         if inside := [block.text for block in plain if tag in block.element.tags]:
             return inside

@@ -162,7 +162,7 @@ def profile_rules(
 ) -> Profile:
     """Time every rule on a random sample of about ``sample_bytes`` of the stored documents.
 
-    The driver receives one row for each combination of broken rules.
+    One row is collected for each combination of broken rules.
     """
     names = [rule.name for rule in rules]
     if len(set(names)) < len(names):

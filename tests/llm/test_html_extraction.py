@@ -29,6 +29,8 @@ DESIGNS = {
         <div class="sidebar"><p>{NOISE}</p></div></div><div id="footer">{NOISE}</div>""",
     "nameless": f"""<div>{MENU}</div><div><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><h3>More</h3>{MENU}</div><div>&copy; 2020 Example</div>""",
+    "wrapped": f"""<form id="page">{MENU}<div class="content-sidebar-wrap"><article><h1>{TITLE}</h1>
+        <p>{FIRST}<p>{SECOND}</article><div class="sidebar"><p>{NOISE}</div></div></form>""",
     "table": f"""<TABLE><TR><TD>{MENU}<TD><H1>{TITLE}</H2><P>{FIRST}<P>{SECOND}</TABLE>
         <center>&copy; Example</center>""",
 }

@@ -127,3 +127,4 @@ def test_the_query_learns_only_from_documents_that_are_not_held_out(spark, sampl
     unseen = [row for row in rows if row["held_out"]]
     exact = sum(plain.score(texts[row["doc_id"]]) for row in unseen)
     assert sum(row["score"] for row in unseen) == pytest.approx(exact, rel=0.01)
+    assert exact > sum(row["base_score"] for row in unseen)
