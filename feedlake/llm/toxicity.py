@@ -110,14 +110,15 @@ class Model:
     def _lookalikes(self) -> Counter[int]:
         return Counter(self.automaton.match(list(self.ordinary))[0].tolist())
 
-    def _strengths(self, spellings: list[str]) -> np.ndarray:
-        """How much each spelling counts as a hit.
+    def _hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are hits, and how much each one counts.
 
-        The more harmless words a term resembles, the less a new resemblance means. Digits and
-        symbols inside a word are no accident, and count in full.
+        A misspelling may be an accident. That is the likelier, the more harmless words its term
+        resembles and the longer its text is. Digits and symbols inside a word are no accident.
         """
+        spellings = as_list(words.distinct)
         terms, edits = self.automaton.match(spellings)
-        confidence, strengths = list(self.terms.values()), np.zeros(len(spellings))
+        confidence, (strengths, doubts) = list(self.terms.values()), np.zeros((2, len(spellings)))
         for place in np.flatnonzero(terms >= 0).tolist():
             spelling, term = spellings[place], terms[place]
             if edits[place] and spelling in self.ordinary:
@@ -125,14 +126,15 @@ class Model:
             strengths[place] = confidence[term]
             if edits[place] and spelling.isalpha():
                 strengths[place] *= _MISSPELLING_WEIGHT ** edits[place]
-                strengths[place] /= 1 + self._lookalikes[term]
-        return strengths
+                doubts[place] = self._lookalikes[term]
+        hits = np.flatnonzero((strengths > 0)[words.codes])
+        codes, length = words.codes[hits], 1 + words.counts[words.rows[hits]] / _USUAL_WORDS
+        return hits, strengths[codes] / (1 + doubts[codes] * length)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: one, its meant, aimed and quoted hits, and the density of meant ones."""
         words, marks, opens = self._reader.read(texts)
-        strengths = self._strengths(as_list(words.distinct))
-        hits = np.flatnonzero((strengths > 0)[words.codes])
+        hits, own = self._hits(words)
         rows, firsts = words.rows[hits], offsets_of(words.counts)
         first, last = firsts[rows], firsts[rows + 1] - 1
 
@@ -149,7 +151,6 @@ class Model:
         cues = [np.ones(len(hits)), enclosed, near(REPORTING_WORDS, CUE_WINDOW, 0)]
         quoted = _sigmoid(np.dot(_QUOTATION_ODDS, cues))
         aimed = (1 - quoted) * near(ADDRESSING_WORDS, CUE_WINDOW, 2)
-        own = strengths[words.codes[hits]]
         sums = [np.bincount(rows, own * share, len(texts)) for share in (1 - quoted, aimed, quoted)]
         density = sums[0] * _USUAL_WORDS / np.maximum(words.counts, _USUAL_WORDS)
         return np.column_stack([np.ones(len(texts)), *np.log1p([*sums, density])])
