@@ -27,6 +27,7 @@ from feedlake.llm import (
     warc,
 )
 from feedlake.llm.batches import offsets_of
+from feedlake.session import recommend
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.parallelism import spread
 from feedlake.sources.workspace import new_work_folder
@@ -35,11 +36,18 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
+# Spark's batch sizes are meant for rows of a hundred bytes, not for whole documents.
+SETTINGS_FOR_LONG_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.orc.columnarReaderBatchSize": "512",
+}
 _MIN_BYTES_PER_TASK = 1 << 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, in enough partitions for all cores even if it is a single file."""
+    recommend(spark, SETTINGS_FOR_LONG_ROWS)
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"), _MIN_BYTES_PER_TASK)
 
 
