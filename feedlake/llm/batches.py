@@ -62,6 +62,17 @@ def offsets_of(counts: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def find_among(known: pa.Array, distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The place of each distinct word among the known ones and then the new ones, and the new."""
+    # Arrow hashes its second argument on every call, and a block's words are the fewer.
+    needed_at = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
+    new = distinct.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    return places, new
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,7 +2,8 @@
 
 A task cuts a block of texts into words and numbers the distinct ones, in Python, because Spark SQL
 has no dictionary encoder. Spark folds the merges over each distinct word once, and assembles every
-text from the results. Blocks stand alone, so nothing is shuffled and no word is ever a hot key.
+text from the results. Blocks stand alone, so no text is shuffled and no word is ever a hot key. The
+words of a sample, which most blocks would otherwise fold again, are folded first and broadcast.
 """
 
 import base64
@@ -16,22 +17,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.llm.batches import as_list, blocks, offsets_of
+from feedlake.llm.batches import as_list, blocks, find_among, offsets_of
 from feedlake.llm.columns import named, text_of
 from feedlake.sources.filesystem import FileSystem
+from feedlake.sources.parallelism import estimated_bytes
 
 # The words of a text, for vocabularies in the style of GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+SAMPLE_BYTES = 64 << 20
+MAX_COMMON_WORDS = 1_000_000
+MAX_COMMON_BYTES = 24
+"""With the number of common words, their length bounds the broadcast: 128 MB at the very most."""
 MAX_FOLDED_BYTES = 256
 """A fold takes time in the square of a word's length. Longer words are merged with a heap."""
 _ID_BITS, _PLACE_AT, _RANK_AT = 18, 36, 45
 MAX_IDS = (1 << _ID_BITS) - 2
 _STRIDE = 251
+_IDS = pa.list_(pa.int32())
+# The bytes with which the UTF-8 of a white-space character can start.
+_WHITE_SPACE_STARTS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 @dataclass(frozen=True)
@@ -75,7 +85,9 @@ def encode(
     numbers = T.ArrayType(T.ArrayType(T.IntegerType()))
     layout = T.StructType().add("rows", T.ArrayType(rows.schema["row"].dataType))
     layout.add("texts", numbers).add("words", numbers)
-    split = rows.mapInArrow(partial(_split, vocabulary, block_bytes), layout.toNullable())
+    merged = _merge_words(F.col("words"), vocabulary)
+    common = _common_words(rows.select("text"), vocabulary, block_bytes, merged)
+    split = rows.mapInArrow(partial(_split, vocabulary, block_bytes, common), layout.toNullable())
 
     def assemble(encoded: Column) -> Column:
         def document(row: Column, words: Column) -> Column:
@@ -84,7 +96,7 @@ def encode(
 
         return F.zip_with("rows", "texts", document)
 
-    documents = split.select(F.inline(_let(_merge_words(F.col("words"), vocabulary), assemble)))
+    documents = split.select(F.inline(_let(merged, assemble)))
     restored = (F.col(f"row.c{place}").alias(name) for place, name in enumerate(others))
     return documents.select(*restored, "ids")
 
@@ -150,8 +162,8 @@ def _fold(word: Column, rank: Callable[[Column, Column], Column]) -> Column:
 
     def pair(place: Column, left: Column, right: Column) -> Column:
         own = F.coalesce(rank(left, right), F.lit(no_rank))
-        ids = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
-        return (own * (1 << _RANK_AT)).bitwiseOR(place * (1 << _PLACE_AT)).bitwiseOR(ids)
+        order = F.shiftleft(own, _RANK_AT).bitwiseOR(F.shiftleft(place.cast("BIGINT"), _PLACE_AT))
+        return order.bitwiseOR(F.shiftleft(left, _ID_BITS)).bitwiseOR(right)
 
     def left_of(entry: Column) -> Column:
         return F.shiftright(entry, _ID_BITS).bitwiseAND(no_rank)
@@ -159,24 +171,26 @@ def _fold(word: Column, rank: Callable[[Column, Column], Column]) -> Column:
     def right_of(entry: Column) -> Column:
         return entry.bitwiseAND(no_rank)
 
-    def merge(pairs: Column, best: Column, at: Column) -> Column:
-        merged = F.shiftright(best, _RANK_AT)
-
+    def merge(pairs: Column, best: Column, merged: Column, at: Column, before: Column) -> Column:
         def updated(entry: Column, place: Column) -> Column:
             return (
-                F.when(place > at, entry - (1 << _PLACE_AT))
-                .when(place == at, pair(place, merged, right_of(entry)))
-                .when(place == at - 1, pair(place, left_of(entry), merged))
-                .otherwise(entry)
+                F.when(place < before, entry)
+                .when(place > at, entry - (1 << _PLACE_AT))
+                .when(place < at, pair(place, left_of(entry), merged))
+                .otherwise(pair(place, merged, right_of(entry)))
             )
 
         return F.transform(F.filter(pairs, lambda entry: entry > best), updated)
 
     def step(pairs: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
-            at = F.shiftright(best, _PLACE_AT).bitwiseAND((1 << _RANK_AT - _PLACE_AT) - 1)
-            shorter = _let(at.cast("INT"), lambda place: merge(pairs, best, place))
-            return F.when(best < no_rank << _RANK_AT, shorter).otherwise(pairs)
+            merged = F.shiftright(best, _RANK_AT)
+            place = F.shiftright(best, _PLACE_AT).bitwiseAND((1 << _RANK_AT - _PLACE_AT) - 1)
+
+            def merge_at(at: Column) -> Column:
+                return _let(at - 1, lambda before: merge(pairs, best, merged, at, before))
+
+            return F.when(merged < no_rank, _let(place.cast("INT"), merge_at)).otherwise(pairs)
 
         return _let(F.array_min(pairs), apply)
 
@@ -194,42 +208,99 @@ def _tabulate(count: Column, element: Callable[[Column, Column], Column]) -> Col
     return F.transform(F.array_repeat(F.lit(0), count), element)
 
 
+def _common_words(
+    texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, merged: Column
+) -> Broadcast | None:
+    """The short words of a sample, and their ids. None if so few blocks would not repay that."""
+    size, context = estimated_bytes(texts), texts.sparkSession.sparkContext
+    if size < 8 * block_bytes:
+        return None
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, block_bytes):
+            yield pa.record_batch({"text": _number_words(block["text"], vocabulary.pattern)[0]})
+
+    def in_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, block_bytes // 2):
+            spellings = block["text"].combine_chunks()
+            yield _one_row(spellings=spellings, words=_byte_arrays(as_list(spellings), vocabulary))
+
+    sample = texts.sample(min(SAMPLE_BYTES / size, 0.25), seed=0)
+    seen = sample.mapInArrow(distinct_words, "text BINARY")
+    short = seen.where(F.length("text") <= MAX_COMMON_BYTES)
+    chosen = short.distinct().limit(MAX_COMMON_WORDS).repartition(context.defaultParallelism)
+    rows = chosen.mapInArrow(in_rows, "spellings ARRAY<BINARY>, words ARRAY<ARRAY<INT>>")
+    spellings, ids = (pc.list_flatten(own) for own in rows.select("spellings", merged).toArrow())
+    return context.broadcast((spellings.combine_chunks(), ids.cast(_IDS).combine_chunks()))
+
+
 def _split(
-    vocabulary: Vocabulary, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary,
+    block_bytes: int,
+    common: Broadcast | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its ``rows``, its distinct ``words``, and ``texts`` as word numbers."""
-    find_words = regex.compile(vocabulary.pattern).findall
+    known, known_ids = common.value if common else (pa.array([], pa.binary()), pa.array([], _IDS))
     for block in blocks(batches, block_bytes):
-        found = pa.chunked_array(
-            pa.array(map(find_words, as_list(texts)), pa.list_(pa.binary()))
-            for texts in block["text"].chunks
-        )
-        coded = pc.list_flatten(found).combine_chunks().dictionary_encode()
-        parts = {
-            "rows": block["row"].combine_chunks(),
-            "texts": _lists(pc.list_value_length(found).to_numpy(), coded.indices),
-            "words": _byte_arrays(as_list(coded.dictionary), vocabulary),
-        }
-        yield pa.record_batch({name: _lists([len(part)], part) for name, part in parts.items()})
-
-
-def _lists(lengths: np.ndarray | list[int], values: pa.Array) -> pa.Array:
+        words, texts = _number_words(block["text"], vocabulary.pattern)
+        places, new = find_among(known, words)
+        starts = pa.concat_arrays([known_ids, _byte_arrays(as_list(new), vocabulary)]).take(places)
+        yield _one_row(rows=block["row"].combine_chunks(), texts=texts, words=starts)
+
+
+def _one_row(**columns: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({name: _lists([len(own)], own) for name, own in columns.items()})
+
+
+def _number_words(texts: pa.ChunkedArray, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as the numbers of its words."""
+    runs, first_runs = _runs(texts.combine_chunks(), pattern)
+    find_words = regex.compile(pattern).findall
+    found = pa.array(map(find_words, as_list(runs.dictionary)), pa.list_(pa.binary()))
+    words = found.flatten().dictionary_encode()
+    numbers = pa.ListArray.from_arrays(found.offsets, words.indices).take(runs.indices)
+    starts = numbers.offsets.take(first_runs)
+    return words.dictionary, pa.ListArray.from_arrays(starts, numbers.values)
+
+
+def _runs(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts cut into runs that the pattern can split one by one, and where each text's runs start.
+
+    The usual pattern always starts a word at a space before anything but white space. So it only
+    has to see each distinct run between such spaces. Any other pattern sees whole texts.
+    """
+    octets = np.frombuffer(b"".join(as_list(texts.cast(pa.binary()))), np.uint8)
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(octets) + 1, bool)
+    is_cut[bounds] = True
+    if pattern == SPLIT_PATTERN:
+        spaces = np.flatnonzero(octets[:-1] == ord(" "))
+        is_cut[spaces[~np.isin(octets[spaces + 1], _WHITE_SPACE_STARTS)]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(octets))
+    return runs.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _lists(lengths: np.ndarray | list[int], values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
 def _byte_arrays(words: list[bytes], vocabulary: Vocabulary) -> pa.Array:
     """Each word's bytes as ids between two marks, or its final ids if it needs no fold."""
-    ranks, mark = vocabulary.ranks, vocabulary.size
-    id_of_byte = [ranks[bytes([byte])] for byte in range(256)].__getitem__
-
-    def start(word: bytes) -> list[int]:
-        if word in ranks:
-            return [ranks[word]]
-        if len(word) > MAX_FOLDED_BYTES:
-            return _merge_with_heap(word, ranks)
-        return [mark, *map(id_of_byte, word), mark]
-
-    return pa.array(map(start, words), pa.list_(pa.int32()))
+    ranks, lengths = vocabulary.ranks, np.fromiter(map(len, words), np.int64)
+    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    ids = id_of_byte[np.frombuffer(b"".join(words), np.uint8)]
+    ends = np.repeat(offsets_of(lengths), 2)[1:-1]
+    marked = _lists(lengths + 2, np.insert(ids, ends, vocabulary.size))
+    final = {
+        place: [ranks[word]] if word in ranks else _merge_with_heap(word, ranks)
+        for place, word in enumerate(words)
+        if word in ranks or len(word) > MAX_FOLDED_BYTES
+    }
+    places = np.arange(len(words))
+    places[list(final)] = len(words) + np.arange(len(final))
+    return pa.concat_arrays([marked, pa.array(final.values(), _IDS)]).take(places)
 
 
 def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -5,6 +5,7 @@ import pytest
 import tiktoken
 
 from feedlake.llm import byte_bpe, queries
+from feedlake.sources.workspace import materialize
 from tests.llm import support
 from tests.support.build import frame, plan_of
 from tests.support.compare import rows_of, stored_rows, tuples_of, values_of
@@ -40,7 +41,7 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, vocab
     unbroken = ["".join(chance.choices("etaoinshr", k=n)) for n in (255, 256, 257, 20_000)]
     texts = [*noise, *runs, *unbroken, "<|endoftext|> I'll we'VE"]
     docs = support.documents(spark, [*support.odd_documents(), *enumerate(texts)], clashing=True)
-    rows = assert_round_trip(docs.coalesce(2), vocabulary, block_bytes=20_000)
+    rows = assert_round_trip(materialize(docs), vocabulary, block_bytes=10_000)
     support.assert_clashes_kept(rows, replaced=["ids"])
 
 
