@@ -15,6 +15,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +27,8 @@ from feedlake.sources.parallelism import tasks_for
 
 _TOKENS = "doc_id BIGINT, shard INT, position BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 _MANIFEST = "shard INT, first_id BIGINT, last_id BIGINT, docs BIGINT, tokens BIGINT, start BIGINT"
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 6 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x01"
 
@@ -38,7 +40,7 @@ class Encoder:
     definition: str
     end_id: int
     by_word: bool = False
-    """Whether to encode each distinct word of a block once, which is several times faster.
+    """Whether to encode each distinct word of a shard once, which is several times faster.
 
     Only for a tokenizer that drops white space and never looks across it, which a trial checks.
     """
@@ -147,10 +149,10 @@ class TokenStore:
 
 def _encode_shard(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer, position = encoder.tokenizer(), 0
-    encode = _encode_by_word if encoder.by_word else _encode_by_text
+    encode = _WordEncoder(tokenizer) if encoder.by_word else partial(_encode_by_text, tokenizer)
     for block in blocks(batches, _BLOCK_BYTES):
         (rows,) = block.combine_chunks().to_batches()
-        for span, offsets, ids in encode(tokenizer, rows["text"]):
+        for span, offsets, ids in encode(rows["text"]):
             ended = np.insert(ids, offsets[1:], encoder.end_id)
             offsets = offsets + np.arange(len(offsets))
             yield pa.record_batch(
@@ -175,15 +177,33 @@ def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
         yield span, encoded.offsets.to_numpy(), encoded.values.to_numpy()
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    words = Words.of(texts)
-    groups = batched(as_list(words.distinct) or [""], _WORDS_PER_CALL)
-    known = pa.concat_arrays([_encode_together(tokenizer, group) for group in groups])
-    first_words = offsets_of(words.counts)
-    for span in spans(texts):
-        bounds = first_words[span.start : span.stop + 1]
-        encoded = known.take(words.codes[bounds[0] : bounds[-1]])
-        yield span, encoded.offsets.to_numpy()[bounds - bounds[0]], encoded.values.to_numpy()
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of words up to a fixed size."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> Encoded:
+        words = Words.of(texts)
+        ids, first_words = self._ids_of(words.distinct), offsets_of(words.counts)
+        for span in spans(texts):
+            bounds = first_words[span.start : span.stop + 1]
+            encoded = ids.take(words.codes[bounds[0] : bounds[-1]])
+            yield span, encoded.offsets.to_numpy()[bounds - bounds[0]], encoded.values.to_numpy()
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # Arrow hashes its second argument on every call, and the block's words are the fewer.
+        needed_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        groups = batched(as_list(new), _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(_encode_together(self._tokenizer, g) for g in groups)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
