@@ -32,17 +32,19 @@ def map_values(function: Callable[[Any], Any], value: Sql, returns: T.DataType)
     return F.arrow_udf(map_batch, returns).asNondeterministic()(F.expr(value))
 
 
-def map_present(function: Callable[[Any], Any], value: Sql, returns: T.DataType) -> Column:
+def map_present(
+    function: Callable[[Any], Any], value: Sql, returns: T.DataType, refusal: type[Exception]
+) -> Column:
     """:func:`map_values` for a value that is nearly always NULL, which then costs next to nothing.
 
-    The result is NULL for NULL, and where ``function`` raises ValueError.
+    The result is NULL for NULL, and where ``function`` raises a ``refusal``.
     """
     arrow_type = to_arrow_type(returns)
 
     def attempt(item: Any) -> Any:
         try:
             return None if item is None else function(item)
-        except ValueError:
+        except refusal:
             return None
 
     def settle_rare_values(batch: pa.Array) -> pa.Array:

@@ -31,6 +31,10 @@ _WORDS = {"true": True, "false": False, "null": None}
 _TYPES = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
 
 
+class NotARow(ValueError):
+    """The text is not exactly one strict JSON object without repeated names."""
+
+
 class Number(NamedTuple):
     """A JSON number as it was written."""
 
@@ -53,13 +57,13 @@ class _Scanner:
         """The next token, which must start with one of the ``allowed`` characters."""
         found = _TOKEN.match(self.text, self.end)
         if not found or found[1][0] not in allowed:
-            raise ValueError(f"Not a JSON row at character {self.end}")
+            raise NotARow(f"Not a JSON row at character {self.end}")
         self.start, self.end = found.span(1)
         return found[1]
 
 
 def scan(text: str) -> tuple[dict, list[Member]]:
-    """A JSON row as nested Python values, and its members. Raises ValueError for any other text."""
+    """A JSON row as nested Python values, and its members. Raises for any other text."""
     tokens, row, members = _Scanner(text), {}, []
     tokens.take("{")
     unfinished, any_value = [row], '"{[tfn-0123456789'
@@ -74,7 +78,7 @@ def scan(text: str) -> tuple[dict, list[Member]]:
             if closing == "}":
                 name, name_at = json.loads(token), tokens.start
                 if name in holder:
-                    raise ValueError(f"A name repeats at character {name_at}")
+                    raise NotARow(f"A name repeats at character {name_at}")
                 tokens.take(":")
                 token = tokens.take(any_value)
             if holder is row:
@@ -90,7 +94,7 @@ def scan(text: str) -> tuple[dict, list[Member]]:
             written = (text[start : tokens.end] for start in (value_at, field_at))
             members.append(Member(encodable(field), *written))
     if text[tokens.end :].strip(" \t\r\n"):
-        raise ValueError(f"More follows the row at character {tokens.end}")
+        raise NotARow(f"More follows the row at character {tokens.end}")
     return row, members
 
 

@@ -36,7 +36,8 @@ def with_reading(
     """
     tried = compute_once(rows, {"_reading": on_jvm})
     unsettled = f"if(_reading IS NULL AND {json_text.may_be_beyond_spark(text)}, {text}, NULL)"
-    scanned = map_present(by_scanner, unsettled, tried.schema["_reading"].dataType)
+    returns = tried.schema["_reading"].dataType
+    scanned = map_present(by_scanner, unsettled, returns, json_scanner.NotARow)
     return tried.withColumn(name, F.coalesce("_reading", scanned)).drop("_reading")
 
 

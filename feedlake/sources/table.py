@@ -145,12 +145,19 @@ class Table:
             packed = unpacked(column)
             return packed if version.packed[column.name] else f"coalesce({own}, {packed})"
 
-        rows = scan(self.spark, self.locations(partitions), version.stored_schema)
+        rows = self.read_stored(self.locations(partitions))
         wanted = [column for column in version.schema if columns is None or column.name in columns]
         if rows.columns == [column.name for column in wanted]:
             return rows
         return rows.selectExpr(*aliased({column.name: value(column) for column in wanted}))
 
+    def read_stored(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`locations`, with packed columns left packed."""
+        version = self.version()
+        if version.partition_by:
+            return scan(self.spark, folders, version.stored_schema)
+        return self.spark.read.schema(version.stored_schema).parquet(*folders)
+
     def locations(self, partitions: Container[str | None] | None = None) -> list[str]:
         """The folders with the current rows, or with those of some partitions."""
         folders = self.version().folders

@@ -129,7 +129,7 @@ def _packed_rows(table: Table, folders: list[str], plain: T.StructType, slot: st
     if PACK in stored.names:
         pack = f"map_concat({pack}, coalesce({PACK}, map()))"
     columns = (*map(identifier, plain.names), f"{pack} AS {PACK}", f"{literal(slot)} AS {SLOT}")
-    return scan(table.spark, folders, stored).selectExpr(*columns)
+    return table.read_stored(folders).selectExpr(*columns)
 
 
 def _folder_name(name: str) -> str:

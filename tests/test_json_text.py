@@ -60,14 +60,15 @@ def test_the_scanner_gives_the_answers_of_the_jvm(spark, texts):
     def scanned(read, text):
         try:
             return read(text)
-        except ValueError:
+        except json_scanner.NotARow:
             return None
 
     for text in filter(None, texts):
         fields = scanned(json_scanner.field_texts, text)
         assert (fields if fields is None else dict(fields)) == plain_json.texts(text), text
     on_jvm = lines(spark, texts).selectExpr("line", f"{json_text.parse_row('line')} AS parsed")
-    both = on_jvm.withColumn("scanned", map_present(json_scanner.document, "line", VariantType()))
+    in_python = map_present(json_scanner.document, "line", VariantType(), json_scanner.NotARow)
+    both = on_jvm.withColumn("scanned", in_python)
     for text, *documents in tuples_of(both, "line", "to_json(parsed)", "to_json(scanned)"):
         parsed, rebuilt = (own and json.loads(own) for own in documents)
         assert parsed == rebuilt, text
