@@ -15,12 +15,11 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedlake.llm.batches import Words, as_list, blocks, offsets_of, spans
+from feedlake.llm.batches import Words, as_list, blocks, find_among, offsets_of, spans
 from feedlake.llm.columns import named, text_of
 from feedlake.operators.frames import aggregate
 from feedlake.sources.parallelism import tasks_for
@@ -193,12 +192,7 @@ class _WordEncoder:
             yield span, encoded.offsets.to_numpy()[bounds - bounds[0]], encoded.values.to_numpy()
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        # Arrow hashes its second argument on every call, and the block's words are the fewer.
-        needed_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[needed_at[needed_at >= 0]] = np.flatnonzero(needed_at >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places, new = find_among(self._words, distinct)
         groups = batched(as_list(new), _WORDS_PER_CALL)
         ids = pa.concat_arrays([self._ids, *(_encode_together(self._tokenizer, g) for g in groups)])
         if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
