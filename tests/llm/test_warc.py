@@ -5,6 +5,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from feedlake.llm import queries, warc
@@ -90,6 +91,20 @@ def test_single_records_are_fetched_through_the_index(spark, archive):
     assert fetched == [(101, page(101)), (159, page(159))]
 
 
+def test_a_task_that_dies_and_runs_again_archives_nothing_twice(spark, tmp_path, monkeypatch):
+    write_files = warc._write_files
+
+    def dying_once(*arguments):
+        yield from write_files(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(warc, "_write_files", dying_once)
+    rows, folder = [(number, "u", page(number)) for number in range(5)], str(tmp_path / "crawl")
+    assert warc.write_archive(frame(spark, COLUMNS, rows), folder).count() == len(rows)
+    assert tuples_of(warc.read_archive(spark, folder), "page_id", "url", "string(payload)") == rows
+
+
 def test_a_cut_file_fails_the_read(spark, archive, tmp_path):
     # The file is deliberately damaged for this test.
     (tmp_path / "cut.warc.zst").write_bytes(next(archive.glob("*.warc.zst")).read_bytes()[:-5])
