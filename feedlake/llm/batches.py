@@ -16,7 +16,7 @@ _BYTES_PER_ROW = 16
 
 
 def _weights(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
 
 
 def spans(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

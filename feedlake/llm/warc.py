@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedlake.llm.batches import SLICE_BYTES, spans
 from feedlake.llm.columns import named
 from feedlake.llm.sampling import hash_sample
-from feedlake.operators.frames import aggregate
+from feedlake.operators.frames import aggregate, union_all
 from feedlake.operators.skew import join_lookup
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.parallelism import tasks_for
@@ -74,7 +74,7 @@ class Settings:
     dictionary_bytes: int = 110 << 10
     sample_records: int = 1000
     sample_record_bytes: int = 16 << 10
-    """With ``sample_records``, the bound on what the driver trains the dictionary from."""
+    """With ``sample_records``, the bound on what is collected to train the dictionary."""
 
 
 def write_archive(
@@ -103,9 +103,11 @@ def write_archive(
     captures = _captures(pages)
     with scratch_folder(spark, "warc") as scratch:
         dictionary = _train_dictionary(captures, date, settings, scratch)
-        files = captures.repartition(tasks_for(pages, settings.file_bytes), "key")
-        records = files.join(_revisits(captures, settings, scratch), "key", "left")
-        ordered = records.sortWithinPartitions("key").withColumn("part", F.spark_partition_id())
+        # Sorted together rather than joined, since replanning a join can shuffle the pages twice.
+        both = union_all([captures, _revisits(captures, settings, scratch)])
+        files = both.repartition(tasks_for(pages, settings.file_bytes), "key")
+        ordered = files.sortWithinPartitions("key", F.col("original").isNull())
+        ordered = ordered.withColumn("part", F.spark_partition_id())
         write = partial(_write_files, storage.uri(folder), dictionary, date, settings)
         ordered.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/_index")
     return read_index(spark, folder)
@@ -182,7 +184,10 @@ def _record(page: dict, key: str, original: dict | None, date: str) -> bytes:
 def _write_files(
     folder: str, dictionary: bytes, date: str, settings: Settings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's pages, which come sorted by key, as one file. Yields their index entries."""
+    """Write a task's pages as one file, and yield their index entries.
+
+    Rows come sorted by key. A key that revisits another starts with a row that names the original.
+    """
     pages = (row for b in batches for span in spans(b["payload"]) for row in b[span].to_pylist())
     for part, own in groupby(pages, lambda page: page["part"]):
         entries = _write_file(folder, f"part-{part:06d}.warc.zst", dictionary, date, settings, own)
@@ -201,8 +206,9 @@ def _write_file(
         offset = out.write(struct.pack(_FRAME_HEADER, _DICTIONARY_MAGIC, len(dictionary)))
         offset += out.write(dictionary)
         for shared_key, twins in groupby(pages, lambda page: page["key"]):
-            for earlier, page in enumerate(twins):
-                key, original = shared_key, page["original"]
+            first = next(twins)
+            for earlier, page in enumerate(twins if first["original"] else chain([first], twins)):
+                key, original = shared_key, first["original"]
                 if earlier:
                     key = uuid.uuid3(uuid.UUID(shared_key), str(earlier)).hex
                     if len(page["payload"]) >= settings.min_revisit_bytes:
