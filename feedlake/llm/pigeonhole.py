@@ -63,17 +63,15 @@ def _probe_and_verify(entries: DataFrame, distance: int) -> DataFrame:
 def _meet_halfway(prints: DataFrame, distance: int) -> DataFrame:
     """Link each fingerprint to the least one around every point at half the distance from it.
 
-    Two close fingerprints share such a point, and whatever lies around it is close to both.
+    Two close fingerprints share such a point, and whatever lies around it is close to both. A point
+    has no more fingerprints around it than a fingerprint has points: 65 at a distance of two.
     """
-
-    def around(radius: int) -> DataFrame:
-        masks = ",".join(map(str, flips(BITS, radius).view(np.int64)))
-        mask = F.explode(F.split(F.lit(masks), ",").cast("array<bigint>")).alias("mask")
-        return prints.select("fingerprint", mask).selectExpr("*", "fingerprint ^ mask AS point")
-
-    hubs = aggregate(around(distance // 2), ["point"], {"target": "min(fingerprint)"})
-    met = around(distance - distance // 2).join(hubs, "point").where("fingerprint != target")
-    return met.selectExpr("fingerprint AS source", "target")
+    masks = ",".join(map(str, flips(BITS, distance - distance // 2).view(np.int64)))
+    mask = F.explode(F.split(F.lit(masks), ",").cast("array<bigint>")).alias("mask")
+    near = f"if(bit_count(mask) <= {distance // 2}, fingerprint, NULL)"
+    least = f"min({near}) OVER (PARTITION BY fingerprint ^ mask) AS target"
+    met = prints.select("fingerprint", mask).selectExpr("fingerprint AS source", least)
+    return met.where("source != target")
 
 
 def flips(width: int, radius: int) -> np.ndarray:
