@@ -231,7 +231,7 @@ def _common_words(
     chosen = short.distinct().limit(MAX_COMMON_WORDS).repartition(context.defaultParallelism)
     rows = chosen.mapInArrow(in_rows, "spellings ARRAY<BINARY>, words ARRAY<ARRAY<INT>>")
     spellings, ids = (pc.list_flatten(own) for own in rows.select("spellings", merged).toArrow())
-    return context.broadcast((spellings.combine_chunks(), ids.cast(_IDS).combine_chunks()))
+    return context.broadcast((spellings, ids.cast(_IDS).chunks))
 
 
 def _split(
@@ -241,11 +241,11 @@ def _split(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its ``rows``, its distinct ``words``, and ``texts`` as word numbers."""
-    known, known_ids = common.value if common else (pa.array([], pa.binary()), pa.array([], _IDS))
+    known, known_ids = common.value if common else (pa.array([], pa.binary()), [])
     for block in blocks(batches, block_bytes):
         words, texts = _number_words(block["text"], vocabulary.pattern)
         places, new = find_among(known, words)
-        starts = pa.concat_arrays([known_ids, _byte_arrays(as_list(new), vocabulary)]).take(places)
+        starts = pa.concat_arrays([*known_ids, _byte_arrays(as_list(new), vocabulary)]).take(places)
         yield _one_row(rows=block["row"].combine_chunks(), texts=texts, words=starts)
 
 
