@@ -11,9 +11,9 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import Any
 
-from feedlake.functions import json_scanner
 from feedlake.functions.arrow import ship_with_tasks
 from feedlake.functions.entity_values import UNINDEXED
+from feedlake.functions.json_scanner import encodable, equal, parse, shallow_json
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def _inside(content: Any, name: str, expected: type) -> Any:
 
 def _walk(properties: str) -> Iterator[tuple[str, str, Any]]:
     """The path, tag and JSON of every value, containers included."""
-    pending = list(json_scanner.parse(properties).items())
+    pending = list(parse(properties).items())
     while pending:
         path, value = pending.pop()
         tag = _tag(value)
@@ -73,7 +73,7 @@ def _shape(tag: str, inner: dict[str | int, str]) -> str:
 
 def signature(properties: str) -> str:
     """The properties with each value replaced by its type, sorted so that a shape has one text."""
-    pending, visited = [{"entityValue": {"properties": json_scanner.parse(properties)}}], []
+    pending, visited = [{"entityValue": {"properties": parse(properties)}}], []
     while pending:
         children = _children(value := pending.pop())
         visited.append((_tag(value), list(children)))
@@ -82,7 +82,7 @@ def signature(properties: str) -> str:
     shapes = []
     for tag, names in reversed(visited):
         shapes.append(_shape(tag, {name: shapes.pop() for name in names}))
-    return json_scanner.encodable(shapes.pop())
+    return encodable(shapes.pop())
 
 
 def value_counts(properties: str) -> list[tuple[str, str, int, int]]:
@@ -98,11 +98,11 @@ def value_counts(properties: str) -> list[tuple[str, str, int, int]]:
 def key_values(properties: str) -> list[str]:
     """The JSON of every key that the properties hold, at any depth."""
     keys = (value[tag] for _, tag, value in _walk(properties) if tag == "keyValue")
-    return list(map(json_scanner.shallow_json, keys))
+    return list(map(shallow_json, keys))
 
 
 def count_unequal(pairs: list[list[str]] | None) -> int | None:
     """How many pairs of JSON texts differ once parsed. Numbers compare by value."""
     if pairs is None:
         return None
-    return sum(not json_scanner.equal(*map(json_scanner.parse, pair)) for pair in pairs)
+    return sum(not equal(*map(parse, pair)) for pair in pairs)
