@@ -1,9 +1,10 @@
 """Byte-level BPE whose merges and decoding run as Spark higher-order functions.
 
 A task cuts a block of texts into words and numbers the distinct ones, in Python, because Spark SQL
-has no dictionary encoder. Spark folds the merges over each distinct word once, and assembles every
-text from the results. Blocks stand alone, so no text is shuffled and no word is ever a hot key. The
-words of a sample, which most blocks would otherwise fold again, are folded first and broadcast.
+has no dictionary encoder. Spark folds the merges over each distinct word once, and sets the results
+into the texts. Blocks stand alone, so no text is shuffled and no word is ever a hot key. The
+commonest words of a sample, which most blocks would otherwise fold again, are folded first and
+broadcast. A stretch of such words then reaches Spark as one array of ids.
 """
 
 import base64
@@ -11,7 +12,8 @@ import heapq
 import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from feedlake.llm.batches import as_list, blocks, find_among, offsets_of
 from feedlake.llm.columns import named, text_of
 from feedlake.sources.filesystem import FileSystem
 from feedlake.sources.parallelism import estimated_bytes
+from feedlake.sources.workspace import materialize, scratch_folder
 
 # The words of a text, for vocabularies in the style of GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,10 +41,14 @@ MAX_FOLDED_BYTES = 256
 """A fold takes time in the square of a word's length. Longer words are merged with a heap."""
 _ID_BITS, _PLACE_AT, _RANK_AT = 18, 36, 45
 MAX_IDS = (1 << _ID_BITS) - 2
-_STRIDE = 251
+_RIGHT = (1 << _ID_BITS) - 1
+_LEFT = _RIGHT << _ID_BITS
+_PLACE = (1 << _RANK_AT) - (1 << _PLACE_AT)
+_NO_RANK = (MAX_IDS + 1) << _RANK_AT
 _IDS = pa.list_(pa.int32())
 # The bytes with which the UTF-8 of a white-space character can start.
 _WHITE_SPACE_STARTS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
+_ASCII_LETTERS = [*range(0x41, 0x5B), *range(0x61, 0x7B)]
 
 
 @dataclass(frozen=True)
@@ -57,7 +64,7 @@ class Vocabulary:
         if self.size > MAX_IDS:
             raise ValueError(f"A vocabulary may have at most {MAX_IDS} ids")
 
-    @property
+    @cached_property
     def size(self) -> int:
         """One more than the highest id. It marks a word's ends, and merges with nothing."""
         return max(self.ranks.values()) + 1
@@ -82,23 +89,22 @@ def encode(
     carried = (named(name).alias(f"c{place}") for place, name in enumerate(others))
     # The constant keeps the struct from being empty, which Arrow cannot give a length.
     rows = docs.select(F.struct(F.lit(0), *carried).alias("row"), text_of(text).alias("text"))
-    numbers = T.ArrayType(T.ArrayType(T.IntegerType()))
-    layout = T.StructType().add("rows", T.ArrayType(rows.schema["row"].dataType))
-    layout.add("texts", numbers).add("words", numbers)
+    layout = T.StructType.fromDDL("texts ARRAY<ARRAY<ARRAY<INT>>>, words ARRAY<ARRAY<BIGINT>>")
+    layout.add("rows", T.ArrayType(rows.schema["row"].dataType))
     merged = _merge_words(F.col("words"), vocabulary)
-    common = _common_words(rows.select("text"), vocabulary, block_bytes, merged)
+    common = _common_words(docs.select(named(text).alias("text")), vocabulary, block_bytes, merged)
     split = rows.mapInArrow(partial(_split, vocabulary, block_bytes, common), layout.toNullable())
 
-    def assemble(encoded: Column) -> Column:
-        def document(row: Column, words: Column) -> Column:
-            ids = F.flatten(F.transform(words, lambda number: encoded[number]))
-            return F.struct(row.alias("row"), ids.alias("ids"))
+    def assemble(folded: Column) -> Column:
+        def document(row: Column, parts: Column) -> Column:
+            return F.struct(row.alias("row"), _filled_in(parts, folded).alias("parts"))
 
         return F.zip_with("rows", "texts", document)
 
     documents = split.select(F.inline(_let(merged, assemble)))
     restored = (F.col(f"row.c{place}").alias(name) for place, name in enumerate(others))
-    return documents.select(*restored, "ids")
+    # Outside a lambda, Spark compiles the flattening and boxes no id.
+    return documents.select(*restored, F.flatten("parts").alias("ids"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -106,9 +112,9 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     pieces = [None] * vocabulary.size
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
+    table = F.from_json(F.lit(json.dumps(pieces)), "ARRAY<BINARY>")
     # Spark only joins strings in linear time. The casts keep the bytes, valid UTF-8 or not.
-    table = F.from_json(F.lit(json.dumps(pieces)), "ARRAY<BINARY>").cast("ARRAY<STRING>")
-    chosen = F.transform(ids, lambda token: F.get(table, token))
+    chosen = F.transform(ids, lambda token: F.get(table, token)).cast("ARRAY<STRING>")
     return F.array_join(chosen, "", "�").cast("BINARY")
 
 
@@ -117,120 +123,112 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array().cast("ARRAY<INT>"), value, lambda same, _: same, body)
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """A choice that Spark's interpreter makes faster than one written with ``when``."""
+    return F.call_function("if", condition, then, otherwise)
+
+
+def _filled_in(parts: Column, folded: Column) -> Column:
+    """Arrays of ids, with the n-th folded word in place of each stand-in ``[~n]``."""
+    return F.transform(parts, lambda part: _if(part[0] < 0, folded[F.bitwise_not(part[0])], part))
+
+
 def _rank_map(vocabulary: Vocabulary, slots: int) -> Column:
-    """The rank of every pair of pieces that makes a piece, as a literal array of small maps.
+    """The rank of every pair of pieces that can be merged, as a literal array of small maps.
 
-    Spark searches a map from end to end, so one large map would be too slow. The slot and the right
-    id determine the left id, which is why the right id alone is the key.
+    Spark searches a map from end to end, so one large map would be too slow. A key is the two ids
+    as :func:`_fold` packs them. The bytes of a piece merge in the same order inside any word, so
+    only one pair ever makes it. Leaving out the others keeps the plan small, which every task gets.
     """
     ranks, table = vocabulary.ranks, [{} for _ in range(slots)]
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                table[(left * _STRIDE + right) % slots][right] = rank
-
-    def literal(lists: list[list[int]]) -> Column:
-        return F.from_json(F.lit(json.dumps(lists, separators=(",", ":"))), "ARRAY<ARRAY<BIGINT>>")
-
-    keys, values = [list(slot) for slot in table], [list(slot.values()) for slot in table]
-    return F.zip_with(literal(keys), literal(values), lambda k, v: F.map_from_arrays(k, v))
+        if len(parts := _merge_with_heap(piece, ranks, fewest=2)) == 2:
+            ids = parts[0] << _ID_BITS | parts[1]
+            table[ids % slots][ids] = rank
+    maps = F.lit(json.dumps([slot or None for slot in table], separators=(",", ":")))
+    return F.from_json(maps, "ARRAY<MAP<STRING, BIGINT>>").cast("ARRAY<MAP<BIGINT, BIGINT>>")
 
 
 def _merge_words(words: Column, vocabulary: Vocabulary) -> Column:
-    slots = 1 << vocabulary.size.bit_length()
+    slots = vocabulary.size // 4 | 1
+    table = _rank_map(vocabulary, slots)
 
-    def merge_all(table: Column) -> Column:
-        def rank(left: Column, right: Column) -> Column:
-            return table[(left * _STRIDE + right).bitwiseAND(slots - 1)][right]
+    def ranked(pair: Column) -> Column:
+        ids = pair.bitwiseAND(_LEFT | _RIGHT)
+        rank = F.shiftleft(table[ids % slots][ids], _RANK_AT)
+        return pair.bitwiseOR(F.coalesce(rank, F.lit(_NO_RANK)))
 
-        def merged(word: Column) -> Column:
-            return F.when(word[0] == vocabulary.size, _fold(word, rank)).otherwise(word)
+    return F.transform(words, lambda pairs: _fold(pairs, vocabulary.size, ranked))
 
-        return F.transform(words, merged)
 
-    return _let(_rank_map(vocabulary, slots), merge_all)
-
-
-def _fold(word: Column, rank: Callable[[Column, Column], Column]) -> Column:
+def _fold(word: Column, mark: int, ranked: Callable[[Column], Column]) -> Column:
     """Merge the pair of lowest rank until none is left. The word has a mark at both ends.
 
-    The state is one number per neighbouring pair, made of its rank, its place and its two ids. The
-    least number is thus the next merge, and a step only looks up the two pairs that it has made.
+    The state is one number per neighbouring pair, made of its rank, its first place and its two
+    ids. The least number is thus the next merge, and a step only ranks the two pairs beside it.
     """
-    no_rank = MAX_IDS + 1
-
-    def pair(place: Column, left: Column, right: Column) -> Column:
-        own = F.coalesce(rank(left, right), F.lit(no_rank))
-        order = F.shiftleft(own, _RANK_AT).bitwiseOR(F.shiftleft(place.cast("BIGINT"), _PLACE_AT))
-        return order.bitwiseOR(F.shiftleft(left, _ID_BITS)).bitwiseOR(right)
 
-    def left_of(entry: Column) -> Column:
-        return F.shiftright(entry, _ID_BITS).bitwiseAND(no_rank)
+    def merge(pairs: Column, best: Column, at: Column, before: Column) -> Column:
+        merged = F.shiftright(best, _RANK_AT)
 
-    def right_of(entry: Column) -> Column:
-        return entry.bitwiseAND(no_rank)
+        def updated(pair: Column, place: Column) -> Column:
+            left = pair.bitwiseAND(_PLACE | _LEFT).bitwiseOR(merged)
+            right = pair.bitwiseAND(_PLACE | _RIGHT).bitwiseOR(F.shiftleft(merged, _ID_BITS))
+            made = _let(_if(place < at, left, right), ranked)
+            return _if(place < before, pair, _if(place > at, pair, made))
 
-    def merge(pairs: Column, best: Column, merged: Column, at: Column, before: Column) -> Column:
-        def updated(entry: Column, place: Column) -> Column:
-            return (
-                F.when(place < before, entry)
-                .when(place > at, entry - (1 << _PLACE_AT))
-                .when(place < at, pair(place, left_of(entry), merged))
-                .otherwise(pair(place, merged, right_of(entry)))
-            )
-
-        return F.transform(F.filter(pairs, lambda entry: entry > best), updated)
+        return F.transform(F.array_remove(pairs, best), updated)
 
     def step(pairs: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
-            merged = F.shiftright(best, _RANK_AT)
-            place = F.shiftright(best, _PLACE_AT).bitwiseAND((1 << _RANK_AT - _PLACE_AT) - 1)
-
             def merge_at(at: Column) -> Column:
-                return _let(at - 1, lambda before: merge(pairs, best, merged, at, before))
+                return _let(at - 1, lambda before: merge(pairs, best, at, before))
 
-            return F.when(merged < no_rank, _let(place.cast("INT"), merge_at)).otherwise(pairs)
+            at = F.array_position(pairs, best).cast("INT") - 1
+            return _if(best < _NO_RANK, _let(at, merge_at), pairs)
 
         return _let(F.array_min(pairs), apply)
 
-    def first_pair(_: Column, place: Column) -> Column:
-        return pair(place, word[place].cast("BIGINT"), word[place + 1].cast("BIGINT"))
-
     def ids_of(pairs: Column) -> Column:
-        return _tabulate(F.size(pairs) - 1, lambda _, place: right_of(pairs[place]).cast("INT"))
+        rights = F.transform(pairs, lambda pair: pair.bitwiseAND(_RIGHT).cast("INT"))
+        return F.array_remove(rights, mark)
 
-    steps = F.array_repeat(F.lit(0), F.size(word) - 3)
-    return F.aggregate(steps, _tabulate(F.size(word) - 1, first_pair), step, ids_of)
-
-
-def _tabulate(count: Column, element: Callable[[Column, Column], Column]) -> Column:
-    return F.transform(F.array_repeat(F.lit(0), count), element)
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(word) - 2), word, step, ids_of)
 
 
 def _common_words(
     texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, merged: Column
 ) -> Broadcast | None:
-    """The short words of a sample, and their ids. None if so few blocks would not repay that."""
+    """A sample's commonest short words and their ids. None if too few blocks would gain by it."""
     size, context = estimated_bytes(texts), texts.sparkSession.sparkContext
     if size < 8 * block_bytes:
         return None
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
-            yield pa.record_batch({"text": _number_words(block["text"], vocabulary.pattern)[0]})
+            words, numbers = _number_words(block["text"], vocabulary.pattern)
+            yield pa.record_batch({"text": words, "times": np.bincount(numbers.values.to_numpy())})
 
     def in_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, block_bytes // 2):
+        for block in blocks(batches, block_bytes // 4):
             spellings = block["text"].combine_chunks()
-            yield _one_row(spellings=spellings, words=_byte_arrays(as_list(spellings), vocabulary))
+            parts, words = _start_words(as_list(spellings), vocabulary)
+            yield _one_row(spellings=spellings, parts=parts, words=words)
 
     sample = texts.sample(min(SAMPLE_BYTES / size, 0.25), seed=0)
-    seen = sample.mapInArrow(distinct_words, "text BINARY")
+    valid = sample.select(text_of("text").alias("text"))
+    seen = valid.mapInArrow(count_words, "text BINARY, times BIGINT")
     short = seen.where(F.length("text") <= MAX_COMMON_BYTES)
-    chosen = short.distinct().limit(MAX_COMMON_WORDS).repartition(context.defaultParallelism)
-    rows = chosen.mapInArrow(in_rows, "spellings ARRAY<BINARY>, words ARRAY<ARRAY<INT>>")
-    spellings, ids = (pc.list_flatten(own) for own in rows.select("spellings", merged).toArrow())
+    counted = short.groupBy("text").agg(F.sum("times").alias("times"))
+    # Of words that were seen equally often, the shorter is likelier to come again.
+    commonest = counted.orderBy(F.desc("times"), F.length("text")).limit(MAX_COMMON_WORDS)
+    chosen = commonest.select("text").repartition(context.defaultParallelism)
+    layout = "spellings ARRAY<BINARY>, parts ARRAY<ARRAY<INT>>, words ARRAY<ARRAY<BIGINT>>"
+    filled = _let(merged, lambda folded: _filled_in(F.col("parts"), folded)).alias("ids")
+    with scratch_folder(texts.sparkSession, "words") as folder:
+        # In one job with the shuffles, the rank map would be planned anew after each of them.
+        rows = materialize(chosen, folder).mapInArrow(in_rows, layout)
+        spellings, ids = map(pc.list_flatten, rows.select("spellings", filled).toArrow())
     return context.broadcast((spellings, ids.cast(_IDS).chunks))
 
 
@@ -240,13 +238,25 @@ def _split(
     common: Broadcast | None,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its ``rows``, its distinct ``words``, and ``texts`` as word numbers."""
+    """One row per block: its ``texts`` in parts, the distinct ``words`` to fold, its ``rows``."""
     known, known_ids = common.value if common else (pa.array([], pa.binary()), [])
     for block in blocks(batches, block_bytes):
-        words, texts = _number_words(block["text"], vocabulary.pattern)
-        places, new = find_among(known, words)
-        starts = pa.concat_arrays([*known_ids, _byte_arrays(as_list(new), vocabulary)]).take(places)
-        yield _one_row(rows=block["row"].combine_chunks(), texts=texts, words=starts)
+        distinct, numbers = _number_words(block["text"], vocabulary.pattern)
+        places, new = find_among(known, distinct)
+        new_ids, words = _start_words(as_list(new), vocabulary)
+        texts = _in_parts(numbers, pa.concat_arrays([*known_ids, new_ids]).take(places))
+        yield _one_row(texts=texts, words=words, rows=block["row"].combine_chunks())
+
+
+def _in_parts(numbers: pa.ListArray, word_ids: pa.ListArray) -> pa.ListArray:
+    """Texts of numbered words as arrays of ids: the stand-ins, and the stretches between them."""
+    spelled = word_ids.take(numbers.values)
+    bounds = spelled.offsets.take(numbers.offsets).to_numpy()
+    stand_ins = np.flatnonzero(spelled.values.to_numpy() < 0)
+    is_cut = np.zeros(len(spelled.values) + 1, bool)
+    is_cut[np.concatenate([bounds, stand_ins, stand_ins + 1])] = True
+    cuts = np.flatnonzero(is_cut)
+    return _lists(np.diff(np.searchsorted(cuts, bounds)), _lists(np.diff(cuts), spelled.values))
 
 
 def _one_row(**columns: pa.Array) -> pa.RecordBatch:
@@ -256,27 +266,40 @@ def _one_row(**columns: pa.Array) -> pa.RecordBatch:
 def _number_words(texts: pa.ChunkedArray, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as the numbers of its words."""
     runs, first_runs = _runs(texts.combine_chunks(), pattern)
-    find_words = regex.compile(pattern).findall
-    found = pa.array(map(find_words, as_list(runs.dictionary)), pa.list_(pa.binary()))
+    found = _find_words(runs.dictionary, pattern)
     words = found.flatten().dictionary_encode()
     numbers = pa.ListArray.from_arrays(found.offsets, words.indices).take(runs.indices)
     starts = numbers.offsets.take(first_runs)
     return words.dictionary, pa.ListArray.from_arrays(starts, numbers.values)
 
 
+def _find_words(runs: pa.Array, pattern: str) -> pa.ListArray:
+    """The matches in each run. To the usual pattern, letters after at most a space are one."""
+    is_word = np.zeros(len(runs), bool)
+    if pattern == SPLIT_PATTERN:
+        is_word = pc.match_substring_regex(runs, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    whole = _lists(np.ones(is_word.sum(), np.int64), runs.filter(is_word).cast(pa.binary()))
+    matches = map(regex.compile(pattern).findall, as_list(runs.filter(~is_word)))
+    return _interleaved(is_word, whole, pa.array(matches, whole.type))
+
+
 def _runs(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Texts cut into runs that the pattern can split one by one, and where each text's runs start.
 
-    The usual pattern always starts a word at a space before anything but white space. So it only
-    has to see each distinct run between such spaces. Any other pattern sees whole texts.
+    The usual pattern always starts a word at a space before anything but white space, and at a full
+    stop or comma after a letter. So it only has to see each distinct run between such places. Any
+    other pattern sees whole texts.
     """
     octets = np.frombuffer(b"".join(as_list(texts.cast(pa.binary()))), np.uint8)
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     is_cut = np.zeros(len(octets) + 1, bool)
     is_cut[bounds] = True
     if pattern == SPLIT_PATTERN:
-        spaces = np.flatnonzero(octets[:-1] == ord(" "))
+        # What follows the last byte of a text belongs to the next one, and decides nothing.
+        spaces = np.flatnonzero((octets[:-1] == ord(" ")) & ~is_cut[1:-1])
         is_cut[spaces[~np.isin(octets[spaces + 1], _WHITE_SPACE_STARTS)]] = True
+        ends = np.flatnonzero((octets[1:] == ord(".")) | (octets[1:] == ord(",")))
+        is_cut[ends[np.isin(octets[ends], _ASCII_LETTERS)] + 1] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     runs = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(octets))
     return runs.dictionary_encode(), np.searchsorted(cuts, bounds)
@@ -286,25 +309,43 @@ def _lists(lengths: np.ndarray | list[int], values: pa.Array | np.ndarray) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def _byte_arrays(words: list[bytes], vocabulary: Vocabulary) -> pa.Array:
-    """Each word's bytes as ids between two marks, or its final ids if it needs no fold."""
-    ranks, lengths = vocabulary.ranks, np.fromiter(map(len, words), np.int64)
-    id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    ids = id_of_byte[np.frombuffer(b"".join(words), np.uint8)]
-    ends = np.repeat(offsets_of(lengths), 2)[1:-1]
-    marked = _lists(lengths + 2, np.insert(ids, ends, vocabulary.size))
-    final = {
-        place: [ranks[word]] if word in ranks else _merge_with_heap(word, ranks)
-        for place, word in enumerate(words)
-        if word in ranks or len(word) > MAX_FOLDED_BYTES
-    }
-    places = np.arange(len(words))
-    places[list(final)] = len(words) + np.arange(len(final))
-    return pa.concat_arrays([marked, pa.array(final.values(), _IDS)]).take(places)
-
-
-def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The result of :func:`_fold`, in time n log n."""
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next element of ``first`` wherever ``is_first`` holds, and of ``second`` elsewhere."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _start_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[pa.Array, pa.Array]:
+    """Each word's final ids, or ``[~n]`` if it is the n-th to need a fold, and how those start."""
+    ranks = vocabulary.ranks
+    is_final = np.array([word in ranks or len(word) > MAX_FOLDED_BYTES for word in words], bool)
+    final = (
+        [ranks[word]] if word in ranks else _merge_with_heap(word, ranks)
+        for word in compress(words, is_final)
+    )
+    pairs = _byte_pairs(list(compress(words, ~is_final)), vocabulary)
+    stand_ins = _lists(np.ones(len(pairs), np.int64), ~np.arange(len(pairs), dtype=np.int32))
+    return _interleaved(is_final, pa.array(final, _IDS), stand_ins), pairs
+
+
+def _byte_pairs(words: list[bytes], vocabulary: Vocabulary) -> pa.Array:
+    """The first state of :func:`_fold` for each word: its bytes between two marks, in pairs."""
+    ranks, mark = vocabulary.ranks, 256
+    ids = np.array([*(ranks[bytes([byte])] for byte in range(mark)), vocabulary.size], np.int64)
+    pair_ranks = np.full((mark + 1, mark + 1), _NO_RANK)
+    for piece, rank in ranks.items():
+        if len(piece) == 2:
+            pair_ranks[piece[0], piece[1]] = rank << _RANK_AT
+    pairs = pair_ranks | ids[:, None] << _ID_BITS | ids
+    lengths = np.fromiter(map(len, words), np.int64)
+    octets, bounds = np.frombuffer(b"".join(words), np.uint8).astype(np.int16), offsets_of(lengths)
+    lefts, rights = np.insert(octets, bounds[:-1], mark), np.insert(octets, bounds[1:], mark)
+    places = np.arange(len(lefts)) - np.repeat(offsets_of(lengths + 1)[:-1], lengths + 1)
+    return _lists(lengths + 1, pairs[lefts, rights] | places << _PLACE_AT)
+
+
+def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[int]:
+    """The result of :func:`_fold`, in time n log n. It stops early at ``fewest`` pieces."""
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     pairs: list[tuple[int, int, int, int]] = []
@@ -317,7 +358,7 @@ def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
     for cut in range(1, len(word)):
         offer(cut)
-    while pairs:
+    while pairs and len(end_of) > fewest:
         _, start, cut, end = heapq.heappop(pairs)
         if start_of.get(cut) == start and end_of.get(cut) == end:
             del start_of[cut], end_of[cut]

@@ -1,7 +1,9 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from feedlake.llm import byte_bpe, queries
@@ -65,6 +67,41 @@ def test_merges_are_a_fold_without_a_shuffle_even_for_no_rows(spark):
     assert byte_bpe.encode(support.documents(spark, []), vocabulary).isEmpty()
 
 
+def test_the_commonest_words_are_broadcast_when_not_all_fit(spark, vocabulary, monkeypatch):
+    frequent = [f" zq{letter}xj" for letter in "abcdefghij"]
+    texts = ["".join(frequent * 20) + " " + support.prose(n, 100) for n in range(100)]
+    docs = materialize(support.documents(spark, list(enumerate(texts))))
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def noting(value):
+        sent.append(value)
+        return broadcast(value)
+
+    monkeypatch.setattr(byte_bpe, "MAX_COMMON_WORDS", len(frequent))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    assert_round_trip(docs, vocabulary, block_bytes=2_000)
+    spellings, _ = sent[0]
+    assert sorted(spellings.to_pylist()) == [word.encode() for word in frequent]
+
+
+def test_words_that_need_no_fold_reach_spark_in_one_stretch(vocabulary):
+    known = " the of and" * 500
+    batch = pa.record_batch({"row": [{"id": 1}], "text": [f"{known} zqxjkv{known} zqxjkv"]})
+    (block,) = byte_bpe._split(vocabulary, byte_bpe.BLOCK_BYTES, None, iter([batch]))
+    (row,) = block.to_pylist()
+    stretch = library_encoder(vocabulary)(known)
+    assert row["texts"] == [[stretch, [~0], stretch, [~0]]] and len(row["words"]) == 1
+
+
+def test_cutting_texts_into_runs_changes_no_word():
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("asZé».,.,'  \n1п漢\u0301", k=n % 40)) for n in range(4000)]
+    words, numbers = byte_bpe._number_words(pa.chunked_array([texts]), byte_bpe.SPLIT_PATTERN)
+    spellings = words.cast(pa.string()).to_pylist()
+    found = [[spellings[number] for number in own] for own in numbers.to_pylist()]
+    assert found == [regex.findall(byte_bpe.SPLIT_PATTERN, text) for text in texts]
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         byte_bpe.Vocabulary({b"a": 0})
