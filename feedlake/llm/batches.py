@@ -103,7 +103,11 @@ class Words:
         counts = np.bincount(rows, minlength=len(texts))
         return cls(coded.dictionary, coded.indices.to_numpy(), rows, counts)
 
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each of the ``distinct`` words."""
+        spellings = as_list(self.distinct.cast(pa.binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word in reading order."""
-        spellings = as_list(self.distinct.cast(pa.binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        return self.distinct_hashes()[self.codes]

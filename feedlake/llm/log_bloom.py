@@ -6,6 +6,7 @@ too low, and too high by d with a chance that falls exponentially in d. All bits
 lie in one 64-bit word, so a probe touches memory once.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -60,10 +61,20 @@ def build(keys: np.ndarray, levels: np.ndarray, bits_per_entry: float) -> np.nda
 
 def probe(words: np.ndarray, keys: np.ndarray, highest: int) -> np.ndarray:
     """The level of each key, which is known to be at most ``highest``."""
+    return probe_all([words], keys, np.array([0, len(keys)]), highest)
+
+
+def probe_all(
+    filters: Sequence[np.ndarray], keys: np.ndarray, bounds: np.ndarray, highest: int
+) -> np.ndarray:
+    """:func:`probe` many filters in one pass. The n-th has the keys from ``bounds[n]`` on."""
+    sizes = np.array([len(words) for words in filters])
     levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in count(1):
         if level > highest or not len(alive):
             return levels
-        places, masks = _slots(keys[alive], level, len(words))
-        alive = alive[words[places] & masks == masks]
+        cuts = np.searchsorted(alive, bounds)
+        places, masks = _slots(keys[alive], level, np.repeat(sizes, np.diff(cuts)))
+        found = [filters[n][places[cuts[n] : cuts[n + 1]]] for n in np.flatnonzero(np.diff(cuts))]
+        alive = alive[np.concatenate(found) & masks == masks]
         levels[alive] = level

@@ -5,12 +5,14 @@ deals them to shards of bounded size, and each shard builds its own part of the
 keeps the exact counts of its single words, which give a baseline to hold the model against.
 
 A model that is small enough is broadcast, and scoring shuffles nothing. A larger one stays in its
-shards, and blocks of texts send their probes to them. Both ways give the same scores.
+shards, and blocks of texts send their probes to them. Both ways cut a text into words only once,
+and give the same scores.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.llm import log_bloom
-from feedlake.llm.batches import Words, blocks, map_texts, mix, offsets_of
-from feedlake.llm.columns import text_of, with_fields
+from feedlake.llm.batches import Words, as_list, blocks, map_texts, mix, offsets_of
+from feedlake.llm.columns import named, text_of, with_fields
 from feedlake.llm.log_bloom import Quantiser
-from feedlake.sources.parallelism import MAX_TASKS
-from feedlake.sources.workspace import materialize
+from feedlake.sources.parallelism import MAX_TASKS, tasks_for
+from feedlake.sources.workspace import new_work_folder
 
 MAX_BROADCAST_BYTES = 256 << 20
 TEXT_BYTES_PER_SHARD = 16 << 20
 BLOCK_BYTES = 8 << 20
+_BLOCKS_PER_FILE = 2
+_STORED_BYTES_PER_TASK = 16 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END = np.uint64(0x2545F4914F6CDD1D)
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 _KEYS = "shard BIGINT, words BINARY, phrases BINARY"
+_TOKEN_TYPES = {"words": np.uint64, "codes": np.int32, "lengths": np.int64}
+_ANSWER_TYPES = {"counts": np.int64, "word_levels": np.uint8, "phrase_levels": np.uint8}
 
 
 @dataclass(frozen=True)
@@ -67,13 +74,22 @@ class Model:
     size_bytes: int
 
 
+def _tokens(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The sorted keys of the distinct tokens, each token's place there, and each text's length."""
+    found = Words.of(pc.ascii_lower(texts))
+    words, places = np.unique(np.append(found.distinct_hashes(), _END), return_inverse=True)
+    codes = np.insert(found.codes, np.cumsum(found.counts), len(found.distinct))
+    return {"words": words, "codes": places.astype(np.int32)[codes], "lengths": found.counts + 1}
+
+
 class _Grams:
     """The n-grams of some texts. A text's tokens are its words and an end, which also opens it."""
 
-    def __init__(self, texts: pa.Array, order: int) -> None:
-        words = Words.of(pc.ascii_lower(texts))
-        self.lengths = words.counts + 1
-        tokens = np.insert(words.hashes(), np.cumsum(words.counts), _END)
+    def __init__(
+        self, order: int, words: np.ndarray, codes: np.ndarray, lengths: np.ndarray
+    ) -> None:
+        self.words, self.codes, self.lengths = words, codes, lengths
+        tokens = words[codes]
         self.starts = offsets_of(self.lengths)[:-1]
         self.places = np.arange(len(tokens)) - np.repeat(self.starts, self.lengths)
         self.keys = [tokens]
@@ -103,8 +119,33 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(as_list(column)), kind)
+
+
+def _to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second, and so on. Small numbers compress well so."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    octets = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(octets, axis=1).view(kind).ravel()
+
+
+def _store(rows: DataFrame, **options: int) -> DataFrame:
+    """Write rows to a new work folder and read them back, and let their shuffle files go.
+
+    Spark would keep those until a garbage collection, and each step's are larger than the texts.
+    """
+    spark = rows.sparkSession
+    path, before = new_work_folder(spark, "ngrams"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        rows.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _by_shard(columns: dict[str, pa.Array]) -> pa.RecordBatch:
@@ -140,7 +181,7 @@ def train(docs: DataFrame, settings: Settings = Settings(), *, text: str = "text
     totals = Observation()
     measures = ("tokens", "length(words) DIV 8", "length(filter) + length(words) + length(counts)")
     sums = (F.expr(f"coalesce(sum({own}), 0) AS total{n}") for n, own in enumerate(measures))
-    stored = materialize(shards.observe(totals, *sums))
+    stored = _store(shards.observe(totals, *sums))
     return Model(settings, stored, shard_count, *(totals.get[f"total{n}"] for n in range(3)))
 
 
@@ -148,9 +189,12 @@ def _count_blocks(
     order: int, shard_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, BLOCK_BYTES):
-        grams, keys, counts = _Grams(block["text"].combine_chunks(), order), {}, {}
-        for kind, seen in (("word", grams.keys[0]), ("phrase", grams.phrases())):
-            distinct, times = np.unique(seen, return_counts=True)
+        grams, keys, counts = _Grams(order, **_tokens(block["text"].combine_chunks())), {}, {}
+        seen = {
+            "word": (grams.words, np.bincount(grams.codes)),
+            "phrase": np.unique(grams.phrases(), return_counts=True),
+        }
+        for kind, (distinct, times) in seen.items():
             bounds = _shard_bounds(distinct, shard_count)
             keys[f"{kind}s"] = _packed(distinct, bounds)
             counts[f"{kind}_counts"] = _packed(times.astype(np.uint32), bounds)
@@ -176,17 +220,24 @@ Answer = tuple[np.ndarray, np.ndarray, np.ndarray]
 """The exact counts of some words, their levels in the filter, and the levels of some phrases."""
 
 
-def _answer(shard: dict | None, words: np.ndarray, phrases: np.ndarray, highest: int) -> Answer:
-    """Look keys up in one shard. A shard that was never stored holds nothing."""
-    shard = shard or {"filter": bytes(8), "words": b""}
-    known, counts = np.frombuffer(shard["words"], np.uint64), np.zeros(len(words), np.int64)
-    if len(known):
-        places = np.searchsorted(known, words).clip(max=len(known) - 1)
-        stored = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(known)}")
-        counts[:] = np.where(known[places] == words, stored[places], 0)
-    bits = np.frombuffer(shard["filter"], np.uint64)
-    levels = log_bloom.probe(bits, np.concatenate([words, phrases]), highest)
-    return counts, levels[: len(words)], levels[len(words) :]
+def _answer(
+    shards: Sequence[dict | None], words: np.ndarray, phrases: np.ndarray, highest: int
+) -> Answer:
+    """Look sorted keys up in all shards, or any keys in one. A shard never stored holds nothing."""
+    shards = [shard or {"filter": bytes(8), "words": b""} for shard in shards]
+    counts, bounds = np.zeros(len(words), np.int64), _shard_bounds(words, len(shards))
+    for shard, (start, stop) in zip(shards, pairwise(bounds), strict=True):
+        known, own = np.frombuffer(shard["words"], np.uint64), words[start:stop]
+        if len(known):
+            places = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            stored = np.frombuffer(shard["counts"], f"u{len(shard['counts']) // len(known)}")
+            counts[start:stop] = np.where(known[places] == own, stored[places], 0)
+    filters = [np.frombuffer(shard["filter"], np.uint64) for shard in shards]
+    return (
+        counts,
+        log_bloom.probe_all(filters, words, bounds, highest),
+        log_bloom.probe_all(filters, phrases, _shard_bounds(phrases, len(shards)), highest),
+    )
 
 
 @dataclass(frozen=True)
@@ -202,14 +253,13 @@ class _Scorer:
     def highest_level(self) -> int:
         return int(self.settings.quantiser.levels(np.array([self.tokens]))[0])
 
-    def scores(self, texts: pa.Array, ask: Callable[..., Answer]) -> pa.StructArray:
+    def scores(self, grams: _Grams, ask: Callable[..., Answer]) -> pa.StructArray:
         """Score texts. ``ask`` gives the :data:`Answer` for sorted, distinct words and phrases."""
-        settings, grams = self.settings, _Grams(texts, self.settings.order)
-        words, word_of = np.unique(grams.keys[0], return_inverse=True)
+        settings, word_of, total = self.settings, grams.codes, self.tokens + self.vocabulary
         phrases, phrase_of = np.unique(grams.phrases(), return_inverse=True)
-        counts, word_levels, phrase_levels = ask(words, phrases)
-        counts, levels, total = counts[word_of], word_levels[word_of], self.tokens + self.vocabulary
-        chances = np.minimum((settings.quantiser.expected(levels) + 1) / (total + 1), 1.0)
+        counts, word_levels, phrase_levels = ask(grams.words, phrases)
+        alone = np.minimum((settings.quantiser.expected(word_levels) + 1) / (total + 1), 1.0)
+        levels, chances = word_levels[word_of], alone[word_of]
         for length in range(2, settings.order + 1):
             whole = grams.whole(length)
             own, phrase_of = np.split(phrase_of, [whole.sum()])
@@ -221,8 +271,8 @@ class _Scorer:
             per_count = settings.max_weight / (context + settings.context_prior)
             chances += per_count * (settings.quantiser.expected(levels) - context * chances)
         per_token = {
-            "n_known": (counts > 0).astype(np.int64),
-            "base_score": np.log10((counts + 1) / (total + 1)),
+            "n_known": (counts > 0).astype(np.int64)[word_of],
+            "base_score": np.log10((counts + 1) / (total + 1))[word_of],
             "score": np.log10(chances),
         }
         sums = {name: np.add.reduceat(values, grams.starts) for name, values in per_token.items()}
@@ -230,17 +280,9 @@ class _Scorer:
 
     def scores_nearby(self, shards: Sequence[Broadcast | None], texts: pa.Array) -> pa.StructArray:
         """Score texts against broadcast shards."""
-
-        def dealt(keys: np.ndarray) -> list[np.ndarray]:
-            return np.split(keys, _shard_bounds(keys, self.shard_count)[1:-1])
-
-        def ask(words: np.ndarray, phrases: np.ndarray) -> Answer:
-            held = (shard and shard.value for shard in shards)
-            answer = partial(_answer, highest=self.highest_level)
-            answers = map(answer, held, dealt(words), dealt(phrases))
-            return tuple(map(np.concatenate, zip(*answers, strict=True)))
-
-        return self.scores(texts, ask)
+        held = [shard and shard.value for shard in shards]
+        grams = _Grams(self.settings.order, **_tokens(texts))
+        return self.scores(grams, partial(_answer, held, highest=self.highest_level))
 
 
 def score(
@@ -248,6 +290,7 @@ def score(
     model: Model,
     *,
     text: str = "text",
+    keep_text: bool = True,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each whole text.
@@ -255,65 +298,115 @@ def score(
     ``score`` is the model's log10 probability of the tokens, the end included. ``base_score`` is
     that of exact word counts with one added, and ``n_known`` counts the tokens seen in training.
     A NULL or empty text is its end token alone. Each row is scored alone, repeated ones too, and an
-    empty table gives no rows.
+    empty table gives no rows. Without ``keep_text`` the result lacks the texts, which then need not
+    be stored and shuffled for a model that is too large to broadcast.
     """
     scorer = _Scorer(model.settings, model.shard_count, model.tokens, model.vocabulary)
     if model.size_bytes > max_broadcast_bytes:
-        return _score_at_shards(docs, model.shards, scorer, text)
+        return _score_at_shards(docs, model.shards, scorer, text, keep_text)
     context, shards = docs.sparkSession.sparkContext, [None] * model.shard_count
     for shard in model.shards.toLocalIterator(prefetchPartitions=True):
         shards[shard.shard] = context.broadcast(shard.asDict())
     scores = map_texts(partial(scorer.scores_nearby, shards), text_of(text), _SCORES)
-    return with_fields(docs, scores)
+    scored = with_fields(docs, scores)
+    return scored if keep_text else scored.drop(text)
 
 
-def _score_at_shards(docs: DataFrame, shards: DataFrame, scorer: _Scorer, text: str) -> DataFrame:
+def _score_at_shards(
+    docs: DataFrame, shards: DataFrame, scorer: _Scorer, text: str, keep_text: bool
+) -> DataFrame:
     """Send each block's distinct keys to their shards, and the answers back to the block."""
-    rows = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
-    numbered = rows.withColumn("block", F.monotonically_increasing_id())
+    scores = T.StructType.fromDDL(_SCORES)
+    left_out = scores.names if keep_text else [*scores.names, text.lower()]
+    kept = [name for name in docs.columns if name.lower() not in left_out]
+    carried = (named(name).alias(f"c{place}") for place, name in enumerate(kept))
+    # The constant keeps the struct from being empty, which Arrow cannot give a length.
+    rows = docs.select(
+        F.struct(F.lit(0), *carried).alias("row"),
+        text_of(text).alias("text"),
+        F.monotonically_increasing_id().alias("block"),
+    )
+    row = rows.schema.toNullable()["row"]
+    layout = T.StructType.fromDDL(f"block BIGINT, {_binary_columns(_TOKEN_TYPES)}")
+    layout.add("rows", T.ArrayType(row.dataType))
+    stored = _store(rows.mapInArrow(_pack_blocks, layout), maxRecordsPerFile=_BLOCKS_PER_FILE)
+
+    asked = stored.drop("rows").mapInArrow(partial(_ask, scorer), f"{_KEYS}, block BIGINT")
+    met = shards.unionByName(asked, allowMissingColumns=True).repartitionById(
+        min(scorer.shard_count, MAX_TASKS), F.col("shard").cast("INT")
+    )
+    replies = met.sortWithinPartitions("shard", F.col("block").asc_nulls_first()).mapInArrow(
+        partial(_reply, scorer.highest_level),
+        f"block BIGINT, shard BIGINT, {_binary_columns(_ANSWER_TYPES)}",
+    )
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        known = tuple(_unpacked(answers[name], kind) for name, kind in _ANSWER_TYPES.items())
+        own = scorer.scores(_stored_grams(block, scorer.settings.order), lambda *_: known)
+        return pa.table({"row": pc.list_flatten(block["rows"]), "scores": own})
+
+    tasks = tasks_for(stored, _STORED_BYTES_PER_TASK)
+    waiting, answered = (
+        own.repartition(tasks, "block").groupBy("block") for own in (stored, _store(replies))
+    )
+    scored = waiting.cogroup(answered).applyInArrow(
+        finish, T.StructType([row]).add("scores", scores)
+    )
+    restored = (F.col(f"row.c{place}").alias(name) for place, name in enumerate(kept))
+    return scored.select(*restored, "scores.*")
+
+
+def _binary_columns(types: dict[str, type]) -> str:
+    return ", ".join(f"{name} BINARY" for name in types)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts, with its number, its tokens and its ``rows``."""
+    for block in blocks(batches, BLOCK_BYTES):
+        tokens = _tokens(block["text"].combine_chunks())
+        planes = {name: [_to_planes(tokens[name])] for name in _TOKEN_TYPES}
+        rows = pa.ListArray.from_arrays([0, len(block)], block["row"].combine_chunks())
+        yield pa.record_batch({"block": [block["block"][0].as_py()], **planes, "rows": rows})
+
+
+def _stored_grams(block: pa.Table | pa.RecordBatch, order: int) -> _Grams:
+    """The n-grams of one row of :func:`_pack_blocks`."""
+    types = _TOKEN_TYPES.items()
+    return _Grams(order, *(_from_planes(block[name][0].as_py(), kind) for name, kind in types))
 
-    def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, BLOCK_BYTES):
-            number = pa.repeat(block["block"][0], len(block))
-            yield from block.drop_columns("block").append_column("block", number).to_batches()
 
-    def ask(block: pa.Table) -> pa.Table:
-        grams = _Grams(block["text"].combine_chunks(), scorer.settings.order)
-        keys = {"words": np.unique(grams.keys[0]), "phrases": np.unique(grams.phrases())}
+def _ask(scorer: _Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each stored block, in a row for each shard."""
+    for block in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        grams = _stored_grams(block, scorer.settings.order)
+        # Asked for counts too, numpy sorts. Otherwise it hashes, which takes ten times as long.
+        keys = {"words": grams.words, "phrases": np.unique(grams.phrases(), return_counts=True)[0]}
         bounds = partial(_shard_bounds, shard_count=scorer.shard_count)
         asked = _by_shard({name: _packed(own, bounds(own)) for name, own in keys.items()})
-        return pa.table(asked.append_column("block", pa.repeat(block["block"][0], len(asked))))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
-        for batch in batches:
-            replies = []
-            for row in batch.to_pylist():
-                if row["block"] is None:
-                    shard = row
-                    continue
-                keys = (np.frombuffer(row[name], np.uint64) for name in ("words", "phrases"))
-                own = shard if shard and shard["shard"] == row["shard"] else None
-                parts = [part.tobytes() for part in _answer(own, *keys, scorer.highest_level)]
-                replies.append({"block": row["block"], "shard": row["shard"], "answer": parts})
-            if replies:
-                yield pa.RecordBatch.from_pylist(replies)
-
-    def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = replies.sort_by("shard")["answer"]
-        kinds = enumerate([np.int64, np.uint8, np.uint8])
-        known = tuple(_unpacked(pc.list_element(answers, place), kind) for place, kind in kinds)
-        scores = scorer.scores(block["text"].combine_chunks(), lambda *_: known)
-        return pa.table({"row": block["row"], "scores": scores})
-
-    stored = materialize(numbered.mapInArrow(number_blocks, numbered.schema.toNullable()))
-    asked = stored.drop("row").groupBy("block").applyInArrow(ask, f"{_KEYS}, block BIGINT")
-    met = shards.unionByName(asked, allowMissingColumns=True).repartition("shard")
-    replies = met.sortWithinPartitions("shard", F.col("block").asc_nulls_first()).mapInArrow(
-        answer, "block BIGINT, shard BIGINT, answer ARRAY<BINARY>"
-    )
-    result = T.StructType([stored.schema["row"]]).add("scores", T.StructType.fromDDL(_SCORES))
-    scored = stored.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, result)
-    added = result["scores"].dataType.names
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return scored.select(*kept, "scores.*")
+        yield asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
+
+
+def _reply(highest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer rows of keys, which follow their shard's own row, as many at once as a batch has.
+
+    Every block asks every shard, so any work per row would grow with the square of the corpus.
+    """
+    held = {}
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        for start, stop in pairwise(changes):
+            asked = batch[start:stop]
+            if not asked["block"][0].is_valid:
+                (shard,), asked = asked[:1].to_pylist(), asked[1:]
+                held = {shard["shard"]: shard}
+            if not len(asked):
+                continue
+            packed = asked["words"], asked["phrases"]
+            keys = (_unpacked(own, np.uint64) for own in packed)
+            answer = _answer([held.get(asked["shard"][0].as_py())], *keys, highest)
+            words, phrases = (offsets_of(pc.binary_length(own).to_numpy() // 8) for own in packed)
+            parts = map(_packed, answer, (words, words, phrases))
+            yield pa.record_batch(
+                [asked["block"], asked["shard"], *parts], names=["block", "shard", *_ANSWER_TYPES]
+            )

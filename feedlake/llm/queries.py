@@ -109,7 +109,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").withColumn("held_out", held_out(7))
     model = ngram_model.train(docs.where("NOT held_out"))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return ngram_model.score(docs, model).select(
+    return ngram_model.score(docs, model, keep_text=False).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -1,8 +1,11 @@
 import math
 import zlib
 from collections import Counter
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlake.llm import log_bloom, ngram_model, queries
@@ -92,6 +95,43 @@ def test_broadcast_and_sharded_scores_equal_those_from_a_dictionary(spark, monke
     assert_same_rows(rows_of(ngram_model.score(docs, model, max_broadcast_bytes=0)), rows)
 
 
+def test_many_shards_are_probed_in_as_few_passes_as_one():
+    full = SimpleNamespace(value={"filter": b"\xff" * 8, "words": b""})
+
+    def passes(shard_count):
+        scorer = ngram_model._Scorer(ngram_model.Settings(), shard_count, 1000, 100)
+        with mock.patch.object(log_bloom, "_slots", wraps=log_bloom._slots) as slots:
+            scorer.scores_nearby([full] * shard_count, pa.array([support.prose(0, 2000)]))
+        return slots.call_count
+
+    assert passes(100) == passes(1)
+
+
+def test_a_shard_answers_many_blocks_in_as_few_passes_as_one():
+    shard = {"shard": 0, "block": None, "filter": b"\xff" * 8, "words": b"", "phrases": None}
+
+    def passes(block_count):
+        keys = {"shard": 0, "words": bytes(8), "phrases": bytes(16)}
+        rows = [shard, *(keys | {"block": block} for block in range(block_count))]
+        with mock.patch.object(log_bloom, "_slots", wraps=log_bloom._slots) as slots:
+            (replies,) = ngram_model._reply(3, iter([pa.RecordBatch.from_pylist(rows)]))
+        assert replies["phrase_levels"].to_pylist() == [bytes([3, 3])] * block_count
+        return slots.call_count
+
+    assert passes(100) == passes(1)
+
+
+def test_texts_that_are_not_kept_are_not_shuffled_to_meet_a_large_model(spark):
+    docs = support.documents(spark, support.odd_documents())
+    model = ngram_model.train(docs)
+    scored = ngram_model.score(docs, model, keep_text=False, max_broadcast_bytes=0)
+    scans = [line for line in plan_of(scored, "formatted").splitlines() if "ReadSchema" in line]
+    assert scans and not any("string" in line for line in scans)
+    expected = rows_of(ngram_model.score(docs, model).drop("text"))
+    assert_same_rows(rows_of(scored), expected)
+    assert_same_rows(rows_of(ngram_model.score(docs, model, keep_text=False)), expected)
+
+
 def test_held_out_text_in_a_known_order_scores_higher_than_reversed(spark):
     def sentence(n):
         return f"the {n % 7}th cat sat on the {n % 11}th mat and then it slept"
