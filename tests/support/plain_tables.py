@@ -7,11 +7,14 @@ import datetime
 import re
 from collections import defaultdict
 
+import xxhash
+
 from tests.support import plain_json
 from tests.support.plain_json import convert, names, row, texts
 
 _SOURCE = ("_metadata_schema", "_metadata_table")
 _LAST_DAY = datetime.date(2013, 4, 3)
+_EPOCH = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
 
 
 def grouped(items, key):
@@ -170,6 +173,34 @@ def combine_json_lines(read):
         }
 
 
+def combine_json_parts(read):
+    for minute in combine_json_lines(read):
+        assert minute["combined_bytes"] < 32 << 20, "A minute this large has more than one part"
+        yield minute | {"part": 0}
+
+
+def _file_of(beacon):
+    """One of three, by Spark's signed ``xxhash64`` of the body and the time."""
+    micros = (beacon["received_at"] - _EPOCH) // datetime.timedelta(microseconds=1)
+    seed = xxhash.xxh64_intdigest(beacon["body"].encode(), 42)
+    digest = xxhash.xxh64_digest(micros.to_bytes(8, "little", signed=True), seed)
+    return int.from_bytes(digest, signed=True) % 3
+
+
+def stream_publish_files(read):
+    def window_of(beacon):
+        time = beacon["received_at"]
+        return time - (time - _EPOCH) % datetime.timedelta(hours=2)
+
+    beacons = [beacon for beacon in read("web_beacons") if beacon["body"] is not None]
+    for start, delivery in grouped(beacons, window_of).items():
+        files = grouped(delivery, _file_of)
+        for number, key in enumerate(sorted(files)):
+            name = f"output{start:%Y%m%dT%H%M%S}-0-{number:02}-of-{len(files):02}.json"
+            for beacon in files[key]:
+                yield {"file_name": name, "window_start": start, "line": beacon["body"]}
+
+
 def _filled(template, members):
     def value(placeholder):
         found = members.get(placeholder[1])

@@ -24,7 +24,7 @@ def with_lines_in_order(row):
 def test_query_equals_its_plain_version(results, data_dir, name):
     actual = [with_json_parsed(row) for row in results(name, data_dir)]
     expected = expected_rows(name, data_dir)
-    if name == "combine_json_lines":
+    if name in ("combine_json_lines", "combine_json_parts"):
         actual, expected = map(with_lines_in_order, actual), map(with_lines_in_order, expected)
     if name == "udf_map_failsafe":
         actual = [row | {"stacktrace": row["stacktrace"] and True} for row in actual]
